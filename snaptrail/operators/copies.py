@@ -1,0 +1,31 @@
+"""Repeated rows travel as one row and a count, and are spread out again at the very end."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+CHUNK_ROWS = 10_000
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of `copies`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times. A large count is cut into chunks for many tasks."""
+    columns = [name for name in counted.columns if name != "copies"]
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    return (
+        counted.where("copies > 0")
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {CHUNK_ROWS}L)) AS _chunk")
+        .repartition(tasks, *columns, "_chunk")
+        .selectExpr("*", f"explode(sequence(1L, least({CHUNK_ROWS}L, copies - _chunk))) AS _copy")
+        .select(*columns)
+    )
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort `rows`, letting equal ones that come from different tasks stay in different tasks."""
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
