@@ -48,11 +48,13 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}; is another job writing there?")
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Make a new folder under `parent` that goes away when the application ends."""
+    def make_folder(self, parent: str, until_exit: bool = False) -> str:
+        """Make a folder with a new name, optionally one that goes when the application ends."""
         folder = f"{parent.rstrip('/')}/snaptrail-{uuid4().hex}"
         self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
+        if until_exit:
+            self._system.deleteOnExit(self._path(folder))
+        self.note_own(folder)
         return folder
 
     def note_own(self, folder: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,15 +11,20 @@ def all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """The SHA-256 of `columns`: 32 bytes that stand in for a wide row in a shuffle.
-
-    Each value is preceded by its length, so null differs from empty text and text cannot slide
-    from one column into the next.
-    """
-    texts = [f"CAST(`{name}` AS STRING)" for name in columns]
-    parts = ", ".join(f"ifnull(string(octet_length({text})), 'null'), {text}" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """The SHA-256 of some columns of `rows`: 32 bytes that stand in for them in a shuffle."""
+    types = dict(rows.dtypes)
+    parts = []
+    for name in columns:
+        if types[name] == "timestamp_ntz":
+            # On a single 64-bit value this hash is one-to-one, and far cheaper than formatting.
+            parts.append(f"if(`{name}` IS NULL, 'null', string(xxhash64(`{name}`)))")
+        else:
+            # The length keeps null apart from empty text, and text within its column.
+            text = f"CAST(`{name}` AS STRING)"
+            parts += [f"ifnull(string(octet_length({text})), 'null')", text]
+    # Knowing that it is never null spares Spark from computing it again for a null check.
+    return F.expr(f"ifnull(unhex(sha2(concat_ws(':', {', '.join(parts)}), 256)), X'')")
 
 
 def ordered_row(columns: Sequence[str]) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +11,10 @@ from snaptrail.functions.text import distinct_words
 from snaptrail.operators.picking import latest_rows, up_to
 from snaptrail.scratch import stash
 
-# The model has one weight per category and hashed word. With many categories, words are hashed
-# into fewer buckets so that it stays small enough to send to every task.
+# The model has one weight per category and word. Its vocabulary is limited to the most common
+# words, the fewer the more categories there are, so that it can be sent to every task.
 MAX_WEIGHTS = 1 << 23
-MAX_WORD_BUCKETS = 1 << 16
+MAX_VOCABULARY = 1 << 17
 
 # A quarter of the labelled datasets is held out, chosen by id so that the split never changes.
 _SPLIT = """CASE WHEN category IS NULL THEN 'unlabelled'
@@ -23,33 +23,36 @@ _SPLIT = """CASE WHEN category IS NULL THEN 'unlabelled'
 
 
 def suggest_categories(history: DataFrame) -> DataFrame:
-    """Each dataset's `split`, given `category`, and the one `suggested` by its title and description.
+    """Each dataset's `split`, given `category`, and the one `suggested` by title and description.
 
-    The model is naive Bayes, learned from the `train` split alone. A word counts once in the title
-    and once in the description, so a long description cannot drown the title by repetition.
+    The model is complement naive Bayes, which copes with categories of very unequal size (Rennie
+    et al., 2003). It learns from the `train` split alone. A word counts once per dataset, so a
+    long description cannot drown the title by repetition.
     """
     last_rows = latest_rows(up_to(history, "classification"))
-    title_words = F.transform(distinct_words(F.col("name")), lambda word: F.concat(F.lit("title "), word))
-    all_words = distinct_words(F.concat_ws(" ", "name", "description"))
+    words = distinct_words(F.concat_ws(" ", "name", "description"))
     datasets = stash(
         with_json_objects(last_rows, subject="classification")
         .withColumn("category", text_at(F.col("subject"), "$.category"))
-        .select("id", F.expr(_SPLIT).alias("split"), "category", F.concat(title_words, all_words).alias("words"))
+        .select("id", F.expr(_SPLIT).alias("split"), "category", words.alias("words"))
+        # Having no words is a trait too, and keeps the vocabulary from ever being empty.
+        .withColumn("words", F.expr("if(size(words) = 0, array(''), words)"))
     )
     training = datasets.where("split = 'train'")
     categories = training.select("category").distinct().count()
     if not categories:
         return datasets.drop("words").withColumn("suggested", F.lit(None).cast("string"))
 
-    buckets = max(min(MAX_WORD_BUCKETS, MAX_WEIGHTS // categories), 1)
+    vocabulary = max(min(MAX_VOCABULARY, MAX_WEIGHTS // categories), 1)
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
-            NaiveBayes(smoothing=0.1),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary),
+            NaiveBayes(modelType="complement"),
         ]
     ).fit(training)
     naming = IndexToString(
         inputCol="prediction", outputCol="suggested", labels=model.stages[0].labels
     )
-    return naming.transform(model.transform(datasets)).select("id", "split", "category", "suggested")
+    suggestions = naming.transform(model.transform(datasets))
+    return suggestions.select("id", "split", "category", "suggested")

@@ -1,9 +1,12 @@
 """Telling scrape faults from real churn.
 
-On a normal day, a portal's gains and losses are small counts around its own usual rates. On a
-faulty day it loses any part of its datasets, or gets them back. Each portal's rates and the overall
-share of faults are learned together by expectation-maximization, so faults do not inflate the
-rates that they are judged against.
+On a normal day, the datasets that vanish from a portal or return to it are few, and follow its own
+usual rates. A fault makes any part of them vanish, often all, and its end brings them back. New
+datasets and moves between portals are never the scraper's doing.
+
+Each portal's rates and each day's share of faulty portals are learned together by
+expectation-maximization. So faults do not inflate the rates they are judged against, and a small
+loss looks worse on a day when many other portals lose too.
 """
 
 from datetime import datetime
@@ -11,74 +14,114 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrail.reports.portals import portal_sizes
+from snaptrail.operators.calendar import Calendar, history_since
+from snaptrail.operators.presence import transitions
+from snaptrail.reports.portals import LISTING, size_series
 from snaptrail.schema import CUTOFF
 from snaptrail.scratch import stash
 
 ITERATIONS = 4
-# A portal's rates start from the overall ones, with the weight of this many dataset-days.
-PRIOR_EXPOSURE = 500
+# A portal's rates start from the overall ones, which weigh as much as this many dataset-days.
+PRIOR_EXPOSURE = 100
+# A day's share of faults starts from the overall one, which weighs as much as this many portals.
+PRIOR_PORTALS = 20
+
+_SIGNS = ("vanished", "returned")
 
 
 def score_scrape_faults(history: DataFrame, since: datetime | None = CUTOFF) -> DataFrame:
-    """Each portal's observed days with the changes expected and a `fault_score` from 0 to 1.
+    """Each portal's observed days, with the changes seen and expected and a `fault_score`.
 
     The score is the probability that the day's changes come from a fault or from the recovery
-    after one. It is 0 on days without changes.
+    after one. It does not wait to see whether datasets come back, so it is ready on the same day.
     """
-    days = stash(portal_sizes(history, since)).selectExpr(
-        "*",
-        "members + removed AS exposure",
-        # To begin with, a day is suspected in proportion to how much of the portal changed.
-        "ifnull(try_divide(added + removed, members + removed), 0) AS fault_score",
+    recent = history_since(history, since)
+    calendar = Calendar.of(recent)
+    # To begin with, a day is suspected in proportion to how much of the portal it affects.
+    days = stash(_portal_days(recent, calendar)).withColumn(
+        "fault_score", F.expr("ifnull(try_divide(vanished + returned, exposure), 0)")
     )
     for _ in range(ITERATIONS):
-        days = _rescore(days)
+        days = stash(_rescore(days))
     return days.select(
-        "day",
+        calendar.day_at(F.col("day_no")).alias("day"),
         "domain",
         "members",
         "added",
         "removed",
-        *(F.round(name, 6).alias(name) for name in ("expected_added", "expected_removed", "fault_score")),
+        *_SIGNS,
+        *(F.round(f"expected_{sign}", 6).alias(f"expected_{sign}") for sign in _SIGNS),
+        F.round("fault_score", 6).alias("fault_score"),
+    )
+
+
+def _portal_days(recent: DataFrame, calendar: Calendar) -> DataFrame:
+    """Portal sizes with the datasets at stake (`exposure`), `vanished` and `returned`."""
+    steps = stash(transitions(recent, LISTING, calendar))
+    moves = steps.groupBy("id", "day_no").agg(F.expr("min(step) <> max(step) AS is_move"))
+    signs = (
+        steps.withColumn("first_no", F.min("day_no").over(Window.partitionBy(*LISTING)))
+        .join(moves.where("is_move"), ["id", "day_no"], "left_anti")
+        .groupBy("domain", "day_no")
+        .agg(
+            F.expr("count_if(step = -1) AS vanished"),
+            F.expr("count_if(step = 1 AND day_no > first_no) AS returned"),
+        )
+    )
+    return (
+        size_series(steps, calendar)
+        .join(signs, ["domain", "day_no"], "left")
+        .fillna(0)
+        .withColumn("exposure", F.expr("members + removed"))
     )
 
 
 def _rescore(days: DataFrame) -> DataFrame:
     """Learn rates from the days as far as they look normal, then score all days against them."""
-    normal = 1 - F.col("fault_score")
-    overall = (
-        days.where("exposure > 0")
-        .selectExpr(
-            "(ifnull(sum(fault_score), 0) + 1) / (count(*) + 2) AS fault_share",
-            "ifnull(sum((1 - fault_score) * exposure), 0) + 1 AS exposure",
-            "ifnull(sum((1 - fault_score) * added), 0) + 1 AS added",
-            "ifnull(sum((1 - fault_score) * removed), 0) + 1 AS removed",
-        )
-        .first()
+    active = days.where("exposure > 0")
+    overall = active.selectExpr(
+        f"""struct(
+            (sum(fault_score) + 1) / (count(*) + 2) AS fault_share,
+            ({_normal_sum("vanished")} + 1) / ({_normal_sum("exposure")} + 1) AS vanished,
+            ({_normal_sum("returned")} + 1) / ({_normal_sum("exposure")} + 1) AS returned
+        )"""
+    )
+    by_day = active.groupBy("day_no").agg(
+        F.sum("fault_score").alias("faults"), F.count("*").alias("portals")
     )
-    # A portal has one row per observed day.
-    portal = Window.partitionBy("domain")
-    exposure = F.sum(normal * F.col("exposure")).over(portal) + PRIOR_EXPOSURE
+    # The day's other portals say how likely a fault is before this one is looked at.
+    fault_share = f"""(faults - fault_score + {PRIOR_PORTALS} * overall.fault_share)
+                      / (portals - 1 + {PRIOR_PORTALS})"""
+    log_odds = F.expr("ln(fault_share / (1 - fault_share))") + F.greatest(*map(_evidence, _SIGNS))
+    return (
+        # `by_day` has one row per observed day.
+        days.join(F.broadcast(by_day), "day_no", "left")
+        .withColumn("overall", overall.scalar())
+        .withColumn("fault_share", F.expr(fault_share))
+        .withColumns({f"expected_{sign}": _expected(sign) for sign in _SIGNS})
+        .withColumn("fault_score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
+        .drop("faults", "portals", "overall", "fault_share")
+    )
+
+
+def _normal_sum(column: str) -> str:
+    return f"sum((1 - fault_score) * {column})"
 
-    def expected(change: str) -> Column:
-        prior = PRIOR_EXPOSURE * overall[change] / overall.exposure
-        return F.col("exposure") * (F.sum(normal * F.col(change)).over(portal) + prior) / exposure
 
-    # A fault explains either the losses or the gains, with every size equally likely.
-    surprise = f"greatest({_surprise('added')}, {_surprise('removed')})"
-    prior_odds = overall.fault_share / (1 - overall.fault_share)
-    score = f"1 / (1 + 2 * exposure / {prior_odds}D * exp(-{surprise}))"
-    return days.withColumns(
-        {"expected_added": expected("added"), "expected_removed": expected("removed")}
-    ).withColumn("fault_score", F.expr(f"ifnull({score}, 0)"))
+def _expected(sign: str) -> Column:
+    """The count on a normal day. The window holds one row per observed day."""
+    seen = f"{_normal_sum(sign)} OVER (PARTITION BY domain) + {PRIOR_EXPOSURE} * overall.{sign}"
+    at_stake = f"{_normal_sum('exposure')} OVER (PARTITION BY domain) + {PRIOR_EXPOSURE}"
+    return F.expr(f"exposure * ({seen}) / ({at_stake})")
 
 
-def _surprise(change: str) -> str:
-    """SQL for minus the log of a count's chance on a normal day; null if the count is 0.
+def _evidence(sign: str) -> Column:
+    """The log of how much likelier a count is with a fault than without; null if it is 0.
 
-    Real churn is burstier than a Poisson count, so this is a negative binomial of shape 2.
+    A fault shows as either sign, and hits the whole portal or else any part of it, all with even
+    odds. Normal churn is burstier than a Poisson count: a negative binomial of shape 2.
     """
-    mean = f"expected_{change}"
-    return f"""CASE WHEN {change} > 0 THEN
-        {change} * ln(1 + 2 / {mean}) + 2 * ln(1 + {mean} / 2) - ln({change} + 1) END"""
+    faulty = f"ln((1 / exposure + int({sign} = exposure)) / 4)"
+    mean = f"expected_{sign}"
+    normal = f"ln({sign} + 1) - {sign} * ln(1 + 2 / {mean}) - 2 * ln(1 + {mean} / 2)"
+    return F.expr(f"CASE WHEN {sign} > 0 THEN {faulty} - ({normal}) END")

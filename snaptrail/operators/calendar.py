@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,17 +18,9 @@ def history_since(history: DataFrame, since: datetime | None = CUTOFF) -> DataFr
 
 
 def on_days(rows: DataFrame, days: Collection[date], column: str = "snapshot_ts") -> DataFrame:
-    """The rows whose `column` falls on one of `days`.
-
-    The list prunes partitions; the range around it also skips row groups of plain files.
-    """
-    if not days:
-        return rows.limit(0)
-    start, end = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    """The rows whose `column` falls on one of `days`. Partitions of other days are not read."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return rows.where(F.col(column).between(time_literal(start), time_literal(end))).where(
-        f"CAST(`{column}` AS DATE) IN ({listed})"
-    )
+    return rows.where(f"CAST(`{column}` AS DATE) IN ({listed})" if days else "false")
 
 
 def newest_snapshot(history: DataFrame) -> datetime | None:
@@ -43,42 +35,34 @@ def newest_time(rows: DataFrame, column: str = "snapshot_ts") -> Column:
 
 @dataclass(frozen=True)
 class Calendar:
-    """The observed days, numbered from 0, with each day's last snapshot time and row count.
+    """The observed days, numbered from 0, with their row counts and the newest snapshot time.
 
     There is one entry per date however large the history is, so the calendar is fetched once and
     built into plans as constants. Neighbouring numbers are neighbouring *observations*, whatever
     time lies between them.
     """
 
-    days: tuple[date, ...]
-    closing_times: tuple[datetime, ...]
-    row_counts: tuple[int, ...]
+    days: tuple[date, ...] = ()
+    row_counts: tuple[int, ...] = ()
+    newest: datetime | None = None
 
     @classmethod
     def of(cls, history: DataFrame) -> Self:
-        summary = history.groupBy(day_of()).agg(F.max("snapshot_ts"), F.count("*"))
-        entries = sorted(summary.collect())
-        return cls(*zip(*entries)) if entries else cls((), (), ())
+        entries = history.groupBy(day_of()).agg(F.count("*"), F.max("snapshot_ts")).collect()
+        if not entries:
+            return cls()
+        days, row_counts, last_times = zip(*sorted(entries))
+        return cls(days, row_counts, last_times[-1])
 
     @property
     def last_no(self) -> int:
         """The number of the last observed day; -1 if there is none."""
         return len(self.days) - 1
 
-    @property
-    def newest(self) -> Column:
-        """The time of the newest snapshot; null if there is none."""
-        return time_literal(max(self.closing_times, default=None))
-
     def day_at(self, day_no: Column) -> Column:
         """The date with a given number; null before the first day and after the last."""
         return F.get(date_array(self.days), day_no)
 
-    def closes_its_day(self) -> Column:
-        """True for rows of the last snapshot of their date."""
-        listed = ", ".join(f"TIMESTAMP_NTZ '{moment}'" for moment in self.closing_times)
-        return F.expr(f"snapshot_ts IN ({listed or 'NULL'})")
-
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per observed day: `day_no`, `day`."""
         numbered = F.posexplode(date_array(self.days)).alias("day_no", "day")

@@ -1,6 +1,6 @@
 """From daily copies to the stretches of days over which a dataset's row stayed the same."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,25 +17,26 @@ from snaptrail.scratch import stash
 def daily_editions(
     history: DataFrame,
     calendar: Calendar,
+    watched: Sequence[str],
     usable: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Each id's payload for the observed days from `start_no` up to, but without, `end_no`.
+    """Each id's `watched` columns for the observed days from `start_no` to just before `end_no`.
 
-    A day's payload is that of the id's latest row that day, among those that `usable` keeps; it
-    must decide from the payload alone. Neighbouring editions may be equal.
+    A day's values are those of the id's latest row that day, among the rows that `usable` keeps;
+    it must decide from the watched columns alone. Neighbouring editions may be equal.
 
     The days on which something may have changed are found from fingerprints. Only the rows of
     those days are then fetched, judged by `usable` and shuffled.
     """
     rows = history.where("id IS NOT NULL").select(*payload_columns(history), "snapshot_ts")
-    stretches = stash(_steady_stretches(rows, calendar))
+    stretches = stash(_steady_stretches(rows, calendar, watched))
     candidates = sieve(
         rows.withColumn("day", day_of()),
         stretches.withColumn("snapshot_ts", midnight(F.col("day"))),
         ["id", "day"],
     )
     chosen = least_row(usable(candidates), ["id", "day"], newest_first("snapshot_ts"))
-    return chosen.join(stretches, ["id", "day"]).drop("day", "snapshot_ts")
+    return chosen.join(stretches, ["id", "day"]).select("id", *watched, "start_no", "end_no")
 
 
 def dataset_versions(history: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def dataset_versions(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("start_no")
     whole_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
-        daily_editions(history, calendar)
+        daily_editions(history, calendar, [name for name in payload if name != "id"])
         .select("id", "start_no", "end_no", F.struct(*payload).alias("payload"))
         .withColumns(
             {
@@ -69,23 +70,26 @@ def dataset_versions(history: DataFrame) -> DataFrame:
     )
 
 
-def _steady_stretches(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """Runs of days over which an id has exactly the same set of rows."""
-    # Rows of a day's earlier snapshots keep their time, as it decides which row is the latest.
-    marked = rows.withColumn("_early", F.when(~calendar.closes_its_day(), F.col("snapshot_ts")))
-    content = fingerprint([*payload_columns(rows), "_early"]).alias("content")
-    steps = transitions(marked.select("id", content, "snapshot_ts"), ["id", "content"], calendar)
+def _steady_stretches(rows: DataFrame, calendar: Calendar, watched: Sequence[str]) -> DataFrame:
+    """Runs of days over which all rows of an id agree, and single days on which they do not."""
+    contents = rows.select("id", fingerprint(rows, watched).alias("content"), "snapshot_ts")
     in_order = Window.partitionBy("id").orderBy("day_no")
-    return (
-        steps.groupBy("id", "day_no")
+    runs = (
+        transitions(contents, ["id", "content"], calendar)
+        .groupBy("id", "day_no")
         .agg(F.sum("step").alias("step"))
+        .withColumns(
+            {"next_no": F.lead("day_no").over(in_order), "variants": F.sum("step").over(in_order)}
+        )
+    )
+    return (
+        runs.where("variants > 0")
+        .selectExpr("*", "if(variants = 1, next_no - day_no, 1) AS length")
+        .selectExpr("*", "explode(sequence(day_no, next_no - 1, length)) AS start_no")
         .select(
             "id",
-            calendar.day_at(F.col("day_no")).alias("day"),
-            F.col("day_no").alias("start_no"),
-            F.lead("day_no").over(in_order).alias("end_no"),
-            F.sum("step").over(in_order).alias("contents"),
+            calendar.day_at(F.col("start_no")).alias("day"),
+            "start_no",
+            F.expr("start_no + length AS end_no"),
         )
-        .where("contents > 0")
-        .drop("contents")
     )

@@ -22,17 +22,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` has a value that `wanted` has too.
+def where_in(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have, in each of `columns`, a value that `wanted` has there too.
 
-    A short list becomes a filter, which lets the scan skip whole snapshots. A long one is joined.
+    Short lists become filters, which let the scan skip whole snapshots. Long ones are joined.
     """
-    values = wanted.select(column).distinct()
-    found = values.select(F.col(column).cast("string")).take(FILTER_VALUES + 1)
-    if len(found) > FILTER_VALUES:
-        return rows.join(values.hint("rebalance"), column, "left_semi").select(*rows.columns)
-    kind = rows.schema[column].dataType
-    return rows.where(F.col(column).isin([F.lit(text).cast(kind) for (text,) in found]))
+    texts = wanted.selectExpr(*(f"CAST(`{name}` AS STRING) AS `{name}`" for name in columns))
+    found = texts.distinct().take(FILTER_VALUES + 1)
+    for name in columns:
+        if len(found) > FILTER_VALUES:
+            rows = rows.join(wanted.select(name), name, "left_semi").select(*rows.columns)
+        else:
+            kind = rows.schema[name].dataType
+            rows = rows.where(F.col(name).isin([F.lit(row[name]).cast(kind) for row in found]))
+    return rows
 
 
 def look_up(

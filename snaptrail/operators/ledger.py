@@ -47,7 +47,7 @@ def stamp(snapshot_rows: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of the snapshots in the stashed `plan`, as history rows."""
     payload = [name for name in snapshot_rows.columns if name not in PROVENANCE]
     return (
-        where_in(snapshot_rows, "snapshot_hash", plan)
+        where_in(snapshot_rows, plan, "snapshot_hash")
         .select("snapshot_hash", *payload)
         .join(broadcast_if_small(plan), "snapshot_hash")
         .select(*payload, *PROVENANCE)

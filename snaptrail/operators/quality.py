@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.rows import fingerprint
-from snaptrail.operators.joins import where_in
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import payload_columns
+from snaptrail.operators.snapshots import rows_of
 from snaptrail.schema import PROVENANCE
 from snaptrail.scratch import stash
 
 
 def load_quality(history: DataFrame) -> DataFrame:
     """Per load, the null keys, repeats and impossible times that distort derived tables."""
-    by_payload = history.groupBy(*PROVENANCE, "id", fingerprint(payload_columns(history))).agg(
+    content = fingerprint(history, payload_columns(history))
+    by_payload = history.groupBy(*PROVENANCE, "id", content).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(domain IS NULL) AS null_domain_rows"),
         F.expr("count_if(greatest(updated_at, created_at) > snapshot_ts) AS future_rows"),
@@ -42,8 +43,8 @@ def reconcile_loads(history: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     """
     exported = snapshot_rows.select("snapshot_hash").distinct()
     loads = stash(history.select(*PROVENANCE).distinct().join(exported, "snapshot_hash"))
-    content = fingerprint(payload_columns(history)).alias("content")
-    loaded = where_in(history, "snapshot_ts", loads).select(
+    content = fingerprint(history, payload_columns(history)).alias("content")
+    loaded = rows_of(history, loads).select(
         *PROVENANCE, content, F.lit(True).alias("is_loaded")
     )
     source = stamp(snapshot_rows.select("snapshot_hash", content), loads)

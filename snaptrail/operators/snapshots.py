@@ -12,9 +12,18 @@ from snaptrail.schema import KEYS
 from snaptrail.scratch import stash
 
 
+def rows_of(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows with a hash and a time of `snapshots`, read without touching the others.
+
+    The times prune partitions. Spark cannot push zone-less times into Parquet files, so it is the
+    hashes that skip row groups of a history that is not partitioned.
+    """
+    return where_in(history, snapshots, "snapshot_hash", "snapshot_ts")
+
+
 def snapshot_at(history: DataFrame, moment: datetime | None) -> DataFrame:
     """The rows whose snapshot was taken exactly at `moment`; none if it is `None`."""
-    return history.where(F.col("snapshot_ts") == time_literal(moment))
+    return rows_of(history, history.where(F.col("snapshot_ts") == time_literal(moment)))
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
@@ -67,33 +76,34 @@ def compare_snapshots(
 
 def catalog_at_month_starts(history: DataFrame) -> DataFrame:
     """The distinct payloads known at midnight on each first of a month that `history` spans."""
-    in_force = stash(_month_start_snapshots(history))
+    snapshots = stash(history.select("snapshot_hash", "snapshot_ts").distinct())
+    # There is one row per month.
+    in_force = F.broadcast(_month_start_times(snapshots))
     payload = payload_columns(history)
-    rows = where_in(history, "snapshot_ts", in_force).where("id IS NOT NULL")
-    # `in_force` has one row per month.
     return (
-        rows.select("snapshot_ts", *payload)
+        rows_of(history, snapshots.join(in_force, "snapshot_ts"))
+        .where("id IS NOT NULL")
+        .select("snapshot_ts", *payload)
         .distinct()
-        .join(F.broadcast(in_force), "snapshot_ts")
+        .join(in_force, "snapshot_ts")
         .select("as_of", "snapshot_ts", *payload)
     )
 
 
-def _month_start_snapshots(history: DataFrame) -> DataFrame:
+def _month_start_times(snapshots: DataFrame) -> DataFrame:
     """Each month start (`as_of`) with the time of the last snapshot at or before it."""
     month = F.trunc(day_of(), "month")
-    due = F.when(F.col("snapshot_ts") == midnight(month), month).otherwise(F.add_months(month, 1))
+    on_the_stroke = F.col("snapshot_ts") == midnight(month)
+    due = F.when(on_the_stroke, month).otherwise(F.add_months(month, 1))
     closing = (
-        history.select("snapshot_ts")
-        .distinct()
-        .groupBy(due.alias("due"))
+        snapshots.groupBy(due.alias("due"))
         .agg(F.max("snapshot_ts").alias("snapshot_ts"))
         .withColumn("next_due", F.lead("due").over(Window.orderBy("due")))
     )
     # A snapshot stays in force through months without one, but no month starts after the newest.
     months = F.expr("sequence(due, ifnull(add_months(next_due, -1), due), INTERVAL 1 MONTH)")
     return (
-        closing.where(F.col("next_due").isNotNull() | (F.col("snapshot_ts") == midnight(F.col("due"))))
+        closing.where(F.col("next_due").isNotNull() | on_the_stroke)
         .select(F.explode(months).alias("month"), "snapshot_ts")
         .select(midnight(F.col("month")).alias("as_of"), "snapshot_ts")
     )

@@ -97,7 +97,7 @@ def sync(
 
 def stored_sizes(snapshots: DataFrame, target: HistoryTable, name: str) -> DataFrame:
     """Add to planned `snapshots` the number of rows that `target` now holds for each."""
-    sizes = load_sizes(where_in(target.read(), "snapshot_ts", snapshots), name)
+    sizes = load_sizes(where_in(target.read(), snapshots, "snapshot_ts"), name)
     return snapshots.join(sizes, list(PROVENANCE), "left").fillna(0, name)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of, newest_first
 from snaptrail.operators.calendar import Calendar
-from snaptrail.operators.copies import count_copies, expand_copies
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import least_row
 from snaptrail.operators.quality import reconcile_loads
@@ -64,11 +63,13 @@ def _first_load_of_each_date(history: DataFrame) -> DataFrame:
 
 def _settle_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row for each id in a load, and all the others."""
-    counted = stash(count_copies(rows))
-    winners = least_row(counted, _ID_IN_LOAD, newest_first("updated_at")).drop("copies")
-    remaining = (
-        counted.union(winners.withColumn("copies", F.lit(-1)))
-        .groupBy(*rows.columns)
-        .agg(F.sum("copies").alias("copies"))
-    )
-    return winners, expand_copies(remaining)
+    # Once stashed, the numbers are fixed. They tell copies apart and make a join key without skew.
+    numbered = stash(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    winners = stash(least_row(numbered, _ID_IN_LOAD, newest_first("updated_at")))
+    losers = numbered.join(winners, "row_no", "left_anti")
+    return _gathered_by_load(winners), _gathered_by_load(losers)
+
+
+def _gathered_by_load(numbered: DataFrame) -> DataFrame:
+    """Keeps each task from writing a tiny file for every load. A large load is split again."""
+    return numbered.drop("row_no").hint("rebalance", "snapshot_ts")

@@ -2,7 +2,15 @@ WITH parsed AS (
     SELECT
         id,
         [resource, classification, metadata, owner] AS texts,
-        [CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END FOR text IN texts] AS objects,
+        [
+            CASE
+                -- DuckDB tolerates a comma before a closing bracket, but JSON does not.
+                WHEN regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]')
+                    THEN NULL
+                WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL)
+            END
+            FOR text IN texts
+        ] AS objects,
         objects[1] AS asset,
         objects[2] AS subject,
         objects[3] AS terms,

@@ -35,7 +35,7 @@ def field_changes(
     in_order = Window.partitionBy("id").orderBy("start_no")
     pairs = ", ".join(f"'{name}', old.`{name}`, `{name}`" for name in fields)
     return (
-        daily_editions(recent, calendar)
+        daily_editions(recent, calendar, fields)
         .withColumn("old", F.lag(F.struct("end_no", *fields)).over(in_order))
         .where("old IS NOT NULL")
         .selectExpr(
@@ -61,20 +61,29 @@ def column_changes(history: DataFrame, since: datetime | None = CUTOFF) -> DataF
     recent = history_since(history, since)
     calendar = Calendar.of(recent)
     in_order = Window.partitionBy("id").orderBy("start_no")
+    sides = (
+        daily_editions(up_to(recent, "resource"), calendar, ["resource"], _having_column_list)
+        .withColumn("previous", F.lag("resource").over(in_order))
+        .where("previous <> resource")
+        .selectExpr("id", "start_no", "stack(2, false, previous, true, resource) AS (is_new, text)")
+    )
     entries = (
-        daily_editions(up_to(recent, "resource"), calendar, _with_column_list)
-        .withColumn("old_columns", F.lag("columns").over(in_order))
-        .where("old_columns <> columns")
-        .selectExpr("id", "start_no", "stack(2, false, old_columns, true, columns) AS (is_new, list)")
-        .selectExpr("id", "start_no", "is_new", "posexplode(list) AS (position, entry)")
-        .where("entry.name IS NOT NULL")
+        with_json_objects(sides, asset="text")
+        .select("id", "start_no", "is_new", F.posexplode(_column_list()).alias("position", "entry"))
+        .withColumns(
+            {
+                "column_name": text_at(F.col("entry"), "$.name"),
+                "type": text_at(F.col("entry"), "$.type"),
+            }
+        )
     )
     # Of a repeated name, the first entry counts.
     return (
-        entries.groupBy("id", "start_no", F.col("entry.name").alias("column_name"))
+        entries.where("column_name IS NOT NULL")
+        .groupBy("id", "start_no", "column_name")
         .agg(
-            F.expr("min(struct(position, entry.type)) FILTER (WHERE NOT is_new) AS old"),
-            F.expr("min(struct(position, entry.type)) FILTER (WHERE is_new) AS new"),
+            F.expr("min(struct(position, type)) FILTER (WHERE NOT is_new) AS old"),
+            F.expr("min(struct(position, type)) FILTER (WHERE is_new) AS new"),
         )
         .select(
             "id",
@@ -111,15 +120,9 @@ def flatten_payload(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_column_list(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose resource lists `columns`, and add that list as names and types."""
+def _column_list() -> Column:
+    return list_at(F.col("asset"), "$.columns")
 
-    def name_and_type(entry: Column) -> Column:
-        return F.struct(text_at(entry, "$.name").alias("name"), text_at(entry, "$.type").alias("type"))
 
-    listed = list_at(F.col("asset"), "$.columns")
-    return (
-        with_json_objects(rows, asset="resource")
-        .where(listed.isNotNull())
-        .select(*rows.columns, F.transform(listed, name_and_type).alias("columns"))
-    )
+def _having_column_list(rows: DataFrame) -> DataFrame:
+    return with_json_objects(rows, asset="resource").where(_column_list().isNotNull()).drop("asset")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.json_values import text_at, with_json_objects
-from snaptrail.functions.times import GRAINS, day_of, midnight, period_start
+from snaptrail.functions.times import GRAINS, day_of, midnight, period_start, time_literal
 from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.changes import distinct_changes, period_diff, with_grain
 from snaptrail.operators.joins import union_all
@@ -31,7 +31,7 @@ def change_feed(history: DataFrame, since: datetime | None = CUTOFF) -> DataFram
         "name",
         "description",
         "permalink",
-        (F.col("snapshot_ts") == calendar.newest).alias("exists_in_latest"),
+        (F.col("snapshot_ts") == time_literal(calendar.newest)).alias("exists_in_latest"),
     )
 
 

@@ -19,14 +19,15 @@ def republish_groups(history: DataFrame) -> DataFrame:
 
     A group is named by its least id, and its `current_id` is the one seen last.
     """
-    link = F.when(F.expr("domain IS NOT NULL AND title <> ''"), fingerprint(["domain", "title"]))
-    titles = stash(
+    names = (
         history.where("id IS NOT NULL")
         .groupBy(F.col("id").alias("node"), "domain", "name")
         .agg(F.max("snapshot_ts").alias("last_seen"))
         .withColumn("title", fold_label(F.col("name")))
-        .select("node", link.alias("link"), "last_seen")
     )
+    links_something = F.expr("domain IS NOT NULL AND title <> ''")
+    link = F.when(links_something, fingerprint(names, ["domain", "title"]))
+    titles = stash(names.select("node", link.alias("link"), "last_seen"))
     members = _labelled(
         titles.groupBy("node").agg(F.max("last_seen").alias("last_seen")),
         titles.where("link IS NOT NULL").drop("last_seen"),

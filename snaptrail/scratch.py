@@ -1,7 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from snaptrail.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single machine may go without one."""
@@ -24,8 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path whose content lasts until the application, or a `scratch_scope`, ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data made inside the block at its end, as a long-running job must."""
+    parent = _run_folder(spark)
+    files = Files(spark, parent)
+    folder = files.make_folder(parent)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        files.remove_if_own(folder)
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -40,6 +59,9 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).make_temporary_folder(shared)
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = Files(spark, shared).make_folder(shared, until_exit=True)
+    return _run_folders[run]

@@ -15,6 +15,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,

@@ -37,8 +37,8 @@ def file_schema(payload: StructType = PAYLOAD_SCHEMA) -> StructType:
 
 def reject_incomplete_files(rows: DataFrame) -> DataFrame:
     """Fail the job that reads a row whose file lacks a text or time column of the payload."""
-    columns = []
-    for field in rows.schema:
+    columns = [F.col("snapshot_hash")]
+    for field in rows.drop("snapshot_hash").schema:
         value = F.col(field.name)
         if mark := field.metadata.get("EXISTS_DEFAULT"):
             complaint = f"'Snapshot ' || snapshot_hash || ' lacks the column {field.name}'"
@@ -66,4 +66,4 @@ def read_snapshot(
     rows = read_snapshots(spark, path, payload)
     if isinstance(snapshot_hash, str):
         return rows.where(F.col("snapshot_hash") == snapshot_hash)
-    return where_in(rows, "snapshot_hash", snapshot_hash)
+    return where_in(rows, snapshot_hash, "snapshot_hash")

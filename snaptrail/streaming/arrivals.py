@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from snaptrail.scratch import scratch_scope
 from snaptrail.sources.snapshot_files import file_schema, reject_incomplete_files
 
 # A backlog is worked off in batches of this size, so that a stop loses little.
@@ -40,6 +41,14 @@ def start_batches(
 
     The query stops once it has caught up, unless `every` gives an interval like `10 minutes`.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress_folder)
-    return writer.trigger(**trigger).start()
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_no)
+
+    return (
+        stream.writeStream.foreachBatch(handle_and_tidy)
+        .option("checkpointLocation", progress_folder)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )

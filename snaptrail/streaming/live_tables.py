@@ -18,6 +18,9 @@ from snaptrail.schema import CUTOFF, PROVENANCE
 from snaptrail.sources.warehouse import Warehouse
 from snaptrail.streaming.arrivals import start_batches
 
+# Sightings are narrow history rows whose time is cut to the day.
+_BY_DAY_AND_BATCH = ("snapshot_ts", "batch_no")
+
 
 class LiveLifecycle:
     """Each id's sightings and liveness, with the `details` of its last row."""
@@ -62,7 +65,7 @@ class LiveChanges:
         self._since = since
         self._daily = DailyChanges(since=None, name=f"{prefix}daily_diff", distinct=True)
         self._periods = [PeriodChanges(grain, self._daily, prefix) for grain in grains]
-        self._sightings = warehouse.working_table(f"{prefix}sightings", ["batch_no"])
+        self._sightings = warehouse.working_table(f"{prefix}sightings", _BY_DAY_AND_BATCH)
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         recent = history_since(history_rows, self._since)
@@ -81,7 +84,7 @@ class LiveChanges:
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        self._sightings.write(_by_day(batch.distinct(), batch_no))
+        self._sightings.write(batch.withColumn("batch_no", F.lit(batch_no)))
         update_change_tables(self._sightings.read(), self.warehouse, [self._daily, *self._periods])
 
 
@@ -90,7 +93,7 @@ class LiveDomainCounts:
 
     def __init__(self, warehouse: Warehouse, name: str = "live_domain_counts"):
         self.table = warehouse.table(name)
-        self._sightings = warehouse.working_table(f"{name}_sightings", ["batch_no"])
+        self._sightings = warehouse.working_table(f"{name}_sightings", _BY_DAY_AND_BATCH)
         self._progress = warehouse.progress_folder(name)
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -101,24 +104,18 @@ class LiveDomainCounts:
         return self.table.read()
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        self._sightings.write(_by_day(batch.groupBy(*batch.columns).count(), batch_no))
+        self._sightings.write(batch.withColumn("batch_no", F.lit(batch_no)))
         seen = self._sightings.read()
         days = Calendar.of(seen.where(F.col("batch_no") == batch_no)).days
         counts = (
             on_days(seen, days)
             .groupBy(day_of().alias("day"), "domain")
             .agg(
-                F.expr("sum(count) AS row_count"),
-                F.expr("sum(if(id IS NULL, count, 0)) AS null_id_rows"),
+                F.expr("count(*) AS row_count"),
+                F.expr("count_if(id IS NULL) AS null_id_rows"),
                 F.expr("count(DISTINCT id) AS datasets"),
             )
         )
         if self.table.exists():
             counts = counts.union(self.table.read().where(~F.col("day").isin(*days)))
         self.table.replace(counts)
-
-
-def _by_day(sightings: DataFrame, batch_no: int) -> DataFrame:
-    """Lay out a batch so that each file covers few days, and a read of other days skips it."""
-    ranged = sightings.repartitionByRange("snapshot_ts", "id")
-    return ranged.withColumn("batch_no", F.lit(batch_no))
