@@ -1,7 +1,7 @@
 """Load snapshots into a history and keep its derived tables current."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -10,122 +10,162 @@ from pyspark.sql import DataFrame, SparkSession
 from snaptrail.operators.catalog import resolve_catalog
 from snaptrail.operators.ledger import sync_status
 from snaptrail.plans.build import build_tables, nightly_refresh
-from snaptrail.plans.models import standard_models
+from snaptrail.plans.merges import merge_history
+from snaptrail.plans.models import Model, standard_models
 from snaptrail.plans.sync import ExportFailed, sync
 from snaptrail.plans.upkeep import repair_history
 from snaptrail.plans.vacuum import vacuum
+from snaptrail.queries.index import all_queries
 from snaptrail.schema import CUTOFF
 from snaptrail.session import open_session
 from snaptrail.sources.exports import FORMAT_OPTIONS, export
-from snaptrail.sources.listings import catalog_entries, newest_entries
-from snaptrail.sources.snapshot_files import read_snapshots
+from snaptrail.sources.json_lines import import_lines, read_line_files
+from snaptrail.sources.listings import (
+    NoUsableListing,
+    catalog_entries,
+    newest_entries,
+    read_response_files,
+)
+from snaptrail.sources.snapshot_files import MissingColumns, read_snapshots
 from snaptrail.sources.warehouse import Warehouse
+from snaptrail.streaming.arrivals import watch_snapshots
+from snaptrail.streaming.loading import SnapshotLoader
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[Warehouse, argparse.Namespace], None]
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("snaptrail").setLevel(options.verbosity)
-    warehouse = Warehouse(spark or open_session(), options.target, options.namespace)
     try:
-        options.command(warehouse, options)
-    except ExportFailed as stop:
-        log.error("%s", stop)
+        options.command(spark or open_session(), options)
+    except (ExportFailed, MissingColumns, NoUsableListing, OSError) as problem:
+        log.error("%s", problem)
         return 1
     return 0
 
 
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the snapshots that the history lacks. Without --execute, only say which."""
-    tasks = warehouse.spark.read.parquet(options.export_tasks) if options.export_tasks else None
     plan = sync(
-        _entries(warehouse.spark, options),
-        read_snapshots(warehouse.spark, options.snapshots),
-        warehouse.history,
+        _entries(spark, options),
+        read_snapshots(spark, options.snapshots),
+        _warehouse(spark, options).history,
         execute=options.execute,
         max_snapshots=options.max_snapshots,
         daily=not options.all_snapshots,
-        export_tasks=tasks,
+        export_tasks=spark.read.parquet(options.export_tasks) if options.export_tasks else None,
     )
-    print(f"{'Done' if options.execute else 'Dry run'}: {plan}")
+    print(f"{'Loaded' if options.execute else 'Would load'} {plan}")
+
+
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Load snapshot files as a stream, continuing from the saved progress."""
+    loader = SnapshotLoader(_warehouse(spark, options))
+    arrivals = watch_snapshots(spark, options.snapshots)
+    loader.start(arrivals, _entries(spark, options), options.every).awaitTermination()
 
 
-def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _build(spark: SparkSession, options: Namespace) -> None:
     """Replace the lifecycle table, the three change tables and any further models."""
-    models = [*standard_models(since=options.since), *options.model]
-    print("Built", ", ".join(build_tables(warehouse.history.read(), warehouse, models)))
+    warehouse = _warehouse(spark, options)
+    names = build_tables(warehouse.history.read(), warehouse, _models(options), options.incremental)
+    print("Built", ", ".join(names))
 
 
-def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _nightly(spark: SparkSession, options: Namespace) -> None:
     """Load, and then build."""
     plan = nightly_refresh(
-        _entries(warehouse.spark, options),
-        read_snapshots(warehouse.spark, options.snapshots),
-        warehouse,
-        [*standard_models(since=options.since), *options.model],
+        _entries(spark, options),
+        read_snapshots(spark, options.snapshots),
+        _warehouse(spark, options),
+        _models(options),
+        options.incremental,
     )
-    print(f"Done: {plan}")
+    print(f"Loaded {plan}, and built the derived tables")
 
 
-def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _status(spark: SparkSession, options: Namespace) -> None:
     """Say how far the history lags behind the catalog."""
-    picks = resolve_catalog(_entries(warehouse.spark, options), daily=True)
-    history = warehouse.history.read() if warehouse.history.exists() else picks.limit(0)
-    sync_status(picks, history).show(truncate=False, vertical=True)
-
-
-def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Copy an existing history, given as Parquet, into the warehouse."""
-    warehouse.history.append(warehouse.spark.read.parquet(options.history))
-
-
-def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    picks = resolve_catalog(_entries(spark, options), daily=True)
+    history = _warehouse(spark, options).history
+    loaded = history.read() if history.exists() else picks.limit(0)
+    sync_status(picks, loaded).show(truncate=False, vertical=True)
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Take over the loads of another history whose tags this one lacks."""
+    warehouse = _warehouse(spark, options)
+    if options.json_lines:
+        lines = read_line_files(spark, options.history)
+        incoming = import_lines(lines, warehouse.table("rejected_lines")).drop("line_id")
+    else:
+        renames = dict(pair.split("=", 1) for pair in options.rename)
+        incoming = spark.read.parquet(options.history).withColumnsRenamed(renames)
+    loads = merge_history(incoming, warehouse.history)
+    print(f"Adopted {loads.where('rows_after > rows_before').count()} load(s)")
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
     """Reload the loads that differ from their source export."""
-    damaged = repair_history(read_snapshots(warehouse.spark, options.snapshots), warehouse.history)
+    history = _warehouse(spark, options).history
+    damaged = repair_history(read_snapshots(spark, options.snapshots), history)
     print(f"Reloaded {damaged.count()} load(s)")
 
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the result of a SELECT over the warehouse's tables to a new folder."""
-    export(warehouse.sql(options.query), options.folder, options.format)
+    export(_warehouse(spark, options).sql(options.select), options.folder, options.format)
 
 
-def _vacuum(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _vacuum(spark: SparkSession, options: Namespace) -> None:
     """List the replaced table versions, which no reader of the current tables needs."""
-    for cleanup in vacuum(warehouse):
+    for cleanup in vacuum(_warehouse(spark, options)):
         if cleanup.bytes_kept:
             print(f"{cleanup.bytes_kept}\t{cleanup.idle_folder}")
 
 
-def _entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a report, or try out a job, on a folder of input tables."""
+    result = options.query(spark, options.data_dir)
+    if options.output:
+        export(result, options.output, options.format)
+    else:
+        result.show()
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.target, options.namespace)
+
+
+def _entries(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.catalog:
         return catalog_entries(spark.read.parquet(options.catalog))
-    return newest_entries(spark.read.parquet(options.listings))
+    return newest_entries(read_response_files(spark, options.listings))
+
 
+def _models(options: Namespace) -> list[Model | str]:
+    return [*standard_models(since=options.since), *options.model]
 
-def _parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
+
+def _parser() -> ArgumentParser:
+    target = ArgumentParser(add_help=False)
     target.add_argument("target", help="the warehouse folder")
     target.add_argument("--namespace", help="also register the tables in this SQL namespace")
-    target.add_argument(
-        "-v", "--verbosity", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
-    )
 
-    catalog = argparse.ArgumentParser(add_help=False)
+    catalog = ArgumentParser(add_help=False)
     either = catalog.add_mutually_exclusive_group(required=True)
     either.add_argument("--catalog", help="Parquet table of the service's snapshots")
-    either.add_argument("--listings", help="Parquet table of its saved JSON answers")
+    either.add_argument("--listings", help="its saved JSON answers; the newest good one is used")
 
-    snapshots = argparse.ArgumentParser(add_help=False)
+    snapshots = ArgumentParser(add_help=False)
     snapshots.add_argument("--snapshots", required=True, help="Parquet files of exported snapshots")
 
-    models = argparse.ArgumentParser(add_help=False)
+    models = ArgumentParser(add_help=False)
     models.add_argument("--model", action="append", default=[], help="a further model's SQL file")
+    models.add_argument("--incremental", action="store_true", help="patch the change tables")
     models.add_argument(
         "--since",
         type=datetime.fromisoformat,
@@ -133,28 +173,50 @@ def _parser() -> argparse.ArgumentParser:
         help="use only snapshots after this time (default: %(default)s)",
     )
 
-    parser = argparse.ArgumentParser(prog="snaptrail", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    formats = ArgumentParser(add_help=False)
+    formats.add_argument("--format", default="csv", choices=list(FORMAT_OPTIONS))
+
+    parser = ArgumentParser(prog="snaptrail", description=__doc__)
+    parser.add_argument(
+        "-v", "--verbosity", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
+    )
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
-        described = {"help": command.__doc__, "description": command.__doc__}
-        subparser = commands.add_parser(name, parents=[target, *parents], **described)
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        summary = command.__doc__
+        subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
 
-    load = add("load", _load, catalog, snapshots)
+    load = add("load", _load, target, catalog, snapshots)
     load.add_argument("-x", "--execute", action="store_true", help="write, instead of a dry run")
     load.add_argument("--max-snapshots", type=int, help="load only the oldest ones; 0 means all")
     load.add_argument("--all-snapshots", action="store_true", help="not only each day's first")
     load.add_argument("--export-tasks", help="Parquet table of export attempts; stop at failures")
-    add("build", _build, models)
-    add("nightly", _nightly, catalog, snapshots, models)
-    add("status", _status, catalog)
-    add("adopt", _adopt).add_argument("history", help="Parquet files with the history's columns")
-    add("repair", _repair, snapshots)
-    exporter = add("export", _export)
-    exporter.add_argument("query", help="for example: SELECT * FROM weekly_diff")
+
+    watch = add("watch", _watch, target, catalog, snapshots)
+    watch.add_argument("--every", help="keep running at an interval like '10 minutes'")
+
+    add("build", _build, target, models)
+    add("nightly", _nightly, target, catalog, snapshots, models)
+    add("status", _status, target, catalog)
+    add("repair", _repair, target, snapshots)
+    add("vacuum", _vacuum, target)
+
+    adopt = add("adopt", _adopt, target)
+    adopt.add_argument("history", help="Parquet files with the history's columns")
+    adopt.add_argument("--json-lines", action="store_true", help="the files are JSON lines instead")
+    adopt.add_argument("--rename", action="append", default=[], metavar="OLD=NEW", help="a column")
+
+    exporter = add("export", _export, target, formats)
+    exporter.add_argument("select", help="for example: SELECT * FROM weekly_diff")
     exporter.add_argument("folder")
-    exporter.add_argument("--format", default="csv", choices=list(FORMAT_OPTIONS))
-    add("vacuum", _vacuum)
+
+    names = add("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        summary = query.__doc__.splitlines()[0]
+        one = names.add_parser(name, parents=[formats], help=summary, description=query.__doc__)
+        one.add_argument("data_dir", help="the folder that holds <table>.parquet")
+        one.add_argument("--output", help="export to this new folder instead of showing some rows")
+        one.set_defaults(query=query)
     return parser

@@ -1,9 +1,10 @@
 """Which listed datasets are likely to vanish, so that they can be archived first."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,40 +13,43 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.json_values import text_at, with_json_objects
 from snaptrail.functions.text import distinct_words
-from snaptrail.functions.times import day_of, newest_first
+from snaptrail.functions.times import date_array, day_of, newest_first
 from snaptrail.operators.calendar import Calendar, on_days
-from snaptrail.operators.joins import union_all
-from snaptrail.operators.picking import least_row
+from snaptrail.operators.picking import least_row, up_to
+from snaptrail.operators.snapshots import rows_of
 from snaptrail.scratch import stash
 
 TRAIT_BUCKETS = 1 << 14
 # The precision of the Gaussian prior on each weight. Its pull fades as examples accumulate.
 PRIOR_PRECISION = 12.0
+YOUNG_DAYS = 30
 
 
 def removal_risk(history: DataFrame, split: date, horizon_days: int = 35) -> DataFrame:
-    """The `risk` of being gone after `horizon_days`, for each id listed on the last day before `split`.
+    """For each id listed on the last day before `split`, the `risk` of vanishing in `horizon_days`.
 
-    A logistic model is learned from earlier days and what had become of their datasets, all before
-    `split`. Later rows only give `was_removed`: whether the id is missing on the history's last day.
+    A logistic model is learned from earlier days and what became of their datasets, all before
+    `split`. Later rows only give `was_removed`: whether the history's last day lacks the id.
     """
     all_days = Calendar.of(history).days
-    days = all_days[: bisect_left(all_days, split)]
-    trials = _trials(days, timedelta(days=horizon_days))
-    today = dict(zip(days[-1:], all_days[-1:]))
-    listed = history.where("id IS NOT NULL")
-    examples = stash(_with_outcome(_traits(listed, {*trials, *today}), listed, trials | today))
-    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS).transform(examples)
-    training, current = on_days(examples, trials, "day"), on_days(examples, today, "day")
+    past_days = all_days[: bisect_left(all_days, split)]
+    trials = _trials(past_days, timedelta(days=horizon_days))
+    forecast = {past_days[-1]: all_days[-1]} if past_days else {}
+    examples = stash(_examples(history.where("id IS NOT NULL"), trials | forecast))
+    training, current = on_days(examples, trials, "day"), on_days(examples, forecast, "day")
 
     total, removed = training.agg(F.count("*"), F.count_if("was_removed")).first()
     if removed in (0, total):
         return current.select("id", F.lit((removed + 1) / (total + 2)).alias("risk"), "was_removed")
 
-    learner = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=40)
-    model = learner.fit(training.withColumn("label", F.col("was_removed").cast("double")))
-    # Sums arrive in any order, which moves the last digits from run to run.
-    risk = F.round(vector_to_array("probability")[1], 4)
+    model = Pipeline(
+        stages=[
+            HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS),
+            LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=40),
+        ]
+    ).fit(training.withColumn("label", F.col("was_removed").cast("double")))
+    # Partial sums arrive in any order, which moves the last digits from run to run.
+    risk = F.round(vector_to_array(F.col("probability"))[1], 4)
     return model.transform(current).select("id", risk.alias("risk"), "was_removed")
 
 
@@ -62,41 +66,39 @@ def _trials(days: Sequence[date], horizon: timedelta) -> dict[date, date]:
     return trials
 
 
-def _traits(listed: DataFrame, days: Collection[date]) -> DataFrame:
-    """What could be seen of each id on each of `days`, as a list of words."""
-    asset = F.col("asset")
+def _examples(listed: DataFrame, spans: Mapping[date, date]) -> DataFrame:
+    """Each id on the first `day` of a span, its `traits` then, and if the last day lacks it."""
+    starts = up_to(rows_of(listed, on_days(listed, spans)), "resource").withColumn("day", day_of())
+    chosen = least_row(starts, ["id", "day"], newest_first("snapshot_ts"))
+    described = with_json_objects(chosen, asset="resource").select("id", "day", _traits())
+
+    ends = F.arrays_zip(date_array(spans).alias("day"), date_array(spans.values()).alias("end"))
+    survivors = (
+        on_days(listed, spans.values())
+        .select("id", "snapshot_ts", F.inline(ends))
+        .where(F.col("end") == day_of())
+        .select("id", "day", F.lit(False).alias("was_removed"))
+        .distinct()
+    )
+    return described.join(survivors, ["id", "day"], "left").fillna(True, "was_removed")
+
+
+def _traits() -> Column:
+    """What a row shows of its dataset, as a list of words."""
+    age = F.datediff("day", day_of("created_at"))
     facts = {
         "portal": F.col("domain"),
-        "type": text_at(asset, "$.type"),
-        "is_view": text_at(asset, "$.parent_id").isNotNull(),
-        "is_described": F.coalesce(F.length(F.trim("description")) > len("NULL"), F.lit(False)),
-        "age": _magnitude(F.datediff(day_of(), day_of("created_at"))),
-        "is_young": F.datediff(day_of(), day_of("created_at")) <= 30,
-        "idle": _magnitude(F.datediff(day_of(), day_of("updated_at"))),
+        "type": text_at(F.col("asset"), "$.type"),
+        "is_view": text_at(F.col("asset"), "$.parent_id").isNotNull(),
+        "is_described": F.expr("ifnull(trim(description), '') NOT IN ('', 'NULL')"),
+        "is_young": age <= YOUNG_DAYS,
+        "age": _magnitude(age),
+        "idle": _magnitude(F.datediff("day", day_of("updated_at"))),
     }
     named = (F.concat_ws("=", F.lit(name), fact.cast("string")) for name, fact in facts.items())
-    traits = F.concat(F.array(*named), distinct_words(F.col("name")))
-    rows = with_json_objects(on_days(listed, days), asset="resource").select(
-        "id", day_of().alias("day"), traits.alias("traits"), "snapshot_ts"
-    )
-    return least_row(rows, ["id", "day"], newest_first("snapshot_ts")).drop("snapshot_ts")
+    return F.concat(F.array(*named), distinct_words(F.col("name"))).alias("traits")
 
 
 def _magnitude(days: Column) -> Column:
     """0 for up to three days, 1 for up to fifteen, and so on by powers of four."""
     return F.when(days >= 0, F.floor(F.log(4.0, F.greatest(days, F.lit(1)))))
-
-
-def _with_outcome(examples: DataFrame, listed: DataFrame, checks: dict[date, date]) -> DataFrame:
-    """Add `was_removed`: the id is missing on the day that `checks` gives for the example's day."""
-    survivors = union_all(
-        [
-            examples.select("id", "day").limit(0),
-            *(
-                on_days(listed, [later]).select("id", F.lit(day).alias("day"))
-                for day, later in checks.items()
-            ),
-        ]
-    )
-    kept = survivors.distinct().withColumn("was_removed", F.lit(False))
-    return examples.join(kept, ["id", "day"], "left").fillna(True, "was_removed")

@@ -71,6 +71,6 @@ def period_diff(changes: DataFrame, grain: Grain, keys: Sequence[str] = KEYS) ->
 
 
 def with_grain(changes: DataFrame, grain: str) -> DataFrame:
-    """Turn the column named `grain` into `grain` and `period_start`, so that grains can be stacked."""
+    """Turn the column named `grain` into `grain` and `period_start`, so that grains stack."""
     renamed = changes.withColumnRenamed(grain, "period_start")
     return renamed.select(F.lit(grain).alias("grain"), "*")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.scratch import stash
+
 # Limits for narrow tables of keys and provenance.
 BROADCAST_ROWS = 500_000
 FILTER_VALUES = 1_000
@@ -23,18 +25,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def where_in(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have, in each of `columns`, a value that `wanted` has there too.
+    """The rows whose `columns` have values that `wanted` has too.
 
-    Short lists become filters, which let the scan skip whole snapshots. Long ones are joined.
+    A short list becomes one filter per column, which lets the scan skip whole snapshots but also
+    passes other combinations of the same values. A long list is joined.
     """
-    texts = wanted.selectExpr(*(f"CAST(`{name}` AS STRING) AS `{name}`" for name in columns))
-    found = texts.distinct().take(FILTER_VALUES + 1)
+    values = wanted.select(*columns).distinct()
+    found = values.select([F.col(name).cast("string") for name in columns]).take(FILTER_VALUES + 1)
+    if len(found) > FILTER_VALUES:
+        joined = rows.join(broadcast_if_small(stash(values)), list(columns), "left_semi")
+        return joined.select(*rows.columns)
     for name in columns:
-        if len(found) > FILTER_VALUES:
-            rows = rows.join(wanted.select(name), name, "left_semi").select(*rows.columns)
-        else:
-            kind = rows.schema[name].dataType
-            rows = rows.where(F.col(name).isin([F.lit(row[name]).cast(kind) for row in found]))
+        kind = rows.schema[name].dataType
+        rows = rows.where(F.col(name).isin([F.lit(row[name]).cast(kind) for row in found]))
     return rows
 
 

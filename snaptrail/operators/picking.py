@@ -39,7 +39,8 @@ def least_row(rows: DataFrame, keys: Sequence[str], prefer: Column | None = None
     return (
         rows.groupBy(*keys)
         .agg(least.alias("_least"))
-        .selectExpr(*(f"`{name}`" if name in keys else f"_least.row.`{name}`" for name in rows.columns))
+        .select(*keys, "_least.row.*")
+        .select(*rows.columns)
     )
 
 

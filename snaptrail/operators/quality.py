@@ -39,7 +39,7 @@ def load_quality(history: DataFrame) -> DataFrame:
 def reconcile_loads(history: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     """Compare each load that still has a source export with it, counting copies.
 
-    `missing_rows` are in the source beyond the load, and `extra_rows` in the load beyond the source.
+    `missing_rows` are in the source beyond the load, `extra_rows` in the load beyond the source.
     """
     exported = snapshot_rows.select("snapshot_hash").distinct()
     loads = stash(history.select(*PROVENANCE).distinct().join(exported, "snapshot_hash"))

@@ -59,7 +59,7 @@ def compare_states(old: DataFrame, new: DataFrame) -> DataFrame:
 def compare_snapshots(
     history: DataFrame, old_time: datetime | None, new_time: datetime | None
 ) -> DataFrame:
-    """The ids that were `added`, `removed` or `edited` between two snapshots, and what was edited."""
+    """The ids `added`, `removed` or `edited` between two snapshots, and what was edited."""
     old, new = (one_row_per_id(snapshot_at(history, moment)) for moment in (old_time, new_time))
     return (
         compare_states(old, new)

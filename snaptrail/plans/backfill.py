@@ -3,6 +3,8 @@
 A change table notes how many history rows each day had when it was derived. Days whose count has
 moved since are the ones to redo, so an update needs no hand-over from the load and can simply be
 repeated after a stop. Only those days and their neighbours are read from the history.
+
+This relies on the history only growing. After a repair, build the tables in full.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from snaptrail.functions.times import first_day_of
 from snaptrail.operators.calendar import Calendar, history_since, on_days
 from snaptrail.operators.changes import period_diff
-from snaptrail.plans.models import COVERAGE, DailyChanges, PeriodChanges, coverage_of
+from snaptrail.plans.models import COVERAGE, DailyChanges, Model, PeriodChanges, coverage_of
 from snaptrail.scratch import stash
 from snaptrail.sources.table import Table
 from snaptrail.sources.warehouse import Warehouse
@@ -68,17 +70,15 @@ def period_patch(warehouse: Warehouse, model: PeriodChanges) -> Patch:
     return Patch(table, model.grain, periods, stash(rows), model.order, coverage)
 
 
-def update_change_tables(
-    history: DataFrame, warehouse: Warehouse, models: Sequence[DailyChanges | PeriodChanges]
-) -> None:
-    """Patch each model's table in order, or build it if it does not exist yet."""
-    for model in models:
-        if not warehouse.table(model.name).exists():
-            model.build(history, warehouse)
-        elif isinstance(model, DailyChanges):
-            daily_patch(history, warehouse, model).apply()
-        else:
-            period_patch(warehouse, model).apply()
+def update_table(history: DataFrame, warehouse: Warehouse, model: Model) -> None:
+    """Patch a model's table if it is a change table that exists, and build it otherwise."""
+    is_stored = warehouse.table(model.name).exists()
+    if is_stored and isinstance(model, DailyChanges):
+        daily_patch(history, warehouse, model).apply()
+    elif is_stored and isinstance(model, PeriodChanges):
+        period_patch(warehouse, model).apply()
+    else:
+        model.build(history, warehouse)
 
 
 def copy_corrections(patch: Patch) -> DataFrame:
@@ -86,7 +86,9 @@ def copy_corrections(patch: Patch) -> DataFrame:
     counted = (
         _both_sides(patch)
         .groupBy(*patch.rows.columns)
-        .agg(F.expr("count_if(NOT is_new) AS rows_before"), F.expr("count_if(is_new) AS rows_after"))
+        .agg(
+            F.expr("count_if(NOT is_new) AS rows_before"), F.expr("count_if(is_new) AS rows_after")
+        )
     )
     return stash(counted.where("rows_before <> rows_after"))
 

@@ -1,4 +1,4 @@
-"""The build: a full refresh of derived tables, alone or after the night's load."""
+"""The build: a refresh of derived tables, alone or after the night's load."""
 
 import logging
 from collections.abc import Iterable
@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from snaptrail.plans.backfill import update_table
 from snaptrail.plans.models import Model, SqlModel, standard_models
 from snaptrail.plans.sync import LoadPlan, sync
 from snaptrail.sources.warehouse import Warehouse
@@ -14,11 +15,15 @@ log = logging.getLogger(__name__)
 
 
 def build_tables(
-    history: DataFrame, warehouse: Warehouse, models: Iterable[Model | str | Path] | None = None
+    history: DataFrame,
+    warehouse: Warehouse,
+    models: Iterable[Model | str | Path] | None = None,
+    incremental: bool = False,
 ) -> list[str]:
     """Build `models` in order, by default the standard four, and return the tables' names.
 
     A path stands for a SQL file. All files are read first, so a missing one changes nothing.
+    With `incremental`, stored change tables are only corrected where the history has grown.
     """
     recipes = [
         SqlModel.from_file(model) if isinstance(model, str | Path) else model
@@ -26,7 +31,10 @@ def build_tables(
     ]
     for model in recipes:
         log.info("Building %s", model.name)
-        model.build(history, warehouse)
+        if incremental:
+            update_table(history, warehouse, model)
+        else:
+            model.build(history, warehouse)
     return [model.name for model in recipes]
 
 
@@ -35,8 +43,9 @@ def nightly_refresh(
     snapshot_rows: DataFrame,
     warehouse: Warehouse,
     models: Iterable[Model | str | Path] | None = None,
+    incremental: bool = False,
 ) -> LoadPlan:
     """Load the missing daily snapshots and, if that succeeds, rebuild the derived tables."""
     plan = sync(entries, snapshot_rows, warehouse.history, execute=True)
-    build_tables(warehouse.history.read(), warehouse, models)
+    build_tables(warehouse.history.read(), warehouse, models, incremental)
     return plan

@@ -120,7 +120,8 @@ class SqlModel:
 def standard_models(keys: Sequence[str] = KEYS, since: datetime | None = CUTOFF) -> list[Model]:
     """The lifecycle table and the daily, monthly and weekly change tables, in build order."""
     daily = DailyChanges(keys, since)
-    return [Lifecycle(keys, since), daily, PeriodChanges("month", daily), PeriodChanges("week", daily)]
+    monthly, weekly = PeriodChanges("month", daily), PeriodChanges("week", daily)
+    return [Lifecycle(keys, since), daily, monthly, weekly]
 
 
 def coverage_of(calendar: Calendar) -> dict[str, int]:

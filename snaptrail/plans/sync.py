@@ -38,8 +38,8 @@ class LoadPlan:
 
     def __str__(self) -> str:
         if not self.size:
-            return "no snapshot pending"
-        return f"{self.size} pending, from {self.first_tag} to {self.last_tag}"
+            return "nothing"
+        return f"{self.size} snapshot(s), from {self.first_tag} to {self.last_tag}"
 
 
 def plan_sync(
@@ -57,7 +57,7 @@ def plan_sync(
         F.count("*"), F.min_by("snapshot_tag", age), F.max_by("snapshot_tag", age)
     )
     plan = LoadPlan(snapshots, *summary.first())
-    log.info("Load plan: %s", plan)
+    log.info("Pending: %s", plan)
     return plan
 
 

@@ -35,12 +35,13 @@ def dedupe_history(history: DataFrame, clean: HistoryTable, quarantine: HistoryT
     that may be repeats are shuffled.
     """
     loads = stash(_first_load_of_each_date(history))
-    reason = F.expr("CASE WHEN is_kept IS NULL THEN 'other load' WHEN id IS NULL THEN 'null id' END")
+    reason = F.when(F.isnull("is_kept"), "other load").when(F.isnull("id"), "null id")
     # `loads` has one row per date.
     judged = history.join(
         F.broadcast(loads.withColumn("is_kept", F.lit(True))), list(PROVENANCE), "left"
     ).select(*history.columns, reason.alias("reason"))
-    repeated = stash(judged.where("reason IS NULL").groupBy(*_ID_IN_LOAD).count().where("count > 1"))
+    sizes = judged.where("reason IS NULL").groupBy(*_ID_IN_LOAD).count()
+    repeated = stash(sizes.where("count > 1"))
 
     for rows in flag_in_passes(judged, repeated, _ID_IN_LOAD, Calendar.of(loads).days):
         eligible = rows.where("reason IS NULL")

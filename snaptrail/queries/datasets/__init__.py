@@ -29,6 +29,11 @@ def flapping_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.flapping_datasets(DataFolder(spark, data_dir).history)
 
 
+def link_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that went stale when a dataset was renamed or moved, each with its successor."""
+    return datasets.link_redirects(DataFolder(spark, data_dir).history)
+
+
 def update_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's refresh rhythm, and whether it has fallen behind it."""
     return datasets.update_cadence(DataFolder(spark, data_dir).history)
@@ -65,7 +70,7 @@ def catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was added, removed or edited between the first snapshot after the cutoff and the last."""
+    """What was added, removed or edited from the first snapshot after the cutoff to the last."""
     recent = history_since(DataFolder(spark, data_dir).history)
     first, last = recent.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     return snapshots.compare_snapshots(recent, first, last)

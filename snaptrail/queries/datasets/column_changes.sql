@@ -23,7 +23,11 @@ SELECT
     id,
     day,
     column_name,
-    CASE WHEN old.id IS NULL THEN 'added' WHEN new.id IS NULL THEN 'dropped' ELSE 'retyped' END AS change,
+    CASE
+        WHEN old.id IS NULL THEN 'added'
+        WHEN new.id IS NULL THEN 'dropped'
+        ELSE 'retyped'
+    END AS change,
     old.type AS old_type,
     new.type AS new_type
 FROM old

@@ -7,7 +7,13 @@ WITH fields AS (
         )
     )
 )
-SELECT id, day, field, lag(day) OVER earlier AS prev_day, lag(new_value) OVER earlier AS old_value, new_value
+SELECT
+    id,
+    day,
+    field,
+    lag(day) OVER earlier AS prev_day,
+    lag(new_value) OVER earlier AS old_value,
+    new_value
 FROM fields
 WINDOW earlier AS (PARTITION BY id, field ORDER BY day)
 QUALIFY prev_day IS NOT NULL AND old_value IS DISTINCT FROM new_value

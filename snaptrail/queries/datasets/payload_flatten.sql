@@ -24,7 +24,7 @@ SELECT
     if(json_type(asset, 'columns') = 'ARRAY', json_array_length(asset, 'columns'), NULL)::INTEGER
         AS column_count,
     if(json_type(subject, 'category') = 'VARCHAR', subject ->> 'category', NULL) AS category,
-    if(json_type(subject, 'keywords') = 'ARRAY', json_array_length(subject, 'keywords'), NULL)::INTEGER
+    if(json_type(subject, 'keywords') = 'ARRAY', json_array_length(subject, 'keywords'), NULL)::INT
         AS keyword_count,
     if(json_type(terms, 'license') = 'VARCHAR', terms ->> 'license', NULL) AS license,
     if(json_type(publisher, 'id') = 'VARCHAR', publisher ->> 'id', NULL) AS owner_id,

@@ -7,7 +7,11 @@ old AS (FROM least_rows WHERE snapshot_ts = (SELECT min(snapshot_ts) FROM {{hist
 new AS (FROM least_rows WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM {{history_since}}))
 SELECT
     id,
-    CASE WHEN old.id IS NULL THEN 'added' WHEN new.id IS NULL THEN 'removed' ELSE 'edited' END AS change,
+    CASE
+        WHEN old.id IS NULL THEN 'added'
+        WHEN new.id IS NULL THEN 'removed'
+        ELSE 'edited'
+    END AS change,
     CASE WHEN change = 'edited' THEN concat_ws(
         ',',
         if(old.domain IS DISTINCT FROM new.domain, 'domain', NULL),

@@ -1,7 +1,7 @@
 WITH updates AS (
     SELECT
         *,
-        epoch_us(updated_at) - epoch_us(lag(updated_at) OVER (PARTITION BY id ORDER BY updated_at)) AS gap
+        epoch_us(updated_at - lag(updated_at) OVER (PARTITION BY id ORDER BY updated_at)) AS gap
     FROM (SELECT DISTINCT id, updated_at FROM dataset_history WHERE updated_at <= snapshot_ts)
 ),
 rhythms AS (

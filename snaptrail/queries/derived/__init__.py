@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.functions.times import Grain, time_literal
+from snaptrail.functions.times import GRAINS, Grain, time_literal
 from snaptrail.operators import calendar, changes, picking
 from snaptrail.operators.copies import sort_evenly
 from snaptrail.operators.joins import union_all
@@ -96,10 +96,19 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_outline(warehouse, name) for name in _TIME_AND_FLAG)
 
 
+def nightly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `nightly_refresh` on a built warehouse, but change tables are patched, not rebuilt."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_with_history()
+    build.build_tables(data.history, warehouse, [DailyChanges(), *map(PeriodChanges, GRAINS)])
+    build.nightly_refresh(data.entries, data.snapshot_rows, warehouse, incremental=True)
+    return union_all(_outline(warehouse, name) for name in _TIME_AND_FLAG)
+
+
 def custom_model_build(
     spark: SparkSession, data_dir: str, model_file: str | Path = DAILY_TOTALS_MODEL
 ) -> DataFrame:
-    """Build the daily table and then a user's SQL model that reads it. Returns the model's table."""
+    """Build the daily table and then a user's SQL model that reads it, and return the latter."""
     warehouse = scratch_warehouse(spark)
     history = DataFolder(spark, data_dir).history
     *_, name = build.build_tables(history, warehouse, [DailyChanges(), model_file])

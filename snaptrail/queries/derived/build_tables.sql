@@ -3,6 +3,6 @@ SELECT
     count(flag) AS row_count,
     count(DISTINCT id) AS id_count,
     count(*) FILTER (flag) AS true_count
-FROM (VALUES ('entity_lifecycle'), ('daily_diff'), ('weekly_diff'), ('monthly_diff')) names (table_name)
+FROM unnest(['entity_lifecycle', 'daily_diff', 'weekly_diff', 'monthly_diff']) AS names (table_name)
 LEFT JOIN {{derived_rows}} USING (table_name)
 GROUP BY table_name

@@ -1,5 +1,5 @@
 WITH numbered AS (
-    SELECT domain, id, snapshot_ts::DATE AS day, dense_rank() OVER (ORDER BY snapshot_ts::DATE) AS day_no
+    SELECT domain, id, snapshot_ts::DATE AS day, dense_rank() OVER (ORDER BY day) AS day_no
     FROM dataset_history
 ),
 sides AS (

@@ -1,5 +1,5 @@
 WITH labelled AS (
-    SELECT month, is_added, category, asset_type, unnest(['both', 'category', 'type', 'all']) AS level
+    SELECT *, unnest(['both', 'category', 'type', 'all']) AS level
     FROM {{monthly_diff}}
     JOIN {{payload_flatten}} USING (id)
 )

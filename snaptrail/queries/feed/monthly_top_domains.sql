@@ -11,7 +11,7 @@ WITH totals AS (
 )
 SELECT
     month,
-    (row_number() OVER (PARTITION BY month ORDER BY added + removed DESC, domain))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY month ORDER BY added + removed DESC, domain))::INT AS place,
     * EXCLUDE (month)
 FROM totals
 WHERE domain IS NOT NULL

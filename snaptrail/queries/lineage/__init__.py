@@ -11,6 +11,11 @@ def republish_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.republish_groups(DataFolder(spark, data_dir).history)
 
 
+def addition_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each addition as news, a return, a copy of a listed dataset or a lost one's replacement."""
+    return lineage.addition_kinds(DataFolder(spark, data_dir).history)
+
+
 def derived_view_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source dataset of every chart, map or filter, and whether it is still listed."""
     return lineage.view_roots(DataFolder(spark, data_dir).history)

@@ -2,7 +2,8 @@ WITH RECURSIVE titles AS (
     SELECT DISTINCT
         id,
         domain,
-        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS title
+        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS title
     FROM dataset_history
     WHERE id IS NOT NULL
 ),

@@ -5,6 +5,6 @@ FROM {{listed_picks}}
 JOIN snapshot_rows USING (snapshot_hash)
 WHERE snapshot_tag NOT IN (SELECT snapshot_tag FROM dataset_history)
     AND response_id = (
-        SELECT response_id FROM {{good_responses}} ORDER BY fetched_at DESC, response_id DESC LIMIT 1
+        SELECT last(response_id ORDER BY fetched_at, response_id) FROM {{good_responses}}
     )
 GROUP BY ALL

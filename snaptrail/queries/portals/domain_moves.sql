@@ -1,6 +1,10 @@
 WITH listings AS {{listings}},
 homes AS (
-    SELECT id, day, list(domain) AS now, lag(list(domain)) OVER (PARTITION BY id ORDER BY day) AS before
+    SELECT
+        id,
+        day,
+        list(domain) AS now,
+        lag(list(domain)) OVER (PARTITION BY id ORDER BY day) AS before
     FROM listings
     GROUP BY id, day
 ),

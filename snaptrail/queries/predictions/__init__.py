@@ -30,5 +30,5 @@ def domain_churn_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removal_risk(spark: SparkSession, data_dir: str, split: date = date(2022, 3, 1)) -> DataFrame:
-    """The chance that each dataset listed before `split` is gone five weeks later, and if it was."""
+    """The chance that a dataset listed before `split` is gone five weeks on, and the outcome."""
     return removals.removal_risk(DataFolder(spark, data_dir).history, split)

@@ -1,5 +1,5 @@
 WITH points AS (
-    SELECT domain, day - DATE '2022-01-01' AS x, count(*) AS y, max(day) OVER () + 30 AS forecast_day
+    SELECT domain, max(day) OVER () + 30 AS forecast_day, day - forecast_day AS x, count(*) AS y
     FROM {{listings}}
     GROUP BY domain, day
 ),
@@ -10,7 +10,8 @@ fits AS (
         count(*) AS point_count,
         avg(x) AS mean_x,
         avg(y) AS mean_y,
-        (count(*) * sum(x * y) - sum(x) * sum(y)) / (count(*) * sum(x * x) - sum(x) * sum(x)) AS slope
+        (count(*) * sum(x * y) - sum(x) * sum(y)) / (count(*) * sum(x * x) - sum(x) * sum(x))
+            AS slope
     FROM points
     GROUP BY ALL
     HAVING point_count >= 2
@@ -20,5 +21,5 @@ SELECT
     point_count,
     round(slope, 6) AS slope_per_day,
     forecast_day,
-    round(greatest(mean_y + slope * (forecast_day - DATE '2022-01-01' - mean_x), 0), 6) AS forecast_size
+    round(greatest(mean_y - slope * mean_x, 0), 6) AS forecast_size
 FROM fits

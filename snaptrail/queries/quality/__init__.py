@@ -14,7 +14,7 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which loads the catalog no longer backs: deleted, retagged or displaced as their day's pick."""
+    """Which loads the catalog no longer backs: deleted, retagged or displaced as a day's pick."""
     data = DataFolder(spark, data_dir)
     return audits.audit_ledger(data.entries, data.history)
 

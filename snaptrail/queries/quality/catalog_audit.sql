@@ -12,7 +12,8 @@ WITH entries AS (
 sized AS (
     SELECT
         *,
-        (SELECT count(*) FROM snapshot_rows WHERE snapshot_hash = entries.snapshot_hash) AS source_rows
+        (SELECT count(*) FROM snapshot_rows WHERE snapshot_hash = entries.snapshot_hash)
+            AS source_rows
     FROM entries
 )
 SELECT
@@ -23,7 +24,8 @@ SELECT
         WHEN EXISTS (
             FROM entries AS other
             WHERE other.snapshot_ts::DATE = sized.snapshot_ts::DATE
-                AND (other.snapshot_ts, other.snapshot_hash) < (sized.snapshot_ts, sized.snapshot_hash)
+                AND (other.snapshot_ts, other.snapshot_hash)
+                    < (sized.snapshot_ts, sized.snapshot_hash)
         ) THEN 'not_first'
         WHEN snapshot_tag IN (SELECT snapshot_tag FROM dataset_history) THEN 'loaded'
         WHEN source_rows = 0 THEN 'empty'

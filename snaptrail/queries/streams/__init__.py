@@ -21,7 +21,7 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sync_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load from two streams, holding rows until their entry comes. Returns each snapshot's state."""
+    """Load from two streams, holding rows until their entry comes, and list the snapshots."""
     data = DataFolder(spark, data_dir)
     loader = WaitingLoader(scratch_warehouse(spark))
     files = Replay(data.snapshot_rows, by_lot("id"))
@@ -75,7 +75,7 @@ def stream_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed_history(
     data: DataFolder, job: LiveLifecycle | LiveChanges | LiveDomainCounts, *details: str
 ) -> None:
-    """Deliver the columns that `job` reads. Some snapshots come late, and the others in two parts."""
+    """Deliver the columns that `job` reads. Some snapshots come late, the others in two parts."""
     rows = data.history.select("id", *details, *PROVENANCE)
     files = Replay(rows, by_lot("snapshot_ts") | by_lot("id", "snapshot_ts"))
     replay([files], lambda: job.start(watch(data.spark, files.folder, HISTORY_SCHEMA)))

@@ -1,7 +1,10 @@
 SELECT
     snapshot_hash,
-    CASE WHEN created IS NULL THEN 'waiting' WHEN snapshot_tag IS NULL THEN 'untagged' ELSE 'loaded' END
-        AS status,
+    CASE
+        WHEN created IS NULL THEN 'waiting'
+        WHEN snapshot_tag IS NULL THEN 'untagged'
+        ELSE 'loaded'
+    END AS status,
     snapshot_tag,
     if(status = 'loaded', created, NULL)::TIMESTAMP AS snapshot_ts,
     rows_received,

@@ -47,7 +47,7 @@ def history_to_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a lifecycle table with one row per dataset, then merge in the next load's rows alone."""
+    """Store a lifecycle table with one row per dataset, then merge in only the next load's rows."""
     data = DataFolder(spark, data_dir)
     table = scratch_warehouse(spark).table("dataset_lifecycle")
     merges.upsert_lifecycle(data.history, table)

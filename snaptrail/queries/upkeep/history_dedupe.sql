@@ -1,6 +1,8 @@
 WITH first_loads AS (
     FROM {{ranked_rows}}
-    QUALIFY rank() OVER (PARTITION BY day ORDER BY snapshot_ts, snapshot_hash, snapshot_tag DESC) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY day ORDER BY snapshot_ts, snapshot_hash, snapshot_tag DESC
+    ) = 1
 )
 SELECT * EXCLUDE (day, row_rank)
 FROM first_loads

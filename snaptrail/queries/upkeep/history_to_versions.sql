@@ -15,7 +15,9 @@ chosen AS (
 ),
 versions AS (
     SELECT payload, min(day) AS valid_from, last(next_day ORDER BY day) AS valid_to
-    FROM (SELECT *, day_no - row_number() OVER (PARTITION BY payload ORDER BY day) AS run FROM chosen)
+    FROM (
+        SELECT *, day_no - row_number() OVER (PARTITION BY payload ORDER BY day) AS run FROM chosen
+    )
     GROUP BY payload, run
 )
 SELECT

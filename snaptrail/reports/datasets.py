@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.functions.times import seconds_between
+from snaptrail.functions.times import newest_first, seconds_between
 from snaptrail.operators.calendar import Calendar, history_since, newest_time
 from snaptrail.operators.joins import look_up
-from snaptrail.operators.picking import entity_bounds, rows_at, up_to
+from snaptrail.operators.picking import entity_bounds, least_row, rows_at, up_to
 from snaptrail.operators.presence import spells
 from snaptrail.operators.sequences import exact_median, with_previous_time
 from snaptrail.schema import CUTOFF, KEYS
@@ -49,7 +49,7 @@ def confirmed_changes(
 def flapping_datasets(
     history: DataFrame, min_gaps: int = 3, since: datetime | None = CUTOFF
 ) -> DataFrame:
-    """Datasets that vanished and returned at least `min_gaps` times. Lengths are in observed days."""
+    """Datasets that vanished and returned `min_gaps` times or more. Lengths count observed days."""
     runs, calendar = _spells_of_ids(history, since)
     return (
         runs.withColumn("gap", F.expr("bigint(start_no - prev_end_no)"))
@@ -66,7 +66,7 @@ def flapping_datasets(
 
 
 def deleted_datasets(history: DataFrame, since: datetime | None = CUTOFF) -> DataFrame:
-    """Datasets that the newest snapshot lacks, with the snapshot that first missed them for good."""
+    """Datasets that the newest snapshot lacks, with the first snapshot after their last one."""
     recent = history_since(history, since)
     snapshots = recent.groupBy("snapshot_ts").agg(F.min("snapshot_tag").alias("deleted_in_tag"))
     following = stash(
@@ -77,7 +77,34 @@ def deleted_datasets(history: DataFrame, since: datetime | None = CUTOFF) -> Dat
     bounds = entity_bounds(recent.where("id IS NOT NULL"))
     gone = stash(look_up(bounds, following, "last_seen", following.count()))
     return rows_at(up_to(recent, "permalink"), gone, "last_seen").select(
-        "id", "domain", "name", "permalink", "first_seen", "last_seen", "deleted_at", "deleted_in_tag"
+        "id",
+        "domain",
+        "name",
+        "permalink",
+        "first_seen",
+        "last_seen",
+        "deleted_at",
+        "deleted_in_tag",
+    )
+
+
+def link_redirects(history: DataFrame) -> DataFrame:
+    """Each link that a dataset no longer uses, with the one that it used last.
+
+    Links change with a dataset's title and portal, so those in older feed entries go stale.
+    """
+    links = stash(
+        history.where("id IS NOT NULL AND link IS NOT NULL")
+        .groupBy("id", "link")
+        .agg(F.max("snapshot_ts").alias("last_used"))
+    )
+    current = stash(
+        least_row(links, KEYS, newest_first("last_used")).toDF("id", "new_link", "last_seen")
+    )
+    return (
+        look_up(links, current, "id", current.count())
+        .where("last_used < last_seen")
+        .selectExpr("id", "link AS old_link", "new_link", "last_used")
     )
 
 

@@ -103,8 +103,9 @@ def column_changes(history: DataFrame, since: datetime | None = CUTOFF) -> DataF
 
 def flatten_payload(history: DataFrame) -> DataFrame:
     """The JSON columns of each dataset's last row as typed columns, and how many are broken."""
-    parsed = with_json_objects(latest_rows(history), **{f"{name}_json": name for name in JSON_FIELDS})
-    resource, classification, metadata, owner = (F.col(f"{name}_json") for name in JSON_FIELDS)
+    sources = {f"{name}_json": name for name in JSON_FIELDS}
+    parsed = with_json_objects(latest_rows(history), **sources)
+    resource, classification, metadata, owner = map(F.col, sources)
     broken = " + ".join(f"int({name} IS NOT NULL AND {name}_json IS NULL)" for name in JSON_FIELDS)
     return parsed.select(
         "id",

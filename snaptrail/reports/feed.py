@@ -23,7 +23,8 @@ def change_feed(history: DataFrame, since: datetime | None = CUTOFF) -> DataFram
     calendar = Calendar.of(recent)
     daily = stash(distinct_changes(recent, calendar))
     changes = union_all(
-        [with_grain(daily, "day"), *(with_grain(period_diff(daily, grain), grain) for grain in GRAINS)]
+        with_grain(daily if grain == "day" else period_diff(daily, grain), grain)
+        for grain in ("day", *GRAINS)
     )
     return changes.join(latest_rows(up_to(recent, "permalink")), "id").select(
         *changes.columns,
@@ -53,7 +54,9 @@ def weekly_digest(history: DataFrame, since: datetime | None = CUTOFF) -> DataFr
     )
 
 
-def busiest_portals(history: DataFrame, top: int = 10, since: datetime | None = CUTOFF) -> DataFrame:
+def busiest_portals(
+    history: DataFrame, top: int = 10, since: datetime | None = CUTOFF
+) -> DataFrame:
     """Per month, the `top` portals by net changes, with their share of all of that month's."""
     recent = history_since(history, since)
     totals = stash(
@@ -70,7 +73,8 @@ def busiest_portals(history: DataFrame, top: int = 10, since: datetime | None =
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= top)
         .join(months, "month")
-        .selectExpr("month", "place", "domain", "added", "removed", "changes / all_changes AS share")
+        .withColumn("share", F.expr("changes / all_changes"))
+        .select("month", "place", "domain", "added", "removed", "share")
     )
 
 

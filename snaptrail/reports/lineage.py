@@ -1,16 +1,20 @@
 """Datasets and portals that belong together, through chains of any length."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.json_values import text_at, with_json_objects
 from snaptrail.functions.rows import fingerprint
 from snaptrail.functions.text import fold_label
 from snaptrail.functions.times import newest_first
-from snaptrail.operators.calendar import newest_time
+from snaptrail.operators.calendar import Calendar, history_since, newest_time
 from snaptrail.operators.graph import connected_groups, follow_parents
 from snaptrail.operators.joins import look_up
 from snaptrail.operators.picking import latest_rows, up_to
+from snaptrail.operators.presence import transitions
+from snaptrail.schema import CUTOFF, KEYS
 from snaptrail.scratch import stash
 
 
@@ -42,6 +46,39 @@ def republish_groups(history: DataFrame) -> DataFrame:
     )
 
 
+def addition_kinds(history: DataFrame, since: datetime | None = CUTOFF) -> DataFrame:
+    """Say of each addition whether it is a `return`, a `replacement`, a `copy` or `news`.
+
+    An id that was listed before returns. A new id is news unless its republish group had another
+    member on an earlier day; then it is a copy if one of those is still listed, and a replacement
+    if none is.
+    """
+    recent = history_since(history, since)
+    calendar = Calendar.of(recent)
+    steps = stash(
+        transitions(recent, KEYS, calendar)
+        .withColumn("is_first", F.expr("day_no = min(day_no) OVER (PARTITION BY id)"))
+        .join(republish_groups(history).select("id", "group_id"), "id")
+        .select("id", "step", "is_first", F.struct("group_id", "day_no").alias("group_day"))
+    )
+    # A group has one row per observed day here, however many ids it has.
+    in_order = Window.partitionBy("group_day.group_id").orderBy("group_day.day_no")
+    older_listed = F.sum("step").over(in_order) - F.col("newcomers")
+    kind = F.when(F.row_number().over(in_order) == 1, "news").when(older_listed > 0, "copy")
+    kinds = (
+        steps.groupBy("group_day")
+        .agg(F.sum("step").alias("step"), F.count_if("is_first").alias("newcomers"))
+        .select("group_day", kind.otherwise("replacement").alias("kind"))
+    )
+    additions = steps.where("step = 1 AND group_day.day_no > 0")
+    return look_up(additions, kinds, "group_day", steps.count()).select(
+        calendar.day_at(F.col("group_day.day_no")).alias("day"),
+        "id",
+        "group_day.group_id",
+        F.expr("if(is_first, kind, 'return') AS kind"),
+    )
+
+
 def portal_families(history: DataFrame) -> DataFrame:
     """Group portals that ever listed the same id, and count each family's datasets once."""
     listings = stash(
@@ -64,7 +101,7 @@ def portal_families(history: DataFrame) -> DataFrame:
 
 
 def view_roots(history: DataFrame) -> DataFrame:
-    """Trace each id through the parents in its last row to its source, and see if that is listed."""
+    """Trace each id through its last known parents to its source, and see if that is listed."""
     last_rows = with_json_objects(latest_rows(up_to(history, "resource")), asset="resource")
     links = stash(
         last_rows.select(

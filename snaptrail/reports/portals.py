@@ -29,24 +29,28 @@ def portal_sizes(history: DataFrame, since: datetime | None = CUTOFF) -> DataFra
 
 def size_series(steps: DataFrame, calendar: Calendar) -> DataFrame:
     """`portal_sizes` by `day_no`, summed up from the transitions of listings."""
-    moves = steps.groupBy("domain", "day_no").agg(
-        F.expr("struct(count_if(step = 1) AS added, count_if(step = -1) AS removed) AS moved")
+    moves = steps.groupBy("domain", F.col("day_no").alias("move_no")).agg(
+        F.expr("count_if(step = 1) AS added"), F.expr("count_if(step = -1) AS removed")
     )
-    # A portal has at most one entry per observed day.
-    by_portal = moves.groupBy("domain").agg(
-        F.map_from_entries(F.collect_list(F.struct("day_no", "moved"))).alias("moves")
+    # Each day with moves stands for the quiet days after it, and the first also for those before.
+    in_order = Window.partitionBy("domain").orderBy("move_no")
+    spans = moves.withColumns(
+        {
+            "members": F.sum(F.expr("added - removed")).over(in_order),
+            "is_first": F.row_number().over(in_order) == 1,
+            "next_no": F.lead("move_no", default=len(calendar.days)).over(in_order),
+        }
     )
-    so_far = Window.partitionBy("domain").orderBy("day_no")
     return (
-        by_portal.selectExpr("*", f"explode(sequence(0, {calendar.last_no})) AS day_no")
+        spans.where("move_no < next_no")
+        .selectExpr("*", "explode(sequence(if(is_first, 0, move_no), next_no - 1)) AS day_no")
         .selectExpr(
             "domain",
             "day_no",
-            "ifnull(moves[day_no].added, 0) AS added",
-            "ifnull(moves[day_no].removed, 0) AS removed",
+            "if(day_no >= move_no, members, 0) AS members",
+            "if(day_no = move_no AND day_no > 0, added, 0) AS added",
+            "if(day_no = move_no, removed, 0) AS removed",
         )
-        .withColumn("members", F.sum(F.expr("added - removed")).over(so_far))
-        .withColumn("added", F.expr("if(day_no = 0, 0, added)"))
     )
 
 
@@ -89,7 +93,8 @@ def portal_outages(history: DataFrame, since: datetime | None = CUTOFF) -> DataF
         .selectExpr("domain", "end_no", "next_start_no AS back_no")
     )
     # Whatever a portal listed before an outage has a spell that ends with the portal's.
-    departures = spells(recent, LISTING, calendar).groupBy("domain", "end_no", "next_start_no").count()
+    listings = spells(recent, LISTING, calendar)
+    departures = listings.groupBy("domain", "end_no", "next_start_no").count()
     return (
         outages.join(departures, ["domain", "end_no"], "left")
         .groupBy("domain", "end_no", "back_no")

@@ -33,8 +33,9 @@ def daily_sketches(history: DataFrame) -> DataFrame:
 
 def distinct_datasets(sketches: DataFrame) -> DataFrame:
     """Each portal's number of distinct ids per week and month, from `daily_sketches`."""
+    day = F.col("day")
     periods = (
-        F.struct(F.lit(grain).alias("grain"), period_start(F.col("day"), grain).alias("period_start"))
+        F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start"))
         for grain in GRAINS
     )
     return (
@@ -101,7 +102,8 @@ def frequent_keywords(history: DataFrame, min_share: float = 0.01) -> DataFrame:
     Here the summary is a count per distinct classification. A dataset keeps its own for weeks, so
     this saves most of the parsing, which is the main cost, and the estimates come out exact.
     """
-    texts = history.groupBy(period_start(day_of(), "month").alias("month"), "classification").count()
+    month = period_start(day_of(), "month").alias("month")
+    texts = history.groupBy(month, "classification").count()
     counts = stash(
         with_json_objects(texts, subject="classification")
         .select("month", "count", F.explode(list_at(F.col("subject"), "$.keywords")).alias("entry"))

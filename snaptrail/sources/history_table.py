@@ -35,10 +35,12 @@ class GrowingTable:
 
     @property
     def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
         return StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
 
     def create(self, schema: StructType) -> None:
-        """Create the table, and its namespace in SQL, if missing. An existing one is not altered."""
+        """Create the table and its SQL namespace if missing. An existing table is not altered."""
         if not self.exists():
             if self._files.glob(f"{self.path}/[^_.]*"):
                 raise FileExistsError(f"{self.path} holds files that are not part of this table")
@@ -62,7 +64,7 @@ class GrowingTable:
     def clear(self, rows: DataFrame) -> None:
         """Leave no row in the partitions to which `rows` belong."""
         names = (F.col(name).cast("string") for name in self._partition_by)
-        for values in rows.select(*names).distinct().toLocalIterator():
+        for values in rows.select(*names).distinct().collect():
             write_empty_partition(self.read(), self.path, values.asDict())
 
 

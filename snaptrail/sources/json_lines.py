@@ -1,6 +1,6 @@
 """History rows delivered as a JSON-lines query result: `line_id`, `line_text`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -13,6 +13,12 @@ from snaptrail.sources.table import Table
 _TIMES = [field.name for field in HISTORY_SCHEMA if field.dataType == TimestampNTZType()]
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, under ids that are distinct but not consecutive."""
+    lines = spark.read.text(path)
+    return lines.selectExpr("monotonically_increasing_id() AS line_id", "value AS line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the history columns and a `problem`, null for a good line. Blank lines are dropped.
 
@@ -54,5 +60,5 @@ def import_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
     parsed = parse_lines(lines)
     kept_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
     parsed = stash(parsed.withColumn("line_text", kept_text))
-    quarantine.replace(parsed.where("problem IS NOT NULL").select("line_id", "line_text", "problem"))
+    quarantine.replace(parsed.where("problem IS NOT NULL").drop(*HISTORY_SCHEMA.names))
     return parsed.where("problem IS NULL").drop("line_text", "problem")

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.functions.json_values import list_at, value_at, with_json_objects
@@ -36,6 +36,15 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
     return catalog.select("snapshot_hash", "created", F.col("tag_list.nodes.tag").alias("tags"))
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Answers saved as one JSON file each, shaped like `RESPONSE_SCHEMA` and dated by the file."""
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS response_id",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at",
+        "value AS body",
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each answer's `body` with its list of `nodes`, or null if the answer is not good.
 

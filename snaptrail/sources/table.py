@@ -134,4 +134,5 @@ class Table:
         folder = f"{self.path}/{colour}"
         self._files.create_text(f"{folder}/_version-{number:06}.json", json.dumps(vars(version)))
         if self._sql_name:
-            register(self.spark, self._sql_name, folder, schema, [partition_by] if partition_by else [])
+            partitioning = [partition_by] if partition_by else []
+            register(self.spark, self._sql_name, folder, schema, partitioning)

@@ -11,7 +11,7 @@ from snaptrail.functions.times import GRAINS, Grain, day_of, midnight
 from snaptrail.operators.calendar import Calendar, history_since, on_days
 from snaptrail.operators.changes import with_grain
 from snaptrail.operators.joins import union_all
-from snaptrail.plans.backfill import update_change_tables
+from snaptrail.plans.build import build_tables
 from snaptrail.plans.merges import upsert_lifecycle
 from snaptrail.plans.models import DailyChanges, PeriodChanges
 from snaptrail.schema import CUTOFF, PROVENANCE
@@ -38,7 +38,8 @@ class LiveLifecycle:
         self._progress = warehouse.progress_folder(name)
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(history_rows.select(*self._columns), self._merge, self._progress, every)
+        narrow = history_rows.select(*self._columns)
+        return start_batches(narrow, self._merge, self._progress, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -85,7 +86,8 @@ class LiveChanges:
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
         self._sightings.write(batch.withColumn("batch_no", F.lit(batch_no)))
-        update_change_tables(self._sightings.read(), self.warehouse, [self._daily, *self._periods])
+        models = [self._daily, *self._periods]
+        build_tables(self._sightings.read(), self.warehouse, models, incremental=True)
 
 
 class LiveDomainCounts:

@@ -37,7 +37,8 @@ class SnapshotLoader:
         def append(batch: DataFrame, batch_no: int) -> None:
             history.append_instalment(stamp(batch, plan), self.name, batch_no)
 
-        return start_batches(snapshot_rows, append, self.warehouse.progress_folder(self.name), every)
+        progress = self.warehouse.progress_folder(self.name)
+        return start_batches(snapshot_rows, append, progress, every)
 
     def read(self) -> DataFrame:
         """The history rows that this loader has appended."""
@@ -69,7 +70,7 @@ class WaitingLoader:
         return start_batches(both, self._load, self.warehouse.progress_folder(self.name), every)
 
     def read(self) -> DataFrame:
-        """Each snapshot that has sent rows, with its `status`: `loaded`, `untagged` or `waiting`."""
+        """Each snapshot that sent rows, with its `status`: `loaded`, `untagged` or `waiting`."""
         received = self._received.read().groupBy("snapshot_hash")
         loaded = self.warehouse.history.read_instalments(self.name).groupBy("snapshot_hash")
         return (
@@ -98,6 +99,7 @@ class WaitingLoader:
         listed = broadcast_if_small(known.select("snapshot_hash"))
         unlisted = rows.join(listed, "snapshot_hash", "left_anti")
         self._waiting.write(unlisted.sortWithinPartitions("batch_no", "snapshot_hash"))
+        self._waiting.clear(self._batches_released_by(batch_no - 1))
 
         tagged = known.where("snapshot_tag IS NOT NULL")
         just_listed = tagged.where(F.col("batch_no") == batch_no)
@@ -105,13 +107,29 @@ class WaitingLoader:
         released = stamp(self._waiting.read().drop("batch_no"), just_listed.select(*PROVENANCE))
         self.warehouse.history.append_instalment(on_time.union(released), self.name, batch_no)
 
+    def _batches_released_by(self, finished_no: int) -> DataFrame:
+        """The batches whose last waiting rows were loaded by one that cannot be run again."""
+        entries = self._entries.read().selectExpr("snapshot_hash", "batch_no AS listed_no")
+        return (
+            self._received.read()
+            .where(F.col("batch_no") < finished_no)
+            .join(entries, "snapshot_hash", "left")
+            .groupBy("batch_no")
+            .agg(
+                F.expr("every(listed_no IS NOT NULL) AS all_listed"),
+                F.expr("max(listed_no) AS last"),
+            )
+            .where(F.col("all_listed") & (F.col("last") == finished_no))
+        )
+
     def _note_entries(self, arrived: DataFrame, batch_no: int) -> None:
         """Store each snapshot's first entry, with null tag and time if it is untagged."""
         entries = least_row(arrived.select("snapshot_hash", "entry.*"), ["snapshot_hash"])
         if self._entries.exists():
             earlier = self._entries.read().where(F.col("batch_no") < batch_no)
             entries = entries.join(earlier, "snapshot_hash", "left_anti")
-        noted = entries.select("snapshot_hash").join(resolve_catalog(entries), "snapshot_hash", "left")
+        tagged = resolve_catalog(entries)
+        noted = entries.select("snapshot_hash").join(tagged, "snapshot_hash", "left")
         self._entries.write(noted.withColumn("batch_no", F.lit(batch_no)))
 
 
@@ -134,7 +152,11 @@ class PickRequests:
         doubtful = tagged.where("snapshot_ts IS NULL").select("response_id").distinct()
         picks = daily_picks(tagged.join(doubtful, "response_id", "left_anti"), ["response_id"])
         requests = picks.selectExpr(
-            "snapshot_tag", "snapshot_hash", "snapshot_ts", "response_id", "fetched_at AS requested_at"
+            "snapshot_tag",
+            "snapshot_hash",
+            "snapshot_ts",
+            "response_id",
+            "fetched_at AS requested_at",
         )
         if self.table.exists():
             requests = requests.unionByName(self.table.read())

@@ -33,11 +33,11 @@ SCHEMAS = {
     "result_lines": {"line_id": pa.int64(), "line_text": _TEXT},
 }
 
-IDS = [None, "", "a", "A", "a ", "b", "c", "d", "e", "é", "￿", "\U0001f600"]
+IDS = [None, "", "a", "A", "a ", "b", "c", "d", "e", "é", chr(0xFFFF), "😀"]
 VALUES = {
     "domain": [None, "", "x.example", "X.EXAMPLE", "y.example", "z.example", "w.example"],
-    "name": [None, "", " ", "Parks", " parks ", "PÄRKS", "pärks", 'a,"b"', "Roads", "\U0001f600"],
-    "description": [None, "", "NULL", "a\r\nb\rc\n", '\\"', " \t", "#x", "﻿x", "a\x00b", '""'],
+    "name": [None, "", " ", "Parks", " parks ", "PÄRKS", "pärks", 'a,"b"', "Roads", "😀"],
+    "description": [None, "", "NULL", "a\r\nb\rc\n", '\\"', " \t", "#x", "\N{BOM}x", "a\0b", '""'],
     "updated_at": [
         None,
         datetime(1970, 1, 1),
@@ -128,9 +128,9 @@ def _payload(random: Random, key: str | None) -> dict:
 def _publish(random: Random, tables: dict, number: int, time: datetime, rows: list[dict]) -> None:
     """List, export and load one snapshot, or fail to in various ways."""
     snapshot_hash = random.choice([f"{number:05}", f"h/{number}=%é"])
-    tag = random.choice([f"{time:%Y%m%d}-{number:06}", f"é/\U0001f600-{number:011}"])
+    tag = random.choice([f"{time:%Y%m%d}-{number:06}", f"é/😀-{number:011}"])
     tags = [tag, *random.sample([None, "latest", "latest", "x" * 16, f"{number:015}"], 2)]
-    tags = random.choices([tags, [*tags, "\U0001f600" * 15], [], None], [12, 2, 1, 1])[0]
+    tags = random.choices([tags, [*tags, "😀" * 15], [], None], [12, 2, 1, 1])[0]
     if random.random() < 0.93:
         nodes = None if tags is None else {"nodes": [{"tag": text} for text in tags]}
         created = time.isoformat() if tags else "infinity"
@@ -188,7 +188,11 @@ def _line(random: Random, row: dict) -> str:
 
 def _save_listings(random: Random, tables: dict) -> None:
     nodes = [
-        {"imageHash": entry["snapshot_hash"], "created": entry["created"], TAGS_FIELD: entry["tag_list"]}
+        {
+            "imageHash": entry["snapshot_hash"],
+            "created": entry["created"],
+            TAGS_FIELD: entry["tag_list"],
+        }
         for entry in tables["snapshot_catalog"]
     ]
 

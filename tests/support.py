@@ -55,8 +55,8 @@ def exports_of(spark: SparkSession, *loads: list[dict]) -> DataFrame:
 def entries_of(spark: SparkSession, *entries: str | tuple) -> DataFrame:
     """Catalog entries, each the time of a regular snapshot or a tuple of hash, created and tags."""
     rows = [
-        (hash_of(entry), at(entry).isoformat(), [tag_of(entry)]) if isinstance(entry, str) else entry
-        for entry in entries
+        (hash_of(one), at(one).isoformat(), [tag_of(one)]) if isinstance(one, str) else one
+        for one in entries
     ]
     return table(spark, "snapshot_hash STRING, created STRING, tags ARRAY<STRING>", rows)
 
@@ -65,7 +65,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order but with their repeats. Floats are cut to nine decimals."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(
-        tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows
+        tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+        for row in rows
     )
 
 

@@ -72,7 +72,7 @@ def test_an_unreadable_time_of_a_tagged_entry_fails_even_a_count(spark, created)
 def test_the_audit_reports_an_unreadable_time_instead(spark):
     entries = entries_of(spark, "03-01", ("h7", "soon", ["x" * 15]))
     audit = audit_catalog(entries, history_of(spark), exports_of(spark, load("03-01", "ab")))
-    assert sorted(audit.select("status", "source_rows").collect()) == [("bad_time", 0), ("pending", 2)]
+    assert dict(audit.select("status", "source_rows").collect()) == {"bad_time": 0, "pending": 2}
 
 
 def test_the_ledger_is_in_time_order(spark):

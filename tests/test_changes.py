@@ -68,7 +68,11 @@ def test_changes_of_a_clean_history(spark):
         "back": "-01-31 +02-01",
         "flap": "+01-31 -02-01 +02-03",
     }
-    assert events(period_diff(daily, "week")) == {"late": "+01-24", "gone": "-01-31", "flap": "+01-31"}
+    assert events(period_diff(daily, "week")) == {
+        "late": "+01-24",
+        "gone": "-01-31",
+        "flap": "+01-31",
+    }
     assert events(period_diff(daily, "month")) == {
         "late": "+01-01",
         "gone": "-01-01",

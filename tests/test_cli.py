@@ -1,12 +1,13 @@
 """The command line, from a first dry run to an export."""
 
 import json
+import os
 
 import pytest
 
 from snaptrail.cli import main
 from snaptrail.queries.plain_sql import plain_sql
-from tests.support import duck, local_path
+from tests.support import bag, duck, local_path
 
 
 @pytest.fixture
@@ -15,40 +16,88 @@ def data_dir(data_root):
 
 
 @pytest.fixture
-def run(spark, warehouse, data_dir, capsys):
+def expected(data_dir):
+    connection = duck(data_dir)
+    return lambda name: connection.sql(plain_sql(name))
+
+
+@pytest.fixture
+def catalog(data_dir):
+    return f"--catalog={data_dir}/snapshot_catalog.parquet"
+
+
+@pytest.fixture
+def snapshots(data_dir):
+    return f"--snapshots={data_dir}/snapshot_rows.parquet"
+
+
+@pytest.fixture
+def run(spark, warehouse, capsys):
     def run_command(command, *arguments, status=0):
-        paths = [f"{data_dir}/{text}" if text.endswith(".parquet") else text for text in arguments]
-        assert main([command, warehouse.location, *paths], spark) == status
+        assert main([command, warehouse.location, *map(str, arguments)], spark) == status
         return capsys.readouterr().out
 
     return run_command
 
 
-CATALOG = ["--catalog", "snapshot_catalog.parquet"]
-SNAPSHOTS = ["--snapshots", "snapshot_rows.parquet"]
-
-
-def test_a_load_is_dry_by_default_and_reports_a_stop(run, warehouse, caplog):
-    listings = ["--listings", "catalog_responses.parquet"]
-    assert "Dry run: 2 pending" in run("load", *listings, *SNAPSHOTS, "--max-snapshots", "2")
-    assert "first_pending_tag" in run("status", *CATALOG)
+def test_a_load_is_dry_by_default(run, warehouse, catalog, snapshots):
+    assert "Would load 2 snapshot(s)" in run("load", catalog, snapshots, "--max-snapshots=2")
+    assert "first_pending_tag" in run("status", catalog)
+    run("build", status=1)
     assert not local_path(warehouse.location).exists()
 
-    run("load", *CATALOG, *SNAPSHOTS, "-x", "--export-tasks", "export_tasks.parquet", status=1)
+
+def test_a_stopped_load_says_where(run, warehouse, data_dir, catalog, snapshots, caplog):
+    tasks = f"--export-tasks={data_dir}/export_tasks.parquet"
+    run("load", catalog, snapshots, tasks, "--execute", status=1)
     assert "Stopped at snapshot" in caplog.text
     assert not warehouse.history.read().isEmpty()
-    assert "Reloaded 0" in run("repair", *SNAPSHOTS)
+    assert "Reloaded 0" in run("repair", snapshots)
+
+
+def test_a_load_plans_from_the_newest_good_listing_file(run, snapshots, tmp_path):
+    def listing(tag):
+        tags = {"tagsByNamespaceAndRepositoryAndImageHash": {"nodes": [{"tag": tag}]}}
+        node = {"imageHash": "h", "created": "2022-03-01T00:00:00", **tags}
+        return json.dumps({"data": {"images": {"nodes": [node]}}}, indent=2)
+
+    # The newest file is cut off on purpose.
+    for age, body in enumerate([listing("c" * 15)[:-1], listing("b" * 15), listing("a" * 15)]):
+        (tmp_path / f"{age}.json").write_text(body)
+        os.utime(tmp_path / f"{age}.json", (1e9 - age,) * 2)
+    assert "b" * 15 in run("load", f"--listings={tmp_path}/*.json", snapshots)
+
+
+def test_watching_a_folder_loads_it_once(run, warehouse, data_dir, catalog, expected):
+    for _ in range(2):
+        run("watch", catalog, f"--snapshots={data_dir}/snapshot_rows.*")
+    assert bag(warehouse.history.read()) == bag(expected("initial_sync").fetchall())
 
 
-def test_a_night_on_an_adopted_history(run, data_dir, tmp_path):
-    model = tmp_path / "weeks.sql"
-    model.write_text("SELECT count(*) AS changes FROM weekly_diff")
-    run("adopt", "dataset_history.parquet")
+def test_a_history_can_be_adopted_from_json_lines(run, warehouse, data_dir, expected, tmp_path):
+    lines = duck(data_dir).sql("SELECT line_text FROM result_lines").fetchall()
+    (tmp_path / "other.jsonl").write_text("\n".join(text for (text,) in lines), encoding="utf-8")
+    run("adopt", tmp_path / "other.jsonl", "--json-lines")
+    rows = expected("import_jsonl").fetchall()
+    assert bag(warehouse.history.read()) == bag(row[1:] for row in rows)
+
+
+def test_a_night_on_an_adopted_history(run, data_dir, catalog, snapshots, expected, tmp_path):
+    old_history = duck(data_dir).sql("SELECT * RENAME (snapshot_ts AS taken) FROM dataset_history")
+    old_history.write_parquet(str(tmp_path / "old.parquet"))
+    (tmp_path / "weeks.sql").write_text("SELECT count(*) AS changes FROM weekly_diff")
+
+    run("adopt", tmp_path / "old.parquet", "--rename=taken=snapshot_ts")
     assert "weekly_diff" in run("build")
-    run("nightly", *CATALOG, *SNAPSHOTS, "--model", str(model))
-    run("export", "SELECT * FROM weeks", str(tmp_path / "out"), "--format", "json")
+    run("nightly", catalog, snapshots, "--model", tmp_path / "weeks.sql")
+    run("export", "SELECT * FROM weeks", tmp_path / "out", "--format=json")
 
-    expected = duck(data_dir).sql(plain_sql("nightly_refresh")).filter("table_name = 'weekly_diff'")
+    weekly = expected("nightly_refresh").filter("table_name = 'weekly_diff'").fetchall()
     [exported] = (tmp_path / "out").glob("*.json")
-    assert json.loads(exported.read_text()) == {"changes": len(expected.fetchall())}
+    assert json.loads(exported.read_text()) == {"changes": len(weekly)}
     assert len(run("vacuum").splitlines()) == 4
+
+
+def test_any_query_can_be_run_by_name(spark, data_dir, capsys):
+    assert main(["query", "sync_status", str(data_dir)], spark) == 0
+    assert "latest_loaded_tag" in capsys.readouterr().out

@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -18,7 +18,11 @@ from tests.support import at, load
 def rows():
     def datasets(numbers):
         return (
-            {"id": str(n), "domain": f"d{n.bit_length()}", "updated_at": at("05-01") - timedelta(seconds=n**1.5)}
+            {
+                "id": str(n),
+                "domain": f"d{n.bit_length()}",
+                "updated_at": at("05-01") - timedelta(seconds=n**1.5),
+            }
             for n in numbers
         )
 
@@ -37,8 +41,10 @@ def test_distinct_counts(spark, rows, data_dir):
     for row in rows:
         if row["id"] is not None and row["domain"] is not None:
             for grain in GRAINS:
-                ids[grain, first_day_of(row["snapshot_ts"].date(), grain), row["domain"]].add(row["id"])
-    found = {row[:3]: row[3] for row in estimates.approx_distinct_datasets(spark, data_dir).collect()}
+                period = first_day_of(row["snapshot_ts"].date(), grain)
+                ids[grain, period, row["domain"]].add(row["id"])
+    estimated = estimates.approx_distinct_datasets(spark, data_dir)
+    found = {row[:3]: row[3] for row in estimated.collect()}
     assert found == pytest.approx({group: len(members) for group, members in ids.items()}, rel=0.03)
 
 
@@ -62,7 +68,7 @@ def test_age_quantiles(spark, rows, data_dir):
             age = (row["snapshot_ts"] - row["updated_at"]) // timedelta(seconds=1)
             ages[row["snapshot_ts"].date()].append(age)
     found = estimates.approx_age_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(day, p) for day in sorted(ages) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == sorted(product(ages, [50, 90, 99]))
     for day, percentile, row_count, age in found:
         ordered = sorted(ages[day])
         assert row_count == len(ordered) and age in ordered

@@ -14,7 +14,7 @@ from snaptrail.sources.exports import export, export_by_snapshot, read_export, r
 from snaptrail.sources.json_lines import import_lines
 from tests.support import at, bag, data_files, history_of, load, table
 
-PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "﻿", " ", "NULL", "é\U0001f600"]
+PIECES = ["", "NULL", *' ,"\\\n\r\t#\0', "\N{BOM}", "\N{LINE SEPARATOR}", "é😀"]
 TEXTS = [None, "long\r\n" * 200_000, *map("".join, product(PIECES, repeat=3))]
 TIMES = [None, at("03-13 02:30:00.000001"), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
 SCHEMA = "first STRING, time TIMESTAMP_NTZ, last STRING"
@@ -36,7 +36,8 @@ def test_other_programs_can_read_the_files(spark, tmp_path):
     expected = {"first": 'a,"b"\r\nc\\', "time": "2022-03-13T02:30:00.000001"}
     with next((tmp_path / "csv").glob("*.csv")).open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [{**expected, "last": ""}]
-    assert json.loads(next((tmp_path / "json").glob("*.json")).read_text()) == {**expected, "last": None}
+    [lines] = (tmp_path / "json").glob("*.json")
+    assert json.loads(lines.read_text()) == {**expected, "last": None}
 
 
 def test_an_export_never_overwrites_a_folder(spark, tmp_path):
@@ -60,7 +61,7 @@ def test_only_one_whole_object_is_a_document(spark):
     documents = {
         ' {"k": "v"}\n': "v",
         '{"k": "u", "k": "v"}': "v",
-        '{"k": "\\u00e9\\ud83d\\ude00"}': "é\U0001f600",
+        '{"k": "\\u00e9\\ud83d\\ude00"}': "é😀",
         '{"K": "v"}': None,
         '{"k": 1}': None,
     }
@@ -80,6 +81,7 @@ def test_bad_lines_are_quarantined_with_their_text_and_blank_ones_skipped(spark,
     }
     texts = [json.dumps({**good, "extra": 1}), "", " \t", *problems]
     quarantine = warehouse.table("rejected")
-    rows = import_lines(table(spark, "line_id BIGINT, line_text STRING", enumerate(texts)), quarantine)
+    lines = table(spark, "line_id BIGINT, line_text STRING", enumerate(texts))
+    rows = import_lines(lines, quarantine)
     assert rows.select("line_id", "id", "snapshot_ts").collect() == [(0, None, at("03-13 02:30"))]
     assert dict(quarantine.read().select("line_text", "problem").collect()) == problems

@@ -38,7 +38,8 @@ def test_groups_are_those_of_repeated_merging(spark, lookups):
         members = {node for node, other in memberships if other == link}
         touching = [group for group in expected if group & members]
         expected = [group for group in expected if not group & members] + [members.union(*touching)]
-    assert groups_of(spark, memberships) == sorted(sorted(group) for group in expected if len(group) > 1)
+    shared = (sorted(group) for group in expected if len(group) > 1)
+    assert groups_of(spark, memberships) == sorted(shared)
 
 
 def test_a_long_sorted_chain_takes_few_steps(spark, stashes):

@@ -21,7 +21,7 @@ SHARES = "new_share DOUBLE, gone_share DOUBLE, gap_share DOUBLE"
 
 
 def share_ranked_right(scores, outcomes):
-    """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
+    """The share of pairs in which a positive scores above a negative, ties counting half."""
     scores, outcomes = np.array(scores), np.array(outcomes)
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
@@ -31,7 +31,8 @@ def test_risks_rank_later_removals_and_ignore_later_rows(spark, data_root):
     ids, risks, outcomes = zip(*predictions.removal_risk(spark, folder).collect())
     expected = duck(folder).sql(
         """WITH days AS (SELECT DISTINCT id, snapshot_ts::DATE AS day FROM dataset_history)
-           SELECT id, max(day) < (SELECT max(day) FROM days) FROM days WHERE id IS NOT NULL GROUP BY id
+           SELECT id, max(day) < (SELECT max(day) FROM days)
+           FROM days WHERE id IS NOT NULL GROUP BY id
            HAVING bool_or(day = (SELECT max(day) FROM days WHERE day < '2022-03-01'))"""
     )
     assert bag(zip(ids, outcomes)) == bag(expected.fetchall())
@@ -47,7 +48,8 @@ def test_risks_rank_later_removals_and_ignore_later_rows(spark, data_root):
 def test_every_listed_id_gets_a_risk_when_there_is_little_to_learn(spark, earlier):
     today = load("02-28", ["a", "a", {"id": "b", "resource": "{"}, None])
     risks = removal_risk(history_of(spark, earlier, today, load("04-01", "a")), date(2022, 3, 1))
-    assert sorted(risks.where("risk BETWEEN 0 AND 1").drop("risk").collect()) == [("a", False), ("b", True)]
+    outcomes = risks.where("risk BETWEEN 0 AND 1").drop("risk")
+    assert sorted(outcomes.collect()) == [("a", False), ("b", True)]
 
 
 def test_categories_of_held_out_datasets_are_mostly_right(spark, data_root):
@@ -56,7 +58,8 @@ def test_categories_of_held_out_datasets_are_mostly_right(spark, data_root):
     assert bag((row.id, row.category) for row in rows) == bag(given.fetchall())
     for row in rows:
         is_held_out = sha256(row.id.encode()).hexdigest()[0] in "0123"
-        assert row.split == ("unlabelled" if row.category is None else "test" if is_held_out else "train")
+        labelled_split = "test" if is_held_out else "train"
+        assert row.split == ("unlabelled" if row.category is None else labelled_split)
     assert {row.suggested for row in rows} <= {row.category for row in rows if row.split == "train"}
     assert np.mean([row.suggested == row.category for row in rows if row.split == "test"]) > 0.8
 
@@ -104,7 +107,8 @@ def test_faults_are_judged_against_each_portals_own_churn(spark):
         # One portal replaces about a tenth of its datasets daily. The other loses that many once.
         busy = range(20 * n + random.randrange(6), 20 * n + 200)
         calm = range(20 if n == 15 else 0, 200 + n // 5)
-        datasets = [{"domain": name, "id": f"{name}{k}"} for name, ks in [("busy", busy), ("calm", calm)] for k in ks]
+        portals = {"busy": busy, "calm": calm}
+        datasets = [{"domain": name, "id": f"{name}{k}"} for name in portals for k in portals[name]]
         loads.append(load(f"{day:%m-%d}", [*datasets, None, "no portal"]))
     scores = score_scrape_faults(history_of(spark, *loads)).collect()
     assert len(scores) == 60 and all(0 <= row.fault_score <= 1 for row in scores)

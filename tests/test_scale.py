@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from itertools import product
 from random import Random
 from statistics import median
 from types import SimpleNamespace
@@ -74,10 +75,12 @@ def test_a_time_filter_prunes_the_stored_history(spark, warehouse, plan_of):
 
 
 def test_a_hot_group_of_copies_is_expanded_and_sorted_by_many_tasks(spark):
-    counted = table(spark, "id STRING, copies BIGINT", [("hot", 40 * CHUNK_ROWS + 1), ("a", 1), ("b", 0)])
+    copies = {"hot": 40 * CHUNK_ROWS + 1, "a": 1, "b": 0}
+    counted = table(spark, "id STRING, copies BIGINT", copies.items())
     rows = expand_copies(counted)
     assert dict(rows.groupBy("id").count().collect()) == {"hot": 40 * CHUNK_ROWS + 1, "a": 1}
-    assert largest_share(sort_evenly(rows, ["id"])) < 3 / spark.sparkContext.defaultParallelism + 0.2
+    even_share = 1 / min(spark.sparkContext.defaultParallelism, 8)
+    assert largest_share(sort_evenly(rows, ["id"])) < 3 * even_share
 
 
 def test_the_lifecycle_join_splits_a_hot_id(spark, plan_of):
@@ -122,16 +125,17 @@ def test_latest_rows_are_the_same_when_one_filter_is_too_small(data, monkeypatch
 
 
 def test_previous_times_are_found_across_hours_and_days(spark):
-    times = sorted({at("03-12") + timedelta(minutes=Random(n).randrange(4_000)) for n in range(200)})
-    rows = table(spark, "key STRING, time TIMESTAMP_NTZ", [(key, time) for key in "ab" for time in times])
+    times = [at("03-12") + timedelta(minutes=n) for n in sorted(Random(1).sample(range(4000), 200))]
+    rows = table(spark, "key STRING, time TIMESTAMP_NTZ", product("ab", times))
     expected = [(key, *pair) for key in "ab" for pair in zip(times, [None, *times])]
     assert bag(with_previous_time(rows, ["key"], "time", "previous")) == bag(expected)
 
 
 def test_medians_from_counted_values_are_exact(spark):
     values = {size: Random(size).choices(range(6), k=size) for size in range(1, 30)}
-    rows = table(spark, "key INT, value INT", [(key, v) for key in values for v in [*values[key], None]])
-    assert dict(exact_median(rows, ["key"], "value").collect()) == {key: median(values[key]) for key in values}
+    pairs = [(key, value) for key in values for value in [*values[key], None]]
+    medians = exact_median(table(spark, "key INT, value INT", pairs), ["key"], "value")
+    assert dict(medians.collect()) == {key: median(values[key]) for key in values}
 
 
 def test_stashes_lie_in_the_shared_folder_and_a_scope_frees_its_own(spark):

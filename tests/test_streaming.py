@@ -38,10 +38,12 @@ def run_twice(warehouse, start):
 def test_a_snapshot_that_spans_a_restart_is_loaded_whole_and_once(spark, warehouse, inbox):
     warehouse.history.append(history_of(spark, load("03-01", "q")))
     entries = entries_of(spark, "03-01", "03-02", "03-02 09:00")
-    for part in (load("03-02", "aa") + load("03-01", "x"), load("03-02", "a") + load("03-02 09:00", "x")):
-        deliver(exports_of(spark, part), inbox)
-        run_twice(warehouse, lambda: SnapshotLoader(warehouse).start(watch_snapshots(spark, inbox), entries))
-    assert bag(warehouse.history.read()) == bag(history_of(spark, load("03-01", "q"), load("03-02", "aaa")))
+    loader = SnapshotLoader(warehouse)
+    for part in (load("03-02", "aa") + load("03-01", "x"), load("03-02", "a")):
+        deliver(exports_of(spark, part, load("03-02 09:00", "x")), inbox)
+        run_twice(warehouse, lambda: loader.start(watch_snapshots(spark, inbox), entries))
+    expected = history_of(spark, load("03-01", "q"), load("03-02", "aaa"))
+    assert bag(warehouse.history.read()) == bag(expected)
 
 
 def test_a_running_loader_takes_a_file_with_a_very_old_date(spark, warehouse, inbox, tmp_path):
@@ -68,17 +70,24 @@ def test_rows_wait_for_their_catalog_entry(spark, warehouse, inbox, tmp_path):
         deliver(exports_of(spark, rows), inbox)
         deliver(entries_of(spark, *entries), catalog)
         schema = entries_of(spark).schema
-        run_twice(warehouse, lambda: loader.start(watch_snapshots(spark, inbox), watch(spark, catalog, schema)))
-        return [row[1:] for row in sorted(loader.read().drop("snapshot_tag", "snapshot_ts").collect())]
+        streams = watch_snapshots(spark, inbox), watch(spark, catalog, schema)
+        run_twice(warehouse, lambda: loader.start(*streams))
+        states = sorted(loader.read().collect())
+        return [(row.status, row.rows_received, row.rows_loaded) for row in states]
 
-    assert run(load("03-01", "aa") + load("03-03", "x"), "03-02") == [("waiting", 2, 0), ("waiting", 1, 0)]
+    early_rows = load("03-01", "aa") + load("03-03", "x")
+    assert run(early_rows, "03-02") == [("waiting", 2, 0), ("waiting", 1, 0)]
     untagged = (hash_of("03-03"), "soon", [])
     assert run(load("03-01", "b") + load("03-02", "c"), "03-01", "03-02", untagged) == [
         ("loaded", 3, 3),
         ("loaded", 1, 1),
         ("untagged", 1, 0),
     ]
-    assert bag(warehouse.history.read()) == bag(history_of(spark, load("03-01", "aab"), load("03-02", "c")))
+
+    run(load("03-03", "y"))
+    expected = history_of(spark, load("03-01", "aab"), load("03-02", "c"))
+    assert bag(warehouse.history.read()) == bag(expected)
+    assert spark.read.parquet(f"{warehouse.location}/waiting_loader_waiting").isEmpty()
 
 
 def test_late_rows_redate_and_withdraw_published_changes(spark, warehouse, inbox):
@@ -87,8 +96,10 @@ def test_late_rows_redate_and_withdraw_published_changes(spark, warehouse, inbox
     def run(*loads):
         deliver(history_of(spark, *loads), inbox)
         run_twice(warehouse, lambda: job.start(watch(spark, inbox, HISTORY_SCHEMA)))
-        assert bag(job.read_daily()) == bag(daily_diff(spark.read.parquet(inbox)).dropna().distinct())
-        return sorted((row.id, row.period_start.month, row.is_added) for row in job.read_periods().collect())
+        expected = daily_diff(spark.read.parquet(inbox)).dropna().distinct()
+        assert bag(job.read_daily()) == bag(expected)
+        monthly = job.read_periods().collect()
+        return sorted((row.id, row.period_start.month, row.is_added) for row in monthly)
 
     assert run(load("02-01", "ab"), load("03-01", "acc")) == [("b", 3, False), ("c", 3, True)]
     assert run(load("03-01", "b"), load("02-10", [None]), load("02-20", "abc")) == [("c", 2, True)]

@@ -64,7 +64,7 @@ def test_capped_runs_converge_although_an_empty_snapshot_keeps_its_place(spark,
     assert bag(warehouse.history.read()) == bag(history_of(spark, *LOADS))
 
 
-def test_a_failing_export_stops_the_run_after_the_older_snapshots(spark, entries, exports, warehouse):
+def test_a_failing_export_stops_the_run_after_older_snapshots(spark, entries, exports, warehouse):
     statuses = ["FAILURE", "REVOKED", None, "SUCCESS"]
     tasks = table(
         spark,
@@ -88,7 +88,7 @@ def test_a_write_that_fails_halfway_leaves_no_row(spark, entries, warehouse):
     assert not data_files(warehouse.location)
 
 
-def test_an_unreadable_time_fails_before_writing_even_if_its_tag_is_loaded(spark, exports, warehouse):
+def test_an_unreadable_time_fails_before_writing_even_if_already_loaded(spark, exports, warehouse):
     warehouse.history.append(history_of(spark, LOADS[0]))
     entries = entries_of(spark, TIMES[1], ("h", "soon", [tag_of(TIMES[0])]))
     with pytest.raises(Exception, match="unreadable creation time"):
@@ -124,7 +124,7 @@ def test_files_that_all_lack_a_column_are_refused(spark, exports, tmp_path):
 
 
 @pytest.mark.parametrize("column", ["owner", "created_at"])
-def test_one_snapshot_that_lacks_a_column_fails_the_load(spark, entries, warehouse, tmp_path, column):
+def test_one_snapshot_without_a_column_fails_the_load(spark, entries, warehouse, tmp_path, column):
     folder = str(tmp_path / "files")
     exports_of(spark, *LOADS[:2]).write.partitionBy("snapshot_hash").parquet(folder)
     lacking = exports_of(spark, LOADS[2]).drop(column)

@@ -1,12 +1,14 @@
 """Backfills, merges, repair and cleaning: what ends up stored, and that repeating them is safe."""
 
+from functools import partial
 from itertools import permutations
 
 import pytest
 
 from snaptrail.operators.changes import daily_diff, period_diff
 from snaptrail.plans import merges
-from snaptrail.plans.backfill import daily_patch, update_change_tables
+from snaptrail.plans.backfill import daily_patch
+from snaptrail.plans.build import build_tables
 from snaptrail.plans.models import DailyChanges, PeriodChanges
 from snaptrail.plans.upkeep import dedupe_history, repair_history
 from tests.support import at, bag, data_files, entries_of, exports_of, history_of, load
@@ -16,6 +18,8 @@ ON_TIME = [load("01-03", "a"), load("01-04", "ab"), load("02-01", "ab"), load("0
 # This snapshot moves all of March's changes into February.
 LATE = load("02-15", "bc")
 
+update_change_tables = partial(build_tables, incremental=True)
+
 
 def test_a_backfill_ends_like_a_rebuild_and_leaves_other_periods_alone(spark, warehouse):
     update_change_tables(history_of(spark, *ON_TIME), warehouse, MODELS)
@@ -28,7 +32,8 @@ def test_a_backfill_ends_like_a_rebuild_and_leaves_other_periods_alone(spark, wa
     assert len(january) == 3 and january < files
     assert bag(warehouse.table("daily_diff").read()) == bag(daily_diff(history))
     for model in MODELS[1:]:
-        assert bag(warehouse.table(model.name).read()) == bag(period_diff(daily_diff(history), model.grain))
+        rebuilt = period_diff(daily_diff(history), model.grain)
+        assert bag(warehouse.table(model.name).read()) == bag(rebuilt)
 
     update_change_tables(history, warehouse, MODELS)
     assert data_files(warehouse.location) == files
@@ -40,7 +45,8 @@ def test_a_backfill_that_stopped_between_tables_is_finished_by_the_next(spark, w
     daily_patch(history, warehouse).apply()
 
     update_change_tables(history, warehouse, MODELS[:2])
-    assert bag(warehouse.table("weekly_diff").read()) == bag(period_diff(daily_diff(history), "week"))
+    rebuilt = period_diff(daily_diff(history), "week")
+    assert bag(warehouse.table("weekly_diff").read()) == bag(rebuilt)
 
 
 def test_lifecycle_merges_commute_and_can_be_repeated(spark, warehouse):
@@ -72,7 +78,8 @@ def test_a_mirror_follows_the_newest_pick_that_has_rows(spark, warehouse):
 def test_merging_a_history_twice_adds_its_new_loads_once(spark, warehouse):
     warehouse.history.append(history_of(spark, load("03-01", "a")))
     for _ in range(2):
-        merges.merge_history(history_of(spark, load("03-01", "xy"), load("03-02", "bb")), warehouse.history)
+        incoming = history_of(spark, load("03-01", "xy"), load("03-02", "bb"))
+        merges.merge_history(incoming, warehouse.history)
     assert sorted(row.id for row in warehouse.history.read().collect()) == ["a", "b", "b"]
 
 
@@ -100,10 +107,11 @@ def test_cleaning_divides_the_rows_and_is_final(spark, warehouse, monkeypatch, m
         load("03-01 09:00", ["c", None]),
         load("03-02", "ab"),
     )
-    clean, rejected, again, none = map(warehouse.history_table, ["clean", "rejected", "again", "none"])
+    clean, rejected, again, none = map(warehouse.history_table, "clean rejected again none".split())
     dedupe_history(history, clean, rejected)
 
-    assert bag(clean.read()) == bag(history_of(spark, load("03-01", ["a", newer]), load("03-02", "ab")))
+    expected = history_of(spark, load("03-01", ["a", newer]), load("03-02", "ab"))
+    assert bag(clean.read()) == bag(expected)
     assert bag(clean.read()) + bag(rejected.read().drop("reason")) == bag(history)
     reasons = dict(rejected.read().groupBy("reason").count().collect())
     assert reasons == {"repeated id": 3, "null id": 1, "other load": 2}
