@@ -65,7 +65,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load snapshot files as a stream, continuing from the saved progress."""
     loader = SnapshotLoader(_warehouse(spark, options))
     arrivals = watch_snapshots(spark, options.snapshots)
-    loader.start(arrivals, _entries(spark, options), options.every).awaitTermination()
+    loader.start(arrivals, lambda: _entries(spark, options), options.every).awaitTermination()
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:

@@ -16,7 +16,9 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     loader = SnapshotLoader(data.warehouse_with_history())
     files = Replay(data.snapshot_rows, by_lot("id"))
-    replay([files], lambda: loader.start(watch_snapshots(spark, files.folder), data.entries))
+    replay(
+        [files], lambda: loader.start(watch_snapshots(spark, files.folder), lambda: data.entries)
+    )
     return loader.read()
 
 

@@ -1,5 +1,7 @@
 """Continuous loading of snapshot files and listings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +20,8 @@ from snaptrail.streaming.arrivals import start_batches
 class SnapshotLoader:
     """Appends arriving rows of pending daily picks to the history, exactly once.
 
-    The catalog is read at each start, and rows that it does not call for are passed over. If files
-    can arrive before their catalog entry, use `WaitingLoader`.
+    The catalog is read anew for each batch, and rows that it does not call for are passed over.
+    If files can arrive before their catalog entry, use `WaitingLoader`.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "snapshot_loader"):
@@ -27,15 +29,18 @@ class SnapshotLoader:
         self.name = name
 
     def start(
-        self, snapshot_rows: DataFrame, entries: DataFrame, every: str | None = None
+        self,
+        snapshot_rows: DataFrame,
+        read_entries: Callable[[], DataFrame],
+        every: str | None = None,
     ) -> StreamingQuery:
         history = self.warehouse.history
-        # A snapshot that this stream began before a restart is still pending.
-        loaded = history.read_except(self.name) if history.exists() else None
-        plan = plan_sync(entries, loaded).snapshots
 
         def append(batch: DataFrame, batch_no: int) -> None:
-            history.append_instalment(stamp(batch, plan), self.name, batch_no)
+            # A snapshot that an earlier batch began is still pending.
+            loaded = history.read_except(self.name) if history.exists() else None
+            plan = plan_sync(read_entries(), loaded)
+            history.append_instalment(stamp(batch, plan.snapshots), self.name, batch_no)
 
         progress = self.warehouse.progress_folder(self.name)
         return start_batches(snapshot_rows, append, progress, every)

@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 
 import pytest
 
@@ -37,7 +38,7 @@ def run_twice(warehouse, start):
 
 def test_a_snapshot_that_spans_a_restart_is_loaded_whole_and_once(spark, warehouse, inbox):
     warehouse.history.append(history_of(spark, load("03-01", "q")))
-    entries = entries_of(spark, "03-01", "03-02", "03-02 09:00")
+    entries = partial(entries_of, spark, "03-01", "03-02", "03-02 09:00")
     loader = SnapshotLoader(warehouse)
     for part in (load("03-02", "aa") + load("03-01", "x"), load("03-02", "a")):
         deliver(exports_of(spark, part, load("03-02 09:00", "x")), inbox)
@@ -52,7 +53,7 @@ def test_a_running_loader_takes_a_file_with_a_very_old_date(spark, warehouse, in
     [old_file] = (tmp_path / "archive").glob("*.parquet")
     os.utime(old_file, (time.time() - 400 * 86_400,) * 2)
 
-    loader, entries = SnapshotLoader(warehouse), entries_of(spark, "03-01", "03-02")
+    loader, entries = SnapshotLoader(warehouse), partial(entries_of, spark, "03-01", "03-02")
     query = loader.start(watch_snapshots(spark, inbox), entries, every="100 milliseconds")
     try:
         query.processAllAvailable()
