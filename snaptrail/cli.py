@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.operators.catalog import resolve_catalog
@@ -20,13 +21,8 @@ from snaptrail.schema import CUTOFF
 from snaptrail.session import open_session
 from snaptrail.sources.exports import FORMAT_OPTIONS, export
 from snaptrail.sources.json_lines import import_lines, read_line_files
-from snaptrail.sources.listings import (
-    NoUsableListing,
-    catalog_entries,
-    newest_entries,
-    read_response_files,
-)
-from snaptrail.sources.snapshot_files import MissingColumns, read_snapshots
+from snaptrail.sources.listings import catalog_entries, newest_entries, read_response_files
+from snaptrail.sources.snapshot_files import read_snapshots
 from snaptrail.sources.warehouse import Warehouse
 from snaptrail.streaming.arrivals import watch_snapshots
 from snaptrail.streaming.loading import SnapshotLoader
@@ -41,8 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("snaptrail").setLevel(options.verbosity)
     try:
         options.command(spark or open_session(), options)
-    except (ExportFailed, MissingColumns, NoUsableListing, OSError) as problem:
-        log.error("%s", problem)
+    except (ExportFailed, AnalysisException, OSError, ValueError) as problem:
+        log.error("%s", problem, exc_info=options.verbosity == "DEBUG")
         return 1
     return 0
 
@@ -121,10 +117,9 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _vacuum(spark: SparkSession, options: Namespace) -> None:
-    """List the replaced table versions, which no reader of the current tables needs."""
-    for cleanup in vacuum(_warehouse(spark, options)):
-        if cleanup.bytes_kept:
-            print(f"{cleanup.bytes_kept}\t{cleanup.idle_folder}")
+    """List the folders that no current table uses, each with its size in bytes."""
+    for leftover in vacuum(_warehouse(spark, options)):
+        print(f"{leftover.size}\t{leftover.folder}")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

@@ -108,7 +108,7 @@ class SqlModel:
     def from_file(cls, path: str | Path) -> Self:
         """Read a model whose table is named after the file's stem."""
         path = Path(path)
-        query = path.read_text(encoding="utf-8").strip().rstrip(";")
+        query = path.read_text(encoding="utf-8").strip()
         if not query:
             raise ValueError(f"The model file {path} is empty")
         return cls(path.stem, query)

@@ -1,4 +1,4 @@
-"""The cleanup: reclaim the storage of replaced table versions."""
+"""The cleanup: reclaim storage that no current table uses."""
 
 import logging
 from dataclasses import dataclass
@@ -9,27 +9,26 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Cleanup:
-    """What became of one table's idle folder."""
+class Leftover:
+    """A replaced or unfinished table version, or the staging folder of a job that was killed."""
 
     table_name: str
-    idle_folder: str
-    bytes_freed: int
-    bytes_kept: int
+    folder: str
+    size: int
+    is_removed: bool
 
 
-def vacuum(warehouse: Warehouse) -> list[Cleanup]:
-    """Remove the replaced and unfinished table versions that were written through `warehouse`.
+def vacuum(warehouse: Warehouse) -> list[Leftover]:
+    """Find all leftovers, and remove those that this run wrote through `warehouse`.
 
-    A version from an earlier run is reported but kept: this process cannot know who still reads
-    it, and the table's next build reuses its folder anyway. Current versions, the history and
-    everything outside the warehouse are never touched.
+    What an earlier run left is only reported, since this process cannot know who still reads or
+    writes it. A table's next build reuses the folder of its replaced version anyway. Current
+    versions, history rows and everything outside the warehouse are never touched.
     """
-    cleanups = []
-    for name in warehouse.table_names():
-        folder = warehouse.table(name).idle_folder
+    leftovers = []
+    for table_name, folder in warehouse.unused_folders():
         size = warehouse.files.size(folder)
-        freed = size if warehouse.files.remove_if_own(folder) else 0
-        log.info("%s: freed %d bytes, kept %d in %s", name, freed, size - freed, folder)
-        cleanups.append(Cleanup(name, folder, freed, size - freed))
-    return cleanups
+        is_removed = warehouse.files.remove_if_own(folder)
+        log.debug("%s %s (%d bytes)", "Removed" if is_removed else "Kept", folder, size)
+        leftovers.append(Leftover(table_name, folder, size, is_removed))
+    return leftovers

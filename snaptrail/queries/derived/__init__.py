@@ -126,18 +126,20 @@ def vacuum_old_versions(
     history = DataFolder(spark, data_dir).history
     older = history.where(F.col("snapshot_ts") < time_literal(first_build_before))
     build.build_tables(older, warehouse)
-    build.build_tables(history, warehouse)
+    names = build.build_tables(history, warehouse)
 
+    removed = [leftover for leftover in vacuum(warehouse) if leftover.is_removed]
     reports = []
-    for cleanup in vacuum(warehouse):
-        table = warehouse.table(cleanup.table_name)
+    for name in names:
+        table = warehouse.table(name)
         all_files = spark.read.schema("id STRING").parquet(table.path, recursiveFileLookup=True)
+        freed = sum(leftover.size for leftover in removed if leftover.table_name == name)
         reports.append(
             table.read().select(
-                F.lit(cleanup.table_name).alias("table_name"),
+                F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 all_files.select(F.count("*")).scalar().alias("stored_rows"),
-                F.lit(cleanup.bytes_freed).cast("bigint").alias("bytes_freed"),
+                F.lit(freed).cast("bigint").alias("bytes_freed"),
             )
         )
     return union_all(reports)

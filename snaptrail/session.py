@@ -8,17 +8,27 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Daily copies compress so well that even a file of a few megabytes is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
     # A task sees few snapshots, so it can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Builds, graph steps and streaming batches repeat more plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, opening a file and listing a folder cost far less than Spark assumes.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("snaptrail").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in LOCAL_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark

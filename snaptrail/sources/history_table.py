@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
 from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE
-from snaptrail.sources.partitions import register, write_empty_partition, write_partitions
+from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.snapshot_files import require_columns
+from snaptrail.sources.sql_name import SqlName
 
 
 class GrowingTable:
@@ -21,7 +22,7 @@ class GrowingTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str],
-        sql_name: str | None = None,
+        sql_name: SqlName | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -45,8 +46,8 @@ class GrowingTable:
             if self._files.glob(f"{self.path}/[^_.]*"):
                 raise FileExistsError(f"{self.path} holds files that are not part of this table")
             self._files.create_text(self._schema_file, schema.toNullable().json())
-        if self._sql_name and not self.spark.catalog.tableExists(self._sql_name):
-            register(self.spark, self._sql_name, self.path, self.schema, self._partition_by)
+        if self._sql_name and not self._sql_name.is_registered():
+            self._sql_name.register(self.path, self.schema, self._partition_by)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. Partitions written later do not show."""
@@ -59,7 +60,7 @@ class GrowingTable:
         require_columns(rows, schema)
         write_partitions(rows.to(schema), self.path, self._partition_by)
         if self._sql_name:
-            self.spark.catalog.recoverPartitions(self._sql_name)
+            self._sql_name.find_partitions()
 
     def clear(self, rows: DataFrame) -> None:
         """Leave no row in the partitions to which `rows` belong."""
@@ -76,7 +77,7 @@ class HistoryTable:
     as from a stream, has one part per instalment.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sql_name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, sql_name: SqlName | None = None):
         self.path = path
         self._parts = GrowingTable(spark, path, ("snapshot_ts", "part"), sql_name)
 

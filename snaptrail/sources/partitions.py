@@ -1,9 +1,8 @@
-"""Partitioned Parquet folders, and their entries in Spark's catalog."""
+"""Replacing single partitions of a Parquet folder."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 
 def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -23,23 +22,3 @@ def write_empty_partition(like: DataFrame, folder: str, values: Mapping[str, obj
     """
     names = (f"{column}={value}".replace(":", "%3A") for column, value in values.items())
     like.drop(*values).limit(0).write.mode("overwrite").parquet("/".join([folder, *names]))
-
-
-def register(
-    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str]
-) -> None:
-    """Make `folder` known to SQL as the external table `name`, creating its namespace if needed."""
-    namespace, _ = name.rsplit(".", 1)
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[namespace])
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; use another namespace")
-        spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(?) ({schema.toNullable().toDDL()})"
-        f" USING parquet {partitioning} LOCATION ?",
-        args=[name, folder],
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)

@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
 from snaptrail.operators.copies import sort_evenly
-from snaptrail.sources.partitions import register, write_empty_partition, write_partitions
+from snaptrail.sources.partitions import write_empty_partition, write_partitions
+from snaptrail.sources.sql_name import SqlName
 
 COLOURS = ("blue", "green")
+COLOUR_PATTERN = "{blue,green}"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class _Version:
 class Table:
     """One derived table under `path`. It expects one writer at a time."""
 
-    def __init__(self, spark: SparkSession, files: Files, path: str, sql_name: str | None = None):
+    def __init__(self, spark: SparkSession, files: Files, path: str, sql_name: SqlName | None):
         self.spark = spark
         self.path = path
         self._files = files
@@ -105,7 +107,7 @@ class Table:
         self._publish(version.colour, rows.schema, column, properties)
 
     def _current(self) -> _Version | None:
-        found = self._files.glob(f"{self.path}/{{{','.join(COLOURS)}}}/_version-*.json")
+        found = self._files.glob(f"{self.path}/{COLOUR_PATTERN}/_version-*.json")
         if not found:
             return None
         newest = max(found, key=lambda path: int(path.rsplit("-", 1)[1].removesuffix(".json")))
@@ -134,5 +136,4 @@ class Table:
         folder = f"{self.path}/{colour}"
         self._files.create_text(f"{folder}/_version-{number:06}.json", json.dumps(vars(version)))
         if self._sql_name:
-            partitioning = [partition_by] if partition_by else []
-            register(self.spark, self._sql_name, folder, schema, partitioning)
+            self._sql_name.register(folder, schema, [partition_by] if partition_by else [])

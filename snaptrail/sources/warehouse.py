@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.files import Files
 from snaptrail.sources.history_table import GrowingTable, HistoryTable
-from snaptrail.sources.table import Table
+from snaptrail.sources.sql_name import SqlName
+from snaptrail.sources.table import COLOUR_PATTERN, Table
 
 HISTORY = "dataset_history"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_STAGING = ".spark-staging-*"
 
 
 class Warehouse:
@@ -46,8 +48,19 @@ class Warehouse:
         versions = self.files.glob(f"{self.location}/*/*/_version-*.json")
         return sorted({path.split("/")[-3] for path in versions})
 
+    def unused_folders(self) -> list[tuple[str, str]]:
+        """The folders that no current table reads, each with the name of its table."""
+        unused = []
+        for pattern in (COLOUR_PATTERN, _STAGING, f"{COLOUR_PATTERN}/{_STAGING}"):
+            for folder in self.files.glob(f"{self.location}/[^_]*/{pattern}"):
+                name = folder.removeprefix(f"{self.location}/").split("/")[0]
+                if pattern != COLOUR_PATTERN or folder == self.table(name).idle_folder:
+                    unused.append((name, folder))
+        return unused
+
     def sql(self, query: str, history: DataFrame | None = None) -> DataFrame:
         """Run a `SELECT` that names the warehouse's tables. `history` can stand in for its own."""
+        query = query.strip().rstrip(";")
         words = set(_PLAIN_NAME.findall(query.lower()))
         named = [name for name in self.table_names() if name.lower() in words]
         tables = {name: self.table(name).read() for name in named}
@@ -68,8 +81,8 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.location}/{_checked(name)}"
 
-    def _sql_name(self, name: str) -> str | None:
-        return f"{self.namespace}.{name}" if self.namespace else None
+    def _sql_name(self, name: str) -> SqlName | None:
+        return SqlName(self.spark, self.location, self.namespace, name) if self.namespace else None
 
 
 def _checked(name: str) -> str:

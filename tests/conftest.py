@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     # A zone with daylight saving exposes any step that takes a time through the session's zone.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

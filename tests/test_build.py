@@ -62,6 +62,11 @@ def test_sql_sees_the_current_version_through_the_namespace(spark, tmp_path):
     numbers.replace(spark.range(2).selectExpr("id", "'x' AS kind"), partition_by="kind")
     assert sorted(spark.table(f"{namespace}.numbers").collect()) == [(0, "x"), (1, "x")]
 
+    elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"), namespace)
+    with pytest.raises(ValueError, match="use another namespace"):
+        elsewhere.table("numbers").replace(spark.range(9))
+    assert spark.table(f"{namespace}.numbers").count() == 2
+
 
 @pytest.mark.parametrize("name", ["../outside", "a/b", "", "_progress", "Dataset_History"])
 def test_a_table_cannot_escape_the_warehouse_or_replace_the_history(warehouse, name):
@@ -93,20 +98,23 @@ def test_vacuum_frees_replaced_versions_and_nothing_else(spark, warehouse):
     numbers.replace(spark.range(2))
     needed = data_files(numbers.folder) | data_files(warehouse.history.path)
 
-    assert vacuum(warehouse)[0].bytes_freed > 0
+    [leftover] = vacuum(warehouse)
+    assert leftover.is_removed and leftover.size > 0
     assert data_files(warehouse.location) == needed
-    assert vacuum(warehouse)[0].bytes_freed == 0
+    assert vacuum(warehouse) == []
     assert numbers.read().count() == 2
 
 
-def test_vacuum_only_reports_the_versions_of_an_earlier_run(spark, warehouse):
+def test_vacuum_only_reports_what_an_earlier_run_left(spark, warehouse):
     warehouse.table("numbers").replace(spark.range(5))
     next_run = Warehouse(spark, warehouse.location)
     next_run.table("numbers").replace(spark.range(2))
+    (local_path(warehouse.history.path) / ".spark-staging-killed").mkdir(parents=True)
 
-    [cleanup] = vacuum(next_run)
-    assert cleanup.bytes_freed == 0 < cleanup.bytes_kept
-    assert local_path(cleanup.idle_folder).exists()
+    leftovers = vacuum(next_run)
+    assert [leftover.table_name for leftover in leftovers] == ["numbers", "dataset_history"]
+    for leftover in leftovers:
+        assert not leftover.is_removed and local_path(leftover.folder).exists()
 
 
 def test_after_two_builds_and_a_vacuum_only_current_rows_are_stored(spark, data_root):

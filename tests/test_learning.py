@@ -29,12 +29,7 @@ def share_ranked_right(scores, outcomes):
 def test_risks_rank_later_removals_and_ignore_later_rows(spark, data_root):
     folder = str(data_root / "sf0.1")
     ids, risks, outcomes = zip(*predictions.removal_risk(spark, folder).collect())
-    expected = duck(folder).sql(
-        """WITH days AS (SELECT DISTINCT id, snapshot_ts::DATE AS day FROM dataset_history)
-           SELECT id, max(day) < (SELECT max(day) FROM days)
-           FROM days WHERE id IS NOT NULL GROUP BY id
-           HAVING bool_or(day = (SELECT max(day) FROM days WHERE day < '2022-03-01'))"""
-    )
+    expected = duck(folder).sql(plain_sql("removal_outcomes"))
     assert bag(zip(ids, outcomes)) == bag(expected.fetchall())
     assert 0 <= min(risks) and max(risks) <= 1
     assert share_ranked_right(risks, outcomes) > 0.63

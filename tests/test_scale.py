@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import product
 from random import Random
 from statistics import median
+from threading import Timer
 from types import SimpleNamespace
 
 import pytest
@@ -19,10 +20,12 @@ from snaptrail.operators.ledger import stamp
 from snaptrail.operators.lifecycle import entity_lifecycle
 from snaptrail.operators.picking import latest_rows
 from snaptrail.operators.sequences import exact_median, with_previous_time
+from snaptrail.plans.build import build_tables
 from snaptrail.plans.sync import plan_sync
 from snaptrail.queries.inputs import DataFolder
+from snaptrail.queries.plain_sql import plain_sql
 from snaptrail.scratch import scratch_scope, shared_folder, stash
-from tests.support import at, bag, configured, history_of, load, local_path, table
+from tests.support import at, bag, configured, duck, history_of, load, local_path, table
 
 # Spark plans as if every table were too large to broadcast or to fit in one task.
 AS_IF_LARGE = {
@@ -138,6 +141,24 @@ def test_medians_from_counted_values_are_exact(spark):
     assert dict(medians.collect()) == {key: median(values[key]) for key in values}
 
 
+def test_a_build_survives_the_loss_of_shuffle_files(spark, data, warehouse):
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def lose_shuffle_files():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    # Spark gives a stage four attempts.
+    losses = [Timer(delay, lose_shuffle_files) for delay in (0.8, 1.6, 2.4)]
+    for loss in losses:
+        loss.start()
+    names = build_tables(data.history, warehouse)
+    for loss in losses:
+        loss.join()
+    for name in names:
+        expected = duck(data.folder).sql(plain_sql(name))
+        assert bag(warehouse.table(name).read()) == bag(expected.fetchall())
+
+
 def test_stashes_lie_in_the_shared_folder_and_a_scope_frees_its_own(spark):
     lasting = local_path(stash(spark.range(1)).inputFiles()[0])
     with scratch_scope(spark):
