@@ -25,8 +25,7 @@ def time_literal(moment: datetime | None) -> Column:
 
 def date_array(days: Iterable[date]) -> Column:
     """`days` as one constant array."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
+    return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")
 
 
 def parse_time(text: Column) -> Column:
@@ -39,6 +38,12 @@ def day_of(time: str = "snapshot_ts") -> Column:
     return F.col(time).cast("date")
 
 
+def falls_on(days: Iterable[date], time: str = "snapshot_ts") -> Column:
+    """True if the date of a time column is one of `days`."""
+    listed = _date_list(sorted(days))
+    return F.expr(f"CAST(`{time}` AS DATE) IN ({listed})" if listed else "false")
+
+
 def midnight(day: Column) -> Column:
     """The first instant of a date."""
     return day.cast("timestamp_ntz")
@@ -64,3 +69,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def newest_first(time: str) -> Column:
     """A value that sorts ascending as `time` descends, with null times last."""
     return F.expr(f"struct(`{time}` IS NULL, TIMESTAMP_NTZ '1970-01-01' - `{time}`)")
+
+
+def _date_list(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.functions.times import date_array, day_of, midnight, time_literal
+from snaptrail.functions.times import date_array, day_of, falls_on, midnight, time_literal
 from snaptrail.schema import CUTOFF
 
 
@@ -19,8 +19,7 @@ def history_since(history: DataFrame, since: datetime | None = CUTOFF) -> DataFr
 
 def on_days(rows: DataFrame, days: Collection[date], column: str = "snapshot_ts") -> DataFrame:
     """The rows whose `column` falls on one of `days`. Partitions of other days are not read."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return rows.where(f"CAST(`{column}` AS DATE) IN ({listed})" if days else "false")
+    return rows.where(falls_on(days, column))
 
 
 def newest_snapshot(history: DataFrame) -> datetime | None:

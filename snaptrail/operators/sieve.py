@@ -5,33 +5,25 @@ That list is too long to broadcast, and joining it would shuffle every payload.
 hashed into a Bloom filter of bounded size. The filter keeps every wanted row and a few others,
 which the exact join or aggregation that follows sorts out.
 
-If the list is too long for one filter, the days are divided into passes with a filter each.
+Spark's own runtime Bloom filters do not apply here, as they need a small, filtered build side.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.operators.calendar import Calendar, on_days
-from snaptrail.operators.joins import union_all
-from snaptrail.scratch import stash
+from snaptrail.functions.times import falls_on
+from snaptrail.operators.calendar import Calendar
 
-# A filter is a table of at most MAX_WORDS 64-bit words. A key sets three bits of one word, and
-# at KEYS_PER_WORD about one in forty unwanted rows gets through.
-MAX_WORDS = 4_000_000
-KEYS_PER_WORD = 6
-
-
-@dataclass
-class _Pass:
-    days: list[date] = field(default_factory=list)
-    keys: int = 0
-
-    def has_room_for(self, keys: int) -> bool:
-        return self.keys + keys <= MAX_WORDS * KEYS_PER_WORD
+# The filter is a table of blocks, each of eight 64-bit words. A key sets three bits of one word.
+BLOCK_WORDS = 8
+# At most 256 MB of bits are ever broadcast, and that many only for 200 million keys or more.
+MAX_BLOCKS = 4_000_000
+# With the usual load one unwanted row in forty gets through, and with the highest one in four.
+KEYS_PER_BLOCK = 50
+MAX_KEYS_PER_BLOCK = 170
 
 
 def sieve(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -39,52 +31,47 @@ def sieve(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
 
     `wanted` must be stashed, and its `snapshot_ts` must fall on the date of the rows it asks for.
     """
-    passes = _plan_passes(wanted)
-    parts = []
-    for one in passes:
-        kept = _flag(history, wanted, on, one).where("is_candidate").drop("is_candidate")
-        # Finishing one pass before the next keeps a single filter in use at a time.
-        parts.append(stash(kept) if len(passes) > 1 and one.has_room_for(0) else kept)
-    return union_all(parts)
-
-
-def flag_in_passes(
-    history: DataFrame, wanted: DataFrame, on: Sequence[str], days: Sequence[date]
-) -> Iterator[DataFrame]:
-    """All rows of `days`, pass by pass, with `is_candidate` true on those that `sieve` keeps."""
-    for one in _plan_passes(wanted, days):
-        yield _flag(history, wanted, on, one)
-
-
-def _plan_passes(wanted: DataFrame, other_days: Sequence[date] = ()) -> list[_Pass]:
-    calendar = Calendar.of(wanted)
-    keys_by_day = dict.fromkeys(other_days, 0) | dict(zip(calendar.days, calendar.row_counts))
-    passes = [_Pass()]
-    for day, keys in sorted(keys_by_day.items()):
-        if passes[-1].days and not passes[-1].has_room_for(keys):
-            passes.append(_Pass())
-        passes[-1].days.append(day)
-        passes[-1].keys += keys
-    return passes
-
-
-def _flag(history: DataFrame, wanted: DataFrame, on: Sequence[str], one: _Pass) -> DataFrame:
-    rows = on_days(history, one.days)
-    if not one.has_room_for(0):
-        # One day alone overfills a filter, as the newest snapshot does: it is taken whole.
-        return rows.withColumn("is_candidate", F.lit(True))
-
-    hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
-    word = f"shiftrightunsigned({hashed}, 18) % {max(one.keys // KEYS_PER_WORD, 1)} AS _word"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
-    words = (
-        on_days(wanted, one.days)
-        .selectExpr(word, f"{mask} AS _mask")
-        .groupBy("_word")
-        .agg(F.bit_or("_mask").alias("_bits"))
+    return flag_candidates(history, wanted, on).where("is_candidate").drop("is_candidate")
+
+
+def flag_candidates(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All of `history`, with `is_candidate` true on the rows that `sieve` keeps."""
+    keys, crowded_days = _fit_into_filter(Calendar.of(wanted))
+    blocks = min(keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+    words = ", ".join(f"bit_or(if(_word = {word}, _mask, 0))" for word in range(BLOCK_WORDS))
+    bloom = (
+        _with_position(wanted.where(~falls_on(crowded_days)), on, blocks)
+        .groupBy("_block")
+        .agg(F.expr(f"array({words}) AS _words"))
     )
+    is_in_filter = F.expr("(ifnull(_words[_word], 0) & _mask) = _mask")
     return (
-        rows.selectExpr("*", word, f"{mask} AS _mask")
-        .join(F.broadcast(words), "_word", "left")
-        .select(*rows.columns, F.expr("(ifnull(_bits, 0) & _mask) = _mask AS is_candidate"))
+        _with_position(history, on, blocks)
+        .join(F.broadcast(bloom), "_block", "left")
+        .select(*history.columns, (is_in_filter | falls_on(crowded_days)).alias("is_candidate"))
+    )
+
+
+def _fit_into_filter(wanted: Calendar) -> tuple[int, list[date]]:
+    """The number of keys for the filter, and the days that are let through whole to make room.
+
+    The days with the most keys go first. They gain least from a filter, the newest not at all.
+    """
+    keys, crowded_days = sum(wanted.row_counts), []
+    for day_keys, day in sorted(zip(wanted.row_counts, wanted.days), reverse=True):
+        if keys <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+            break
+        crowded_days.append(day)
+        keys -= day_keys
+    return keys, crowded_days
+
+
+def _with_position(rows: DataFrame, on: Sequence[str], blocks: int) -> DataFrame:
+    """Cut each row's hash into its block, its word in the block and its three bits in the word."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    return rows.withColumn("_hash", F.xxhash64(*on)).selectExpr(
+        "*",
+        f"{bits} AS _mask",
+        f"int(shiftrightunsigned(_hash, 18) % {BLOCK_WORDS}) AS _word",
+        f"shiftrightunsigned(_hash, 24) % {blocks} AS _block",
     )

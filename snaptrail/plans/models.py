@@ -93,8 +93,12 @@ class PeriodChanges:
 
     def build(self, history: DataFrame, warehouse: Warehouse) -> None:
         daily = warehouse.table(self.daily.name)
-        netted = period_diff(daily.read(), self.grain, self.daily.keys)
-        warehouse.table(self.name).replace(netted, self.grain, self.order, daily.properties)
+        self.build_from(daily.read(), daily.properties[COVERAGE], warehouse)
+
+    def build_from(self, daily: DataFrame, coverage: dict[str, int], warehouse: Warehouse) -> None:
+        """Build from a daily change log that need not be stored."""
+        netted = period_diff(daily, self.grain, self.daily.keys)
+        warehouse.table(self.name).replace(netted, self.grain, self.order, {COVERAGE: coverage})
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of, newest_first
-from snaptrail.operators.calendar import Calendar
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import least_row
 from snaptrail.operators.quality import reconcile_loads
-from snaptrail.operators.sieve import flag_in_passes
+from snaptrail.operators.sieve import flag_candidates
 from snaptrail.schema import PROVENANCE
 from snaptrail.scratch import stash
 from snaptrail.sources.history_table import HistoryTable
@@ -40,18 +39,15 @@ def dedupe_history(history: DataFrame, clean: HistoryTable, quarantine: HistoryT
     judged = history.join(
         F.broadcast(loads.withColumn("is_kept", F.lit(True))), list(PROVENANCE), "left"
     ).select(*history.columns, reason.alias("reason"))
-    sizes = judged.where("reason IS NULL").groupBy(*_ID_IN_LOAD).count()
-    repeated = stash(sizes.where("count > 1"))
-
-    for rows in flag_in_passes(judged, repeated, _ID_IN_LOAD, Calendar.of(loads).days):
-        eligible = rows.where("reason IS NULL")
-        winners, losers = _settle_repeats(eligible.where("is_candidate").select(*history.columns))
-        clean.append(eligible.where("NOT is_candidate").select(*history.columns).union(winners))
-        quarantine.append(
-            rows.where("reason IS NOT NULL")
-            .drop("is_candidate")
-            .union(losers.withColumn("reason", F.lit("repeated id")))
-        )
+    eligible = judged.where("reason IS NULL").drop("reason")
+    repeated = stash(eligible.groupBy(*_ID_IN_LOAD).count().where("count > 1"))
+
+    flagged = flag_candidates(eligible, repeated, _ID_IN_LOAD)
+    winners, losers = _settle_repeats(flagged.where("is_candidate").drop("is_candidate"))
+    clean.append(flagged.where("NOT is_candidate").drop("is_candidate").union(winners))
+    quarantine.append(
+        judged.where("reason IS NOT NULL").union(losers.withColumn("reason", F.lit("repeated id")))
+    )
 
 
 def _first_load_of_each_date(history: DataFrame) -> DataFrame:

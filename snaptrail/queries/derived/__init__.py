@@ -12,7 +12,7 @@ from snaptrail.operators import calendar, changes, picking
 from snaptrail.operators.copies import sort_evenly
 from snaptrail.operators.joins import union_all
 from snaptrail.plans import build
-from snaptrail.plans.models import DailyChanges, Lifecycle, PeriodChanges
+from snaptrail.plans.models import DailyChanges, Lifecycle, PeriodChanges, coverage_of
 from snaptrail.plans.vacuum import vacuum
 from snaptrail.queries.inputs import DataFolder, scratch_warehouse
 from snaptrail.sources.warehouse import Warehouse
@@ -152,16 +152,14 @@ def _build_one(data: DataFolder, model: Lifecycle | DailyChanges) -> DataFrame:
 
 
 def _net_changes(data: DataFolder, grain: Grain) -> DataFrame:
-    model = PeriodChanges(grain)
+    model, warehouse = PeriodChanges(grain), scratch_warehouse(data.spark)
     recent = calendar.history_since(data.history)
-    daily = changes.distinct_changes(recent, calendar.Calendar.of(recent))
-    table = scratch_warehouse(data.spark).table(model.name)
-    table.replace(changes.period_diff(daily, grain), grain, model.order)
-    return sort_evenly(table.read(), model.order)
+    days = calendar.Calendar.of(recent)
+    model.build_from(changes.distinct_changes(recent, days), coverage_of(days), warehouse)
+    return sort_evenly(warehouse.table(model.name).read(), model.order)
 
 
 def _outline(warehouse: Warehouse, name: str) -> DataFrame:
     time, flag = _TIME_AND_FLAG[name]
-    return warehouse.table(name).read().selectExpr(
-        f"'{name}' AS table_name", f"{time} AS row_ts", "id", f"{flag} AS flag"
-    )
+    rows = warehouse.table(name).read()
+    return rows.selectExpr(f"'{name}' AS table_name", f"{time} AS row_ts", "id", f"{flag} AS flag")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaptrail.schema import HISTORY_SCHEMA
+from snaptrail.sources.partitions import gather_if_scattered
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -53,7 +54,8 @@ def export_by_snapshot(history: DataFrame, folder: str) -> None:
     The files keep every column, so each folder can be fetched and read alone.
     """
     (
-        history.withColumn("snapshot", F.col("snapshot_hash"))
+        gather_if_scattered(history, "snapshot_hash")
+        .withColumn("snapshot", F.col("snapshot_hash"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot")

@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
 from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE
-from snaptrail.sources.partitions import write_empty_partition, write_partitions
+from snaptrail.sources.partitions import (
+    gather_if_scattered,
+    write_empty_partition,
+    write_partitions,
+)
 from snaptrail.sources.snapshot_files import require_columns
 from snaptrail.sources.sql_name import SqlName
 
@@ -101,7 +105,7 @@ class HistoryTable:
         return self._rows(~F.col("part").contains(f"-{writer}-"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add whole loads, without a shuffle. Each becomes visible at once or not at all."""
+        """Add whole loads. Each becomes visible at once or not at all."""
         self._write(rows, "")
 
     def append_instalment(self, rows: DataFrame, writer: str, number: int) -> None:
@@ -109,7 +113,11 @@ class HistoryTable:
         self._write(rows, f"-{writer}-{number}")
 
     def replace_loads(self, loads: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the whole content of `loads`."""
+        """Make `rows` the whole content of `loads`.
+
+        Each load is swapped at once. Only one that came in instalments shows both old and new
+        rows for a moment, and after a stop until it is replaced again.
+        """
         self.append(rows)
         instalments = self._parts.read().where(F.col("part").contains("-"))
         self._parts.clear(instalments.join(loads, list(PROVENANCE), "left_semi"))
@@ -120,4 +128,5 @@ class HistoryTable:
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         digest = F.hex(F.xxhash64("snapshot_hash", "snapshot_tag"))
-        self._parts.write(rows.withColumn("part", F.concat(digest, F.lit(suffix))))
+        parts = rows.withColumn("part", F.concat(digest, F.lit(suffix)))
+        self._parts.write(gather_if_scattered(parts, "snapshot_ts"))

@@ -16,7 +16,7 @@ from snaptrail.operators.calendar import history_since
 from snaptrail.operators.changes import daily_diff
 from snaptrail.operators.copies import CHUNK_ROWS, expand_copies, sort_evenly
 from snaptrail.operators.joins import look_up, where_in
-from snaptrail.operators.ledger import stamp
+from snaptrail.operators.ledger import loaded_snapshots, stamp
 from snaptrail.operators.lifecycle import entity_lifecycle
 from snaptrail.operators.picking import latest_rows
 from snaptrail.operators.sequences import exact_median, with_previous_time
@@ -25,7 +25,8 @@ from snaptrail.plans.sync import plan_sync
 from snaptrail.queries.inputs import DataFolder
 from snaptrail.queries.plain_sql import plain_sql
 from snaptrail.scratch import scratch_scope, shared_folder, stash
-from tests.support import at, bag, configured, duck, history_of, load, local_path, table
+from snaptrail.sources.partitions import gather_if_scattered
+from tests.support import at, bag, configured, data_files, duck, history_of, load, local_path, table
 
 # Spark plans as if every table were too large to broadcast or to fit in one task.
 AS_IF_LARGE = {
@@ -77,6 +78,13 @@ def test_a_time_filter_prunes_the_stored_history(spark, warehouse, plan_of):
     assert re.search(r"PartitionFilters: \[.*snapshot_ts#\d+ > 2022-01-01", plan_of(recent))
 
 
+def test_a_write_shuffles_only_rows_of_many_mixed_snapshots(data, warehouse):
+    by_snapshot = data.history.repartition(8, "snapshot_ts")
+    assert gather_if_scattered(by_snapshot, "snapshot_ts") is by_snapshot
+    warehouse.history.append(data.history.repartition(8, "id"))
+    assert len(data_files(warehouse.location)) == loaded_snapshots(data.history).count()
+
+
 def test_a_hot_group_of_copies_is_expanded_and_sorted_by_many_tasks(spark):
     copies = {"hot": 40 * CHUNK_ROWS + 1, "a": 1, "b": 0}
     counted = table(spark, "id STRING, copies BIGINT", copies.items())
@@ -121,9 +129,9 @@ def test_the_sieve_keeps_all_wanted_rows_and_few_others(data):
     assert len(kept) - wanted.count() < 0.05 * rows.count()
 
 
-def test_latest_rows_are_the_same_when_one_filter_is_too_small(data, monkeypatch):
+def test_latest_rows_are_the_same_when_the_filter_is_too_small(data, monkeypatch):
     expected = bag(latest_rows(data.history))
-    monkeypatch.setattr(sieve, "MAX_WORDS", 8)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
     assert bag(latest_rows(data.history)) == expected
 
 

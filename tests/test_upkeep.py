@@ -97,9 +97,9 @@ def test_a_repair_rewrites_only_damaged_loads(spark, warehouse):
     assert repair_history(exports_of(spark, *sound), history).isEmpty()
 
 
-@pytest.mark.parametrize("max_words", [1000, 0], ids=["one pass", "several passes"])
-def test_cleaning_divides_the_rows_and_is_final(spark, warehouse, monkeypatch, max_words):
-    monkeypatch.setattr("snaptrail.operators.sieve.MAX_WORDS", max_words)
+@pytest.mark.parametrize("room", [170, 0], ids=["filtered", "filter overfull"])
+def test_cleaning_divides_the_rows_and_is_final(spark, warehouse, monkeypatch, room):
+    monkeypatch.setattr("snaptrail.operators.sieve.MAX_KEYS_PER_BLOCK", room)
     newer = {"id": "b", "name": "z", "updated_at": at("02-01")}
     history = history_of(
         spark,
