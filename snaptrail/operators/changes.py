@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.rows import all_present
 from snaptrail.functions.times import Grain, day_of, midnight, period_start
+from snaptrail.operators.balance import expand_copies
 from snaptrail.operators.calendar import Calendar, history_since
-from snaptrail.operators.copies import expand_copies
 from snaptrail.operators.presence import day_pairs
 from snaptrail.schema import CUTOFF, KEYS
 

@@ -88,7 +88,7 @@ def _star_edges(memberships: DataFrame) -> DataFrame:
         .drop("greatest")
     )
     spokes = look_up(memberships, centres, "link", centres.count())
-    return spokes.where("node <> centre").selectExpr("centre AS a", "node AS b")
+    return spokes.where("node <> centre").selectExpr("centre AS a", "node AS b").distinct()
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:

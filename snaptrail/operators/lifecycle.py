@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.rows import ordered_row
 from snaptrail.functions.times import newest_first
+from snaptrail.operators.balance import count_copies, expand_copies
 from snaptrail.operators.calendar import history_since, newest_time
-from snaptrail.operators.copies import count_copies, expand_copies
 from snaptrail.operators.picking import entity_bounds, payload_columns, rows_near
 from snaptrail.schema import CUTOFF, KEYS, PROVENANCE
 from snaptrail.scratch import stash

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import Grain
+from snaptrail.operators.balance import expand_copies
 from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.changes import counted_changes, distinct_changes, period_diff
-from snaptrail.operators.copies import expand_copies
 from snaptrail.operators.lifecycle import entity_lifecycle
 from snaptrail.schema import CUTOFF, KEYS
 from snaptrail.sources.warehouse import Warehouse

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of, newest_first
+from snaptrail.operators.balance import sort_evenly
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import least_row
 from snaptrail.operators.quality import reconcile_loads
@@ -68,5 +69,5 @@ def _settle_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _gathered_by_load(numbered: DataFrame) -> DataFrame:
-    """Keeps each task from writing a tiny file for every load. A large load is split again."""
-    return numbered.drop("row_no").hint("rebalance", "snapshot_ts")
+    """Keeps each task from writing a tiny file for every load."""
+    return sort_evenly(numbered, ["snapshot_ts", "row_no"]).drop("row_no")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import GRAINS, Grain, time_literal
 from snaptrail.operators import calendar, changes, picking
-from snaptrail.operators.copies import sort_evenly
+from snaptrail.operators.balance import sort_evenly
 from snaptrail.operators.joins import union_all
 from snaptrail.plans import build
 from snaptrail.plans.models import DailyChanges, Lifecycle, PeriodChanges, coverage_of

@@ -15,10 +15,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, a file, a task and a folder listing cost far less than Spark assumes.
+# On one machine, opening a file and listing a folder cost far less than Spark assumes.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.schema import HISTORY_SCHEMA
-from snaptrail.sources.partitions import gather_if_scattered
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 

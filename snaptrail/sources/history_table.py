@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
+from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE
-from snaptrail.sources.partitions import (
-    gather_if_scattered,
-    write_empty_partition,
-    write_partitions,
-)
+from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.snapshot_files import require_columns
 from snaptrail.sources.sql_name import SqlName
 

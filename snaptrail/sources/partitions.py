@@ -3,23 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Beyond this, the files of a write become so small that a shuffle is the lesser cost.
-FILES_PER_TASK = 24
-
-
-def gather_if_scattered(rows: DataFrame, column: str) -> DataFrame:
-    """Prepare `rows` for a write that is partitioned by `column`, shuffling only if need be.
-
-    Rows normally come snapshot by snapshot, and can be written where they are. A look at `column`
-    alone tells if they are mixed instead. They are then gathered, with large groups split again.
-    """
-    placed = rows.select(column).withColumn("task", F.spark_partition_id())
-    files, tasks = placed.agg(
-        F.approx_count_distinct(F.xxhash64("task", column)), F.approx_count_distinct("task")
-    ).first()
-    return rows.hint("rebalance", column) if files > FILES_PER_TASK * tasks else rows
 
 
 def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
-from snaptrail.operators.copies import sort_evenly
+from snaptrail.operators.balance import sort_evenly
 from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.sql_name import SqlName
 

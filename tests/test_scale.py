@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.operators import sieve
+from snaptrail.operators.balance import CHUNK_ROWS, expand_copies, gather_if_scattered, sort_evenly
 from snaptrail.operators.calendar import history_since
 from snaptrail.operators.changes import daily_diff
-from snaptrail.operators.copies import CHUNK_ROWS, expand_copies, sort_evenly
 from snaptrail.operators.joins import look_up, where_in
 from snaptrail.operators.ledger import loaded_snapshots, stamp
 from snaptrail.operators.lifecycle import entity_lifecycle
@@ -25,7 +25,6 @@ from snaptrail.plans.sync import plan_sync
 from snaptrail.queries.inputs import DataFolder
 from snaptrail.queries.plain_sql import plain_sql
 from snaptrail.scratch import scratch_scope, shared_folder, stash
-from snaptrail.sources.partitions import gather_if_scattered
 from tests.support import at, bag, configured, data_files, duck, history_of, load, local_path, table
 
 # Spark plans as if every table were too large to broadcast or to fit in one task.
@@ -85,13 +84,21 @@ def test_a_write_shuffles_only_rows_of_many_mixed_snapshots(data, warehouse):
     assert len(data_files(warehouse.location)) == loaded_snapshots(data.history).count()
 
 
+def test_a_hot_snapshot_is_gathered_in_several_tasks(spark):
+    mixed = spark.range(64_000, numPartitions=32).selectExpr("greatest(id % 200, 100) AS snapshot")
+    gathered = gather_if_scattered(mixed, "snapshot")
+    assert gathered is not mixed and bag(gathered) == bag(mixed)
+    assert largest_share(gathered) < 0.2
+
+
 def test_a_hot_group_of_copies_is_expanded_and_sorted_by_many_tasks(spark):
     copies = {"hot": 40 * CHUNK_ROWS + 1, "a": 1, "b": 0}
     counted = table(spark, "id STRING, copies BIGINT", copies.items())
     rows = expand_copies(counted)
     assert dict(rows.groupBy("id").count().collect()) == {"hot": 40 * CHUNK_ROWS + 1, "a": 1}
     even_share = 1 / min(spark.sparkContext.defaultParallelism, 8)
-    assert largest_share(sort_evenly(rows, ["id"])) < 3 * even_share
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert largest_share(sort_evenly(rows, ["id"])) < 3 * even_share
 
 
 def test_the_lifecycle_join_splits_a_hot_id(spark, plan_of):
