@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +11,10 @@ from snaptrail.functions.text import distinct_words
 from snaptrail.operators.picking import latest_rows, up_to
 from snaptrail.scratch import stash
 
-# The model has one weight per category and word. Its vocabulary is limited to the most common
-# words, the fewer the more categories there are, so that it can be sent to every task.
-MAX_WEIGHTS = 1 << 23
+# The model has one weight per category and word, and is sent to every task. So it knows only the
+# most common categories and words: the more of the first, the fewer of the second.
+MAX_WEIGHTS = 1 << 24
+MAX_CATEGORIES = 1 << 11
 MAX_VOCABULARY = 1 << 17
 
 # A quarter of the labelled datasets is held out, chosen by id so that the split never changes.
@@ -39,20 +40,18 @@ def suggest_categories(history: DataFrame) -> DataFrame:
         .withColumn("words", F.expr("if(size(words) = 0, array(''), words)"))
     )
     training = datasets.where("split = 'train'")
-    categories = training.select("category").distinct().count()
+    by_size = training.groupBy("category").count().orderBy(F.desc("count"), "category")
+    categories = [row.category for row in by_size.take(MAX_CATEGORIES)]
     if not categories:
         return datasets.drop("words").withColumn("suggested", F.lit(None).cast("string"))
 
-    vocabulary = max(min(MAX_VOCABULARY, MAX_WEIGHTS // categories), 1)
+    numbering = StringIndexerModel.from_labels(categories, "category", "label", "skip")
+    vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(categories))
     model = Pipeline(
         stages=[
-            StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary),
             NaiveBayes(modelType="complement"),
+            IndexToString(inputCol="prediction", outputCol="suggested", labels=categories),
         ]
-    ).fit(training)
-    naming = IndexToString(
-        inputCol="prediction", outputCol="suggested", labels=model.stages[0].labels
-    )
-    suggestions = naming.transform(model.transform(datasets))
-    return suggestions.select("id", "split", "category", "suggested")
+    ).fit(numbering.transform(training))
+    return model.transform(datasets).select("id", "split", "category", "suggested")
