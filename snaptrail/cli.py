@@ -105,7 +105,7 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Reload the loads that differ from their source export."""
+    """Reload the loads that differ from their source export. Follow it with a full build."""
     history = _warehouse(spark, options).history
     damaged = repair_history(read_snapshots(spark, options.snapshots), history)
     print(f"Reloaded {damaged.count()} load(s)")

@@ -44,24 +44,24 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def gather_if_scattered(rows: DataFrame, column: str) -> DataFrame:
+def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFrame:
     """Prepare `rows` for a write partitioned by the non-null `column`, shuffling only if need be.
 
     Rows normally come snapshot by snapshot, and can be written where they are. A look at `column`
     alone tells if they are mixed instead. They are then gathered, a large group in several tasks.
     """
-    placed = _with_task(rows.select(column))
-    total, tasks, groups, files = placed.agg(
+    pieces = _with_task(rows.select(column)).groupBy("_task", column).count()
+    files, total, tasks, groups = pieces.agg(
         F.count("*"),
+        F.sum("count"),
         F.approx_count_distinct("_task"),
         F.approx_count_distinct(column),
-        F.approx_count_distinct(F.xxhash64("_task", column)),
     ).first()
     if files - groups <= FILES_PER_TASK * tasks:
         return rows
     # Several writers per core even out groups that happen to meet in one.
     writers = 4 * _cores(rows)
-    shares = placed.groupBy(column).agg(F.ceil(F.count("*") / total * writers).alias("_share"))
+    shares = pieces.groupBy(column).agg(F.ceil(F.sum("count") / total * writers).alias("_share"))
     return (
         _with_task(rows)
         .join(broadcast_if_small(stash(shares)), column)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import time_literal
+from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.operators.calendar import history_since, newest_snapshot
 from snaptrail.operators.catalog import resolve_catalog
 from snaptrail.operators.joins import broadcast_if_small
@@ -63,7 +64,7 @@ def merge_history(incoming: DataFrame, target: HistoryTable) -> DataFrame:
     target.create(incoming.schema)
     before = stash(load_sizes(target.read(), "rows_before"))
     loaded_tags = broadcast_if_small(before.select("snapshot_tag"))
-    target.append(incoming.join(loaded_tags, "snapshot_tag", "left_anti"))
+    target.append(gather_if_scattered(incoming.join(loaded_tags, "snapshot_tag", "left_anti")))
     return (
         before.join(load_sizes(incoming, "rows_offered"), list(PROVENANCE), "full")
         .join(load_sizes(target.read(), "rows_after"), list(PROVENANCE), "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import time_literal
+from snaptrail.operators.balance import FILES_PER_TASK, gather_if_scattered
 from snaptrail.operators.catalog import resolve_catalog
 from snaptrail.operators.joins import union_all, where_in
 from snaptrail.operators.ledger import failed_exports, load_sizes, plan_load, stamp
@@ -89,7 +90,8 @@ def sync(
         loadable = loadable.where(F.struct("snapshot_ts", "snapshot_hash") < stop)
 
     if plan.size or not target.exists():
-        target.append(stamp(snapshot_rows, loadable))
+        rows = stamp(snapshot_rows, loadable)
+        target.append(gather_if_scattered(rows) if plan.size > FILES_PER_TASK else rows)
     if blocked:
         raise ExportFailed(blocked.snapshot_hash, blocked.snapshot_tag)
     return plan

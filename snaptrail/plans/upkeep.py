@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of, newest_first
-from snaptrail.operators.balance import sort_evenly
+from snaptrail.operators.balance import gather_if_scattered, sort_evenly
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import least_row
 from snaptrail.operators.quality import reconcile_loads
@@ -45,10 +45,10 @@ def dedupe_history(history: DataFrame, clean: HistoryTable, quarantine: HistoryT
 
     flagged = flag_candidates(eligible, repeated, _ID_IN_LOAD)
     winners, losers = _settle_repeats(flagged.where("is_candidate").drop("is_candidate"))
-    clean.append(flagged.where("NOT is_candidate").drop("is_candidate").union(winners))
-    quarantine.append(
-        judged.where("reason IS NOT NULL").union(losers.withColumn("reason", F.lit("repeated id")))
-    )
+    unrepeated = flagged.where("NOT is_candidate").drop("is_candidate")
+    clean.append(gather_if_scattered(unrepeated).unionByName(winners))
+    ineligible = gather_if_scattered(judged.where("reason IS NOT NULL"))
+    quarantine.append(ineligible.unionByName(losers.withColumn("reason", F.lit("repeated id"))))
 
 
 def _first_load_of_each_date(history: DataFrame) -> DataFrame:

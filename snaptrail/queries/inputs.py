@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.operators.ledger import stamp
 from snaptrail.plans.sync import plan_sync
 from snaptrail.schema import HISTORY_SCHEMA
@@ -28,7 +29,7 @@ class DataFolder:
     @cached_property
     def history(self) -> DataFrame:
         """The history before the next load."""
-        return self._read("dataset_history", HISTORY_SCHEMA)
+        return self._read("dataset_history", HISTORY_SCHEMA).select(HISTORY_SCHEMA.names)
 
     @cached_property
     def snapshot_rows(self) -> DataFrame:
@@ -68,7 +69,7 @@ class DataFolder:
     def warehouse_with_history(self) -> Warehouse:
         """A scratch warehouse that has adopted a copy of `history`."""
         warehouse = scratch_warehouse(self.spark)
-        warehouse.history.append(self.history)
+        warehouse.history.append(gather_if_scattered(self.history))
         return warehouse
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:

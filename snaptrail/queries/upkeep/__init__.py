@@ -68,7 +68,7 @@ def daily_diff_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
     build_tables(data.history, warehouse, [DailyChanges()])
 
-    patch = backfill.daily_patch(data.history.union(data.pending_rows()), warehouse)
+    patch = backfill.daily_patch(data.history.unionByName(data.pending_rows()), warehouse)
     corrections = backfill.copy_corrections(patch)
     patch.apply()
     return corrections
@@ -80,7 +80,7 @@ def period_diff_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = [PeriodChanges(grain) for grain in GRAINS]
     build_tables(data.history, warehouse, [DailyChanges(), *periods])
 
-    backfill.daily_patch(data.history.union(data.pending_rows()), warehouse).apply()
+    backfill.daily_patch(data.history.unionByName(data.pending_rows()), warehouse).apply()
     corrections = []
     for model in periods:
         patch = backfill.period_patch(warehouse, model)

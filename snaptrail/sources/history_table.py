@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
-from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE
 from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.snapshot_files import require_columns
@@ -102,7 +101,10 @@ class HistoryTable:
         return self._rows(~F.col("part").contains(f"-{writer}-"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add whole loads. Each becomes visible at once or not at all."""
+        """Add whole loads, without a shuffle. Each becomes visible at once or not at all.
+
+        Every task writes one file per load that it sees; `gather_if_scattered` keeps those few.
+        """
         self._write(rows, "")
 
     def append_instalment(self, rows: DataFrame, writer: str, number: int) -> None:
@@ -125,5 +127,4 @@ class HistoryTable:
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         digest = F.hex(F.xxhash64("snapshot_hash", "snapshot_tag"))
-        parts = rows.withColumn("part", F.concat(digest, F.lit(suffix)))
-        self._parts.write(gather_if_scattered(parts, "snapshot_ts"))
+        self._parts.write(rows.withColumn("part", F.concat(digest, F.lit(suffix))))

@@ -119,5 +119,5 @@ class LiveDomainCounts:
             )
         )
         if self.table.exists():
-            counts = counts.union(self.table.read().where(~F.col("day").isin(*days)))
+            counts = counts.unionByName(self.table.read().where(~F.col("day").isin(*days)))
         self.table.replace(counts)

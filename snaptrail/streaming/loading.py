@@ -110,7 +110,8 @@ class WaitingLoader:
         just_listed = tagged.where(F.col("batch_no") == batch_no)
         on_time = stamp(rows.drop("batch_no"), tagged.select(*PROVENANCE))
         released = stamp(self._waiting.read().drop("batch_no"), just_listed.select(*PROVENANCE))
-        self.warehouse.history.append_instalment(on_time.union(released), self.name, batch_no)
+        instalment = on_time.unionByName(released)
+        self.warehouse.history.append_instalment(instalment, self.name, batch_no)
 
     def _batches_released_by(self, finished_no: int) -> DataFrame:
         """The batches whose last waiting rows were loaded by one that cannot be run again."""

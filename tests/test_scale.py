@@ -80,7 +80,7 @@ def test_a_time_filter_prunes_the_stored_history(spark, warehouse, plan_of):
 def test_a_write_shuffles_only_rows_of_many_mixed_snapshots(data, warehouse):
     by_snapshot = data.history.repartition(8, "snapshot_ts")
     assert gather_if_scattered(by_snapshot, "snapshot_ts") is by_snapshot
-    warehouse.history.append(data.history.repartition(8, "id"))
+    warehouse.history.append(gather_if_scattered(data.history.repartition(8, "id")))
     assert len(data_files(warehouse.location)) == loaded_snapshots(data.history).count()
 
 
