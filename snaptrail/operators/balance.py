@@ -34,11 +34,14 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     )
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_evenly(
+    rows: DataFrame, order: Sequence[Column | str], max_tasks: int | None = None
+) -> DataFrame:
     """Sort `rows`, letting equal ones that come from different tasks go to different tasks."""
+    tasks = _cores(rows) if max_tasks is None else min(_cores(rows), max_tasks)
     return (
         _with_task(rows)
-        .repartitionByRange(_cores(rows), *order, "_task")
+        .repartitionByRange(tasks, *order, "_task")
         .sortWithinPartitions(*order)
         .drop("_task")
     )

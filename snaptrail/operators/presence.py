@@ -24,6 +24,7 @@ def day_pairs(history: DataFrame, keys: Sequence[str], calendar: Calendar) -> Da
     one past the last observed day, where nothing is left. Null keys form groups like any other.
     """
     # A block's last day is also slot 0 of the next block, so no pair spans two blocks.
+    # That makes at most two slots per observed day to broadcast.
     slots = (
         calendar.frame(history.sparkSession)
         .selectExpr(

@@ -57,7 +57,7 @@ def stream_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily change log current, correcting it when an older snapshot arrives late."""
     job = LiveChanges(scratch_warehouse(spark), grains=())
     _feed_history(DataFolder(spark, data_dir), job)
-    return job.read_daily()
+    return job.read()
 
 
 def stream_period_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from snaptrail.sources.sql_name import SqlName
 
 COLOURS = ("blue", "green")
 COLOUR_PATTERN = "{blue,green}"
+ROWS_PER_PATCH_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,11 @@ class Table:
         """
         version = self._published()
         folder, column = f"{self.path}/{version.colour}", version.partition_by
-        write_partitions(sort_evenly(rows, order_by) if order_by else rows, folder, [column])
-        filled = {value for (value,) in rows.select(column).distinct().collect()}
-        for value in set(values) - filled:
+        sizes = dict(rows.groupBy(column).count().collect())
+        # A patch is small, and one file per core of a large cluster would be far too many.
+        files = 1 + len(sizes) + sum(sizes.values()) // ROWS_PER_PATCH_FILE
+        write_partitions(sort_evenly(rows, order_by or [column], files), folder, [column])
+        for value in set(values) - set(sizes):
             write_empty_partition(rows, folder, {column: value})
         self._publish(version.colour, rows.schema, column, properties)
 

@@ -74,7 +74,8 @@ class LiveChanges:
         progress = self.warehouse.progress_folder(self._daily.name)
         return start_batches(sightings, self._update, progress, every)
 
-    def read_daily(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The daily change log."""
         return self.warehouse.table(self._daily.name).read()
 
     def read_periods(self) -> DataFrame:

@@ -98,7 +98,7 @@ def test_late_rows_redate_and_withdraw_published_changes(spark, warehouse, inbox
         deliver(history_of(spark, *loads), inbox)
         run_twice(warehouse, lambda: job.start(watch(spark, inbox, HISTORY_SCHEMA)))
         expected = daily_diff(spark.read.parquet(inbox)).dropna().distinct()
-        assert bag(job.read_daily()) == bag(expected)
+        assert bag(job.read()) == bag(expected)
         monthly = job.read_periods().collect()
         return sorted((row.id, row.period_start.month, row.is_added) for row in monthly)
 
