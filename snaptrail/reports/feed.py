@@ -26,13 +26,13 @@ def change_feed(history: DataFrame, since: datetime | None = CUTOFF) -> DataFram
         with_grain(daily if grain == "day" else period_diff(daily, grain), grain)
         for grain in ("day", *GRAINS)
     )
-    return changes.join(latest_rows(up_to(recent, "permalink")), "id").select(
+    return changes.join(_last_rows_of(daily, recent, "permalink"), "id").select(
         *changes.columns,
         "domain",
         "name",
         "description",
         "permalink",
-        (F.col("snapshot_ts") == time_literal(calendar.newest)).alias("exists_in_latest"),
+        (F.col("last_seen") == time_literal(calendar.newest)).alias("exists_in_latest"),
     )
 
 
@@ -81,7 +81,8 @@ def busiest_portals(
 def category_totals(history: DataFrame, since: datetime | None = CUTOFF) -> DataFrame:
     """Each month's net changes by category and asset type, at the four levels of a cube."""
     recent = history_since(history, since)
-    changed = _monthly_changes(recent).join(latest_rows(up_to(recent, "classification")), "id")
+    monthly = stash(_monthly_changes(recent))
+    changed = monthly.join(_last_rows_of(monthly, recent, "classification"), "id")
     labelled = with_json_objects(changed, subject="classification", asset="resource").select(
         "month",
         "is_added",
@@ -100,5 +101,11 @@ def category_totals(history: DataFrame, since: datetime | None = CUTOFF) -> Data
     )
 
 
+def _last_rows_of(changes: DataFrame, recent: DataFrame, last_column: str) -> DataFrame:
+    """The last rows of only the ids in the stashed `changes`. Most datasets never change."""
+    bounds = stash(entity_bounds(recent).join(changes, "id", "left_semi"))
+    return rows_at(up_to(recent, last_column), bounds, "last_seen")
+
+
 def _monthly_changes(recent: DataFrame) -> DataFrame:
     return period_diff(distinct_changes(recent, Calendar.of(recent)), "month")

@@ -25,7 +25,12 @@ def test_awkward_values_come_back_unchanged(spark, tmp_path, file_format):
     rows = [(text, TIMES[n % len(TIMES)], text) for n, text in enumerate(TEXTS)]
     result, folder = table(spark, SCHEMA, rows), str(tmp_path / "out")
     export(result, folder, file_format)
-    assert bag(read_export(spark, folder, result.schema, file_format)) == bag(rows)
+    read_back = read_export(spark, folder, result.schema, file_format)
+    assert bag(read_back) == bag(rows)
+    # Readers skip over the columns that are not asked for, which is a code path of its own.
+    assert read_back.count() == len(rows)
+    for position, column in enumerate(result.columns):
+        assert bag(read_back.select(column)) == bag([row[position]] for row in rows)
 
 
 def test_other_programs_can_read_the_files(spark, tmp_path):
