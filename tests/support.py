@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,8 +69,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
-def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str | Path):
     """An in-process DuckDB with a view for each input table."""
+    # Streaming callbacks can keep this module alive at exit, which DuckDB would report as a leak.
+    import duckdb
+
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
