@@ -39,14 +39,17 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}; is another job writing there?")
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not create {new_path}; is another job writing there?")
 
     def make_folder(self, parent: str, until_exit: bool = False) -> str:
         """Make a folder with a new name, optionally one that goes when the application ends."""

@@ -18,12 +18,17 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
 
     `memberships` holds non-null `node` and `link` values and should be stashed. The result has
     `node` and `label` for every node that shares a link. A label is some node of the group.
+    """
+    return connected_components(stash(_star_edges(memberships)))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` of the stashed `edges` (`a`, `b`) some node of its component as `label`.
 
     Each step merges every node into the first of its neighbours. With a fresh pseudo-random order
     in each step, the graph is expected to shrink by a constant factor whatever its shape
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = stash(_star_edges(memberships))
     merges = []
     for step in count():
         merge = stash(_first_neighbours(edges, step))
