@@ -60,7 +60,7 @@ def dedup_lines(docs: DataFrame, **options) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """`docs` with the texts of `dedup_lines`, less the documents that lost all of their words."""
     cleaned = _cleaned(docs, options).where("n_removed = 0 OR n_removed < n_lines")
-    return cleaned.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def repeated_lines(
