@@ -241,7 +241,8 @@ def _logistic_fit(outcomes: np.ndarray) -> tuple[float, float]:
     """The slope and intercept for rows of (evidence, label, count), by Platt's method.
 
     Labels are moved a little towards each other, so the best slope is finite even if the evidence
-    separates them. It is never negative: evidence that misleads is ignored.
+    separates them. It is never negative: evidence that misleads is ignored. And a text without
+    evidence is never more suspect than the average one.
     """
     evidence, label, count = outcomes.T
     toxic, ordinary = count @ label, count @ (1 - label)
@@ -262,4 +263,4 @@ def _logistic_fit(outcomes: np.ndarray) -> tuple[float, float]:
         while (gain := loss(curve) - loss(curve + step)) < 0:
             step /= 2
         curve = curve + step
-    return tuple((curve if curve[0] > 0 else flat).tolist())
+    return tuple((np.minimum(curve, [np.inf, flat[1]]) if curve[0] > 0 else flat).tolist())
