@@ -1,22 +1,14 @@
 """Subject categories for datasets whose publisher gave none."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.json_values import text_at, with_json_objects
 from snaptrail.functions.text import distinct_words
+from snaptrail.operators.joins import BROADCAST_ROWS, look_up
 from snaptrail.operators.picking import latest_rows, up_to
 from snaptrail.scratch import stash
 
-# The model has one weight per category and word, and is sent to every task. So it knows only the
-# most common categories and words: the more of the first, the fewer of the second.
-MAX_WEIGHTS = 1 << 24
-MAX_CATEGORIES = 1 << 11
-MAX_VOCABULARY = 1 << 17
-
 # A quarter of the labelled datasets is held out, chosen by id so that the split never changes.
 _SPLIT = """CASE WHEN category IS NULL THEN 'unlabelled'
                  WHEN sha2(id, 256) < '4' THEN 'test'
@@ -27,8 +19,9 @@ def suggest_categories(history: DataFrame) -> DataFrame:
     """Each dataset's `split`, given `category`, and the one `suggested` by title and description.
 
     The model is complement naive Bayes, which copes with categories of very unequal size (Rennie
-    et al., 2003). It learns from the `train` split alone. A word counts once per dataset, so a
-    long description cannot drown the title by repetition.
+    et al., 2003). It learns from the `train` split alone, and is a table of every word and category
+    that occur together there. A word counts once per dataset, so a long description cannot drown
+    the title by repetition. A dataset without any known word gets the most common category.
     """
     last_rows = latest_rows(up_to(history, "classification"))
     words = distinct_words(F.concat_ws(" ", "name", "description"))
@@ -36,22 +29,67 @@ def suggest_categories(history: DataFrame) -> DataFrame:
         with_json_objects(last_rows, subject="classification")
         .withColumn("category", text_at(F.col("subject"), "$.category"))
         .select("id", F.expr(_SPLIT).alias("split"), "category", words.alias("words"))
-        # Having no words is a trait too, and keeps the vocabulary from ever being empty.
+        # Having no words is a trait too.
         .withColumn("words", F.expr("if(size(words) = 0, array(''), words)"))
+        .withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    )
+    training = datasets.where("split = 'train'").withColumn("label", F.xxhash64("category"))
+    categories = stash(
+        training.groupBy("label", F.col("category").alias("suggested")).agg(
+            F.count("*").alias("datasets"), F.sum(F.size("words")).alias("words")
+        )
+    )
+    n_categories, most_common = categories.selectExpr(
+        "count(*)", "min_by(suggested, (-datasets, suggested))"
+    ).first()
+
+    best = _best_labels(datasets, _weights(training, categories, n_categories))
+    named = look_up(best, categories.select("label", "suggested"), "label", n_categories)
+    return datasets.join(named, "id", "left").select(
+        "id", "split", "category", F.coalesce("suggested", F.lit(most_common)).alias("suggested")
+    )
+
+
+def _weights(training: DataFrame, categories: DataFrame, n_categories: int) -> DataFrame:
+    """The `weight` of each `word` for each `label` that has it, and that label's `base`.
+
+    A label's score is how unlikely the words are in all other categories. Up to a constant, that
+    is the sum of these weights plus the base for every word, so absent pairs need no row.
+    """
+    pairs = training.select("label", F.explode("words").alias("word"))
+    counts = stash(pairs.groupBy("word", "label").count())
+    totals = stash(counts.groupBy("word").agg(F.sum("count").alias("total")))
+    n_words, mass = totals.selectExpr("count(*)", "ifnull(sum(total + 1), 0)").first()
+    bases = categories.select("label", F.log1p(-F.col("words") / mass).alias("base"))
+    counted = look_up(look_up(counts, totals, "word", n_words), bases, "label", n_categories)
+    weight = -F.log1p(-F.col("count") / (F.col("total") + 1))
+    return stash(counted.select("word", "label", "base", weight.alias("weight")))
+
+
+def _best_labels(datasets: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `id` with the best `label` among those that share a word with it.
+
+    A common word occurs in nearly every category. As many of those weights as may be broadcast are
+    applied where a dataset's words are gathered, so they make neither a hot key nor shuffled rows.
+    """
+    widest_first = [F.desc("count"), "word"]
+    widest = weights.groupBy("word").count().orderBy(widest_first).limit(BROADCAST_ROWS)
+    filled = F.sum("count").over(Window.orderBy(widest_first))
+    common = stash(widest.select("word", filled.alias("rows")).where(f"rows <= {BROADCAST_ROWS}"))
+    common = F.broadcast(common.select("word"))
+
+    mentions = datasets.selectExpr("id", "size(words) AS length", "explode(words) AS word")
+    rare_weights = weights.join(common, "word", "left_anti")
+    rare = look_up(mentions.join(common, "word", "left_anti"), rare_weights, "word", rare_weights.count())
+    common_weights = weights.join(common, "word").selectExpr("word", "(label, base, weight) AS wide")
+    scores = (
+        mentions.join(common, "word")
+        .unionByName(rare, allowMissingColumns=True)
+        .repartition("id")
+        .join(F.broadcast(common_weights), "word", "left")
+        .selectExpr("id", "length", "coalesce(wide, (label, base, weight)) AS vote")
+        .groupBy("id", F.col("vote.label").alias("label"))
+        # Partial sums come in any order, which must not decide a tie.
+        .agg(F.expr("round(sum(vote.weight) + max(length * vote.base), 9) AS score"))
     )
-    training = datasets.where("split = 'train'")
-    by_size = training.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in by_size.take(MAX_CATEGORIES)]
-    if not categories:
-        return datasets.drop("words").withColumn("suggested", F.lit(None).cast("string"))
-
-    numbering = StringIndexerModel.from_labels(categories, "category", "label", "skip")
-    vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(categories))
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary),
-            NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="suggested", labels=categories),
-        ]
-    ).fit(numbering.transform(training))
-    return model.transform(datasets).select("id", "split", "category", "suggested")
+    return stash(scores.groupBy("id").agg(F.expr("max((score, label)).label AS label")))

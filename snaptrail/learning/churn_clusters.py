@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.learning.convergence import MAX_ITERATIONS, warn_if_unfinished
 from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.presence import transitions
 from snaptrail.schema import CUTOFF
@@ -54,9 +55,11 @@ def cluster_portals(shares: DataFrame, clusters: int = 4) -> DataFrame:
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=1e-9, predictionCol="cluster").fit(points)
+        solver = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS)
+        return solver.setPredictionCol("cluster").fit(points)
 
     with ThreadPoolExecutor(STARTS) as pool:
         models = list(pool.map(fit, range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_if_unfinished("clustering of portals", best.summary.numIter, MAX_ITERATIONS)
     return best.transform(points).drop("features")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snaptrail.functions.json_values import text_at, with_json_objects
 from snaptrail.functions.text import distinct_words
 from snaptrail.functions.times import date_array, day_of, newest_first
+from snaptrail.learning.convergence import MAX_ITERATIONS, warn_if_unfinished
 from snaptrail.operators.calendar import Calendar, on_days
 from snaptrail.operators.picking import least_row, up_to
 from snaptrail.operators.snapshots import rows_of
@@ -42,12 +43,13 @@ def removal_risk(history: DataFrame, split: date, horizon_days: int = 35) -> Dat
     if removed in (0, total):
         return current.select("id", F.lit((removed + 1) / (total + 2)).alias("risk"), "was_removed")
 
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS),
-            LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=40),
-        ]
-    ).fit(training.withColumn("label", F.col("was_removed").cast("double")))
+    solver = LogisticRegression(
+        regParam=PRIOR_PRECISION / total, standardization=False, maxIter=MAX_ITERATIONS
+    )
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS)
+    labelled = training.withColumn("label", F.col("was_removed").cast("double"))
+    model = Pipeline(stages=[hashing, solver]).fit(labelled)
+    warn_if_unfinished("removal model", model.stages[-1].summary.totalIterations, MAX_ITERATIONS)
     # Partial sums arrive in any order, which moves the last digits from run to run.
     risk = F.round(vector_to_array(F.col("probability"))[1], 4)
     return model.transform(current).select("id", risk.alias("risk"), "was_removed")
@@ -73,10 +75,12 @@ def _examples(listed: DataFrame, spans: Mapping[date, date]) -> DataFrame:
     described = with_json_objects(chosen, asset="resource").select("id", "day", _traits())
 
     ends = F.arrays_zip(date_array(spans).alias("day"), date_array(spans.values()).alias("end"))
+    # There are fewer spans than observed days.
+    by_end = F.broadcast(listed.sparkSession.range(1, numPartitions=1).select(F.inline(ends)))
     survivors = (
         on_days(listed, spans.values())
-        .select("id", "snapshot_ts", F.inline(ends))
-        .where(F.col("end") == day_of())
+        .select("id", day_of().alias("end"))
+        .join(by_end, "end")
         .select("id", "day", F.lit(False).alias("was_removed"))
         .distinct()
     )

@@ -20,29 +20,29 @@ from snaptrail.reports.portals import LISTING, size_series
 from snaptrail.schema import CUTOFF
 from snaptrail.scratch import stash
 
-ITERATIONS = 4
+# The fit ends when a step moves no score by more than this.
+TOLERANCE = 0.002
 # A portal's rates start from the overall ones, which weigh as much as this many dataset-days.
 PRIOR_EXPOSURE = 100
 # A day's share of faults starts from the overall one, which weighs as much as this many portals.
 PRIOR_PORTALS = 20
 
 _SIGNS = ("vanished", "returned")
+_STEPS_BEFORE_FAILING = 1_000
 
 
-def score_scrape_faults(history: DataFrame, since: datetime | None = CUTOFF) -> DataFrame:
+def score_scrape_faults(
+    history: DataFrame, since: datetime | None = CUTOFF, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each portal's observed days, with the changes seen and expected and a `fault_score`.
 
     The score is the probability that the day's changes come from a fault or from the recovery
     after one. It does not wait to see whether datasets come back, so it is ready on the same day.
+    A further step of the fit would move no score by more than `tolerance`.
     """
     recent = history_since(history, since)
     calendar = Calendar.of(recent)
-    # To begin with, a day is suspected in proportion to how much of the portal it affects.
-    days = stash(_portal_days(recent, calendar)).withColumn(
-        "fault_score", F.expr("ifnull(try_divide(vanished + returned, exposure), 0)")
-    )
-    for _ in range(ITERATIONS):
-        days = stash(_rescore(days))
+    days = _fit(_portal_days(recent, calendar), tolerance)
     return days.select(
         calendar.day_at(F.col("day_no")).alias("day"),
         "domain",
@@ -76,6 +76,18 @@ def _portal_days(recent: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _fit(days: DataFrame, tolerance: float) -> DataFrame:
+    # To begin with, a day is suspected in proportion to how much of the portal it affects.
+    suspicion = F.expr("ifnull(try_divide(vanished + returned, exposure), 0)")
+    days = stash(_rescore(stash(days.withColumn("fault_score", suspicion))))
+    for _ in range(_STEPS_BEFORE_FAILING):
+        refitted = stash(_rescore(days.withColumn("last_score", F.col("fault_score"))))
+        if refitted.where(F.expr("abs(fault_score - last_score)") > tolerance).isEmpty():
+            return days
+        days = refitted
+    raise ArithmeticError(f"The fault scores do not settle within a tolerance of {tolerance}")
+
+
 def _rescore(days: DataFrame) -> DataFrame:
     """Learn rates from the days as far as they look normal, then score all days against them."""
     active = days.where("exposure > 0")

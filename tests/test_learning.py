@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from snaptrail.learning import scrape_faults
 from snaptrail.learning.categories import suggest_categories
 from snaptrail.learning.churn_clusters import cluster_portals
 from snaptrail.learning.removals import removal_risk
@@ -67,6 +68,43 @@ def test_held_out_categories_are_never_learned(spark):
         assert [row.suggested for row in suggested] == [suggestion] * 2
 
 
+def word(number):
+    """A made-up word of letters."""
+    return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def held_out_accuracy(spark, described):
+    datasets = [
+        {"id": str(n), "name": name, "classification": f'{{"category": "{category}"}}'}
+        for n, (category, name) in enumerate(described)
+    ]
+    suggested = suggest_categories(history_of(spark, load("03-01", datasets)))
+    return suggested.where("split = 'test'").selectExpr("avg(int(suggested = category))").first()[0]
+
+
+def test_thousands_of_categories_are_all_learned(spark):
+    described = [(n % 4_000, f"data {word(n % 4_000)}") for n in range(20_000)]
+    described[1_000:] = [(category, name.split()[1]) for category, name in described[1_000:]]
+    assert held_out_accuracy(spark, described) > 0.95
+
+
+def test_rare_words_count_when_the_model_is_too_large_to_broadcast(spark, monkeypatch):
+    for module in ("learning.categories", "operators.joins"):
+        monkeypatch.setattr(f"snaptrail.{module}.BROADCAST_ROWS", 400)
+    random = Random(1)
+    described = [
+        (n % 10, " ".join([word(100 + n % 1_000), *map(word, random.sample(range(50), 8))]))
+        for n in range(4_000)
+    ]
+    assert held_out_accuracy(spark, described) > 0.95
+
+
+def test_a_solver_that_stops_at_its_limit_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("snaptrail.learning.churn_clusters.MAX_ITERATIONS", 1)
+    cluster_portals(table(spark, SHARES, map(tuple, np.random.default_rng(3).random((40, 3)))))
+    assert "has not converged" in caplog.text
+
+
 def spread(points, clusters):
     parts = (points[np.array(clusters) == cluster] for cluster in set(clusters))
     return sum(((part - part.mean(axis=0)) ** 2).sum() for part in parts)
@@ -111,6 +149,14 @@ def test_faults_are_judged_against_each_portals_own_churn(spark):
     assert flagged == [("calm", days[15]), ("calm", days[16])]
 
 
+def test_one_more_step_moves_no_fault_score_beyond_the_tolerance(spark, data_root):
+    fitted = predictions.scrape_fault_scores(spark, str(data_root / "sf0.01")).selectExpr(
+        "*", "day AS day_no", "members + removed AS exposure", "fault_score AS fitted"
+    )
+    [moved] = scrape_faults._rescore(fitted).selectExpr("max(abs(fault_score - fitted))").first()
+    assert moved <= scrape_faults.TOLERANCE + 1e-5
+
+
 def test_fault_scores_agree_with_hindsight(spark, data_root):
     rows = predictions.scrape_fault_scores(spark, str(data_root / "sf0.1")).collect()
     scores = {(row.day, row.domain): row.fault_score for row in rows}
