@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END_MARK = "end of document 7f3a91"
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_json_objects(rows: DataFrame, **sources: str) -> DataFrame:
     """Add one variant column per keyword, parsed from the text column that it names.
 
-    The variant is null unless the text is exactly one well-formed JSON object.
+    The variant is null unless the text is exactly one well-formed JSON object. JSON lets an object
+    repeat a key, but Spark's parser accepts that only under a session setting. It is turned on
+    where it is unset, and a session that has turned it off is refused.
     """
-    # JSON lets an object repeat a key, but Spark's parser refuses that unless it is told.
-    if rows.sparkSession.conf.get(_REPEATED_KEYS_SETTING, None) is None:
-        rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    setting = rows.sparkSession.conf.get(REPEATED_KEYS_SETTING, None)
+    if setting is None:
+        rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    elif setting.lower() != "true":
+        raise ValueError(f"Set {REPEATED_KEYS_SETTING} to true, or valid JSON counts as broken")
 
     # The parser ignores whatever follows the first value. In a list that ends with a known
     # mark, trailing text either breaks the list or displaces the mark.

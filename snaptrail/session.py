@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. Any other session gives the same results."""
+"""A Spark session set up for these jobs. Any other gives the same results, or a clear error."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Builds, graph steps and streaming batches repeat more plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -32,8 +32,14 @@ ROWS_PER_FILE = 250_000
 
 
 def export(result: DataFrame, folder: str, file_format: str = "csv") -> None:
-    """Write `result` to a new folder as `csv`, `json` (one object per line) or `parquet`."""
-    writer = result.write.format(file_format).options(**_options(file_format))
+    r"""Write `result` to a new folder as `csv`, `json` (one object per line) or `parquet`.
+
+    In a CSV file with one column, a null would be a blank line, which readers skip. So there it is
+    written `\N`, and text made of backslashes and an N gets one more backslash.
+    """
+    if file_format == "csv" and len(result.columns) == 1:
+        result = _rewrite_lone_text(result, r"\A(\\+N)\z", r"\\$1")
+    writer = result.write.format(file_format).options(**_options(file_format, result.schema))
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(folder)
 
 
@@ -41,11 +47,14 @@ def read_export(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
     """Read what `export` wrote. A damaged file fails the job."""
-    reader = spark.read.format(file_format).options(**_options(file_format), mode="FAILFAST")
+    options = _options(file_format, schema)
     if file_format == "csv":
         # By default "" is read as null too. With an unused null marker only empty fields are.
-        reader = reader.option("nullValue", uuid4().hex)
-    return reader.schema(schema).load(folder)
+        options = {"nullValue": uuid4().hex} | options
+    rows = spark.read.load(folder, file_format, schema, **options, mode="FAILFAST")
+    if file_format == "csv" and len(schema) == 1:
+        return _rewrite_lone_text(rows, r"\A\\(\\+N)\z", "$1")
+    return rows
 
 
 def export_by_snapshot(history: DataFrame, folder: str) -> None:
@@ -71,7 +80,15 @@ def read_snapshot_folders(
     return spark.read.schema(with_folder).parquet(folder).drop("snapshot")
 
 
-def _options(file_format: str) -> dict[str, object]:
+def _options(file_format: str, schema: StructType) -> dict[str, object]:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {list(FORMAT_OPTIONS)}")
-    return FORMAT_OPTIONS[file_format]
+    marks_nulls = file_format == "csv" and len(schema) == 1
+    return FORMAT_OPTIONS[file_format] | ({"nullValue": r"\N"} if marks_nulls else {})
+
+
+def _rewrite_lone_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    [(name, kind)] = rows.dtypes
+    if kind != "string":
+        return rows
+    return rows.toDF("text").select(F.regexp_replace("text", pattern, replacement)).toDF(name)

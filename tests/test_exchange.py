@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from snaptrail.functions.json_values import text_at, with_json_objects
+from snaptrail.functions.json_values import REPEATED_KEYS_SETTING, text_at, with_json_objects
 from snaptrail.sources.exports import export, export_by_snapshot, read_export, read_snapshot_folders
 from snaptrail.sources.json_lines import import_lines
 from tests.support import at, bag, data_files, history_of, load, table
@@ -76,6 +76,22 @@ def test_only_one_whole_object_is_a_document(spark):
     assert dict(values.collect()) == documents
 
 
+@pytest.mark.parametrize(
+    "kind, values", [("STRING", [*TEXTS, None, r"\N", r"\\N", "N", "\\N\n"]), ("INT", [None, 1])]
+)
+def test_a_csv_file_with_one_column_keeps_its_nulls(spark, tmp_path, kind, values):
+    rows = table(spark, f"`lone value` {kind}", zip(values))
+    export(rows, str(tmp_path / "out"))
+    assert bag(read_export(spark, str(tmp_path / "out"), rows.schema)) == bag(zip(values))
+
+
+def test_a_session_that_forbids_repeated_json_keys_is_refused(spark):
+    strict = spark.newSession()
+    strict.conf.set(REPEATED_KEYS_SETTING, False)
+    with pytest.raises(ValueError, match=REPEATED_KEYS_SETTING):
+        with_json_objects(strict.sql("SELECT '{}' AS text"), doc="text")
+
+
 def test_bad_lines_are_quarantined_with_their_text_and_blank_ones_skipped(spark, warehouse):
     good = {"snapshot_hash": "h", "snapshot_tag": "t", "snapshot_ts": "2022-03-13T02:30:00"}
     problems = {
