@@ -1,6 +1,6 @@
 """Joins that broadcast only after counting, and stay balanced when they cannot."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from snaptrail.scratch import stash
 BROADCAST_ROWS = 500_000
 FILTER_VALUES = 1_000
 SALTS = 1_024
+NARROW_ROW_BYTES = 128
+PAIRS_PER_SALT = 100_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -55,3 +57,37 @@ def look_up(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
     answers = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(answers, [key, "_salt"], how).drop("_salt")
+
+
+def narrow_rows(table: DataFrame) -> int:
+    """The size of a stashed table with text of any length, as a number of narrow rows."""
+    sizes = [f"ifnull(octet_length(`{name}`), 0L)" for name, kind in table.dtypes if kind == "string"]
+    rows = f"sum(1 + ({' + '.join(['0', *sizes])}) DIV {NARROW_ROW_BYTES})"
+    return table.selectExpr(rows).first()[0] or 0
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join two stashed tables in which one key can have many rows on both sides.
+
+    Adaptive execution sees only that such a key's input is small. Here the longer side of a key
+    with many pairs is dealt to salts, and the shorter side is copied to each of them.
+    """
+    left, right = (side.withColumn("_key", F.struct(*on)) for side in (left, right))
+    sizes = left.groupBy("_key").agg(F.count("*").alias("m"))
+    sizes = sizes.join(right.groupBy("_key").agg(F.count("*").alias("n")), "_key")
+    salts = f"least(greatest(m, n), ceil(double(m) * n / {PAIRS_PER_SALT})) AS _salts"
+    heavy = stash(sizes.selectExpr("_key", salts, "m >= n AS _deals_left").where("_salts > 1"))
+    n_heavy, n_salts = heavy.selectExpr("count(*)", "sum(_salts)").first()
+    if not n_heavy:
+        return left.drop("_key").join(right.drop("_key"), list(on))
+
+    def salted(side: DataFrame, is_dealt: str) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*side.columns), "_salts"))
+        salt = F.when(F.expr(is_dealt), own).otherwise(F.expr("sequence(0, ifnull(_salts, 1) - 1)"))
+        marked = look_up(side, heavy, "_key", n_heavy, "left")
+        rows = marked.select(*side.drop("_key").columns, F.explode(salt).alias("_salt"))
+        configured = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(max(configured, min(n_salts, SALTS)), *on, "_salt")
+
+    pairs = salted(left, "_deals_left").join(salted(right, "NOT _deals_left"), [*on, "_salt"])
+    return pairs.drop("_salt")

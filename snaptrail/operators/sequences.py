@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of
+from snaptrail.operators.joins import look_up
+from snaptrail.scratch import stash
+
+# A key with more values than this is never sorted by one task.
+SORTED_VALUES = 100_000
+MEDIAN_BUCKETS = 1_024
 
 
 def with_previous_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -28,23 +34,46 @@ def with_previous_time(rows: DataFrame, keys: Sequence[str], time: str, name: st
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `median` of the non-null values per key: the mean of the middle two if they are even.
+    """The `median` of the non-null values per key: the mean of the middle two if they are even."""
+    keyed = rows.select(F.struct(*keys).alias("key"), F.col(value).alias("value"))
+    values = stash(keyed.where("value IS NOT NULL"))
+    sizes = values.groupBy("key").agg(F.count("*").alias("size"), *_extremes())
+    heavy = stash(sizes.where(F.col("size") > SORTED_VALUES))
+    if n_heavy := heavy.count():
+        marked = look_up(values, heavy.select("key", "size"), "key", n_heavy, "left")
+        middles = _middles_by_sorting(marked.where("size IS NULL")).unionByName(
+            _middles_by_narrowing(values, heavy, n_heavy)
+        )
+    else:
+        middles = _middles_by_sorting(values)
+    return middles.groupBy("key").agg(F.avg("value").alias("median")).select("key.*", "median")
 
-    Equal values are counted first. What remains is sorted, which spills to disk where the
-    built-in aggregate would hold it in memory.
-    """
-    whole_key = Window.partitionBy(*keys)
-    return (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .count()
-        .withColumns(
-            {
-                "reached": F.sum("count").over(whole_key.orderBy(value)),
-                "total": F.sum("count").over(whole_key),
-            }
+
+def _middles_by_sorting(values: DataFrame) -> DataFrame:
+    whole_key = Window.partitionBy("key")
+    rank = F.row_number().over(whole_key.orderBy("value"))
+    ranked = values.withColumn("beyond", 2 * rank - F.count("*").over(whole_key))
+    return ranked.where("beyond BETWEEN 0 AND 2").select("key", "value")
+
+
+def _middles_by_narrowing(values: DataFrame, heavy: DataFrame, n_heavy: int) -> DataFrame:
+    """Count values per bucket and go on in the bucket with the wanted rank, until one is left."""
+    searches = heavy.selectExpr("key", "low", "high", "size", "explode(array(1, 2)) AS side")
+    searches = searches.withColumn("rank", F.expr("(size + side) DIV 2")).drop("size")
+    position = "ifnull(try_divide(double(value - low), double(high - low)), 0)"
+    in_order = Window.partitionBy("key", "side").orderBy("low")
+    while not searches.where("low < high").isEmpty():
+        searches = stash(
+            look_up(values, searches, "key", 2 * n_heavy)
+            .where("value BETWEEN low AND high")
+            .groupBy("key", "side", "rank", F.floor(F.expr(position) * MEDIAN_BUCKETS))
+            .agg(F.count("*").alias("size"), *_extremes())
+            .withColumn("rank", F.col("rank") + F.col("size") - F.sum("size").over(in_order))
+            .where("rank BETWEEN 1 AND size")
+            .select("key", "side", "rank", "low", "high")
         )
-        .where("2 * reached >= total AND 2 * (reached - count) <= total")
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
-    )
+    return searches.selectExpr("key", "low AS value")
+
+
+def _extremes() -> tuple[Column, Column]:
+    return F.min("value").alias("low"), F.max("value").alias("high")

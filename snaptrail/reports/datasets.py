@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import newest_first, seconds_between
 from snaptrail.operators.calendar import Calendar, history_since, newest_time
-from snaptrail.operators.joins import look_up
+from snaptrail.operators.joins import look_up, narrow_rows
 from snaptrail.operators.picking import entity_bounds, least_row, rows_at, up_to
 from snaptrail.operators.presence import spells
 from snaptrail.operators.sequences import exact_median, with_previous_time
@@ -102,7 +102,7 @@ def link_redirects(history: DataFrame) -> DataFrame:
         least_row(links, KEYS, newest_first("last_used")).toDF("id", "new_link", "last_seen")
     )
     return (
-        look_up(links, current, "id", current.count())
+        look_up(links, current, "id", narrow_rows(current))
         .where("last_used < last_seen")
         .selectExpr("id", "link AS old_link", "new_link", "last_used")
     )

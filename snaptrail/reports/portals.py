@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of
 from snaptrail.operators.calendar import Calendar, history_since, newest_snapshot, newest_time
+from snaptrail.operators.joins import pair_up
 from snaptrail.operators.picking import entity_bounds, rows_at, up_to
 from snaptrail.operators.presence import spells, transitions
 from snaptrail.operators.snapshots import snapshot_at
@@ -131,15 +132,16 @@ def portal_moves(history: DataFrame, since: datetime | None = CUTOFF) -> DataFra
         .agg(F.sum("step").alias("step"))
         .select("id", "day_no", seen_no.alias("seen_no"))
     )
-    net = (
+    net = stash(
         steps.join(sightings, ["id", "day_no"])
+        .where("seen_no > 0")
         .groupBy("id", F.col("seen_no").alias("day_no"), "domain")
         .agg(F.sum("step").alias("step"))
     )
     lost = net.where("step < 0").drop("step")
     gained = net.where("step > 0").selectExpr("id", "day_no", "domain AS to_domain")
     return (
-        lost.join(gained, ["id", "day_no"])
+        pair_up(lost, gained, ["id", "day_no"])
         .groupBy("domain", "day_no", "to_domain")
         .agg(F.count("*").alias("datasets"))
         .join(size_series(steps, calendar), ["domain", "day_no"])
