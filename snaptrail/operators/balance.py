@@ -1,7 +1,7 @@
 """Shuffles that give every task a similar number of rows, even if many rows are equal.
 
 Adaptive execution sizes tasks by compressed bytes. Equal rows compress to almost nothing, so it
-would put millions of them back into one task. These shuffles fix the number of tasks instead.
+would put millions of them back into one task. These shuffles go by the rows instead.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from snaptrail.operators.joins import broadcast_if_small
 from snaptrail.scratch import stash
 
+ROWS_PER_TASK = 500_000
 CHUNK_ROWS = 10_000
+# A row with no more copies than this is repeated where it is.
+FEW_COPIES = 16
 # Beyond this, the files of a write become so small that a shuffle is the lesser cost.
 FILES_PER_TASK = 24
 
@@ -22,26 +25,45 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(counted: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times. A large count is cut into chunks for many tasks."""
+def task_count(like: DataFrame, n_rows: int | None) -> int:
+    """Tasks for `n_rows`, at least one per core. For an unknown number, the session decides."""
+    spark = like.sparkSession
+    if n_rows is None:
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        wanted = -(-n_rows // ROWS_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def measure_copies(counted: DataFrame) -> tuple[int, int]:
+    """The sum and the maximum of the `copies` in a stashed table."""
+    return tuple(counted.selectExpr("ifnull(sum(copies), 0)", "ifnull(max(copies), 0)").first())
+
+
+def expand_copies(
+    counted: DataFrame, n_rows: int | None = None, most_copies: int | None = None
+) -> DataFrame:
+    """Repeat each row `copies` times. A large count is cut into chunks for many tasks.
+
+    If `measure_copies` has shown that no count is large, nothing is shuffled.
+    """
     columns = [name for name in counted.columns if name != "copies"]
-    return (
-        counted.where("copies > 0")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {CHUNK_ROWS}L)) AS _chunk")
-        .repartition(_cores(counted), *columns, "_chunk")
-        .selectExpr("*", f"explode(sequence(1L, least({CHUNK_ROWS}L, copies - _chunk))) AS _copy")
-        .select(*columns)
+    chunks = counted.where("copies > 0").selectExpr(
+        "*", f"explode(sequence(0L, copies - 1, {CHUNK_ROWS}L)) AS _chunk"
     )
+    if most_copies is None or most_copies > FEW_COPIES:
+        chunks = chunks.repartition(task_count(counted, n_rows), *columns, "_chunk")
+    copy = f"explode(sequence(1L, least({CHUNK_ROWS}L, copies - _chunk))) AS _copy"
+    return chunks.selectExpr("*", copy).select(*columns)
 
 
 def sort_evenly(
-    rows: DataFrame, order: Sequence[Column | str], max_tasks: int | None = None
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
 ) -> DataFrame:
     """Sort `rows`, letting equal ones that come from different tasks go to different tasks."""
-    tasks = _cores(rows) if max_tasks is None else min(_cores(rows), max_tasks)
     return (
         _with_task(rows)
-        .repartitionByRange(tasks, *order, "_task")
+        .repartitionByRange(tasks or task_count(rows, None), *order, "_task")
         .sortWithinPartitions(*order)
         .drop("_task")
     )
@@ -63,7 +85,7 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
     if files - groups <= FILES_PER_TASK * tasks:
         return rows
     # Several writers per core even out groups that happen to meet in one.
-    writers = 4 * _cores(rows)
+    writers = 4 * task_count(rows, total // 4)
     shares = pieces.groupBy(column).agg(F.ceil(F.sum("count") / total * writers).alias("_share"))
     return (
         _with_task(rows)
@@ -76,7 +98,3 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
 def _with_task(rows: DataFrame) -> DataFrame:
     """Unlike a random number, a row's task is the same when lost work is done again."""
     return rows.withColumn("_task", F.spark_partition_id())
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.rows import ordered_row
 from snaptrail.functions.times import newest_first
-from snaptrail.operators.balance import count_copies, expand_copies
+from snaptrail.operators.balance import FEW_COPIES, count_copies, expand_copies, measure_copies
 from snaptrail.operators.calendar import history_since, newest_time
 from snaptrail.operators.picking import entity_bounds, payload_columns, rows_near
 from snaptrail.schema import CUTOFF, KEYS, PROVENANCE
@@ -33,19 +33,33 @@ def entity_lifecycle(
     m times n rows. They are multiplied as counts and only then written out. For exactly one row
     per key, use `merge_lifecycle`.
     """
+    return sized_lifecycle(history, keys, since)[0]
+
+
+def sized_lifecycle(
+    history: DataFrame, keys: Sequence[str] = KEYS, since: datetime | None = CUTOFF
+) -> tuple[DataFrame, int]:
+    """`entity_lifecycle`, and about how many rows it has. The payload is shuffled once at most."""
     recent = history_since(history, since)
     bounds = stash(entity_bounds(recent, keys))
-    firsts = _counted_sightings(recent.select(*keys, *PROVENANCE), bounds, "first_seen", keys)
-    lasts = _counted_sightings(recent, bounds, "last_seen", keys)
+    firsts = rows_near(recent.select(*keys, *PROVENANCE), bounds, "first_seen", keys)
     # A key has one origin per load at its first sighting, however many rows it has there.
-    origins = bounds.join(firsts.withColumnRenamed("copies", "_origins"), [*keys, "first_seen"])
+    origins = stash(
+        count_copies(_as_sighting(firsts, "first_seen"))
+        .join(bounds, [*keys, "first_seen"])
+        .withColumn("exists_in_latest", F.col("last_seen") == newest_time(bounds, "last_seen"))
+    )
+    n_rows, most_copies = measure_copies(origins)
+    lasts = _as_sighting(rows_near(recent, bounds, "last_seen", keys), "last_seen")
     counted = lasts.join(origins, [*keys, "last_seen"]).select(
-        *payload_columns(recent),
-        *SIGHTING_COLUMNS,
-        (F.col("last_seen") == newest_time(bounds, "last_seen")).alias("exists_in_latest"),
-        F.expr("copies * _origins AS copies"),
+        *payload_columns(recent), *SIGHTING_COLUMNS, "exists_in_latest", "copies"
     )
-    return expand_copies(counted)
+    rows = expand_copies(counted.where(F.col("copies") <= FEW_COPIES), n_rows, FEW_COPIES)
+    if most_copies <= FEW_COPIES:
+        return rows, n_rows
+    multiplied = stash(counted.where(F.col("copies") > FEW_COPIES))
+    n_more, _ = measure_copies(multiplied)
+    return rows.unionByName(expand_copies(multiplied, n_more)), n_rows + n_more
 
 
 def merge_lifecycle(
@@ -82,12 +96,6 @@ def merge_lifecycle(
     )
 
 
-def _counted_sightings(
-    history: DataFrame, bounds: DataFrame, bound: str, keys: Sequence[str]
-) -> DataFrame:
-    return count_copies(_as_sighting(rows_near(history, bounds, bound, keys), bound))
-
-
 def _as_sighting(rows: DataFrame, bound: str) -> DataFrame:
     return rows.withColumnsRenamed(
         {

@@ -56,7 +56,9 @@ def rows_near(
 ) -> DataFrame:
     """The rows of each key at its time `bound` in the stashed `bounds`, and a few more."""
     wanted = bounds.where(all_present(keys)).select(*keys, F.col(bound).alias("snapshot_ts"))
-    return sieve(history.where(all_present(keys)), wanted, [*keys, "snapshot_ts"])
+    # Most keys are first seen on the first day, and last seen on the last.
+    whole_day = 0 if bound == "first_seen" else -1
+    return sieve(history.where(all_present(keys)), wanted, [*keys, "snapshot_ts"], whole_day)
 
 
 def rows_at(

@@ -9,38 +9,59 @@ Spark's own runtime Bloom filters do not apply here, as they need a small, filte
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import falls_on
-from snaptrail.operators.calendar import Calendar
+from snaptrail.operators.calendar import Calendar, on_days
 
-# The filter is a table of blocks, each of eight 64-bit words. A key sets three bits of one word.
+# The filter is a table of blocks, each of eight 64-bit words. A key sets six bits of one word.
 BLOCK_WORDS = 8
-# At most 256 MB of bits are ever broadcast, and that many only for 200 million keys or more.
-MAX_BLOCKS = 4_000_000
-# With the usual load one unwanted row in forty gets through, and with the highest one in four.
-KEYS_PER_BLOCK = 50
-MAX_KEYS_PER_BLOCK = 170
+# At most 64 MB of bits are ever broadcast.
+MAX_BLOCKS = 1_000_000
+# At this load one unwanted row in seven gets through. The share falls with the cube of the load.
+MAX_KEYS_PER_BLOCK = 95
 
 
-def sieve(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def sieve(
+    history: DataFrame, wanted: DataFrame, on: Sequence[str], whole_day: int | None = None
+) -> DataFrame:
     """Every history row that agrees with a `wanted` row in the columns `on`, and a few more.
 
     `wanted` must be stashed, and its `snapshot_ts` must fall on the date of the rows it asks for.
+    Other dates are not read. `whole_day` is 0 or -1 if nearly all rows of the first or the last
+    wanted date are wanted, so that their keys need not be in the filter.
     """
-    return flag_candidates(history, wanted, on).where("is_candidate").drop("is_candidate")
+    calendar = Calendar.of(wanted)
+    flagged = _flag(on_days(history, calendar.days), wanted, on, calendar, whole_day)
+    return flagged.where("is_candidate").drop("is_candidate")
 
 
 def flag_candidates(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All of `history`, with `is_candidate` true on the rows that `sieve` keeps."""
-    keys, crowded_days = _fit_into_filter(Calendar.of(wanted))
-    blocks = min(keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+    return _flag(history, wanted, on, Calendar.of(wanted), None)
+
+
+def _flag(
+    history: DataFrame, wanted: DataFrame, on: Sequence[str], days: Calendar, whole_day: int | None
+) -> DataFrame:
+    # If the keys do not fit, the days with the most are let through whole: they gain least.
+    keys = {day: size for size, day in sorted(zip(days.row_counts, days.days))}
+    if keys and whole_day is not None:
+        del keys[days.days[whole_day]]
+    while sum(keys.values()) > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        keys.popitem()
+    is_whole = falls_on(set(days.days) - set(keys))
+    if not keys:
+        return history.withColumn("is_candidate", is_whole)
+
+    # Each key is probed once per day, so a longer calendar gets a lighter load.
+    load = MAX_KEYS_PER_BLOCK / len(keys) ** (1 / 3)
+    blocks = min(int(sum(keys.values()) / load) + 1, MAX_BLOCKS)
     words = ", ".join(f"bit_or(if(_word = {word}, _mask, 0))" for word in range(BLOCK_WORDS))
     bloom = (
-        _with_position(wanted.where(~falls_on(crowded_days)), on, blocks)
+        _with_position(wanted.where(~is_whole), on, blocks)
         .groupBy("_block")
         .agg(F.expr(f"array({words}) AS _words"))
     )
@@ -48,30 +69,16 @@ def flag_candidates(history: DataFrame, wanted: DataFrame, on: Sequence[str]) ->
     return (
         _with_position(history, on, blocks)
         .join(F.broadcast(bloom), "_block", "left")
-        .select(*history.columns, (is_in_filter | falls_on(crowded_days)).alias("is_candidate"))
+        .select(*history.columns, (is_in_filter | is_whole).alias("is_candidate"))
     )
 
 
-def _fit_into_filter(wanted: Calendar) -> tuple[int, list[date]]:
-    """The number of keys for the filter, and the days that are let through whole to make room.
-
-    The days with the most keys go first. They gain least from a filter, the newest not at all.
-    """
-    keys, crowded_days = sum(wanted.row_counts), []
-    for day_keys, day in sorted(zip(wanted.row_counts, wanted.days), reverse=True):
-        if keys <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
-            break
-        crowded_days.append(day)
-        keys -= day_keys
-    return keys, crowded_days
-
-
 def _with_position(rows: DataFrame, on: Sequence[str], blocks: int) -> DataFrame:
-    """Cut each row's hash into its block, its word in the block and its three bits in the word."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    """Cut each row's hash into its block, its word in the block and its six bits in the word."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in range(0, 36, 6))
     return rows.withColumn("_hash", F.xxhash64(*on)).selectExpr(
         "*",
         f"{bits} AS _mask",
-        f"int(shiftrightunsigned(_hash, 18) % {BLOCK_WORDS}) AS _word",
-        f"shiftrightunsigned(_hash, 24) % {blocks} AS _block",
+        f"int(shiftrightunsigned(_hash, 36) % {BLOCK_WORDS}) AS _word",
+        f"shiftrightunsigned(_hash, 39) % {blocks} AS _block",
     )

@@ -54,8 +54,8 @@ def daily_patch(
     coverage = coverage_of(calendar)
     days = _outdated_days(table.properties[COVERAGE], coverage)
     compared = days | {earlier for earlier, later in pairwise(calendar.days) if later in days}
-    rows = on_days(model.changes(on_days(recent, compared), calendar), days, "day")
-    return Patch(table, "day", days, stash(rows), model.order, coverage)
+    changes, _ = model.changes(on_days(recent, compared), calendar)
+    return Patch(table, "day", days, stash(on_days(changes, days, "day")), model.order, coverage)
 
 
 def period_patch(warehouse: Warehouse, model: PeriodChanges) -> Patch:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.times import Grain
-from snaptrail.operators.balance import expand_copies
+from snaptrail.operators.balance import expand_copies, measure_copies
 from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.changes import counted_changes, distinct_changes, period_diff
-from snaptrail.operators.lifecycle import entity_lifecycle
+from snaptrail.operators.lifecycle import sized_lifecycle
 from snaptrail.schema import CUTOFF, KEYS
+from snaptrail.scratch import stash
 from snaptrail.sources.warehouse import Warehouse
 
 # The table property in which a change table notes the history it was derived from.
@@ -44,8 +45,8 @@ class Lifecycle:
         return [F.asc_nulls_last(column) for column in self.order_by]
 
     def build(self, history: DataFrame, warehouse: Warehouse) -> None:
-        rows = entity_lifecycle(history, self.keys, self.since)
-        warehouse.table(self.name).replace(rows, order_by=self.order)
+        rows, n_rows = sized_lifecycle(history, self.keys, self.since)
+        warehouse.table(self.name).replace(rows, order_by=self.order, n_rows=n_rows)
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,21 @@ class DailyChanges:
     def order(self) -> list[Column]:
         return _by_period("day", self.keys)
 
-    def changes(self, history: DataFrame, calendar: Calendar) -> DataFrame:
+    def changes(self, history: DataFrame, calendar: Calendar) -> tuple[DataFrame, int]:
+        """The table's rows, ready to be read more than once, and their number."""
         if self.distinct:
-            return distinct_changes(history, calendar, self.keys)
-        return expand_copies(counted_changes(history, calendar, self.keys))
+            rows = stash(distinct_changes(history, calendar, self.keys))
+            return rows, rows.count()
+        counted = stash(counted_changes(history, calendar, self.keys))
+        n_rows, most_copies = measure_copies(counted)
+        return expand_copies(counted, n_rows, most_copies), n_rows
 
     def build(self, history: DataFrame, warehouse: Warehouse) -> None:
         recent = history_since(history, self.since)
         calendar = Calendar.of(recent)
-        warehouse.table(self.name).replace(
-            self.changes(recent, calendar), "day", self.order, {COVERAGE: coverage_of(calendar)}
-        )
+        rows, n_rows = self.changes(recent, calendar)
+        noted = {COVERAGE: coverage_of(calendar)}
+        warehouse.table(self.name).replace(rows, "day", self.order, noted, n_rows)
 
 
 @dataclass(frozen=True)
@@ -97,8 +102,9 @@ class PeriodChanges:
 
     def build_from(self, daily: DataFrame, coverage: dict[str, int], warehouse: Warehouse) -> None:
         """Build from a daily change log that need not be stored."""
-        netted = period_diff(daily, self.grain, self.daily.keys)
-        warehouse.table(self.name).replace(netted, self.grain, self.order, {COVERAGE: coverage})
+        netted = stash(period_diff(daily, self.grain, self.daily.keys))
+        noted = {COVERAGE: coverage}
+        warehouse.table(self.name).replace(netted, self.grain, self.order, noted, netted.count())
 
 
 @dataclass(frozen=True)

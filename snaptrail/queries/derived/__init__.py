@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import GRAINS, Grain, time_literal
 from snaptrail.operators import calendar, changes, picking
-from snaptrail.operators.balance import sort_evenly
 from snaptrail.operators.joins import union_all
 from snaptrail.plans import build
 from snaptrail.plans.models import DailyChanges, Lifecycle, PeriodChanges, coverage_of
@@ -148,7 +147,7 @@ def vacuum_old_versions(
 def _build_one(data: DataFolder, model: Lifecycle | DailyChanges) -> DataFrame:
     warehouse = scratch_warehouse(data.spark)
     model.build(data.history, warehouse)
-    return sort_evenly(warehouse.table(model.name).read(), model.order)
+    return warehouse.table(model.name).read()
 
 
 def _net_changes(data: DataFolder, grain: Grain) -> DataFrame:
@@ -156,7 +155,7 @@ def _net_changes(data: DataFolder, grain: Grain) -> DataFrame:
     recent = calendar.history_since(data.history)
     days = calendar.Calendar.of(recent)
     model.build_from(changes.distinct_changes(recent, days), coverage_of(days), warehouse)
-    return sort_evenly(warehouse.table(model.name).read(), model.order)
+    return warehouse.table(model.name).read()
 
 
 def _outline(warehouse: Warehouse, name: str) -> DataFrame:

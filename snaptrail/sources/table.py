@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snaptrail.files import Files
-from snaptrail.operators.balance import sort_evenly
+from snaptrail.operators.balance import ROWS_PER_TASK, sort_evenly, task_count
 from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.sql_name import SqlName
 
 COLOURS = ("blue", "green")
 COLOUR_PATTERN = "{blue,green}"
-ROWS_PER_PATCH_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -75,13 +74,14 @@ class Table:
         partition_by: str | None = None,
         order_by: Sequence[Column | str] = (),
         properties: Mapping[str, Any] | None = None,
+        n_rows: int | None = None,
     ) -> None:
-        """Create the table, or replace all of it. Files are named in the order `order_by`."""
+        """Create or replace the table. Files are named in the order `order_by`, sized by `n_rows`."""
         colour = self._idle_colour()
         folder = f"{self.path}/{colour}"
         if not self._files.exists(folder):
             self._files.note_own(folder)
-        ordered = sort_evenly(rows, order_by) if order_by else rows
+        ordered = sort_evenly(rows, order_by, task_count(rows, n_rows)) if order_by else rows
         ordered.write.option("partitionOverwriteMode", "static").parquet(
             folder, mode="overwrite", partitionBy=partition_by
         )
@@ -103,7 +103,8 @@ class Table:
         folder, column = f"{self.path}/{version.colour}", version.partition_by
         sizes = dict(rows.groupBy(column).count().collect())
         # A patch is small, and one file per core of a large cluster would be far too many.
-        files = 1 + len(sizes) + sum(sizes.values()) // ROWS_PER_PATCH_FILE
+        n_rows = sum(sizes.values())
+        files = min(1 + len(sizes) + n_rows // ROWS_PER_TASK, task_count(rows, n_rows))
         write_partitions(sort_evenly(rows, order_by or [column], files), folder, [column])
         for value in set(values) - set(sizes):
             write_empty_partition(rows, folder, {column: value})

@@ -11,19 +11,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from snaptrail.operators import sieve
+from snaptrail.operators import sequences, sieve
 from snaptrail.operators.balance import CHUNK_ROWS, expand_copies, gather_if_scattered, sort_evenly
 from snaptrail.operators.calendar import history_since
 from snaptrail.operators.changes import daily_diff
-from snaptrail.operators.joins import look_up, where_in
+from snaptrail.operators.joins import look_up, pair_up, where_in
 from snaptrail.operators.ledger import loaded_snapshots, stamp
 from snaptrail.operators.lifecycle import entity_lifecycle
-from snaptrail.operators.picking import latest_rows
+from snaptrail.operators.picking import entity_bounds, latest_rows, rows_near
 from snaptrail.operators.sequences import exact_median, with_previous_time
 from snaptrail.plans.build import build_tables
+from snaptrail.plans.models import Lifecycle
 from snaptrail.plans.sync import plan_sync
 from snaptrail.queries.inputs import DataFolder
 from snaptrail.queries.plain_sql import plain_sql
+from snaptrail.reports.portals import portal_moves
 from snaptrail.scratch import scratch_scope, shared_folder, stash
 from tests.support import at, bag, configured, data_files, duck, history_of, load, local_path, table
 
@@ -114,6 +116,55 @@ def test_the_lifecycle_join_splits_a_hot_id(spark, plan_of):
         assert "skew=true" in plan_of(lifecycle)
 
 
+def test_the_payload_is_shuffled_only_to_be_joined_and_to_be_sorted(data, plan_of):
+    plan = plan_of(sort_evenly(entity_lifecycle(data.history), Lifecycle().order))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("description" in columns for columns in shuffled) == 2
+
+
+def test_only_a_multiplied_id_is_spread_again(spark):
+    history = history_of(spark, load("03-01", ["hot"] * 30_000 + ["a"] * 2), load("03-02", ["a", *({"id": "hot", "name": name} for name in "uvwxyz")]))
+    rows = entity_lifecycle(history)
+    assert dict(rows.groupBy("id").count().collect()) == {"hot": 180_000, "a": 2}
+    assert largest_share(rows) < 3 / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_the_tasks_of_a_build_follow_its_rows(data, warehouse, monkeypatch):
+    monkeypatch.setattr("snaptrail.operators.balance.ROWS_PER_TASK", 12)
+    Lifecycle().build(data.history, warehouse)
+    stored = warehouse.table(Lifecycle().name)
+    assert stored.read().count() / len(data_files(stored.folder)) < 15
+
+
+@pytest.mark.parametrize("days", [70, 1_000])
+def test_the_rows_fetched_per_id_do_not_grow_with_the_calendar(spark, days):
+    ids = 2_000
+    history = (
+        spark.range(ids * days)
+        .selectExpr(f"id % {ids} AS id", f"int(id DIV {ids}) AS day")
+        .where(f"id % 2 = 0 OR day <= pmod(hash(id), {days})")
+        .selectExpr("id", "CAST(date_add('2022-01-02', day) AS TIMESTAMP_NTZ) AS snapshot_ts")
+    )
+    assert ids <= rows_near(history, stash(entity_bounds(history)), "last_seen").count() < 1.1 * ids
+
+
+def test_the_pairs_of_a_key_that_is_large_on_both_sides_are_spread(spark):
+    lost = stash(spark.range(2_010).selectExpr("greatest(id, 1999) AS key", "id AS source"))
+    gained = stash(spark.range(500, 2_005).selectExpr("greatest(id, 1999) AS key", "id AS target"))
+    summary = ["count(*)", "bit_xor(xxhash64(key, source, target))"]
+    expected = lost.join(gained, "key").selectExpr(*summary).first()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        for pairs in (pair_up(lost, gained, ["key"]), pair_up(gained, lost, ["key"])):
+            assert pairs.selectExpr(*summary).first() == expected
+            assert largest_share(pairs) < 0.2
+
+
+def test_an_id_can_lose_and_gain_thousands_of_portals(spark):
+    before, after = ([{"id": "a", "domain": f"{age}{n}"} for n in range(1_200)] for age in "xy")
+    moves = portal_moves(history_of(spark, load("03-01", before), load("03-02", after)))
+    assert moves.groupBy("datasets", "source_gone").count().collect() == [(1, True, 1_200**2)]
+
+
 def test_a_salted_lookup_spreads_a_hot_key(spark):
     rows = spark.range(9_000).selectExpr("id", "if(id < 6000, 0, id) AS key")
     answers = spark.range(8_000).selectExpr("id AS key", "-id AS answer")
@@ -149,7 +200,25 @@ def test_previous_times_are_found_across_hours_and_days(spark):
     assert bag(with_previous_time(rows, ["key"], "time", "previous")) == bag(expected)
 
 
-def test_medians_from_counted_values_are_exact(spark):
+def test_a_million_distinct_values_of_one_key_are_never_sorted(spark, monkeypatch):
+    sorted_rows, sort = [], sequences._middles_by_sorting
+
+    def counting_sort(values):
+        sorted_rows.append(values.count())
+        return sort(values)
+
+    monkeypatch.setattr(sequences, "_middles_by_sorting", counting_sort)
+    gaps = spark.range(1_000_003).selectExpr(
+        "id < 1000000 AS is_hot", "CAST(id * id AS DECIMAL(18, 0)) * 0.000001 AS gap"
+    )
+    medians = {key: float(value) for key, value in exact_median(gaps, ["is_hot"], "gap").collect()}
+    assert medians == {True: (499_999**2 + 500_000**2) / 2e6, False: 1_000_001**2 / 1e6}
+    assert sorted_rows == [3]
+
+
+@pytest.mark.parametrize("sorted_values", [100, 4], ids=["sorted", "narrowed"])
+def test_medians_are_exact(spark, monkeypatch, sorted_values):
+    monkeypatch.setattr(sequences, "SORTED_VALUES", sorted_values)
     values = {size: Random(size).choices(range(6), k=size) for size in range(1, 30)}
     pairs = [(key, value) for key in values for value in [*values[key], None]]
     medians = exact_median(table(spark, "key INT, value INT", pairs), ["key"], "value")
