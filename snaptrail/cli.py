@@ -13,10 +13,11 @@ from snaptrail.operators.ledger import sync_status
 from snaptrail.plans.build import build_tables, nightly_refresh
 from snaptrail.plans.merges import merge_history
 from snaptrail.plans.models import Model, standard_models
+from snaptrail.plans.retention import RECENT_DAYS, archive_history, compact_history, retract_loads
 from snaptrail.plans.sync import ExportFailed, sync
 from snaptrail.plans.upkeep import repair_history
-from snaptrail.plans.vacuum import vacuum
-from snaptrail.queries.index import all_queries
+from snaptrail.plans.vacuum import Leftover, vacuum
+from snaptrail.queries.index import all_queries, run_report
 from snaptrail.schema import CUTOFF
 from snaptrail.session import open_session
 from snaptrail.sources.exports import FORMAT_OPTIONS, export
@@ -52,7 +53,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         execute=options.execute,
         max_snapshots=options.max_snapshots,
         daily=not options.all_snapshots,
-        export_tasks=spark.read.parquet(options.export_tasks) if options.export_tasks else None,
+        export_tasks=_export_tasks(spark, options),
     )
     print(f"{'Loaded' if options.execute else 'Would load'} {plan}")
 
@@ -72,13 +73,15 @@ def _build(spark: SparkSession, options: Namespace) -> None:
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> None:
-    """Load, and then build."""
+    """Load and, unless the load stops at a failed export, build."""
     plan = nightly_refresh(
         _entries(spark, options),
         read_snapshots(spark, options.snapshots),
         _warehouse(spark, options),
         _models(options),
         options.incremental,
+        options.max_snapshots,
+        _export_tasks(spark, options),
     )
     print(f"Loaded {plan}, and built the derived tables")
 
@@ -87,7 +90,7 @@ def _status(spark: SparkSession, options: Namespace) -> None:
     """Say how far the history lags behind the catalog."""
     picks = resolve_catalog(_entries(spark, options), daily=True)
     history = _warehouse(spark, options).history
-    loaded = history.read() if history.exists() else picks.limit(0)
+    loaded = history.ledger() if history.exists() else picks.limit(0)
     sync_status(picks, loaded).show(truncate=False, vertical=True)
 
 
@@ -105,7 +108,7 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Reload the loads that differ from their source export. Follow it with a full build."""
+    """Reload the loads that differ from their source export."""
     history = _warehouse(spark, options).history
     damaged = repair_history(read_snapshots(spark, options.snapshots), history)
     print(f"Reloaded {damaged.count()} load(s)")
@@ -116,21 +119,54 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export(_warehouse(spark, options).sql(options.select), options.folder, options.format)
 
 
+def _retract(spark: SparkSession, options: Namespace) -> None:
+    """Withdraw the loads that the catalog no longer backs, and correct the derived tables."""
+    loads = retract_loads(_entries(spark, options), _warehouse(spark, options), _models(options))
+    print(f"Withdrew {loads.count()} load(s)")
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move to an archive the old loads that no weekly or monthly change needs."""
+    loads = archive_history(_warehouse(spark, options), options.recent_days, options.since)
+    print(f"Archived {loads.count()} load(s)")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the history's small files, and list the folders that this replaces."""
+    _print_leftovers(compact_history(_warehouse(spark, options)))
+
+
 def _vacuum(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no current table uses, each with its size in bytes."""
-    for leftover in vacuum(_warehouse(spark, options)):
-        print(f"{leftover.size}\t{leftover.folder}")
+    """List the folders that no current table uses: whether each was removed, and its bytes."""
+    _print_leftovers(vacuum(_warehouse(spark, options)))
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run a query that needs only the history, such as change_feed, on what has been loaded."""
+    _present(run_report(spark, options.target, options.name), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, or try out a job, on a folder of input tables."""
-    result = options.query(spark, options.data_dir)
+    _present(options.query(spark, options.data_dir), options)
+
+
+def _present(result: DataFrame, options: Namespace) -> None:
     if options.output:
         export(result, options.output, options.format)
     else:
         result.show()
 
 
+def _print_leftovers(leftovers: list[Leftover]) -> None:
+    for leftover in leftovers:
+        print("removed" if leftover.is_removed else "kept", leftover.size, leftover.folder, sep="\t")
+
+
+def _export_tasks(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return spark.read.parquet(options.export_tasks) if options.export_tasks else None
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.target, options.namespace)
 
@@ -158,19 +194,30 @@ def _parser() -> ArgumentParser:
     snapshots = ArgumentParser(add_help=False)
     snapshots.add_argument("--snapshots", required=True, help="Parquet files of exported snapshots")
 
-    models = ArgumentParser(add_help=False)
-    models.add_argument("--model", action="append", default=[], help="a further model's SQL file")
-    models.add_argument("--incremental", action="store_true", help="patch the change tables")
-    models.add_argument(
+    limits = ArgumentParser(add_help=False)
+    limits.add_argument("--max-snapshots", type=int, help="load only the oldest ones; 0 means all")
+    limits.add_argument("--export-tasks", help="Parquet table of export attempts; stop at failures")
+
+    since = ArgumentParser(add_help=False)
+    since.add_argument(
         "--since",
         type=datetime.fromisoformat,
         default=CUTOFF,
         help="use only snapshots after this time (default: %(default)s)",
     )
 
+    models = ArgumentParser(add_help=False, parents=[since])
+    models.add_argument("--model", action="append", default=[], help="a further model's SQL file")
+
+    build = ArgumentParser(add_help=False, parents=[models])
+    build.add_argument("--incremental", action="store_true", help="patch the change tables")
+
     formats = ArgumentParser(add_help=False)
     formats.add_argument("--format", default="csv", choices=list(FORMAT_OPTIONS))
 
+    output = ArgumentParser(add_help=False, parents=[formats])
+    output.add_argument("--output", help="export to this new folder instead of showing some rows")
+
     parser = ArgumentParser(prog="snaptrail", description=__doc__)
     parser.add_argument(
         "-v", "--verbosity", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
@@ -183,20 +230,24 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    load = add("load", _load, target, catalog, snapshots)
+    load = add("load", _load, target, catalog, snapshots, limits)
     load.add_argument("-x", "--execute", action="store_true", help="write, instead of a dry run")
-    load.add_argument("--max-snapshots", type=int, help="load only the oldest ones; 0 means all")
     load.add_argument("--all-snapshots", action="store_true", help="not only each day's first")
-    load.add_argument("--export-tasks", help="Parquet table of export attempts; stop at failures")
 
     watch = add("watch", _watch, target, catalog, snapshots)
     watch.add_argument("--every", help="keep running at an interval like '10 minutes'")
 
-    add("build", _build, target, models)
-    add("nightly", _nightly, target, catalog, snapshots, models)
+    add("build", _build, target, build)
+    add("nightly", _nightly, target, catalog, snapshots, limits, build)
     add("status", _status, target, catalog)
     add("repair", _repair, target, snapshots)
+    add("retract", _retract, target, catalog, models)
+    add("compact", _compact, target)
     add("vacuum", _vacuum, target)
+    add("report", _report, target, output).add_argument("name", help="see: query --help")
+
+    archive = add("archive", _archive, target, since)
+    archive.add_argument("--recent-days", type=int, default=RECENT_DAYS, help="keep these in full")
 
     adopt = add("adopt", _adopt, target)
     adopt.add_argument("history", help="Parquet files with the history's columns")
@@ -210,8 +261,7 @@ def _parser() -> ArgumentParser:
     names = add("query", _query).add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
         summary = query.__doc__.splitlines()[0]
-        one = names.add_parser(name, parents=[formats], help=summary, description=query.__doc__)
+        one = names.add_parser(name, parents=[output], help=summary, description=query.__doc__)
         one.add_argument("data_dir", help="the folder that holds <table>.parquet")
-        one.add_argument("--output", help="export to this new folder instead of showing some rows")
         one.set_defaults(query=query)
     return parser

@@ -1,17 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 class Files:
-    """File access under one location, which remembers the folders that it made."""
+    """File access under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -62,11 +66,42 @@ class Files:
 
     def note_own(self, folder: str) -> None:
         """Record that this run made `folder` and everything in it."""
-        self._own.add(folder)
+        _own_folders.add(self.qualify(folder))
 
     def remove_if_own(self, folder: str) -> bool:
         """Remove `folder` if this run made it, and say whether it did."""
-        if folder not in self._own:
+        folder = self.qualify(folder)
+        if folder not in _own_folders:
             return False
-        self._own.discard(folder)
+        _own_folders.discard(folder)
         return self._system.delete(self._path(folder), True)
+
+
+class Journal:
+    """Numbered JSON notes in a folder. Adding one is the step that makes a change count."""
+
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._folder = folder
+        self._count = 0
+
+    def latest(self) -> dict[str, Any]:
+        """The newest note; empty if there is none."""
+        count = self._catch_up()
+        return json.loads(self._files.read_text(self._file(count))) if count else {}
+
+    def add(self, note: dict[str, Any]) -> None:
+        self._files.create_text(self._file(self._catch_up() + 1), json.dumps(note))
+
+    def _catch_up(self) -> int:
+        """The number of notes, found by galloping instead of listing them."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._file(self._count + stride)):
+                self._count, stride = self._count + stride, stride * 2
+            else:
+                stride //= 2
+        return self._count
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:08}.json"

@@ -1,9 +1,11 @@
 """Expressions over several columns of a row."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -31,3 +33,18 @@ def ordered_row(columns: Sequence[str]) -> Column:
     """A struct that holds `columns` by name and compares by them in order, nulls last."""
     fields = ", ".join(f"`{name}` IS NULL AS `{name} is null`, `{name}`" for name in columns)
     return F.expr(f"struct({fields})")
+
+
+def distinct_texts(rows: DataFrame, *columns: str | Column) -> list[list[str]]:
+    """Fetch the few distinct values of `columns` as text, in order, for keeping in a note."""
+    texts = rows.select(*columns).distinct()
+    return sorted(map(list, texts.select([texts[n].cast("string") for n in range(len(columns))]).collect()))
+
+
+def rows_from_texts(
+    spark: SparkSession, texts: Iterable[Sequence[str]], schema: StructType
+) -> DataFrame:
+    """The rows that `distinct_texts` fetched."""
+    listed = F.from_json(F.lit(json.dumps(list(texts))), "ARRAY<ARRAY<STRING>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("texts"))
+    return rows.select([rows.texts[n].cast(f.dataType).alias(f.name) for n, f in enumerate(schema)])

@@ -1,15 +1,15 @@
 """Correct the stored change tables after new or late snapshots, without rebuilding them.
 
-A change table notes how many history rows each day had when it was derived. Days whose count has
-moved since are the ones to redo, so an update needs no hand-over from the load and can simply be
-repeated after a stop. Only those days and their neighbours are read from the history.
-
-This relies on the history only growing. After a repair, build the tables in full.
+A change table notes how many history rows each day had when it was derived, and which repair or
+withdrawal had last changed them. Days for which either has moved since are the ones to redo, so an
+update needs no hand-over from the load and can simply be repeated after a stop. Only those days and
+their neighbours are read from the history.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from snaptrail.functions.times import first_day_of
 from snaptrail.operators.calendar import Calendar, history_since, on_days
 from snaptrail.operators.changes import period_diff
-from snaptrail.plans.models import COVERAGE, DailyChanges, Model, PeriodChanges, coverage_of
+from snaptrail.plans.models import (
+    COVERAGE,
+    Coverage,
+    DailyChanges,
+    Model,
+    PeriodChanges,
+    coverage_of,
+)
 from snaptrail.scratch import stash
 from snaptrail.sources.table import Table
 from snaptrail.sources.warehouse import Warehouse
@@ -33,7 +40,7 @@ class Patch:
     periods: frozenset[date]
     rows: DataFrame
     order: Sequence[Column]
-    coverage: Mapping[str, int]
+    coverage: Coverage
 
     def stored_rows(self) -> DataFrame:
         """What the table holds for these periods at this moment."""
@@ -48,13 +55,21 @@ def daily_patch(
     history: DataFrame, warehouse: Warehouse, model: DailyChanges = DailyChanges()
 ) -> Patch:
     """What brings the stored daily table up to date with `history`."""
-    table = warehouse.table(model.name)
     recent = history_since(history, model.since)
-    calendar = Calendar.of(recent)
-    coverage = coverage_of(calendar)
+    return daily_patch_from(partial(on_days, recent), Calendar.of(recent), warehouse, model)
+
+
+def daily_patch_from(
+    read_days: Callable[[frozenset[date]], DataFrame],
+    calendar: Calendar,
+    warehouse: Warehouse,
+    model: DailyChanges,
+) -> Patch:
+    """The same for a history whose calendar is known, and whose days can be read by themselves."""
+    table, coverage = warehouse.table(model.name), coverage_of(calendar, warehouse)
     days = _outdated_days(table.properties[COVERAGE], coverage)
     compared = days | {earlier for earlier, later in pairwise(calendar.days) if later in days}
-    changes, _ = model.changes(on_days(recent, compared), calendar)
+    changes, _ = model.changes(read_days(compared), calendar)
     return Patch(table, "day", days, stash(on_days(changes, days, "day")), model.order, coverage)
 
 
@@ -83,20 +98,20 @@ def update_table(history: DataFrame, warehouse: Warehouse, model: Model) -> None
 
 def copy_corrections(patch: Patch) -> DataFrame:
     """The rows whose number of copies `patch` will change: `rows_before`, `rows_after`."""
-    counted = (
-        _both_sides(patch)
-        .groupBy(*patch.rows.columns)
-        .agg(
-            F.expr("count_if(NOT is_new) AS rows_before"), F.expr("count_if(is_new) AS rows_after")
-        )
-    )
-    return stash(counted.where("rows_before <> rows_after"))
+    return stash(changed_copies(patch.stored_rows(), patch.rows))
+
+
+def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two tables have unequally often, with `rows_before` and `rows_after`."""
+    counts = F.expr("count_if(NOT is_new) AS rows_before"), F.expr("count_if(is_new) AS rows_after")
+    counted = _both_sides(before, after).groupBy(*after.columns).agg(*counts)
+    return counted.where("rows_before <> rows_after")
 
 
 def direction_corrections(patch: Patch) -> DataFrame:
     """The net changes that `patch` will add, turn or withdraw: `old_is_added`, `new_is_added`."""
     paired = (
-        _both_sides(patch)
+        _both_sides(patch.stored_rows(), patch.rows)
         .groupBy(*patch.rows.drop("is_added").columns)
         .agg(
             F.expr("max(is_added) FILTER (WHERE NOT is_new) AS old_is_added"),
@@ -106,19 +121,19 @@ def direction_corrections(patch: Patch) -> DataFrame:
     return stash(paired.where("old_is_added IS DISTINCT FROM new_is_added"))
 
 
-def _both_sides(patch: Patch) -> DataFrame:
-    old = patch.stored_rows().withColumn("is_new", F.lit(False))
-    return old.unionByName(patch.rows.withColumn("is_new", F.lit(True)))
+def _both_sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.withColumn("is_new", F.lit(False))
+    return old.unionByName(after.withColumn("is_new", F.lit(True)))
 
 
-def _outdated_days(noted: Mapping[str, int], current: Mapping[str, int]) -> frozenset[date]:
+def _outdated_days(noted: Coverage, current: Coverage) -> frozenset[date]:
     """Days for which either side of the comparison is not what it was."""
     before, after = _comparisons(noted), _comparisons(current)
     outdated = (day for day in before.keys() | after.keys() if before.get(day) != after.get(day))
     return frozenset(map(date.fromisoformat, outdated))
 
 
-def _comparisons(coverage: Mapping[str, int]) -> dict[str, tuple[str, int, int]]:
+def _comparisons(coverage: Coverage) -> dict[str, tuple]:
     return {
         later: (earlier, coverage[earlier], coverage[later])
         for earlier, later in pairwise(sorted(coverage))

@@ -44,8 +44,20 @@ def nightly_refresh(
     warehouse: Warehouse,
     models: Iterable[Model | str | Path] | None = None,
     incremental: bool = False,
+    max_snapshots: int | None = None,
+    export_tasks: DataFrame | None = None,
 ) -> LoadPlan:
-    """Load the missing daily snapshots and, if that succeeds, rebuild the derived tables."""
-    plan = sync(entries, snapshot_rows, warehouse.history, execute=True)
+    """Load the missing daily snapshots and, if that succeeds, rebuild the derived tables.
+
+    A load that stops at a failed export raises `ExportFailed` and leaves those tables as they are.
+    """
+    plan = sync(
+        entries,
+        snapshot_rows,
+        warehouse.history,
+        execute=True,
+        max_snapshots=max_snapshots,
+        export_tasks=export_tasks,
+    )
     build_tables(warehouse.history.read(), warehouse, models, incremental)
     return plan

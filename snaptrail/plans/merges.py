@@ -63,7 +63,7 @@ def merge_history(incoming: DataFrame, target: HistoryTable) -> DataFrame:
     """
     target.create(incoming.schema)
     before = stash(load_sizes(target.read(), "rows_before"))
-    loaded_tags = broadcast_if_small(before.select("snapshot_tag"))
+    loaded_tags = broadcast_if_small(stash(target.ledger().select("snapshot_tag").distinct()))
     target.append(gather_if_scattered(incoming.join(loaded_tags, "snapshot_tag", "left_anti")))
     return (
         before.join(load_sizes(incoming, "rows_offered"), list(PROVENANCE), "full")

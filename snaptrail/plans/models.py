@@ -20,6 +20,7 @@ from snaptrail.sources.warehouse import Warehouse
 
 # The table property in which a change table notes the history it was derived from.
 COVERAGE = "history_rows_by_day"
+Coverage = dict[str, list[int]]
 
 
 class Model(Protocol):
@@ -76,7 +77,7 @@ class DailyChanges:
         recent = history_since(history, self.since)
         calendar = Calendar.of(recent)
         rows, n_rows = self.changes(recent, calendar)
-        noted = {COVERAGE: coverage_of(calendar)}
+        noted = {COVERAGE: coverage_of(calendar, warehouse)}
         warehouse.table(self.name).replace(rows, "day", self.order, noted, n_rows)
 
 
@@ -100,7 +101,7 @@ class PeriodChanges:
         daily = warehouse.table(self.daily.name)
         self.build_from(daily.read(), daily.properties[COVERAGE], warehouse)
 
-    def build_from(self, daily: DataFrame, coverage: dict[str, int], warehouse: Warehouse) -> None:
+    def build_from(self, daily: DataFrame, coverage: Coverage, warehouse: Warehouse) -> None:
         """Build from a daily change log that need not be stored."""
         netted = stash(period_diff(daily, self.grain, self.daily.keys))
         noted = {COVERAGE: coverage}
@@ -134,9 +135,10 @@ def standard_models(keys: Sequence[str] = KEYS, since: datetime | None = CUTOFF)
     return [Lifecycle(keys, since), daily, monthly, weekly]
 
 
-def coverage_of(calendar: Calendar) -> dict[str, int]:
-    """The value of the `COVERAGE` property."""
-    return dict(zip(map(date.isoformat, calendar.days), calendar.row_counts))
+def coverage_of(calendar: Calendar, warehouse: Warehouse) -> Coverage:
+    """The value of the `COVERAGE` property: each day's rows, and its last revision or 0."""
+    revised, days = warehouse.history.revised_days(), map(date.isoformat, calendar.days)
+    return {day: [rows, revised.get(day, 0)] for day, rows in zip(days, calendar.row_counts)}
 
 
 def _by_period(period: str, keys: Sequence[str]) -> list[Column]:

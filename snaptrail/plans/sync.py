@@ -77,7 +77,7 @@ def sync(
     With `export_tasks`, the load ends before the first snapshot whose export kept failing, and
     raises `ExportFailed` once the older ones are stored. The next run continues from there.
     """
-    plan = plan_sync(entries, target.read() if target.exists() else None, max_snapshots, daily)
+    plan = plan_sync(entries, target.ledger() if target.exists() else None, max_snapshots, daily)
     if not execute:
         return plan
 

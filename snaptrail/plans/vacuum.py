@@ -10,7 +10,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Leftover:
-    """A replaced or unfinished table version, or the staging folder of a job that was killed."""
+    """A replaced or unfinished table version or load, or the staging folder of a killed job."""
 
     table_name: str
     folder: str
@@ -18,8 +18,8 @@ class Leftover:
     is_removed: bool
 
 
-def vacuum(warehouse: Warehouse) -> list[Leftover]:
-    """Find all leftovers, and remove those that this run wrote through `warehouse`.
+def vacuum(warehouse: Warehouse, only_table: str | None = None) -> list[Leftover]:
+    """Find all leftovers, and remove those that this run wrote.
 
     What an earlier run left is only reported, since this process cannot know who still reads or
     writes it. A table's next build reuses the folder of its replaced version anyway. Current
@@ -27,6 +27,8 @@ def vacuum(warehouse: Warehouse) -> list[Leftover]:
     """
     leftovers = []
     for table_name, folder in warehouse.unused_folders():
+        if only_table not in (None, table_name):
+            continue
         size = warehouse.files.size(folder)
         is_removed = warehouse.files.remove_if_own(folder)
         log.debug("%s %s (%d bytes)", "Removed" if is_removed else "Kept", folder, size)

@@ -1,5 +1,6 @@
 """The derived tables and the build that stores them."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -12,19 +13,16 @@ from snaptrail.operators import calendar, changes, picking
 from snaptrail.operators.joins import union_all
 from snaptrail.plans import build
 from snaptrail.plans.models import DailyChanges, Lifecycle, PeriodChanges, coverage_of
+from snaptrail.plans.sync import ExportFailed
 from snaptrail.plans.vacuum import vacuum
 from snaptrail.queries.inputs import DataFolder, scratch_warehouse
-from snaptrail.sources.warehouse import Warehouse
+from snaptrail.reports.outlines import all_outlines, all_tallies, tally
+from snaptrail.scratch import stash
+from snaptrail.sources.warehouse import HISTORY, Warehouse
 
 DAILY_TOTALS_MODEL = Path(__file__).parent / "models" / "daily_totals.sql"
 
-# The time and the flag that sum up a row of each standard table.
-_TIME_AND_FLAG = {
-    "entity_lifecycle": ("last_seen", "exists_in_latest"),
-    "daily_diff": ("day", "is_added"),
-    "weekly_diff": ("week", "is_added"),
-    "monthly_diff": ("month", "is_added"),
-}
+log = logging.getLogger(__name__)
 
 
 def history_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +73,8 @@ def composite_key_diff(
 def build_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four standard tables, and count the rows, ids and true flags stored in each."""
     warehouse = scratch_warehouse(spark)
-    names = build.build_tables(DataFolder(spark, data_dir).history, warehouse)
-    return union_all(
-        _outline(warehouse, name).select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            F.count_if("flag").alias("true_count"),
-        )
-        for name in names
-    )
+    build.build_tables(DataFolder(spark, data_dir).history, warehouse)
+    return all_tallies(warehouse)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +82,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_with_history()
     build.nightly_refresh(data.entries, data.snapshot_rows, warehouse)
-    return union_all(_outline(warehouse, name) for name in _TIME_AND_FLAG)
+    return all_outlines(warehouse)
 
 
 def nightly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +91,36 @@ def nightly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse_with_history()
     build.build_tables(data.history, warehouse, [DailyChanges(), *map(PeriodChanges, GRAINS)])
     build.nightly_refresh(data.entries, data.snapshot_rows, warehouse, incremental=True)
-    return union_all(_outline(warehouse, name) for name in _TIME_AND_FLAG)
+    return all_outlines(warehouse)
+
+
+def nightly_recovery(spark: SparkSession, data_dir: str, first_cap: int = 5) -> DataFrame:
+    """Three nights through a backlog: one capped, one stopped by a failed export, one undisturbed.
+
+    Returns what the history and each derived table hold after each night, and where it stopped.
+    """
+    data = DataFolder(spark, data_dir)
+    target = data.warehouse_with_history().location
+    reports = []
+    nights = [(first_cap, data.export_tasks), (None, data.export_tasks), (None, None)]
+    for night, (cap, attempts) in enumerate(nights, 1):
+        warehouse, stopped_at = Warehouse(spark, target), None
+        try:
+            build.nightly_refresh(
+                data.entries, data.snapshot_rows, warehouse, max_snapshots=cap, export_tasks=attempts
+            )
+        except ExportFailed as stop:
+            log.error("Night %d failed. %s", night, stop)
+            stopped_at = stop.snapshot_hash
+        history = tally(HISTORY, warehouse.history.read().selectExpr("id", "false AS flag"))
+        report = all_tallies(warehouse).union(history).select(
+            F.lit(night).alias("night"),
+            "table_name",
+            F.lit(stopped_at).cast("string").alias("stopped_at"),
+            *history.columns[1:],
+        )
+        reports.append(stash(report))
+    return union_all(reports)
 
 
 def custom_model_build(
@@ -127,7 +146,8 @@ def vacuum_old_versions(
     build.build_tables(older, warehouse)
     names = build.build_tables(history, warehouse)
 
-    removed = [leftover for leftover in vacuum(warehouse) if leftover.is_removed]
+    leftovers = vacuum(Warehouse(spark, warehouse.location))
+    removed = [leftover for leftover in leftovers if leftover.is_removed]
     reports = []
     for name in names:
         table = warehouse.table(name)
@@ -154,11 +174,6 @@ def _net_changes(data: DataFolder, grain: Grain) -> DataFrame:
     model, warehouse = PeriodChanges(grain), scratch_warehouse(data.spark)
     recent = calendar.history_since(data.history)
     days = calendar.Calendar.of(recent)
-    model.build_from(changes.distinct_changes(recent, days), coverage_of(days), warehouse)
+    coverage = coverage_of(days, warehouse)
+    model.build_from(changes.distinct_changes(recent, days), coverage, warehouse)
     return warehouse.table(model.name).read()
-
-
-def _outline(warehouse: Warehouse, name: str) -> DataFrame:
-    time, flag = _TIME_AND_FLAG[name]
-    rows = warehouse.table(name).read()
-    return rows.selectExpr(f"'{name}' AS table_name", f"{time} AS row_ts", "id", f"{flag} AS flag")

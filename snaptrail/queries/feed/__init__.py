@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaptrail.plans.sync import sync
+from snaptrail.queries.index import run_report
 from snaptrail.queries.inputs import DataFolder
 from snaptrail.reports import feed
 
@@ -11,6 +13,14 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.change_feed(DataFolder(spark, data_dir).history)
 
 
+def warehouse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the missing snapshots, and then report the change feed from the stored warehouse."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_with_history()
+    sync(data.entries, data.snapshot_rows, warehouse.history, execute=True)
+    return run_report(spark, warehouse.location, "change_feed")
+
+
 def weekly_domain_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's net changes per portal, telling first appearances from returns."""
     return feed.weekly_digest(DataFolder(spark, data_dir).history)

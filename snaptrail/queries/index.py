@@ -8,6 +8,7 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 import snaptrail.queries
+from snaptrail.sources.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -22,3 +23,12 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(area).items()
         if isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
+
+
+def run_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Run any query that needs only the history on the warehouse `target`, changing nothing there."""
+    if name not in all_queries():
+        raise ValueError(f"There is no report named {name!r}")
+    if not Warehouse(spark, target).history.exists():
+        raise FileNotFoundError(f"Nothing has been loaded into {target}")
+    return all_queries()[name](spark, target)

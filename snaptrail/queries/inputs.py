@@ -18,7 +18,10 @@ from snaptrail.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
+    """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files.
+
+    A warehouse is such a folder too, with its stored history as the only table.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,6 +32,8 @@ class DataFolder:
     @cached_property
     def history(self) -> DataFrame:
         """The history before the next load."""
+        if (stored := Warehouse(self.spark, self.folder).history).exists():
+            return stored.read()
         return self._read("dataset_history", HISTORY_SCHEMA).select(HISTORY_SCHEMA.names)
 
     @cached_property

@@ -14,7 +14,7 @@ from snaptrail.streaming.replay import Replay, by_lot, replay
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving snapshot files to the history exactly once. Returns the appended rows."""
     data = DataFolder(spark, data_dir)
-    loader = SnapshotLoader(data.warehouse_with_history())
+    loader = SnapshotLoader(scratch_warehouse(spark), loaded_elsewhere=data.history)
     files = Replay(data.snapshot_rows, by_lot("id"))
     replay(
         [files], lambda: loader.start(watch_snapshots(spark, files.folder), lambda: data.entries)

@@ -1,17 +1,24 @@
 """Keeping stored tables right and current without rebuilding them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snaptrail.functions.rows import fingerprint
 from snaptrail.functions.times import GRAINS
+from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.operators.changes import with_grain
 from snaptrail.operators.editions import dataset_versions
 from snaptrail.operators.joins import union_all
-from snaptrail.plans import backfill, merges
+from snaptrail.plans import backfill, merges, retention
 from snaptrail.plans.build import build_tables
 from snaptrail.plans.models import DailyChanges, PeriodChanges
 from snaptrail.plans.upkeep import dedupe_history, repair_history
 from snaptrail.queries.inputs import DataFolder, scratch_warehouse
+from snaptrail.reports.outlines import all_outlines
+from snaptrail.schema import PAYLOAD, PROVENANCE, PROVENANCE_SCHEMA
+from snaptrail.scratch import stash
 from snaptrail.sources.json_lines import import_lines
+from snaptrail.sources.warehouse import Warehouse
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,48 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def load_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the loads that the catalog no longer backs, and correct the four derived tables.
+
+    Returns each derived row, by time, id and flag, whose number of copies changed.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_with_history()
+    build_tables(warehouse.history.read(), warehouse)
+    before = stash(all_outlines(warehouse))
+    retention.retract_loads(data.entries, Warehouse(spark, warehouse.location))
+    return backfill.changed_copies(before, all_outlines(warehouse))
+
+
+def history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the old days that no weekly or monthly change needs. Returns both tables' rows."""
+    warehouse = DataFolder(spark, data_dir).warehouse_with_history()
+    retention.archive_history(Warehouse(spark, warehouse.location))
+    tables = {"history": warehouse.history, "archive": warehouse.history_table(retention.ARCHIVE)}
+    return union_all(t.read().withColumn("stored_in", F.lit(name)) for name, t in tables.items())
+
+
+def history_compact(spark: SparkSession, data_dir: str, instalments: int = 4) -> DataFrame:
+    """Load a history in instalments, as a stream would, and merge its files.
+
+    Returns each load's rows as readers see them and as they are stored, and its numbers of files.
+    """
+    warehouse, rows = scratch_warehouse(spark), DataFolder(spark, data_dir).history
+    history = warehouse.history
+    for number in range(instalments):
+        some = rows.where(F.pmod(F.xxhash64("id"), F.lit(instalments)) == number)
+        history.append_instalment(gather_if_scattered(some), "loader", number)
+    before = stash(retention.count_files(history.read())).toDF(*PROVENANCE, "_", "files_before")
+    retention.compact_history(Warehouse(spark, warehouse.location))
+
+    all_files = spark.read.schema(PROVENANCE_SCHEMA).parquet(history.path)
+    stored = retention.count_files(all_files).toDF(*PROVENANCE, "stored_rows", "files_after")
+    payloads = F.count_distinct(fingerprint(rows, PAYLOAD)).alias("payload_count")
+    seen = history.read().groupBy(*PROVENANCE).agg(F.count("*").alias("row_count"), payloads)
+    report = seen.join(stored, list(PROVENANCE)).join(before, list(PROVENANCE))
+    return report.select(*seen.columns, "stored_rows", "files_before", "files_after")
+
+
 def history_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean history with one load per day and one row per dataset. The rest is quarantined."""
     warehouse = scratch_warehouse(spark)

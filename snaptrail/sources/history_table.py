@@ -1,18 +1,26 @@
 """Tables that grow by whole partitions, the history among them."""
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaptrail.files import Files
-from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE
+from snaptrail.files import Files, Journal
+from snaptrail.functions.rows import distinct_texts, rows_from_texts
+from snaptrail.operators.joins import broadcast_if_small, where_in
+from snaptrail.schema import HISTORY_SCHEMA, PROVENANCE, PROVENANCE_SCHEMA
 from snaptrail.sources.partitions import write_empty_partition, write_partitions
 from snaptrail.sources.snapshot_files import require_columns
 from snaptrail.sources.sql_name import SqlName
 
+# The end of a part's name, which says under which revision it was written.
+_REVISION = r"\.(\w+)$"
+
 
 class GrowingTable:
     """A partitioned Parquet folder with a fixed schema. Repeating a write changes nothing."""
@@ -58,9 +66,14 @@ class GrowingTable:
         self.create(rows.schema)
         schema = self.schema
         require_columns(rows, schema)
+        before = self.folders()
         write_partitions(rows.to(schema), self.path, self._partition_by)
-        if self._sql_name:
-            self._sql_name.find_partitions()
+        for folder in self.folders() - before:
+            self._files.note_own(folder)
+
+    def folders(self) -> set[str]:
+        """The folder of every partition."""
+        return set(self._files.glob("/".join([self.path, *(f"{c}=*" for c in self._partition_by)])))
 
     def clear(self, rows: DataFrame) -> None:
         """Leave no row in the partitions to which `rows` belong."""
@@ -70,16 +83,22 @@ class GrowingTable:
 
 
 class HistoryTable:
-    """The append-only history: one folder `snapshot_ts=<time>/part=<name>` per load.
+    """The history: one folder `snapshot_ts=<time>/part=<name>` per load.
 
     Filters on the snapshot time prune folders. Hashes and tags can be any text, so they stay
     inside the files and only a digest of them names the part. A load that arrives in instalments,
     as from a stream, has one part per instalment.
+
+    Stored parts never change. To replace or withdraw loads, a *revision* writes new parts under a
+    name that readers do not accept yet. One note then accepts those and retires the old ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, sql_name: SqlName | None = None):
+        self.spark = spark
         self.path = path
         self._parts = GrowingTable(spark, path, ("snapshot_ts", "part"), sql_name)
+        self._revisions = Journal(Files(spark, path), f"{path}/_revisions")
+        self._sql_name = sql_name
 
     def exists(self) -> bool:
         return self._parts.exists()
@@ -87,44 +106,116 @@ class HistoryTable:
     def create(self, schema: StructType = HISTORY_SCHEMA) -> None:
         """Create an empty history if there is none."""
         self._parts.create(StructType(list(schema)).add("part", "string"))
+        self._update_catalog()
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
-        return self._rows(F.lit(True))
+        return self._current().drop("part")
 
     def read_instalments(self, writer: str) -> DataFrame:
-        """The rows of one writer's instalments."""
-        return self._rows(F.col("part").contains(f"-{writer}-"))
+        """The rows of one writer's instalments, as far as no revision has replaced them."""
+        return self._current().where(F.col("part").contains(f"-{writer}-")).drop("part")
+
+    def read_loads(self, loads: DataFrame) -> DataFrame:
+        """The rows of the stashed `loads`, with any further columns of those."""
+        return self._of_loads(loads).drop("part")
+
+    def ledger(self) -> DataFrame:
+        """The provenance, with repeats, of all that counts as loaded: stored or archived."""
+        stored = self.read().select(*PROVENANCE)
+        if not (archived := self.archived_loads()):
+            return stored
+        return stored.union(rows_from_texts(self.spark, archived, PROVENANCE_SCHEMA))
+
+    def archived_loads(self) -> list[list[str]]:
+        return self._revision()["archived"]
+
+    def tags_by_part(self, known: Collection[str]) -> dict[str, str]:
+        """The tag of each part that is not among the `known` ones, which are not read."""
+        return dict(distinct_texts(self._current(known), _part_key(), "snapshot_tag"))
 
-    def read_except(self, writer: str) -> DataFrame:
-        """All rows but those of one writer's instalments."""
-        return self._rows(~F.col("part").contains(f"-{writer}-"))
+    def revised_days(self) -> dict[str, int]:
+        """For each date whose rows a revision has changed, the number of the last that did."""
+        return self._revision()["days"]
 
     def append(self, rows: DataFrame) -> None:
         """Add whole loads, without a shuffle. Each becomes visible at once or not at all.
 
         Every task writes one file per load that it sees; `gather_if_scattered` keeps those few.
         """
-        self._write(rows, "")
+        self._write(rows, "".join(f".{name}" for name in self._revision()["accepted"][-1:]))
+        self._update_catalog()
 
-    def append_instalment(self, rows: DataFrame, writer: str, number: int) -> None:
+    def append_instalment(self, rows: DataFrame, writer: str, label: int | str) -> None:
         """Add some rows of loads. Repeating a writer's instalment doubles nothing."""
-        self._write(rows, f"-{writer}-{number}")
-
-    def replace_loads(self, loads: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the whole content of `loads`.
-
-        Each load is swapped at once. Only one that came in instalments shows both old and new
-        rows for a moment, and after a stop until it is replaced again.
-        """
-        self.append(rows)
-        instalments = self._parts.read().where(F.col("part").contains("-"))
-        self._parts.clear(instalments.join(loads, list(PROVENANCE), "left_semi"))
-
-    def _rows(self, parts: Column) -> DataFrame:
-        columns = [name for name in self._parts.schema.names if name != "part"]
-        return self._parts.read().where(parts).select(*columns)
+        self._write(rows, f"-{writer}-{label}")
+        self._update_catalog()
+
+    def replace_loads(self, loads: DataFrame, rows: DataFrame, same_rows: bool = False) -> None:
+        """Make `rows` the whole content of the stashed `loads`, all at once or not at all."""
+        name = uuid4().hex[:12]
+        self._write(rows, f".{name}")
+        self._revise(name, loads, changes_rows=not same_rows)
+
+    def withdraw_loads(self, loads: DataFrame, archived: bool = False) -> None:
+        """Take the stashed `loads` out at once. If `archived`, they still count as loaded."""
+        self._revise(uuid4().hex[:12], loads, archived=archived)
+
+    def unused_folders(self) -> list[str]:
+        """The parts that are retired, or belong to a revision that was never finished."""
+        revision = self._revision()
+        accepted, retired = set(revision["accepted"]), set(revision["retired"])
+        return sorted(
+            folder
+            for folder in self._parts.folders()
+            if "/".join(_partition_of(folder).values()) in retired
+            or not accepted.issuperset(re.findall(_REVISION, folder))
+        )
+
+    def _revision(self) -> dict:
+        return self._revisions.latest() or {"accepted": [], "retired": [], "days": {}, "archived": []}
+
+    def _current(self, skipped: Collection[str] = ()) -> DataFrame:
+        revision = self._revision()
+        rows = self._parts.read().select(*self._parts.schema.names)
+        rows = rows.where(F.regexp_extract("part", _REVISION, 1).isin("", *revision["accepted"]))
+        hidden = ", ".join(f"'{key}'" for key in [*revision["retired"], *skipped])
+        if not hidden:
+            return rows
+        return rows.withColumn("_key", _part_key()).where(f"_key NOT IN ({hidden})").drop("_key")
+
+    def _of_loads(self, loads: DataFrame) -> DataFrame:
+        rows = where_in(self._current(), loads, "snapshot_ts")
+        joined = rows.join(broadcast_if_small(loads), list(PROVENANCE))
+        return joined.select(*rows.columns, *loads.drop(*PROVENANCE).columns)
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         digest = F.hex(F.xxhash64("snapshot_hash", "snapshot_tag"))
         self._parts.write(rows.withColumn("part", F.concat(digest, F.lit(suffix))))
+
+    def _revise(
+        self, name: str, loads: DataFrame, changes_rows: bool = True, archived: bool = False
+    ) -> None:
+        revision, loads = self._revision(), loads.select(*PROVENANCE)
+        revision["accepted"].append(name)
+        for [key] in distinct_texts(self._of_loads(loads), _part_key()):
+            revision["retired"].append(key)
+            if changes_rows:
+                revision["days"][key.split()[0]] = len(revision["accepted"])
+        if archived:
+            revision["archived"] += distinct_texts(loads, *PROVENANCE)
+        self._revisions.add(revision)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if self._sql_name:
+            self._parts.create(self._parts.schema)
+            self._sql_name.find_partitions(map(_partition_of, self.unused_folders()))
+
+
+def _part_key() -> Column:
+    return F.concat_ws("/", F.col("snapshot_ts").cast("string"), "part")
+
+
+def _partition_of(folder: str) -> dict[str, str]:
+    return dict(unquote(name).split("=") for name in folder.split("/")[-2:])

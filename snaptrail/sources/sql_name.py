@@ -1,6 +1,6 @@
 """A stored table's entry in Spark's catalog, through which SQL users find it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -47,6 +47,10 @@ class SqlName:
         if partition_by:
             self.find_partitions()
 
-    def find_partitions(self) -> None:
-        """Make partitions that were written by path visible."""
+    def find_partitions(self, hidden: Iterable[Mapping[str, str]] = ()) -> None:
+        """Make partitions that were written by path visible, except the `hidden` ones."""
         self.spark.catalog.recoverPartitions(str(self))
+        specs = [", ".join(f"{name} = '{value}'" for name, value in p.items()) for p in hidden]
+        if specs:
+            listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS {listed}", args=[str(self)])

@@ -31,17 +31,17 @@ class Warehouse:
 
     def history_table(self, name: str) -> HistoryTable:
         """A table laid out like the history."""
-        return HistoryTable(self.spark, self._path(name), self._sql_name(name))
+        return HistoryTable(self.spark, self.path(name), self._sql_name(name))
 
     def table(self, name: str) -> Table:
         """A derived table, which need not exist yet."""
         if name.lower() == HISTORY:
             raise ValueError(f"{HISTORY} is append-only and cannot be a derived table")
-        return Table(self.spark, self.files, self._path(name), self._sql_name(name))
+        return Table(self.spark, self.files, self.path(name), self._sql_name(name))
 
     def working_table(self, name: str, partition_by: Sequence[str]) -> GrowingTable:
         """A table in which a streaming job keeps what it has seen."""
-        return GrowingTable(self.spark, self._path(name), partition_by)
+        return GrowingTable(self.spark, self.path(name), partition_by)
 
     def table_names(self) -> list[str]:
         """The derived tables that exist."""
@@ -56,6 +56,9 @@ class Warehouse:
                 name = folder.removeprefix(f"{self.location}/").split("/")[0]
                 if pattern != COLOUR_PATTERN or folder == self.table(name).idle_folder:
                     unused.append((name, folder))
+        for schema_file in self.files.glob(f"{self.location}/[^_]*/_schema.json"):
+            name = schema_file.split("/")[-2]
+            unused += [(name, folder) for folder in self.history_table(name).unused_folders()]
         return unused
 
     def sql(self, query: str, history: DataFrame | None = None) -> DataFrame:
@@ -78,7 +81,8 @@ class Warehouse:
         """Where a streaming job saves its progress, next to the tables that it belongs with."""
         return f"{self.location}/_progress/{_checked(job)}"
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """The folder of a table."""
         return f"{self.location}/{_checked(name)}"
 
     def _sql_name(self, name: str) -> SqlName | None:

@@ -1,29 +1,36 @@
-"""Derived tables that follow a stream of history rows, in whatever order those arrive."""
+"""Derived tables that follow a stream of history rows, in whatever order those arrive.
+
+A batch reads and rewrites only the days or the buckets of ids that it has rows for.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrail.functions.rows import distinct_texts
 from snaptrail.functions.times import GRAINS, Grain, day_of, midnight
-from snaptrail.operators.calendar import Calendar, history_since, on_days
+from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.changes import with_grain
 from snaptrail.operators.joins import union_all
-from snaptrail.plans.build import build_tables
-from snaptrail.plans.merges import upsert_lifecycle
+from snaptrail.operators.lifecycle import merge_lifecycle
+from snaptrail.plans.backfill import daily_patch_from, update_table
 from snaptrail.plans.models import DailyChanges, PeriodChanges
 from snaptrail.schema import CUTOFF, PROVENANCE
+from snaptrail.scratch import stash
 from snaptrail.sources.warehouse import Warehouse
 from snaptrail.streaming.arrivals import start_batches
-
-# Sightings are narrow history rows whose time is cut to the day.
-_BY_DAY_AND_BATCH = ("snapshot_ts", "batch_no")
+from snaptrail.streaming.state import ShardedState
 
 
 class LiveLifecycle:
-    """Each id's sightings and liveness, with the `details` of its last row."""
+    """Each id's sightings and liveness, with the `details` of its last row.
+
+    Ids are kept in `buckets`, a number that the first batch fixes. Liveness is derived on reading,
+    so a new snapshot does not touch the ids that it lacks.
+    """
 
     def __init__(
         self,
@@ -31,21 +38,33 @@ class LiveLifecycle:
         details: Sequence[str] = ("domain", "name"),
         since: datetime | None = CUTOFF,
         name: str = "live_lifecycle",
+        buckets: int = 32,
     ):
-        self.table = warehouse.table(name)
+        self._state = ShardedState(warehouse, name)
         self._columns = ["id", *details, *PROVENANCE]
         self._since = since
+        self._buckets = buckets
         self._progress = warehouse.progress_folder(name)
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        narrow = history_rows.select(*self._columns)
-        return start_batches(narrow, self._merge, self._progress, every)
+        narrow = history_since(history_rows, self._since).select(*self._columns)
+        return start_batches(narrow, self.add_batch, self._progress, every)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        upsert_lifecycle(batch, self.table, self._since)
+        newest = F.lit(self._state.properties.get("newest")).cast("timestamp_ntz")
+        return self._state.read().withColumn("exists_in_latest", F.col("last_seen") == newest)
+
+    def add_batch(self, rows: DataFrame, batch_no: int) -> None:
+        if self._state.includes(batch_no):
+            return
+        noted = self._state.properties
+        buckets = noted.get("buckets", self._buckets)
+        bucket = F.expr(f"if(id IS NULL, NULL, string(pmod(xxhash64(id), {buckets})))")
+        newest = F.greatest(F.max("snapshot_ts"), F.lit(noted.get("newest")).cast("timestamp_ntz"))
+        touched, newest = rows.agg(F.collect_set(bucket), newest.cast("string")).first()
+        known = self._state.read(touched) if noted else None
+        merged = merge_lifecycle(known, rows, F.lit(None)).drop("exists_in_latest")
+        self._state.write(merged.withColumn("shard", bucket), batch_no, newest=newest, buckets=buckets)
 
 
 class LiveChanges:
@@ -66,13 +85,12 @@ class LiveChanges:
         self._since = since
         self._daily = DailyChanges(since=None, name=f"{prefix}daily_diff", distinct=True)
         self._periods = [PeriodChanges(grain, self._daily, prefix) for grain in grains]
-        self._sightings = warehouse.working_table(f"{prefix}sightings", _BY_DAY_AND_BATCH)
+        self._sightings = ShardedState(warehouse, f"{prefix}sightings")
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        recent = history_since(history_rows, self._since)
-        sightings = recent.select("id", midnight(day_of()).alias("snapshot_ts"))
+        narrow = history_since(history_rows, self._since).select("id", "snapshot_ts")
         progress = self.warehouse.progress_folder(self._daily.name)
-        return start_batches(sightings, self._update, progress, every)
+        return start_batches(narrow, self.add_batch, progress, every)
 
     def read(self) -> DataFrame:
         """The daily change log."""
@@ -85,40 +103,64 @@ class LiveChanges:
             for model in self._periods
         )
 
-    def _update(self, batch: DataFrame, batch_no: int) -> None:
-        self._sightings.write(batch.withColumn("batch_no", F.lit(batch_no)))
-        models = [self._daily, *self._periods]
-        build_tables(self._sightings.read(), self.warehouse, models, incremental=True)
+    def add_batch(self, rows: DataFrame, batch_no: int) -> None:
+        if not self._sightings.includes(batch_no):
+            self._note_sightings(rows, batch_no)
+        sizes = dict(sorted(self._sightings.properties["sizes"].items()))
+        calendar = Calendar(tuple(map(date.fromisoformat, sizes)), tuple(sizes.values()))
+        if self.warehouse.table(self._daily.name).exists():
+            daily_patch_from(self._read_days, calendar, self.warehouse, self._daily).apply()
+        else:
+            self._daily.build(self._sightings.read(), self.warehouse)
+        for model in self._periods:
+            update_table(rows, self.warehouse, model)
+
+    def _note_sightings(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the batch to its days' distinct ids, and carry the other days' sizes forward."""
+        new = rows.select("id", midnight(day_of()).alias("snapshot_ts"))
+        merged = stash(self._sightings.joined_by(new, _days_of(new)).distinct())
+        touched = Calendar.of(merged)
+        sizes = self._sightings.properties.get("sizes", {})
+        sizes |= dict(zip(map(date.isoformat, touched.days), touched.row_counts))
+        self._sightings.write(merged.withColumn("shard", day_of()), batch_no, sizes=sizes)
+
+    def _read_days(self, days: frozenset[date]) -> DataFrame:
+        return self._sightings.read(map(date.isoformat, days))
 
 
 class LiveDomainCounts:
     """Rows, null ids and exact distinct ids per day and domain."""
 
     def __init__(self, warehouse: Warehouse, name: str = "live_domain_counts"):
-        self.table = warehouse.table(name)
-        self._sightings = warehouse.working_table(f"{name}_sightings", _BY_DAY_AND_BATCH)
+        self._counts = ShardedState(warehouse, name)
+        self._sightings = ShardedState(warehouse, f"{name}_sightings")
         self._progress = warehouse.progress_folder(name)
 
     def start(self, history_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        sightings = history_rows.select("domain", "id", midnight(day_of()).alias("snapshot_ts"))
-        return start_batches(sightings, self._update, self._progress, every)
+        narrow = history_rows.select("domain", "id", "snapshot_ts")
+        return start_batches(narrow, self.add_batch, self._progress, every)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _update(self, batch: DataFrame, batch_no: int) -> None:
-        self._sightings.write(batch.withColumn("batch_no", F.lit(batch_no)))
-        seen = self._sightings.read()
-        days = Calendar.of(seen.where(F.col("batch_no") == batch_no)).days
-        counts = (
-            on_days(seen, days)
-            .groupBy(day_of().alias("day"), "domain")
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("count_if(id IS NULL) AS null_id_rows"),
-                F.expr("count(DISTINCT id) AS datasets"),
+        return self._counts.read()
+
+    def add_batch(self, rows: DataFrame, batch_no: int) -> None:
+        if not self._sightings.includes(batch_no):
+            new = rows.select(day_of().alias("day"), "domain", "id", F.expr("1L AS copies"))
+            merged = self._sightings.joined_by(new, _days_of(rows)).groupBy("day", "domain", "id")
+            counted = merged.agg(F.sum("copies").alias("copies"))
+            self._sightings.write(counted.withColumn("shard", F.col("day")), batch_no)
+        if not self._counts.includes(batch_no):
+            counts = (
+                self._sightings.read(self._sightings.shards_of(batch_no))
+                .groupBy("day", "domain")
+                .agg(
+                    F.expr("sum(copies) AS row_count"),
+                    F.expr("sum(if(id IS NULL, copies, 0)) AS null_id_rows"),
+                    F.expr("count(id) AS datasets"),
+                )
             )
-        )
-        if self.table.exists():
-            counts = counts.unionByName(self.table.read().where(~F.col("day").isin(*days)))
-        self.table.replace(counts)
+            self._counts.write(counts.withColumn("shard", F.col("day")), batch_no)
+
+
+def _days_of(rows: DataFrame) -> list[str]:
+    return [day for [day] in distinct_texts(rows, day_of())]

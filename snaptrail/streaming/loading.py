@@ -1,18 +1,22 @@
 """Continuous loading of snapshot files and listings."""
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrail.files import Journal
+from snaptrail.functions.rows import distinct_texts, rows_from_texts
 from snaptrail.operators.catalog import daily_picks, describe_entries, resolve_catalog
 from snaptrail.operators.joins import broadcast_if_small
 from snaptrail.operators.ledger import stamp
-from snaptrail.operators.picking import least_row
-from snaptrail.plans.sync import plan_sync
-from snaptrail.schema import PROVENANCE
+from snaptrail.operators.picking import least_row, payload_columns
+from snaptrail.schema import PROVENANCE, PROVENANCE_SCHEMA
 from snaptrail.sources.listings import listed_entries
+from snaptrail.sources.snapshot_files import file_schema, reject_incomplete_files
 from snaptrail.sources.warehouse import Warehouse
 from snaptrail.streaming.arrivals import start_batches
 
@@ -20,13 +24,30 @@ from snaptrail.streaming.arrivals import start_batches
 class SnapshotLoader:
     """Appends arriving rows of pending daily picks to the history, exactly once.
 
-    The catalog is read anew for each batch, and rows that it does not call for are passed over.
-    If files can arrive before their catalog entry, use `WaitingLoader`.
+    The catalog is read anew for each batch and at each start. Rows that it does not call for yet
+    wait in their files, which must stay in place: the loader notes which snapshots each file has,
+    and fetches those rows when it begins their load. A load that has begun gets all later rows of
+    its snapshot, whatever the catalog says by then. So no load is ever left with part of its rows.
+
+    Tags that `loaded_elsewhere` has count as loaded, like those of the history.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "snapshot_loader"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = "snapshot_loader",
+        loaded_elsewhere: DataFrame | None = None,
+    ):
         self.warehouse = warehouse
         self.name = name
+        self._history = warehouse.history
+        self._files = warehouse.working_table(f"{name}_files", ["batch_no"])
+        self._notes = Journal(warehouse.files, f"{self._files.path}/_loads")
+        self._other_tags = set()
+        if loaded_elsewhere is not None:
+            self._other_tags = {tag for [tag] in distinct_texts(loaded_elsewhere, "snapshot_tag")}
+        self._tags_by_part: dict[str, str] = {}
+        self._revised_days: dict[str, int] = {}
 
     def start(
         self,
@@ -34,20 +55,74 @@ class SnapshotLoader:
         read_entries: Callable[[], DataFrame],
         every: str | None = None,
     ) -> StreamingQuery:
-        history = self.warehouse.history
-
         def append(batch: DataFrame, batch_no: int) -> None:
-            # A snapshot that an earlier batch began is still pending.
-            loaded = history.read_except(self.name) if history.exists() else None
-            plan = plan_sync(read_entries(), loaded)
-            history.append_instalment(stamp(batch, plan.snapshots), self.name, batch_no)
-
-        progress = self.warehouse.progress_folder(self.name)
-        return start_batches(snapshot_rows, append, progress, every)
+            arrived = batch.select("snapshot_hash", "file", F.lit(batch_no).alias("batch_no"))
+            self._files.write(arrived.distinct())
+            if batch_no == self._notes.latest().get("batches", 0):
+                noted = self._files.read().where(F.col("batch_no") == batch_no)
+                hashes = [found for [found] in distinct_texts(noted.dropna(), "snapshot_hash")]
+                self._begin_loads(read_entries(), hashes)
+            loads = [load for *load, first in self._notes.latest()["loads"] if first <= batch_no]
+            self._append(batch.drop("file"), loads, batch_no)
+
+        if self._notes.latest():
+            self._begin_loads(read_entries())
+        with_files = snapshot_rows.withColumn("file", F.input_file_name())
+        return start_batches(with_files, append, self.warehouse.progress_folder(self.name), every)
 
     def read(self) -> DataFrame:
         """The history rows that this loader has appended."""
-        return self.warehouse.history.read_instalments(self.name)
+        return self._history.read_instalments(self.name)
+
+    def _begin_loads(self, entries: DataFrame, arriving: list[str] | None = None) -> None:
+        """Note the pending picks that have rows, and append those rows from earlier batches.
+
+        A load is noted with the first batch that appends its own rows. `arriving` are the hashes in
+        that batch, if it is under way.
+        """
+        noted = self._notes.latest() or {"batches": 0, "arrived": [], "loads": [], "owed": []}
+        earlier, batch_no = set(noted["arrived"]), noted["batches"]
+        arrived = earlier.union(arriving or ())
+        begun = [load for *load, _ in noted["loads"]]
+        loaded = self._loaded_tags() - {tag for _, tag, _ in begun}
+        picks = distinct_texts(resolve_catalog(entries, daily=True), *PROVENANCE)
+        new = [p for p in picks if p[0] in arrived and p[1] not in loaded and p not in begun]
+        note = {
+            "batches": batch_no + (arriving is not None),
+            "arrived": sorted(arrived),
+            "loads": noted["loads"] + [[*load, batch_no] for load in new],
+            "owed": noted["owed"] + [[*load, batch_no] for load in new if load[0] in earlier],
+        }
+        if note != noted:
+            self._notes.add(note)
+        for first in {first for *_, first in note["owed"]}:
+            loads = [load for *load, number in note["owed"] if number == first]
+            self._append(self._rows_before(first, [load[0] for load in loads]), loads, "earlier")
+        if note["owed"]:
+            self._notes.add(note | {"owed": []})
+
+    def _loaded_tags(self) -> set[str]:
+        """Only the parts that are new since the last call are read."""
+        if not self._history.exists():
+            return self._other_tags
+        if (revised_days := self._history.revised_days()) != self._revised_days:
+            self._tags_by_part, self._revised_days = {}, revised_days
+        self._tags_by_part |= self._history.tags_by_part(self._tags_by_part)
+        archived = {tag for _, tag, _ in self._history.archived_loads()}
+        return self._other_tags | archived | set(self._tags_by_part.values())
+
+    def _rows_before(self, batch_no: int, hashes: list[str]) -> DataFrame:
+        is_wanted = (F.col("batch_no") < batch_no) & F.col("snapshot_hash").isin(hashes)
+        uris = distinct_texts(self._files.read().where(is_wanted), "file")
+        paths = [re.sub(r"[*?\\\[\]{}]", r"\\\g<0>", unquote(uri)) for [uri] in uris]
+        rows = self.warehouse.spark.read.schema(file_schema()).parquet(*paths)
+        return reject_incomplete_files(rows)
+
+    def _append(self, rows: DataFrame, loads: list[list[str]], label: int | str) -> None:
+        # There is at most one load for each entry that the catalog has ever had.
+        plan = F.broadcast(rows_from_texts(rows.sparkSession, loads, PROVENANCE_SCHEMA))
+        stamped = rows.join(plan, "snapshot_hash").select(*payload_columns(rows), *PROVENANCE)
+        self._history.append_instalment(stamped, self.name, label)
 
 
 class WaitingLoader:

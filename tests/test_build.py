@@ -98,15 +98,16 @@ def test_vacuum_frees_replaced_versions_and_nothing_else(spark, warehouse):
     numbers.replace(spark.range(2))
     needed = data_files(numbers.folder) | data_files(warehouse.history.path)
 
-    [leftover] = vacuum(warehouse)
+    [leftover] = vacuum(Warehouse(spark, str(local_path(warehouse.location))))
     assert leftover.is_removed and leftover.size > 0
     assert data_files(warehouse.location) == needed
     assert vacuum(warehouse) == []
     assert numbers.read().count() == 2
 
 
-def test_vacuum_only_reports_what_an_earlier_run_left(spark, warehouse):
+def test_vacuum_only_reports_what_an_earlier_run_left(spark, warehouse, monkeypatch):
     warehouse.table("numbers").replace(spark.range(5))
+    monkeypatch.setattr("snaptrail.files._own_folders", set())
     next_run = Warehouse(spark, warehouse.location)
     next_run.table("numbers").replace(spark.range(2))
     (local_path(warehouse.history.path) / ".spark-staging-killed").mkdir(parents=True)

@@ -7,7 +7,7 @@ import pytest
 
 from snaptrail.cli import main
 from snaptrail.queries.plain_sql import plain_sql
-from tests.support import bag, duck, local_path
+from tests.support import bag, data_files, duck, local_path
 
 
 @pytest.fixture
@@ -95,7 +95,38 @@ def test_a_night_on_an_adopted_history(run, data_dir, catalog, snapshots, expect
     weekly = expected("nightly_refresh").filter("table_name = 'weekly_diff'").fetchall()
     [exported] = (tmp_path / "out").glob("*.json")
     assert json.loads(exported.read_text()) == {"changes": len(weekly)}
-    assert len(run("vacuum").splitlines()) == 4
+    assert [line.split()[0] for line in run("vacuum").splitlines()] == ["removed"] * 4
+
+
+def test_a_night_keeps_to_its_cap_and_does_not_build_after_a_failed_export(
+    run, warehouse, data_dir, catalog, snapshots, caplog
+):
+    assert "Loaded 1 snapshot(s)" in run("nightly", catalog, snapshots, "--max-snapshots=1")
+    built = data_files(warehouse.table("entity_lifecycle").path)
+    run("nightly", catalog, snapshots, f"--export-tasks={data_dir}/export_tasks.parquet", status=1)
+    assert "Stopped at snapshot" in caplog.text
+    assert data_files(warehouse.table("entity_lifecycle").path) == built
+
+
+def test_a_report_reads_what_was_loaded(spark, run, warehouse, data_dir, expected, tmp_path):
+    run("report", "change_feed", status=1)
+    run("adopt", data_dir / "dataset_history.parquet")
+    stored = set(local_path(warehouse.location).rglob("*"))
+    run("report", "change_feed", "--format=parquet", "--output", tmp_path / "feed")
+    assert bag(spark.read.parquet(str(tmp_path / "feed"))) == bag(expected("change_feed").fetchall())
+    assert set(local_path(warehouse.location).rglob("*")) == stored
+    for needs_more in ("ledger_audit", "no_such_report"):
+        run("report", needs_more, status=1)
+
+
+def test_a_history_can_be_compacted_retracted_and_archived(run, warehouse, data_dir, catalog):
+    run("adopt", data_dir / "dataset_history.parquet")
+    total = warehouse.history.read().count()
+    run("compact")
+    assert "Withdrew 0" not in run("retract", catalog)
+    assert "Archived 0" not in run("archive", "--recent-days=7")
+    tables = map(warehouse.history_table, ["dataset_history", "retracted_history", "archived_history"])
+    assert sum(table.read().count() for table in tables) == total
 
 
 def test_any_query_can_be_run_by_name(spark, data_dir, capsys):

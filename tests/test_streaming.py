@@ -1,5 +1,6 @@
 """Streaming jobs: late rows, restarts, and batches that are run twice."""
 
+import json
 import os
 import time
 from functools import partial
@@ -7,11 +8,26 @@ from functools import partial
 import pytest
 
 from snaptrail.operators.changes import daily_diff
+from snaptrail.plans.sync import sync
 from snaptrail.schema import HISTORY_SCHEMA
+from snaptrail.sources.listings import RESPONSE_SCHEMA, TAGS_FIELD
+from snaptrail.sources.warehouse import Warehouse
 from snaptrail.streaming.arrivals import watch, watch_snapshots
 from snaptrail.streaming.live_tables import LiveChanges, LiveDomainCounts, LiveLifecycle
-from snaptrail.streaming.loading import SnapshotLoader, WaitingLoader
-from tests.support import at, bag, entries_of, exports_of, hash_of, history_of, load, local_path
+from snaptrail.streaming.loading import PickRequests, SnapshotLoader, WaitingLoader
+from snaptrail.streaming.state import ShardedState
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    entries_of,
+    exports_of,
+    hash_of,
+    history_of,
+    load,
+    local_path,
+    table,
+)
 
 
 @pytest.fixture
@@ -33,7 +49,8 @@ def run_twice(warehouse, start):
         path.unlink(missing_ok=True)
     query = start()
     query.awaitTermination()
-    assert query.recentProgress[0].batchId == last and query.recentProgress[0].numInputRows
+    repeated = query.recentProgress[0]
+    assert repeated.batchId == last and "addBatch" in repeated.durationMs
 
 
 def test_a_snapshot_that_spans_a_restart_is_loaded_whole_and_once(spark, warehouse, inbox):
@@ -47,6 +64,31 @@ def test_a_snapshot_that_spans_a_restart_is_loaded_whole_and_once(spark, warehou
     assert bag(warehouse.history.read()) == bag(expected)
 
 
+def test_rows_that_come_before_their_snapshot_is_a_pick_are_not_lost(spark, warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def start(*entries):
+        loader = SnapshotLoader(Warehouse(spark, warehouse.location))
+        return loader.start(watch_snapshots(spark, str(inbox)), partial(entries_of, spark, *entries))
+
+    early = load("03-02", "abc") + load("03-03 09:00", "e") + load("03-04", "g")
+    deliver(exports_of(spark, early), str(inbox))
+    run_twice(warehouse, partial(start, "03-03", "03-03 09:00"))
+    assert warehouse.history.read().isEmpty()
+
+    deliver(exports_of(spark, load("03-02", "d"), load("03-03 09:00", "f")), str(inbox))
+    run_twice(warehouse, partial(start, "03-02", "03-03 09:00"))
+    # The last entry comes without any new file.
+    listed = ["03-02", "03-03 09:00", "03-04"]
+    run_twice(warehouse, partial(start, *listed))
+
+    in_one_go = warehouse.history_table("in_one_go")
+    sync(entries_of(spark, *listed), spark.read.parquet(str(inbox)), in_one_go, execute=True)
+    assert in_one_go.read().count() == 7
+    assert bag(warehouse.history.read()) == bag(in_one_go.read())
+
+
 def test_a_running_loader_takes_a_file_with_a_very_old_date(spark, warehouse, inbox, tmp_path):
     deliver(exports_of(spark, load("03-02", "a")), inbox)
     deliver(exports_of(spark, load("03-01", "b")), str(tmp_path / "archive"))
@@ -123,3 +165,66 @@ def test_a_repeat_in_a_later_batch_adds_a_row_but_no_dataset(spark, warehouse, i
         (at("03-01").date(), None, 4, 1, 2),
         (at("03-02").date(), None, 1, 0, 1),
     ]
+
+
+def test_a_tag_is_requested_for_its_earliest_listing_however_late_that_comes(spark, warehouse, inbox):
+    job = PickRequests(warehouse)
+
+    def run(response_id, fetched_at, *nodes):
+        listed = [
+            {"imageHash": name, "created": created, TAGS_FIELD: {"nodes": [{"tag": tag * 15}]}}
+            for name, created, tag in nodes
+        ]
+        body = json.dumps({"data": {"images": {"nodes": listed}}})
+        deliver(table(spark, RESPONSE_SCHEMA, [(response_id, at(fetched_at), body)]), inbox)
+        run_twice(warehouse, lambda: job.start(watch(spark, inbox, RESPONSE_SCHEMA)))
+        requests = job.read().collect()
+        return sorted((row.snapshot_tag[0], row.snapshot_hash, row.response_id) for row in requests)
+
+    noon = "2022-03-01T12:00:00"
+    assert run(1, "03-05", (None, noon, "a"), ("2", noon, "c"), ("2", noon, "b")) == [("b", "2", 1)]
+    assert run(2, "03-02", ("3", noon, "b"), ("4", "never", "d")) == [("b", "2", 1)]
+    assert run(3, "03-03", ("3", noon, "b")) == [("b", "3", 3)]
+
+
+def test_a_small_batch_after_many_reads_and_writes_only_its_own_day(spark, warehouse, monkeypatch):
+    job, days = LiveDomainCounts(warehouse), [f"03-{n % 25 + 1:02}" for n in range(50)]
+    for batch_no, day in enumerate(days):
+        job.add_batch(history_of(spark, load(day, "aab")), batch_no)
+    # One file per day in each of the two tables, and those that the last batch replaced.
+    assert len(data_files(warehouse.location)) == 52
+
+    read, written = touched_by(job, history_of(spark, load("03-07", "c")), 50, warehouse, monkeypatch)
+    assert read == written == {"shard=2022-03-07"}
+    assert job.read().where("datasets = 3").collect() == [(at("03-07").date(), None, 7, 0, 3)]
+
+
+def test_a_small_batch_changes_only_the_days_around_it(spark, warehouse, monkeypatch):
+    job = LiveChanges(warehouse, grains=())
+    job.add_batch(history_of(spark, *(load(f"03-{day:02}", "ab") for day in range(1, 30))), 0)
+    read, written = touched_by(job, history_of(spark, load("03-07", "c")), 1, warehouse, monkeypatch)
+    assert read == {f"shard=2022-03-0{day}" for day in (6, 7, 8)}
+    assert written == {"shard=2022-03-07", "day=2022-03-07", "day=2022-03-08"}
+
+
+def test_a_small_batch_changes_only_its_bucket_of_ids(spark, warehouse, monkeypatch):
+    job = LiveLifecycle(warehouse)
+    job.add_batch(history_of(spark, load("03-01", map(str, range(500)))), 0)
+    read, written = touched_by(job, history_of(spark, load("03-02", "7")), 1, warehouse, monkeypatch)
+    assert read == written and len(read) == 1
+    assert dict(job.read().groupBy("exists_in_latest").count().collect()) == {True: 1, False: 499}
+
+
+def touched_by(job, rows, batch_no, warehouse, monkeypatch):
+    """The shards that a batch reads, and the partitions in which it makes files."""
+    read, before, read_state = set(), data_files(warehouse.location), ShardedState.read
+
+    def noting_read(*arguments):
+        shards = read_state(*arguments)
+        read.update(path.split("/")[-2] for path in shards.inputFiles())
+        return shards
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ShardedState, "read", noting_read)
+        job.add_batch(rows, batch_no)
+    return read, {path.parent.name.split()[0] for path in data_files(warehouse.location) - before}
