@@ -16,7 +16,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words. Texts from different seeds share no phrase."""
     random = Random(seed)
     syllables = "ka lo mi ré su ta ne vo zi ßa ño pe ur dy".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

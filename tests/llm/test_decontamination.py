@@ -77,7 +77,8 @@ def test_quotations_are_found_wherever_they_stand(spark, shard_words):
     assert bag(row[:2] for row in flagged) == bag((n, n in quoting) for n, _ in docs)
     found = {row.doc_id: (row.item_id, row.question_overlap, row.answer_overlap) for row in flagged}
     assert {found[n] for n in quoting if n <= 301} == {(1, 1, 1)}
-    assert [found[n] for n in range(302, 306)] == [(1, 0.95, 1), (1, 1, 0), (2, 1, None), (None, None, 1)]
+    assert [found[302], found[303]] == [(1, 0.95, 1), (1, 1, 0)]
+    assert [found[304], found[305]] == [(2, 1, None), (None, None, 1)]
 
 
 def test_only_the_quoting_rows_go(spark):
@@ -94,7 +95,8 @@ def test_empty_tables(spark):
 
 def test_the_last_sentence_of_a_plain_item_is_its_answer(spark):
     items = table(spark, "item_id INT, text STRING", [(1, "A. B?\nC."), (2, "A."), (3, None)])
-    assert sorted(leaks.split_items(items).collect()) == [(1, "A. B?", "C."), (2, "A.", ""), (3, None, None)]
+    split = sorted(leaks.split_items(items).collect())
+    assert split == [(1, "A. B?", "C."), (2, "A.", ""), (3, None, None)]
 
 
 def test_the_sample_documents_that_hold_an_item_are_flagged(spark, data_root):

@@ -46,7 +46,7 @@ def test_the_reported_measures(spark, tmp_path, is_empty):
 
 def test_each_rule_rejects_its_kind_of_junk_and_spares_the_boundary(spark):
     clean = [prose(1, 10), f"{prose(2, 5)} {prose(3, 40)} {prose(2, 5)}"]
-    docs = docs_of(spark, [*enumerate([*JUNK.values(), *clean]), (None, clean[0]), (None, clean[0])])
+    docs = docs_of(spark, [*enumerate([*JUNK.values(), *clean]), *[(None, clean[0])] * 2])
     reasons = dict(quality.assess(docs).select("doc_id", "rejected_by").collect())
     assert [reasons[n] for n in range(len(JUNK) + 2)] == [*JUNK, None, None]
 
@@ -65,7 +65,8 @@ def test_cheap_selective_rules_go_first_and_redundant_ones_last(spark):
         Rule("cheap", lambda m: m["n_words"] <= 20),
     ]
     plan = quality.plan_cascade(docs_of(spark, [(n, prose(n, n)) for n in range(1, 41)]), rules)
-    assert [(e.rule.name, e.rejected) for e in plan] == [("cheap", 0.5), ("slow", 0.5), ("implied", 0)]
+    shares = [(estimate.rule.name, estimate.rejected) for estimate in plan]
+    assert shares == [("cheap", 0.5), ("slow", 0.5), ("implied", 0)]
 
 
 def test_a_rejected_document_never_reaches_the_later_rules(spark):
@@ -80,5 +81,6 @@ def test_a_rejected_document_never_reaches_the_later_rules(spark):
 def test_the_further_rules_agree_with_the_sample_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1

@@ -60,5 +60,6 @@ def test_communities_are_found_under_tight_quotas(spark):
 def test_every_row_gets_a_place(spark, tmp_path, docs):
     rows = shard_documents(spark, tmp_path, docs)
     contents = [(n, (text or "").encode()) for n, text in docs]
-    assert bag(row[:4] for row in rows) == bag((n, len(b) + 1, crc32(b), "bytes") for n, b in contents)
+    expected = [(n, len(content) + 1, crc32(content), "bytes") for n, content in contents]
+    assert bag(row[:4] for row in rows) == bag(expected)
     assert set(loads_of(rows)) <= set(range(8))

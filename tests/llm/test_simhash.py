@@ -43,7 +43,8 @@ def test_fingerprints_and_groups(spark, tmp_path, docs):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = docs_of(spark, [(2, LONG), (2, LONG), (3, f"{LONG} x"), (None, LONG), (5, ""), (4, None)])
+    copies = [(2, LONG), (2, LONG), (3, f"{LONG} x"), (None, LONG)]
+    docs = docs_of(spark, [*copies, (5, ""), (4, None)])
     kept = simhash.drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4]

@@ -66,5 +66,5 @@ def test_the_sample_keeps_to_its_bound(spark):
 def test_held_out_sample_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    [f1] = scored.where("held_out").selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()
-    assert f1 > 0.9
+    f1 = "2 * sum(toxic * predicted) / sum(toxic + predicted)"
+    assert scored.where("held_out").selectExpr(f1).first()[0] > 0.9
