@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count, repeat
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -121,7 +122,8 @@ def _neighbours(pile: Pile, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
 @contextmanager
 def _own_folder(parent: str) -> Iterator[fs.FileSystem]:
     """A new folder for one attempt of one task, removed afterwards."""
-    system, path = fs.FileSystem.from_uri(f"{parent}/{uuid4().hex}".replace("s3a://", "s3://", 1))
+    uri = quote(f"{parent}/{uuid4().hex}", safe=":/@").replace("s3a://", "s3://", 1)
+    system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path)
     try:
         yield fs.SubTreeFileSystem(path, system)
