@@ -18,7 +18,7 @@ from snaptrail.operators.calendar import Calendar, history_since
 from snaptrail.operators.presence import transitions
 from snaptrail.reports.portals import LISTING, size_series
 from snaptrail.schema import CUTOFF
-from snaptrail.scratch import stash
+from snaptrail.scratch import discard, stash
 
 # The fit ends when a step moves no score by more than this.
 TOLERANCE = 0.002
@@ -84,6 +84,7 @@ def _fit(days: DataFrame, tolerance: float) -> DataFrame:
         refitted = stash(_rescore(days.withColumn("last_score", F.col("fault_score"))))
         if refitted.where(F.expr("abs(fault_score - last_score)") > tolerance).isEmpty():
             return days
+        discard(days)
         days = refitted
     raise ArithmeticError(f"The fault scores do not settle within a tolerance of {tolerance}")
 

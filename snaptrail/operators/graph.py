@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.operators.joins import look_up, union_all
-from snaptrail.scratch import stash
+from snaptrail.scratch import discard, stash
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not size:
             break
         merges.append((merge, size))
-        edges = stash(_contract(edges, merge, size))
+        edges, contracted = stash(_contract(edges, merge, size)), edges
+        if step:
+            discard(contracted)
 
     labels, label_rows = merge, 0
     for merge, size in reversed(merges):

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from snaptrail.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stash_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
@@ -56,7 +58,18 @@ def stash(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stash")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stashed = spark.read.schema(rows.schema).parquet(path)
+    _stash_paths[stashed] = path
+    return stashed
+
+
+def discard(*stashes: DataFrame) -> None:
+    """Free results of `stash` that will not be read again, such as a loop's finished steps."""
+    for stashed in stashes:
+        path = _stash_paths.pop(stashed)
+        files = Files(stashed.sparkSession, path)
+        files.note_own(path)
+        files.remove_if_own(path)
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +99,19 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Act three times as if the executor had been lost. Spark gives a stage four attempts."""
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def lose_shuffle_files():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = [Timer(delay, lose_shuffle_files) for delay in (0.8, 1.6, 2.4)]
+    for loss in losses:
+        loss.start()
+    yield
+    for loss in losses:
+        loss.join()

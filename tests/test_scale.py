@@ -5,7 +5,6 @@ from datetime import timedelta
 from itertools import product
 from random import Random
 from statistics import median
-from threading import Timer
 from types import SimpleNamespace
 
 import pytest
@@ -26,8 +25,19 @@ from snaptrail.plans.sync import plan_sync
 from snaptrail.queries.inputs import DataFolder
 from snaptrail.queries.plain_sql import plain_sql
 from snaptrail.reports.portals import portal_moves
-from snaptrail.scratch import scratch_scope, shared_folder, stash
-from tests.support import at, bag, configured, data_files, duck, history_of, load, local_path, table
+from snaptrail.scratch import discard, scratch_scope, shared_folder, stash
+from tests.support import (
+    at,
+    bag,
+    configured,
+    data_files,
+    duck,
+    history_of,
+    load,
+    local_path,
+    losing_shuffle_files,
+    table,
+)
 
 # Spark plans as if every table were too large to broadcast or to fit in one task.
 AS_IF_LARGE = {
@@ -123,8 +133,9 @@ def test_the_payload_is_shuffled_only_to_be_joined_and_to_be_sorted(data, plan_o
 
 
 def test_only_a_multiplied_id_is_spread_again(spark):
-    history = history_of(spark, load("03-01", ["hot"] * 30_000 + ["a"] * 2), load("03-02", ["a", *({"id": "hot", "name": name} for name in "uvwxyz")]))
-    rows = entity_lifecycle(history)
+    first = load("03-01", ["hot"] * 30_000 + ["a"] * 2)
+    last = load("03-02", ["a", *({"id": "hot", "name": name} for name in "uvwxyz")])
+    rows = entity_lifecycle(history_of(spark, first, last))
     assert dict(rows.groupBy("id").count().collect()) == {"hot": 180_000, "a": 2}
     assert largest_share(rows) < 3 / min(spark.sparkContext.defaultParallelism, 8)
 
@@ -226,18 +237,8 @@ def test_medians_are_exact(spark, monkeypatch, sorted_values):
 
 
 def test_a_build_survives_the_loss_of_shuffle_files(spark, data, warehouse):
-    environment = spark.sparkContext._jsc.sc().env()
-
-    def lose_shuffle_files():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    # Spark gives a stage four attempts.
-    losses = [Timer(delay, lose_shuffle_files) for delay in (0.8, 1.6, 2.4)]
-    for loss in losses:
-        loss.start()
-    names = build_tables(data.history, warehouse)
-    for loss in losses:
-        loss.join()
+    with losing_shuffle_files(spark):
+        names = build_tables(data.history, warehouse)
     for name in names:
         expected = duck(data.folder).sql(plain_sql(name))
         assert bag(warehouse.table(name).read()) == bag(expected.fetchall())
@@ -251,6 +252,15 @@ def test_stashes_lie_in_the_shared_folder_and_a_scope_frees_its_own(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_a_stash_can_be_discarded(spark, data):
+    stashed = stash(spark.range(1))
+    stored = local_path(stashed.inputFiles()[0])
+    discard(stashed)
+    assert not stored.exists()
+    with pytest.raises(KeyError):
+        discard(data.history)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
