@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from snaptrail.sources.warehouse import Warehouse
+from snaptrail.streaming.state import unused_state_folders
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def vacuum(warehouse: Warehouse, only_table: str | None = None) -> list[Leftover
     versions, history rows and everything outside the warehouse are never touched.
     """
     leftovers = []
-    for table_name, folder in warehouse.unused_folders():
+    for table_name, folder in warehouse.unused_folders() + unused_state_folders(warehouse):
         if only_table not in (None, table_name):
             continue
         size = warehouse.files.size(folder)

@@ -130,9 +130,13 @@ class HistoryTable:
     def archived_loads(self) -> list[list[str]]:
         return self._revision()["archived"]
 
-    def tags_by_part(self, known: Collection[str]) -> dict[str, str]:
-        """The tag of each part that is not among the `known` ones, which are not read."""
-        return dict(distinct_texts(self._current(known), _part_key(), "snapshot_tag"))
+    def parts(self) -> set[str]:
+        """The keys `<time>/<name>` of the parts that readers see."""
+        return set(map(_key_of, self._parts.folders() - set(self.unused_folders())))
+
+    def tags_of(self, parts: Collection[str]) -> dict[str, str]:
+        """The tag of each of these parts. No others are read."""
+        return dict(distinct_texts(_in_parts(self._current(), parts), _part_key(), "snapshot_tag"))
 
     def revised_days(self) -> dict[str, int]:
         """For each date whose rows a revision has changed, the number of the last that did."""
@@ -168,21 +172,18 @@ class HistoryTable:
         return sorted(
             folder
             for folder in self._parts.folders()
-            if "/".join(_partition_of(folder).values()) in retired
-            or not accepted.issuperset(re.findall(_REVISION, folder))
+            if _key_of(folder) in retired or not accepted.issuperset(re.findall(_REVISION, folder))
         )
 
     def _revision(self) -> dict:
-        return self._revisions.latest() or {"accepted": [], "retired": [], "days": {}, "archived": []}
+        untouched = {"accepted": [], "retired": [], "days": {}, "archived": []}
+        return self._revisions.latest() or untouched
 
-    def _current(self, skipped: Collection[str] = ()) -> DataFrame:
+    def _current(self) -> DataFrame:
         revision = self._revision()
         rows = self._parts.read().select(*self._parts.schema.names)
         rows = rows.where(F.regexp_extract("part", _REVISION, 1).isin("", *revision["accepted"]))
-        hidden = ", ".join(f"'{key}'" for key in [*revision["retired"], *skipped])
-        if not hidden:
-            return rows
-        return rows.withColumn("_key", _part_key()).where(f"_key NOT IN ({hidden})").drop("_key")
+        return _in_parts(rows, revision["retired"], "NOT IN") if revision["retired"] else rows
 
     def _of_loads(self, loads: DataFrame) -> DataFrame:
         rows = where_in(self._current(), loads, "snapshot_ts")
@@ -217,5 +218,14 @@ def _part_key() -> Column:
     return F.concat_ws("/", F.col("snapshot_ts").cast("string"), "part")
 
 
+def _in_parts(rows: DataFrame, keys: Collection[str], test: str = "IN") -> DataFrame:
+    listed = ", ".join(f"'{key}'" for key in keys)
+    return rows.withColumn("_key", _part_key()).where(f"_key {test} ({listed})").drop("_key")
+
+
+def _key_of(folder: str) -> str:
+    return "/".join(_partition_of(folder).values())
+
+
 def _partition_of(folder: str) -> dict[str, str]:
     return dict(unquote(name).split("=") for name in folder.split("/")[-2:])

@@ -64,7 +64,8 @@ class LiveLifecycle:
         touched, newest = rows.agg(F.collect_set(bucket), newest.cast("string")).first()
         known = self._state.read(touched) if noted else None
         merged = merge_lifecycle(known, rows, F.lit(None)).drop("exists_in_latest")
-        self._state.write(merged.withColumn("shard", bucket), batch_no, newest=newest, buckets=buckets)
+        sharded = merged.withColumn("shard", bucket)
+        self._state.write(sharded, batch_no, newest=newest, buckets=buckets)
 
 
 class LiveChanges:
@@ -151,7 +152,7 @@ class LiveDomainCounts:
             self._sightings.write(counted.withColumn("shard", F.col("day")), batch_no)
         if not self._counts.includes(batch_no):
             counts = (
-                self._sightings.read(self._sightings.shards_of(batch_no))
+                self._sightings.read(self._sightings.last_written())
                 .groupBy("day", "domain")
                 .agg(
                     F.expr("sum(copies) AS row_count"),

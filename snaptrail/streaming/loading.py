@@ -46,8 +46,7 @@ class SnapshotLoader:
         self._other_tags = set()
         if loaded_elsewhere is not None:
             self._other_tags = {tag for [tag] in distinct_texts(loaded_elsewhere, "snapshot_tag")}
-        self._tags_by_part: dict[str, str] = {}
-        self._revised_days: dict[str, int] = {}
+        self._tags_by_part: dict[str, str | None] = {}
 
     def start(
         self,
@@ -58,15 +57,15 @@ class SnapshotLoader:
         def append(batch: DataFrame, batch_no: int) -> None:
             arrived = batch.select("snapshot_hash", "file", F.lit(batch_no).alias("batch_no"))
             self._files.write(arrived.distinct())
-            if batch_no == self._notes.latest().get("batches", 0):
+            if batch_no >= self._notes.latest().get("batches", 0):
                 noted = self._files.read().where(F.col("batch_no") == batch_no)
                 hashes = [found for [found] in distinct_texts(noted.dropna(), "snapshot_hash")]
-                self._begin_loads(read_entries(), hashes)
+                self._begin_loads(read_entries(), batch_no, hashes)
             loads = [load for *load, first in self._notes.latest()["loads"] if first <= batch_no]
             self._append(batch.drop("file"), loads, batch_no)
 
-        if self._notes.latest():
-            self._begin_loads(read_entries())
+        if note := self._notes.latest():
+            self._begin_loads(read_entries(), note["batches"], None)
         with_files = snapshot_rows.withColumn("file", F.input_file_name())
         return start_batches(with_files, append, self.warehouse.progress_folder(self.name), every)
 
@@ -74,14 +73,14 @@ class SnapshotLoader:
         """The history rows that this loader has appended."""
         return self._history.read_instalments(self.name)
 
-    def _begin_loads(self, entries: DataFrame, arriving: list[str] | None = None) -> None:
+    def _begin_loads(self, entries: DataFrame, batch_no: int, arriving: list[str] | None) -> None:
         """Note the pending picks that have rows, and append those rows from earlier batches.
 
-        A load is noted with the first batch that appends its own rows. `arriving` are the hashes in
+        From `batch_no` on, each batch appends its own rows of them. `arriving` are the hashes in
         that batch, if it is under way.
         """
         noted = self._notes.latest() or {"batches": 0, "arrived": [], "loads": [], "owed": []}
-        earlier, batch_no = set(noted["arrived"]), noted["batches"]
+        earlier = set(noted["arrived"])
         arrived = earlier.union(arriving or ())
         begun = [load for *load, _ in noted["loads"]]
         loaded = self._loaded_tags() - {tag for _, tag, _ in begun}
@@ -102,14 +101,12 @@ class SnapshotLoader:
             self._notes.add(note | {"owed": []})
 
     def _loaded_tags(self) -> set[str]:
-        """Only the parts that are new since the last call are read."""
-        if not self._history.exists():
-            return self._other_tags
-        if (revised_days := self._history.revised_days()) != self._revised_days:
-            self._tags_by_part, self._revised_days = {}, revised_days
-        self._tags_by_part |= self._history.tags_by_part(self._tags_by_part)
+        """The tags that others have loaded. Only parts that are new since last time are read."""
+        parts = {part for part in self._history.parts() if f"-{self.name}-" not in part}
+        if unread := parts - self._tags_by_part.keys():
+            self._tags_by_part |= dict.fromkeys(unread) | self._history.tags_of(unread)
         archived = {tag for _, tag, _ in self._history.archived_loads()}
-        return self._other_tags | archived | set(self._tags_by_part.values())
+        return self._other_tags | archived | {self._tags_by_part[part] for part in parts}
 
     def _rows_before(self, batch_no: int, hashes: list[str]) -> DataFrame:
         is_wanted = (F.col("batch_no") < batch_no) & F.col("snapshot_hash").isin(hashes)
@@ -121,7 +118,8 @@ class SnapshotLoader:
     def _append(self, rows: DataFrame, loads: list[list[str]], label: int | str) -> None:
         # There is at most one load for each entry that the catalog has ever had.
         plan = F.broadcast(rows_from_texts(rows.sparkSession, loads, PROVENANCE_SCHEMA))
-        stamped = rows.join(plan, "snapshot_hash").select(*payload_columns(rows), *PROVENANCE)
+        wanted = rows.where(F.col("snapshot_hash").isin([load[0] for load in loads]))
+        stamped = wanted.join(plan, "snapshot_hash").select(*payload_columns(rows), *PROVENANCE)
         self._history.append_instalment(stamped, self.name, label)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -9,18 +10,20 @@ from pyspark.sql.types import StructType
 from snaptrail.files import Journal
 from snaptrail.sources.warehouse import Warehouse
 
+_NOTES = "_batches"
+
 
 class ShardedState:
     """Rows in shards, such as days. A batch writes new folders for the shards that it changes.
 
-    A note then says which batch holds each shard. So a stop leaves the state as it was, and a batch
-    that is run again can tell that it is already in.
+    A note then says which folder holds each shard. So a stop leaves the state as it was, and a
+    batch that is run again can tell that it is already in.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._spark, self._files = warehouse.spark, warehouse.files
         self.path = warehouse.path(name)
-        self._notes = Journal(self._files, f"{self.path}/_batches")
+        self._notes = Journal(self._files, f"{self.path}/{_NOTES}")
 
     @property
     def properties(self) -> Mapping[str, Any]:
@@ -29,17 +32,17 @@ class ShardedState:
     def includes(self, batch_no: int) -> bool:
         return self._notes.latest().get("batch_no", -1) >= batch_no
 
-    def shards_of(self, batch_no: int) -> list[str]:
-        """The shards that this batch was the last to write."""
-        return [shard for shard, n in self._notes.latest()["shards"].items() if n == batch_no]
+    def last_written(self) -> list[str]:
+        """The shards that the last batch changed."""
+        return self._notes.latest()["written"]
 
     def read(self, shards: Iterable[str] | None = None) -> DataFrame:
         """The rows of some shards, or of all. The folders of other shards are not even listed."""
         if not (note := self._notes.latest()):
             raise FileNotFoundError(f"No batch has been written to {self.path}")
-        writers, schema = note["shards"], StructType.fromJson(note["schema"])
-        wanted = writers if shards is None else writers.keys() & set(shards)
-        return self._spark.read.schema(schema).parquet(*(self._folder(s, writers[s]) for s in wanted))
+        wanted = note["shards"] if shards is None else note["shards"].keys() & set(shards)
+        folders = [self._folder(shard, note["shards"][shard]) for shard in wanted]
+        return self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
 
     def joined_by(self, rows: DataFrame, shards: Iterable[str]) -> DataFrame:
         """`rows` together with what `shards` hold so far."""
@@ -47,25 +50,37 @@ class ShardedState:
 
     def write(self, rows: DataFrame, batch_no: int, **properties: Any) -> None:
         """Replace the shards that `rows` name, as dates or numbers, in their `shard` column."""
-        note, folder = self._notes.latest(), f"{self.path}/batch={batch_no}"
-        writer = rows.hint("rebalance", "shard").write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy="shard")
-        written = {path.rsplit("=", 1)[1]: batch_no for path in self._files.glob(f"{folder}/shard=*")}
+        note, attempt = self._notes.latest(), f"{batch_no}-{uuid4().hex[:8]}"
+        rows.hint("rebalance", "shard").write.parquet(f"{self.path}/{attempt}", partitionBy="shard")
+        written = [path.rsplit("=", 1)[1] for path in self._files.glob(self._folder("*", attempt))]
         for shard in written:
-            self._files.note_own(self._folder(shard, batch_no))
-        writers = note.get("shards", {})
+            self._files.note_own(self._folder(shard, attempt))
+        before = note.get("shards", {})
         self._notes.add(
             {
                 "batch_no": batch_no,
                 "schema": rows.drop("shard").schema.jsonValue(),
-                "shards": writers | written,
-                "replaced": {shard: writers[shard] for shard in written if shard in writers},
+                "shards": before | dict.fromkeys(written, attempt),
+                "written": written,
+                "replaced": {shard: before[shard] for shard in written if shard in before},
                 "properties": properties,
             }
         )
         # Readers have had the time of one batch to finish with these.
-        for shard, writer_no in note.get("replaced", {}).items():
-            self._files.remove_if_own(self._folder(shard, writer_no))
+        for replaced in note.get("replaced", {}).items():
+            self._files.remove_if_own(self._folder(*replaced))
+
+    def unused_folders(self) -> list[str]:
+        """The shards that were replaced, or written by a batch that did not finish."""
+        used = {self._folder(*shard) for shard in self._notes.latest().get("shards", {}).items()}
+        return sorted(set(self._files.glob(self._folder("*", "*"))) - used)
+
+    def _folder(self, shard: str, attempt: str) -> str:
+        return f"{self.path}/{attempt}/shard={shard}"
+
 
-    def _folder(self, shard: str, batch_no: int) -> str:
-        return f"{self.path}/batch={batch_no}/shard={shard}"
+def unused_state_folders(warehouse: Warehouse) -> list[tuple[str, str]]:
+    """The `unused_folders` of all streaming jobs, each with the name of its table."""
+    journals = warehouse.files.glob(f"{warehouse.location}/*/{_NOTES}")
+    names = [path.split("/")[-2] for path in journals]
+    return [(n, folder) for n in names for folder in ShardedState(warehouse, n).unused_folders()]

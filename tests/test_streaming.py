@@ -9,6 +9,7 @@ import pytest
 
 from snaptrail.operators.changes import daily_diff
 from snaptrail.plans.sync import sync
+from snaptrail.plans.vacuum import vacuum
 from snaptrail.schema import HISTORY_SCHEMA
 from snaptrail.sources.listings import RESPONSE_SCHEMA, TAGS_FIELD
 from snaptrail.sources.warehouse import Warehouse
@@ -70,7 +71,8 @@ def test_rows_that_come_before_their_snapshot_is_a_pick_are_not_lost(spark, ware
 
     def start(*entries):
         loader = SnapshotLoader(Warehouse(spark, warehouse.location))
-        return loader.start(watch_snapshots(spark, str(inbox)), partial(entries_of, spark, *entries))
+        catalog = partial(entries_of, spark, *entries)
+        return loader.start(watch_snapshots(spark, str(inbox)), catalog)
 
     early = load("03-02", "abc") + load("03-03 09:00", "e") + load("03-04", "g")
     deliver(exports_of(spark, early), str(inbox))
@@ -167,7 +169,7 @@ def test_a_repeat_in_a_later_batch_adds_a_row_but_no_dataset(spark, warehouse, i
     ]
 
 
-def test_a_tag_is_requested_for_its_earliest_listing_however_late_that_comes(spark, warehouse, inbox):
+def test_a_tag_is_requested_for_its_earliest_listing_even_a_late_one(spark, warehouse, inbox):
     job = PickRequests(warehouse)
 
     def run(response_id, fetched_at, *nodes):
@@ -187,44 +189,52 @@ def test_a_tag_is_requested_for_its_earliest_listing_however_late_that_comes(spa
     assert run(3, "03-03", ("3", noon, "b")) == [("b", "3", 3)]
 
 
-def test_a_small_batch_after_many_reads_and_writes_only_its_own_day(spark, warehouse, monkeypatch):
+@pytest.fixture
+def touched_by(spark, warehouse, monkeypatch):
+    """Runs a batch, and gives the shards that it read and the partitions where it made files."""
+    read, read_state = set(), ShardedState.read
+
+    def noting_read(*arguments):
+        shards = read_state(*arguments)
+        read.update(path.split("/")[-2] for path in shards.inputFiles())
+        return shards
+
+    def run_batch(job, rows, batch_no):
+        before = data_files(warehouse.location)
+        with monkeypatch.context() as patch:
+            patch.setattr(ShardedState, "read", noting_read)
+            job.add_batch(history_of(spark, rows), batch_no)
+        made = data_files(warehouse.location) - before
+        return read, {path.parent.name.split()[0] for path in made}
+
+    return run_batch
+
+
+def test_a_small_batch_after_many_reads_and_writes_only_its_own_day(spark, warehouse, touched_by):
     job, days = LiveDomainCounts(warehouse), [f"03-{n % 25 + 1:02}" for n in range(50)]
     for batch_no, day in enumerate(days):
         job.add_batch(history_of(spark, load(day, "aab")), batch_no)
     # One file per day in each of the two tables, and those that the last batch replaced.
     assert len(data_files(warehouse.location)) == 52
 
-    read, written = touched_by(job, history_of(spark, load("03-07", "c")), 50, warehouse, monkeypatch)
+    read, written = touched_by(job, load("03-07", "c"), 50)
     assert read == written == {"shard=2022-03-07"}
     assert job.read().where("datasets = 3").collect() == [(at("03-07").date(), None, 7, 0, 3)]
+    assert [leftover.is_removed for leftover in vacuum(warehouse)] == [True, True]
+    assert job.read().count() == 25
 
 
-def test_a_small_batch_changes_only_the_days_around_it(spark, warehouse, monkeypatch):
+def test_a_small_batch_changes_only_the_days_around_it(spark, warehouse, touched_by):
     job = LiveChanges(warehouse, grains=())
     job.add_batch(history_of(spark, *(load(f"03-{day:02}", "ab") for day in range(1, 30))), 0)
-    read, written = touched_by(job, history_of(spark, load("03-07", "c")), 1, warehouse, monkeypatch)
+    read, written = touched_by(job, load("03-07", "c"), 1)
     assert read == {f"shard=2022-03-0{day}" for day in (6, 7, 8)}
     assert written == {"shard=2022-03-07", "day=2022-03-07", "day=2022-03-08"}
 
 
-def test_a_small_batch_changes_only_its_bucket_of_ids(spark, warehouse, monkeypatch):
+def test_a_small_batch_changes_only_its_bucket_of_ids(spark, warehouse, touched_by):
     job = LiveLifecycle(warehouse)
     job.add_batch(history_of(spark, load("03-01", map(str, range(500)))), 0)
-    read, written = touched_by(job, history_of(spark, load("03-02", "7")), 1, warehouse, monkeypatch)
+    read, written = touched_by(job, load("03-02", "7"), 1)
     assert read == written and len(read) == 1
     assert dict(job.read().groupBy("exists_in_latest").count().collect()) == {True: 1, False: 499}
-
-
-def touched_by(job, rows, batch_no, warehouse, monkeypatch):
-    """The shards that a batch reads, and the partitions in which it makes files."""
-    read, before, read_state = set(), data_files(warehouse.location), ShardedState.read
-
-    def noting_read(*arguments):
-        shards = read_state(*arguments)
-        read.update(path.split("/")[-2] for path in shards.inputFiles())
-        return shards
-
-    with monkeypatch.context() as patch:
-        patch.setattr(ShardedState, "read", noting_read)
-        job.add_batch(rows, batch_no)
-    return read, {path.parent.name.split()[0] for path in data_files(warehouse.location) - before}
