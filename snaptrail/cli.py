@@ -160,7 +160,8 @@ def _present(result: DataFrame, options: Namespace) -> None:
 
 def _print_leftovers(leftovers: list[Leftover]) -> None:
     for leftover in leftovers:
-        print("removed" if leftover.is_removed else "kept", leftover.size, leftover.folder, sep="\t")
+        outcome = "removed" if leftover.is_removed else "kept"
+        print(outcome, leftover.size, leftover.folder, sep="\t")
 
 
 def _export_tasks(spark: SparkSession, options: Namespace) -> DataFrame | None:

@@ -37,8 +37,9 @@ def ordered_row(columns: Sequence[str]) -> Column:
 
 def distinct_texts(rows: DataFrame, *columns: str | Column) -> list[list[str]]:
     """Fetch the few distinct values of `columns` as text, in order, for keeping in a note."""
-    texts = rows.select(*columns).distinct()
-    return sorted(map(list, texts.select([texts[n].cast("string") for n in range(len(columns))]).collect()))
+    values = rows.select(*columns).distinct()
+    texts = values.select([values[n].cast("string") for n in range(len(columns))])
+    return sorted(map(list, texts.collect()))
 
 
 def rows_from_texts(

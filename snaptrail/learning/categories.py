@@ -79,14 +79,14 @@ def _best_labels(datasets: DataFrame, weights: DataFrame) -> DataFrame:
     common = F.broadcast(common.select("word"))
 
     mentions = datasets.selectExpr("id", "size(words) AS length", "explode(words) AS word")
-    rare_weights = weights.join(common, "word", "left_anti")
-    rare = look_up(mentions.join(common, "word", "left_anti"), rare_weights, "word", rare_weights.count())
-    common_weights = weights.join(common, "word").selectExpr("word", "(label, base, weight) AS wide")
+    narrow = weights.join(common, "word", "left_anti")
+    rare = look_up(mentions.join(common, "word", "left_anti"), narrow, "word", narrow.count())
+    wide = weights.join(common, "word").selectExpr("word", "(label, base, weight) AS wide")
     scores = (
         mentions.join(common, "word")
         .unionByName(rare, allowMissingColumns=True)
         .repartition("id")
-        .join(F.broadcast(common_weights), "word", "left")
+        .join(F.broadcast(wide), "word", "left")
         .selectExpr("id", "length", "coalesce(wide, (label, base, weight)) AS vote")
         .groupBy("id", F.col("vote.label").alias("label"))
         # Partial sums come in any order, which must not decide a tie.

@@ -61,9 +61,9 @@ def look_up(
 
 def narrow_rows(table: DataFrame) -> int:
     """The size of a stashed table with text of any length, as a number of narrow rows."""
-    sizes = [f"ifnull(octet_length(`{name}`), 0L)" for name, kind in table.dtypes if kind == "string"]
-    rows = f"sum(1 + ({' + '.join(['0', *sizes])}) DIV {NARROW_ROW_BYTES})"
-    return table.selectExpr(rows).first()[0] or 0
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    size = " + ".join(["0L", *(f"ifnull(octet_length(`{name}`), 0)" for name in texts)])
+    return table.selectExpr(f"sum(1 + ({size}) DIV {NARROW_ROW_BYTES})").first()[0] or 0
 
 
 def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -88,11 +88,10 @@ def compact_history(warehouse: Warehouse, file_rows: int = ROWS_PER_TASK) -> lis
 
 
 def count_files(rows: DataFrame) -> DataFrame:
-    """Each load's `row_count` in a scan of stored rows, and the number of `files` that hold them."""
-    by_file = rows.select(*PROVENANCE, F.input_file_name().alias("file")).groupBy(*PROVENANCE, "file")
-    return by_file.count().groupBy(*PROVENANCE).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("files")
-    )
+    """Each load's `row_count` in a scan of stored rows, and the number of `files` with them."""
+    by_file = rows.withColumn("file", F.input_file_name()).groupBy(*PROVENANCE, "file").count()
+    totals = F.sum("count").alias("row_count"), F.count("*").alias("files")
+    return by_file.groupBy(*PROVENANCE).agg(*totals)
 
 
 def _days_to_keep(days: Sequence[date], recent_days: int) -> set[date]:

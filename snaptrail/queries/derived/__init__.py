@@ -102,13 +102,11 @@ def nightly_recovery(spark: SparkSession, data_dir: str, first_cap: int = 5) ->
     data = DataFolder(spark, data_dir)
     target = data.warehouse_with_history().location
     reports = []
-    nights = [(first_cap, data.export_tasks), (None, data.export_tasks), (None, None)]
-    for night, (cap, attempts) in enumerate(nights, 1):
+    failing = {"export_tasks": data.export_tasks}
+    for night, limits in enumerate([failing | {"max_snapshots": first_cap}, failing, {}], 1):
         warehouse, stopped_at = Warehouse(spark, target), None
         try:
-            build.nightly_refresh(
-                data.entries, data.snapshot_rows, warehouse, max_snapshots=cap, export_tasks=attempts
-            )
+            build.nightly_refresh(data.entries, data.snapshot_rows, warehouse, **limits)
         except ExportFailed as stop:
             log.error("Night %d failed. %s", night, stop)
             stopped_at = stop.snapshot_hash

@@ -26,7 +26,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def run_report(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Run any query that needs only the history on the warehouse `target`, changing nothing there."""
+    """Run a query that needs only the history on the warehouse `target`, without changing it."""
     if name not in all_queries():
         raise ValueError(f"There is no report named {name!r}")
     if not Warehouse(spark, target).history.exists():

@@ -76,7 +76,7 @@ class Table:
         properties: Mapping[str, Any] | None = None,
         n_rows: int | None = None,
     ) -> None:
-        """Create or replace the table. Files are named in the order `order_by`, sized by `n_rows`."""
+        """Create or replace the table. Files follow the order `order_by`, sized by `n_rows`."""
         colour = self._idle_colour()
         folder = f"{self.path}/{colour}"
         if not self._files.exists(folder):

@@ -113,7 +113,8 @@ def test_a_report_reads_what_was_loaded(spark, run, warehouse, data_dir, expecte
     run("adopt", data_dir / "dataset_history.parquet")
     stored = set(local_path(warehouse.location).rglob("*"))
     run("report", "change_feed", "--format=parquet", "--output", tmp_path / "feed")
-    assert bag(spark.read.parquet(str(tmp_path / "feed"))) == bag(expected("change_feed").fetchall())
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    assert bag(feed) == bag(expected("change_feed").fetchall())
     assert set(local_path(warehouse.location).rglob("*")) == stored
     for needs_more in ("ledger_audit", "no_such_report"):
         run("report", needs_more, status=1)
@@ -125,8 +126,8 @@ def test_a_history_can_be_compacted_retracted_and_archived(run, warehouse, data_
     run("compact")
     assert "Withdrew 0" not in run("retract", catalog)
     assert "Archived 0" not in run("archive", "--recent-days=7")
-    tables = map(warehouse.history_table, ["dataset_history", "retracted_history", "archived_history"])
-    assert sum(table.read().count() for table in tables) == total
+    names = ["dataset_history", "retracted_history", "archived_history"]
+    assert sum(warehouse.history_table(name).read().count() for name in names) == total
 
 
 def test_any_query_can_be_run_by_name(spark, data_dir, capsys):

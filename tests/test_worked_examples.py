@@ -54,7 +54,11 @@ EXPECTED = {
             ("month", "03-01", "c", True, "C", True),
         ],
     ),
-    "weekly_domain_digest": ("true", "*", [("02-28", "y", 3, 3, 1, 2), ("03-14", "y", 1, 0, 2, -1)]),
+    "weekly_domain_digest": (
+        "true",
+        "*",
+        [("02-28", "y", 3, 3, 1, 2), ("03-14", "y", 1, 0, 2, -1)],
+    ),
     "monthly_top_domains": (
         "true",
         "*",
@@ -130,7 +134,8 @@ def brief(value):
 @pytest.fixture
 def run(spark, tmp_path):
     def run_query(name, history, rows="true", columns="*", **tables):
-        result = all_queries()[name](spark, write_tables(tmp_path, dataset_history=history, **tables))
+        folder = write_tables(tmp_path, dataset_history=history, **tables)
+        result = all_queries()[name](spark, folder)
         return bag(map(brief, row) for row in result.where(rows).select(columns.split()).collect())
 
     return run_query
@@ -188,12 +193,13 @@ def test_freshness_at_its_limits(run):
     ages = [("a", 30), ("a", 99), ("b", 31), ("b", -1), ("c", 365), ("d", 366), ("e", -0.1)]
     rows = [row for one, age in ages for row in on("x", one, updated_at=now - timedelta(age))]
     history = load("03-14 12:00", [*rows, "f", None]) + load("03-14", on("x", "g"))
-    assert run("domain_freshness", history) == bag([("x", 5, 1, 1, 1, 198), (None, 1, 1, 0, 0, None)])
+    expected = [("x", 5, 1, 1, 1, 198), (None, 1, 1, 0, 0, None)]
+    assert run("domain_freshness", history) == bag(expected)
 
 
 def test_a_dataset_is_overdue_only_beyond_twice_its_median_gap(run):
     updates = {"a": [1, 2, 2, 5], "b": [2, 3, 4], "c": [1, 2, 20], "gone": [1, 2, 3, 8]}
-    rows = [{"id": one, "updated_at": datetime(2022, 3, d)} for one in updates for d in updates[one]]
+    rows = [{"id": n, "updated_at": datetime(2022, 3, day)} for n in updates for day in updates[n]]
     assert run("update_cadence", load("03-08", rows) + load("03-09", "abc")) == bag(
         [
             ("a", 3, "03-05", 172_800, False),
@@ -205,9 +211,8 @@ def test_a_dataset_is_overdue_only_beyond_twice_its_median_gap(run):
 
 def test_only_links_that_went_out_of_use_are_redirected(run):
     links = {"03-01": ["old", "q"], "03-02": ["old", None], "03-03": ["q", "p"], "03-04": [None]}
-    history = [
-        row for day in links for link in links[day] for row in load(day, on("x", ["a", None], link=link))
-    ]
+    loads = [load(day, on("x", ["a", None], link=link)) for day in links for link in links[day]]
+    history = [row for rows in loads for row in rows]
     assert run("link_redirects", history) == bag([("a", "old", "p", "03-02")])
 
 
