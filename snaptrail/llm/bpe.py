@@ -60,7 +60,9 @@ class Tokenizer:
     def decode(self, ids: np.ndarray) -> str:
         """The text of `ids`. Unknown ids are skipped, and broken characters become U+FFFD."""
         ids = ids[(ids >= 0) & (ids < len(self._sizes))]
-        return self._merger.decode(ids[self._sizes[ids] > 0].tolist())
+        ids = ids[self._sizes[ids] > 0]
+        parts = (ids[at : at + _BATCH_TOKENS].tolist() for at in range(0, len(ids), _BATCH_TOKENS))
+        return b"".join(map(self._merger.decode_bytes, parts)).decode(errors="replace")
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text, given the ids of its consecutive parts."""
