@@ -7,86 +7,118 @@ fragment whose anchor no other document has cannot repeat, and its text need not
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from math import ceil, log
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snaptrail.llm.batches import (
-    GOLDEN,
-    Batches,
-    flat_bytes,
-    mix,
-    owners,
-    ranges,
-    runs,
-    slices,
-    whole_groups,
-)
+from snaptrail.llm.batches import GOLDEN, Batches, flat_bytes, mix, owners, ranges, runs, slices
+from snaptrail.operators.balance import task_count
 
 MAX_FRAGMENT_WINDOWS = 21
 BUCKET_TEXT_BYTES = 4 << 20
+MAX_FAN_OUT = 16_384
+_MAX_TASK_BUCKETS = 64
 _PACK_BYTES = 4 << 20
 _SCAN_BYTES = 1 << 16
 # An anchor that one task sees more often than this is kept without asking, and spread out.
 _COMMON = 8
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _FRAGMENT = np.dtype(
-    [("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<i8"), ("common", "?")]
+    [("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<i8"), ("role", "u1")]
 )
+# The roles of a common anchor's fragments: the first tells its bucket, the others may go anywhere.
+_WITNESS, _SPARE = 1, 2
+_PACK_COLUMNS = "bucket INT, pack BINARY"
 
 
 def shared_fragments(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
     """`doc_id`, `start`, `length` and `anchor` of all fragments that may be in another document.
 
     `texts` has a non-null `doc_id` and binary `text`, about `total_bytes` in all. Fragments are
-    shuffled in packs, one per bucket of anchors, at about a byte for each byte of text.
+    shuffled in packs, one per bucket of anchors, at about a byte for each byte of text. With more
+    than `MAX_FAN_OUT` buckets they travel in several hops, so that packs do not become tiny.
     """
-    pack = partial(_pack, window=window, buckets=total_bytes // BUCKET_TEXT_BYTES + 1)
-    return (
-        # A repeated attempt of a task must find the same anchors common, so the order is fixed.
-        texts.select("doc_id", "text")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(pack, "bucket BIGINT, pack BINARY")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_sift, "doc_id BIGINT, start INT, length INT, anchor BIGINT")
+    needed = total_bytes // BUCKET_TEXT_BYTES + 1
+    tasks = max(min(needed, task_count(texts, None)), needed // _MAX_TASK_BUCKETS)
+    buckets = tasks * ceil(needed / tasks)
+    hops = max(ceil(log(buckets, MAX_FAN_OUT)), 1)
+    first, *later = (
+        partial(_packs, buckets=buckets, spread=ceil(buckets ** (1 / hops)) ** hops_left)
+        for hops_left in reversed(range(hops))
     )
 
+    def delivered(packs: DataFrame) -> DataFrame:
+        return packs.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+
+    # A repeated attempt of a task must find the same anchors common, so the order is fixed.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    packs = ordered.mapInArrow(partial(_send, window=window, pack=first), _PACK_COLUMNS)
+    for pack in later:
+        packs = delivered(packs).mapInArrow(partial(_forward, pack=pack), _PACK_COLUMNS)
+    return delivered(packs).mapInArrow(_sift, "doc_id BIGINT, start INT, length INT, anchor BIGINT")
 
-def _pack(batches: Batches, window: int, buckets: int) -> Batches:
+
+def _send(batches: Batches, window: int, pack: Callable) -> Batches:
     for batch in slices(batches, "text", _PACK_BYTES):
-        found = np.concatenate([np.empty(0, _FRAGMENT), *_fragments(batch, window)])
-        order = np.argsort(found["anchor"], kind="stable")
-        sizes = runs(found["anchor"][order])[1]
-        found["common"][order] = np.repeat(sizes > _COMMON, sizes)
-        # The first fragment of a common anchor still goes to its bucket, as a witness.
-        bucket = found["anchor"].copy()
-        bucket[order] += ranges(0, sizes) * found["common"][order]
-        bucket = (bucket % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts, sizes = runs(bucket[order])
-        # Laid out byte plane by byte plane, the high bytes compress to nothing in the shuffle.
-        rows = found.view(np.uint8).reshape(-1, _FRAGMENT.itemsize).take(order, axis=0)
-        packs = [rows[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
-        numbers = bucket[order[starts]].astype(np.int64)
-        yield pa.record_batch({"bucket": numbers, "pack": pa.array(packs, pa.binary())})
+        found = np.frombuffer(bytearray().join(_fragments(batch, window)), _FRAGMENT)
+        anchors = found["anchor"].copy()
+        ordered = np.sort(anchors)
+        starts, sizes = runs(ordered)
+        common = np.flatnonzero(pc.is_in(anchors, pa.array(ordered[starts[sizes > _COMMON]])))
+        found["role"][common] = _SPARE
+        found["role"][common[np.unique(anchors[common], return_index=True)[1]]] = _WITNESS
+        yield pack(found, int(_lots(found[:1]).sum()))
+
+
+def _forward(batches: Batches, pack: Callable) -> Batches:
+    return (pack(found, bucket) for bucket, found in _unpacked(batches))
 
 
 def _sift(batches: Batches) -> Batches:
-    for batch in whole_groups(slices(batches, "pack"), "bucket"):
-        packs = (np.frombuffer(pack.as_buffer(), np.uint8) for pack in batch["pack"])
-        rows = b"".join(pack.reshape(_FRAGMENT.itemsize, -1).T.tobytes() for pack in packs)
-        found = np.frombuffer(rows, _FRAGMENT)
+    for _, found in _unpacked(batches):
         order = np.argsort(found["anchor"])
         starts, sizes = runs(found["anchor"][order])
         docs = found["doc_id"][order]
         shared = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        shared |= np.logical_or.reduceat(found["common"][order], starts)
+        shared |= np.maximum.reduceat(found["role"][order], starts) >= _WITNESS
         kept = np.sort(order[np.repeat(shared, sizes)])
         yield pa.record_batch({name: found[name][kept] for name in _FRAGMENT.names[:-1]})
 
 
+def _packs(found: np.ndarray, sender: int, buckets: int, spread: int) -> pa.RecordBatch:
+    """Address each fragment to the one that `sender` picks of the `spread` buckets near its own."""
+    home, spare = found["anchor"].copy(), found["role"] == _SPARE
+    home[spare] = _lots(found[spare])
+    group = (home % buckets // spread).astype(np.min_scalar_type(buckets // spread))
+    order = np.argsort(group, kind="stable")
+    starts, sizes = runs(group[order])
+    # Laid out byte plane by byte plane, the high bytes compress to nothing in the shuffle.
+    rows = found.view(np.uint8).reshape(-1, _FRAGMENT.itemsize).take(order, axis=0)
+    packs = [rows[at : at + size].T.copy().tobytes() for at, size in zip(starts, sizes)]
+    numbers = group[order[starts]].astype(np.int32) * spread + sender % spread
+    return pa.record_batch({"bucket": numbers, "pack": pa.array(packs, pa.binary())})
+
+
+def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket's number and fragments, from packs in the order of their buckets."""
+    packs = (pack for batch in batches for pack in zip(batch["bucket"].to_pylist(), batch["pack"]))
+    for bucket, own in groupby(packs, itemgetter(0)):
+        planes = (np.frombuffer(pack.as_buffer(), np.uint8) for _, pack in own)
+        rows = [part.reshape(_FRAGMENT.itemsize, -1).T.ravel() for part in planes]
+        yield bucket, np.concatenate(rows).view(_FRAGMENT)
+
+
+def _lots(found: np.ndarray) -> np.ndarray:
+    """An evenly spread number for each fragment, by its place in the corpus."""
+    places = found["doc_id"].astype(np.uint64) * GOLDEN + found["start"].astype(np.uint64)
+    return mix(places) >> 16
+
+
 def _fragments(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
     """The fragments of a batch's texts. Every window of a text is in exactly one of them."""
     data, offsets = flat_bytes(batch["text"])

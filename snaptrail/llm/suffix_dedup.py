@@ -34,6 +34,7 @@ from snaptrail.scratch import scratch_path
 
 WINDOW_BYTES = 50
 COLLECTION_FRAGMENTS = 100_000
+_CROWD_SAMPLE = 1_000
 # The seed of Spark's xxhash64, by which a document recognises its own fragments.
 _SPARK_SEED = 42
 
@@ -72,13 +73,14 @@ def remove_repeats(
 def _mark_suspects(texts: DataFrame, window: int) -> DataFrame:
     """Add whether a text `is_copy` of an earlier one as a whole, or else its `suspects`."""
     can_repeat = F.col("doc_id").isNotNull() & (F.length("text") >= window)
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = stage(texts.where(can_repeat).selectExpr("doc_id", "digest", "length(text) AS size"))
+    texts = texts.withColumn("variant", F.xxhash64("text"))
+    described = ["doc_id", "variant", "unhex(sha2(text, 256)) AS digest", "length(text) AS size"]
+    digests = stage(texts.where(can_repeat).selectExpr(*described))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     firsts = stage(firsts.where("n > 1"))
     copies = look_up(digests, firsts, "digest", firsts.count()).where("doc_id > first")
-    copies = stage(copies.selectExpr("doc_id", "digest", "true AS is_copy").distinct())
-    flagged = texts.join(broadcast_if_small(copies), ["doc_id", "digest"], "left").drop("digest")
+    copies = stage(copies.selectExpr("doc_id", "variant", "true AS is_copy").distinct())
+    flagged = texts.join(broadcast_if_small(copies), ["doc_id", "variant"], "left").drop("variant")
 
     total_bytes = digests.selectExpr("coalesce(sum(size), 0)").first()[0]
     suspects = stage(
@@ -112,8 +114,10 @@ def _judge_fragments(marked: DataFrame, window: int, collection_fragments: int)
         .groupBy("anchor", "text")
         .agg(F.min("doc_id").alias("owner"))
     )
-    sizes = fragments.groupBy("anchor").count()
-    crowded = stage(sizes.where(F.col("count") > collection_fragments).select("anchor"))
+    # Both ways of judging are exact, so an estimate is enough to choose between them.
+    share = min(1.0, _CROWD_SAMPLE / collection_fragments)
+    sizes = fragments.select("anchor").sample(share, seed=0).groupBy("anchor").count()
+    crowded = stage(sizes.where(F.col("count") > share * collection_fragments).select("anchor"))
 
     folder = scratch_path(spark, "piles")
     compare = partial(

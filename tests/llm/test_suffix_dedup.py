@@ -14,7 +14,7 @@ from snaptrail.llm.collection_bwt import sorted_suffixes
 from snaptrail.llm.queries import read_table, repeated_passages
 from snaptrail.llm.suffix_dedup import COLLECTION_FRAGMENTS, remove_repeats
 from tests.llm.corpus import ODD_DOCS, docs_of, prose
-from tests.support import bag
+from tests.support import bag, losing_shuffle_files
 
 
 def removals(docs, window):
@@ -56,7 +56,8 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path, alphabet, pile_s
     ids=["usual", "crowded anchors", "short window"],
 )
 def test_exactly_the_bytes_of_earlier_windows_go(spark, monkeypatch, window, collection):
-    monkeypatch.setattr("snaptrail.llm.anchors.BUCKET_TEXT_BYTES", 30_000)
+    monkeypatch.setattr("snaptrail.llm.anchors.BUCKET_TEXT_BYTES", 10_000)
+    monkeypatch.setattr("snaptrail.llm.anchors.MAX_FAN_OUT", 4)
     random = Random(0)
     shared = "".join(random.choices("abcdefgh ", k=300))
     docs = [
@@ -80,10 +81,12 @@ def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).isEmpty()
 
 
-def test_the_sample_documents(spark, data_root):
+def test_the_sample_documents_while_shuffle_files_get_lost(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert bag(repeated_passages(spark, folder)) == bag(
+    with losing_shuffle_files(spark):
+        found = bag(repeated_passages(spark, folder))
+    assert found == bag(
         (n, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for n, size, spans, kept in removals(docs, 50)
     )
