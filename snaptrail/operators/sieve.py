@@ -18,8 +18,8 @@ from snaptrail.operators.calendar import Calendar, on_days
 
 # The filter is a table of blocks, each of eight 64-bit words. A key sets six bits of one word.
 BLOCK_WORDS = 8
-# At most 64 MB of bits are ever broadcast.
-MAX_BLOCKS = 1_000_000
+# At most 64 MB of bits are ever broadcast. Up to 1 MB costs too little to be saved on.
+MAX_BLOCKS, FREE_BLOCKS = 1_000_000, 16_000
 # At this load one unwanted row in seven gets through. The share falls with the cube of the load.
 MAX_KEYS_PER_BLOCK = 95
 
@@ -58,7 +58,7 @@ def _flag(
 
     # Each key is probed once per day, so a longer calendar gets a lighter load.
     load = MAX_KEYS_PER_BLOCK / len(keys) ** (1 / 3)
-    blocks = min(int(sum(keys.values()) / load) + 1, MAX_BLOCKS)
+    blocks = min(int(sum(keys.values()) / load) + FREE_BLOCKS, MAX_BLOCKS)
     words = ", ".join(f"bit_or(if(_word = {word}, _mask, 0))" for word in range(BLOCK_WORDS))
     bloom = (
         _with_position(wanted.where(~is_whole), on, blocks)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.times import day_of, newest_first
 from snaptrail.operators.balance import gather_if_scattered, sort_evenly
+from snaptrail.operators.joins import broadcast_if_small
 from snaptrail.operators.ledger import stamp
 from snaptrail.operators.picking import least_row
 from snaptrail.operators.quality import reconcile_loads
 from snaptrail.operators.sieve import flag_candidates
+from snaptrail.operators.snapshots import rows_of
 from snaptrail.schema import PROVENANCE
 from snaptrail.scratch import stash
 from snaptrail.sources.history_table import HistoryTable
@@ -34,36 +36,41 @@ def dedupe_history(history: DataFrame, clean: HistoryTable, quarantine: HistoryT
     Most ids occur once per load. Their rows go straight from the scan to the files, and only rows
     that may be repeats are shuffled.
     """
-    loads = stash(_first_load_of_each_date(history))
-    reason = F.when(F.isnull("is_kept"), "other load").when(F.isnull("id"), "null id")
-    # `loads` has one row per date.
-    judged = history.join(
-        F.broadcast(loads.withColumn("is_kept", F.lit(True))), list(PROVENANCE), "left"
-    ).select(*history.columns, reason.alias("reason"))
-    eligible = judged.where("reason IS NULL").drop("reason")
-    repeated = stash(eligible.groupBy(*_ID_IN_LOAD).count().where("count > 1"))
-
-    flagged = flag_candidates(eligible, repeated, _ID_IN_LOAD)
-    winners, losers = _settle_repeats(flagged.where("is_candidate").drop("is_candidate"))
-    unrepeated = flagged.where("NOT is_candidate").drop("is_candidate")
+    loads = stash(_loads_by_date(history))
+    firsts = _rows_of_loads(history, loads.where("place = 1"))
+    others = _rows_of_loads(history, loads.where("place > 1"))
+    named = firsts.where("id IS NOT NULL")
+    repeated = stash(named.groupBy(*_ID_IN_LOAD).count().where("count > 1"))
+
+    flagged = flag_candidates(firsts, repeated, _ID_IN_LOAD)
+    is_doubtful = F.expr("is_candidate OR id IS NULL")
+    winners, losers = _settle_repeats(flagged.where(is_doubtful).drop("is_candidate"))
+    unrepeated = flagged.where(~is_doubtful).drop("is_candidate")
     clean.append(gather_if_scattered(unrepeated).unionByName(winners))
-    ineligible = gather_if_scattered(judged.where("reason IS NOT NULL"))
-    quarantine.append(ineligible.unionByName(losers.withColumn("reason", F.lit("repeated id"))))
+    passed_over = gather_if_scattered(others).withColumn("reason", F.lit("other load"))
+    reason = F.expr("if(id IS NULL, 'null id', 'repeated id')")
+    quarantine.append(passed_over.unionByName(losers.withColumn("reason", reason)))
 
 
-def _first_load_of_each_date(history: DataFrame) -> DataFrame:
+def _loads_by_date(history: DataFrame) -> DataFrame:
+    """Each load with its `place` among those of its date."""
     in_order = Window.partitionBy(day_of()).orderBy(
         "snapshot_ts", "snapshot_hash", F.desc("snapshot_tag")
     )
-    loads = history.select(*PROVENANCE).distinct()
-    return loads.withColumn("place", F.row_number().over(in_order)).where("place = 1").drop("place")
+    return history.select(*PROVENANCE).distinct().withColumn("place", F.row_number().over(in_order))
+
+
+def _rows_of_loads(history: DataFrame, loads: DataFrame) -> DataFrame:
+    rows = rows_of(history, loads).join(broadcast_if_small(loads), list(PROVENANCE), "left_semi")
+    return rows.select(*history.columns)
 
 
 def _settle_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row for each id in a load, and all the others."""
     # Once stashed, the numbers are fixed. They tell copies apart and make a join key without skew.
     numbered = stash(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    winners = stash(least_row(numbered, _ID_IN_LOAD, newest_first("updated_at")))
+    named = numbered.where("id IS NOT NULL")
+    winners = stash(least_row(named, _ID_IN_LOAD, newest_first("updated_at")))
     losers = numbered.join(winners, "row_no", "left_anti")
     return _gathered_by_load(winners), _gathered_by_load(losers)
 

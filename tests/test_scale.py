@@ -148,7 +148,8 @@ def test_the_tasks_of_a_build_follow_its_rows(data, warehouse, monkeypatch):
 
 
 @pytest.mark.parametrize("days", [70, 1_000])
-def test_the_rows_fetched_per_id_do_not_grow_with_the_calendar(spark, days):
+def test_the_rows_fetched_per_id_do_not_grow_with_the_calendar(spark, monkeypatch, days):
+    monkeypatch.setattr(sieve, "FREE_BLOCKS", 1)
     ids = 2_000
     history = (
         spark.range(ids * days)
