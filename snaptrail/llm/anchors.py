@@ -23,7 +23,7 @@ MAX_FRAGMENT_WINDOWS = 21
 BUCKET_TEXT_BYTES = 4 << 20
 MAX_FAN_OUT = 16_384
 _MAX_TASK_BUCKETS = 64
-_PACK_BYTES = 4 << 20
+_PACK_BYTES = 5 << 20
 _SCAN_BYTES = 1 << 16
 # An anchor that one task sees more often than this is kept without asking, and spread out.
 _COMMON = 8

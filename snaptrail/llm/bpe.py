@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.llm.batches import Batches, list_array, offsets_of, portions, slices
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_id, doc_key, doc_text
-from snaptrail.llm.staging import share
+from snaptrail.llm.staging import limit_batches, share
 
 LEAF_CHARS = 32_768
 _BATCH_TOKENS = 1 << 19
@@ -114,6 +114,7 @@ def encode(
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
+    limit_batches(docs.sparkSession)
     shared = share(docs.sparkSession, tokenizer)
     columns = "doc_id BIGINT, ids ARRAY<INT>" + (", decoded STRING" if round_trip else "")
 
@@ -171,6 +172,7 @@ def encode(
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The `doc_id` and `text` of every row of `ids`. Null lists and null ids give no text."""
+    limit_batches(encoded.sparkSession)
     shared = share(encoded.sparkSession, tokenizer)
 
     def decode_rows(batches: Batches) -> Batches:

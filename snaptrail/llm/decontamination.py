@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.llm.batches import GOLDEN, Batches, list_array, offsets_of, owners, ranges, slices
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_key, doc_text, keyed_rows
-from snaptrail.llm.staging import share, stage, stage_result
+from snaptrail.llm.staging import limit_batches, share, stage, stage_result
 from snaptrail.llm.wand import BlockMaxIndex
 from snaptrail.llm.words import Words
 from snaptrail.operators.joins import broadcast_if_small, union_all
@@ -63,6 +63,7 @@ def find_leaks(
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(doc_key(), doc_text())
 
     def best_passages() -> DataFrame:

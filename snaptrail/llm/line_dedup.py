@@ -32,7 +32,7 @@ from snaptrail.llm.batches import (
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_key, doc_text, keyed_rows, let, once_per_doc
 from snaptrail.llm.edit_similarity import is_similar
 from snaptrail.llm.hamming import hamming_groups, majority_bits
-from snaptrail.llm.staging import stage, stage_result
+from snaptrail.llm.staging import limit_batches, stage, stage_result
 from snaptrail.llm.words import Words
 from snaptrail.operators.graph import connected_components
 from snaptrail.operators.joins import broadcast_if_small, look_up
@@ -100,6 +100,7 @@ def repeated_lines(
             )
         )
 
+    limit_batches(docs.sparkSession)
     return stage_result(docs.sparkSession, removed_lines)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snaptrail.llm.batches import Batches, slices
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_key, doc_text, keyed_rows, once_per_doc
 from snaptrail.llm.hamming import hamming_groups, majority_bits
-from snaptrail.llm.staging import stage, stage_result
+from snaptrail.llm.staging import limit_batches, stage, stage_result
 from snaptrail.operators.joins import look_up
 
 SHINGLE_WORDS = 3
@@ -59,6 +59,7 @@ def drop_near_copies(
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The `doc` key and `fingerprint` of every row."""
+    limit_batches(docs.sparkSession)
     return docs.select(doc_key(), doc_text().cast("binary").alias("text")).mapInArrow(
         partial(_fingerprint_batches, width=shingle_words),
         f"doc {DOC_KEY_TYPE}, fingerprint BIGINT",

@@ -1,4 +1,4 @@
-"""Ways to hand data from one Spark job to the next while keeping little of it on disk."""
+"""Ways to hand data to the next Spark job or to Python tasks, using little disk and memory."""
 
 import pickle
 from collections.abc import Callable, Iterator
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snaptrail.scratch import scratch_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -38,6 +39,16 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send 4 MB at a time to Python tasks, unless the session has a limit of its own.
+
+    The default is 64 MB, and each task holds several copies outside the heap. The setting changes
+    no result. It stays, because an operator's result may be computed only later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))

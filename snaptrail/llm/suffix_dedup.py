@@ -28,7 +28,7 @@ from snaptrail.llm.batches import (
 )
 from snaptrail.llm.collection_bwt import sorted_suffixes
 from snaptrail.llm.columns import doc_id
-from snaptrail.llm.staging import stage, stage_result
+from snaptrail.llm.staging import limit_batches, stage, stage_result
 from snaptrail.operators.joins import broadcast_if_small, look_up
 from snaptrail.scratch import scratch_path
 
@@ -55,6 +55,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("window must be positive")
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(doc_id(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     marked = stage_result(spark, lambda: _mark_suspects(texts, window))
     verdicts = stage_result(spark, lambda: _judge_fragments(marked, window, collection_fragments))

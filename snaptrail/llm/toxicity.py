@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.llm.batches import GOLDEN, Batches, HashIndex, owners, slices
 from snaptrail.llm.columns import doc_id, doc_text
-from snaptrail.llm.staging import share, stage
+from snaptrail.llm.staging import limit_batches, share, stage
 from snaptrail.llm.words import Words
 from snaptrail.operators.joins import broadcast_if_small
 from snaptrail.scratch import scratch_scope
@@ -82,6 +82,7 @@ def fit(docs: DataFrame, labels: DataFrame, class_bytes: int = CLASS_BYTES) -> T
     of a text count once, as toxic if half their labels say so. Unless both classes have examples,
     every text gets the same score, the smoothed share of toxic examples.
     """
+    limit_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels, class_bytes))
         unseen = F.pmod("digest", F.lit(_CALIBRATION_FOLDS)) == 0
@@ -99,6 +100,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, so null and repeated ids make no difference. A text that
     is null or has no words has no `evidence` either way and gets the curve's value for that.
     """
+    limit_batches(docs.sparkSession)
     logit = model.slope * F.col("evidence") + model.intercept
     scored = _likelihoods(docs.select(doc_id(), doc_text()), model)
     return scored.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), *scored.columns[1:])

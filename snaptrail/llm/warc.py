@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaptrail.files import Files
 from snaptrail.llm.batches import Batches, slices
-from snaptrail.llm.staging import freeing_shuffles, stage
+from snaptrail.llm.staging import freeing_shuffles, limit_batches, stage
 from snaptrail.llm.warc_format import chunked, http_payload, number, pack_record, unpack_records
 from snaptrail.operators.joins import broadcast_if_small, look_up
 
@@ -75,6 +75,7 @@ def write_archives(
     are ignored. Each record is a gzip member, and a file has at most `file_bytes` of blocks.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     described = (
         pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(ifnull(html, '')) AS payload")
         .withColumn("digest", F.sha2("payload", 256))
@@ -106,6 +107,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     damaged record, whose `fault` says what is wrong. A segmented record that is stored several
     times is returned once. A file must fit in a task's memory, and only segments are shuffled.
     """
+    limit_batches(spark)
     archives = spark.read.format("binaryFile").load(path).select("content")
     whole = archives.mapInArrow(partial(_unpack, segments=False), from_arrow_schema(_RECORD))
     segments = archives.mapInArrow(partial(_unpack, segments=True), from_arrow_schema(_SEGMENT))
