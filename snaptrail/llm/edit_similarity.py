@@ -2,7 +2,10 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
 _ANCHOR_CHARS = 12
+_STRIP_CHARS = 64
 
 
 def is_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -10,24 +13,50 @@ def is_similar(a: str, b: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _quick_distance(a, b) <= allowed or edit_distance(a, b) <= allowed
+    return _quick_distance(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
+
 
+def edit_distance(a: str, b: str, limit: int) -> int:
+    """The Levenshtein distance if it is at most `limit`, and otherwise some greater number.
 
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance, with a column of the table per integer (Myers, 1999)."""
+    A column of the table is two integers, whose bits say where its values rise and fall (Myers,
+    1999). It spans only the band that a path within the limit can reach, which moves down once per
+    strip of columns (Ukkonen, 1985).
+    """
     short, long = sorted(_differing_middles(a, b), key=len)
-    places: dict[str, int] = {}
-    for place, letter in enumerate(long):
-        places[letter] = places.get(letter, 0) | 1 << place
-    everywhere = (1 << len(long)) - 1
-    rises, falls = everywhere, 0
-    for letter in short:
-        equal = places.get(letter, 0)
-        level = ((equal & rises) + rises ^ rises) | equal | falls
-        gains = (falls | ~(level | rises)) << 1 | 1
-        rises = ((rises & level) << 1 | ~(level | gains)) & everywhere
-        falls = gains & level & everywhere
-    return len(short) + rises.bit_count() - falls.bit_count()
+    codes = np.frombuffer(long.encode("utf-32-le"), np.uint32)
+    gap = len(long) - len(short)
+    reach, width = max(limit - gap, 0) // 2, max(limit // 8, _STRIP_CHARS)
+    low, high, top, rises, falls = 0, gap, 0, _ones(gap), 0
+
+    def value_at(row: int) -> int:
+        return top + (rises & _ones(row - low)).bit_count() - (falls & _ones(row - low)).bit_count()
+
+    for done in range(0, len(short), width):
+        # Values never fall along the diagonal that ends in the result.
+        if (least := value_at(done + gap)) > limit:
+            return least
+        strip = short[done : done + width]
+        start, stop = max(done - reach, 0), min(done + width + gap + reach, len(long))
+        rises |= _ones(stop - high) << (high - low)
+        top, rises, falls = value_at(start), rises >> (start - low), falls >> (start - low)
+        low, high, band = start, stop, _ones(stop - start)
+        places = {letter: _as_bits(codes[low:high] == ord(letter)) for letter in set(strip)}
+        for equal in map(places.get, strip):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            gains = (falls | (band ^ (level | rises))) << 1 | 1
+            rises = ((rises & level) << 1 | (band ^ (level | gains))) & band
+            falls = gains & level & band
+        top += len(strip)
+    return value_at(len(long))
+
+
+def _ones(count: int) -> int:
+    return (1 << count) - 1
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 def _quick_distance(a: str, b: str) -> int:

@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -15,11 +16,13 @@ from tests.support import bag
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.text("abé", max_size=40), min_size=4, max_size=4))
-def test_edit_distance_and_similarity(parts):
+@given(st.lists(st.text("abé", max_size=40), min_size=4, max_size=4), st.integers(1, 64))
+def test_edit_distance_and_similarity(parts, strip):
     a, b = parts[0] + parts[1] * 2 + parts[2], parts[3] + parts[1] * 2
     distance = levenshtein(a, b)
-    assert edit_distance(a, b) == distance
+    with patch("snaptrail.llm.edit_similarity._STRIP_CHARS", strip):
+        for limit in range(distance + 3):
+            assert min(edit_distance(a, b, limit), limit + 1) == min(distance, limit + 1)
     assert is_similar(a, b, 0.8) == (5 * distance <= max(len(a), len(b)))
 
 
