@@ -19,9 +19,9 @@ def doc_text() -> Column:
 
 def doc_key() -> Column:
     """A `doc` value that identifies and orders documents even if ids are null or repeat."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnumbered"), doc_id(), F.xxhash64("text").alias("digest")
-    ).alias("doc")
+    # With the type of a stored key, joins need no cast, and their partitioning can be reused.
+    key = F.struct(F.isnull("doc_id"), doc_id(), F.xxhash64("text"))
+    return key.cast(DOC_KEY_TYPE).alias("doc")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
