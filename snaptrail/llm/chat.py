@@ -1,9 +1,9 @@
 """Conversations as training text, from a declarative template and in SQL expressions alone.
 
 A finite-state machine over the roles validates the order of turns, and each turn is emitted as
-segments that carry a loss flag. Long conversations are cut into stretches. A stretch's effect on
-every state is worked out first, and those effects are chained, so that no task has to hold a
-conversation's text until `render` is asked for it in one row.
+segments that carry a loss flag. `render` gives one row per conversation. `segment` gives one per
+turn, and suits conversations too long for a row: it cuts them into stretches, works out each
+stretch's effect on every state, and chains those effects.
 """
 
 import re
@@ -127,9 +127,7 @@ def segment(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     turns. A null role or text is empty, and rows with a null `conv_id` form one conversation.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    turn = F.struct(
-        F.col("turn"), *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    )
+    turn = _turn()
     number = F.floor(F.col("turn") / STRETCH_TURNS).alias("number")
     stretches = turns.groupBy(
         F.struct("conv_id").alias("conv"),
@@ -137,14 +135,7 @@ def segment(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     )
     roles = F.sort_array(F.collect_list(turn.dropFields("text")))["role"]
     entries = _entry_states(stretches.agg(roles.alias("roles")), template)
-
-    def advance(run: Column, role: Column) -> Column:
-        return let(
-            template.step(run["state"], role),
-            lambda state: _run(state, run["turns"] + (state != REJECTED).cast("bigint")),
-        )
-
-    accepted = F.aggregate("turns.role", _run(F.col("state"), F.lit(0)), advance)["turns"]
+    accepted = _run_machine(F.col("turns.role"), F.col("state"), template)["turns"]
     return (
         stretches.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .join(entries, ["conv", "stretch"])
@@ -167,21 +158,19 @@ def render(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     Each has its `segments`, their concatenation as `text`, the position of the `first_violation`
     of the order if any, and whether it is `valid` and `complete`.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "segments")))
+    segments = F.transform("turns", lambda turn, index: _segments(turn, index == 0, template))
     return (
-        segment(turns, template)
-        .groupBy("conv_id", "final_state")
-        .agg(
-            F.flatten(ordered["segments"]).alias("segments"),
-            F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_violation"),
-        )
+        turns.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(_turn())).alias("turns"))
+        .withColumn("run", _run_machine(F.col("turns.role"), F.lit(START), template))
+        .withColumn("segments", F.flatten(segments))
         .select(
             "conv_id",
             "segments",
             F.array_join("segments.text", "").alias("text"),
-            "first_violation",
-            F.isnull("first_violation").alias("valid"),
-            F.col("final_state").isin(*template.final_states).alias("complete"),
+            F.when(F.col("run.state") == REJECTED, F.col("run.turns")).alias("first_violation"),
+            (F.col("run.state") != REJECTED).alias("valid"),
+            F.col("run.state").isin(*template.final_states).alias("complete"),
         )
     )
 
@@ -208,6 +197,24 @@ def loss_text(segments: Column, template: Template = INSTRUCT) -> Column:
     return template.unescape(F.array_join(F.filter(segments, lambda s: s["loss"])["text"], ""))
 
 
+def _turn() -> Column:
+    """A row as a value that sorts in the order of the conversation."""
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return F.struct(F.isnull("turn").alias("last"), "turn", *texts)
+
+
+def _run_machine(roles: Column, state: Column, template: Template) -> Column:
+    """The `state` after `roles`, and how many of those `turns` were in order."""
+
+    def advance(run: Column, role: Column) -> Column:
+        return let(
+            template.step(run["state"], role),
+            lambda after: _run(after, run["turns"] + (after != REJECTED).cast("bigint")),
+        )
+
+    return F.aggregate(roles, _run(state, F.lit(0)), advance)
+
+
 def _entry_states(stretches: DataFrame, template: Template) -> DataFrame:
     """For each stretch: the `state` it starts in, the turns `before` it and the `final_state`."""
     states = F.lit(template.states)

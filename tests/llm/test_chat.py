@@ -43,6 +43,13 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark, monkeypatch, stret
     rendered = chat.render(turns_of(spark, turns)).orderBy("conv_id")
     assert rendered.select("first_violation", "valid", "complete").collect() == [*cases.values()]
 
+    by_turn = chat.segment(turns_of(spark, turns)).orderBy("position").collect()
+    for example in rendered.collect():
+        own = [turn for turn in by_turn if turn.conv_id == example.conv_id]
+        assert [part for turn in own for part in turn.segments] == example.segments
+        assert next((t.position for t in own if not t.in_order), None) == example.first_violation
+        assert {turn.final_state == "answered" for turn in own} == {example.complete}
+
 
 def test_any_text_reads_back_and_only_answers_carry_loss(spark):
     random = Random(0)
