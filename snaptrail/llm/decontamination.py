@@ -18,7 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.llm.batches import GOLDEN, Batches, list_array, offsets_of, owners, ranges, slices
+from snaptrail.llm.batches import (
+    GOLDEN,
+    Batches,
+    HashIndex,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+)
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_key, doc_text, keyed_rows
 from snaptrail.llm.staging import limit_batches, share, stage, stage_result
 from snaptrail.llm.wand import BlockMaxIndex
@@ -28,7 +37,7 @@ from snaptrail.operators.joins import broadcast_if_small, union_all
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
 SHINGLE_WORDS = 5
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 _SHORTEST_STRIDE = 64
 _LAST_SENTENCE = r"(?s)^(.*[.?!])\s+(\S.*)$"
 _FINDINGS = ("score", "overlap", "question_overlap", "answer_overlap")
@@ -68,9 +77,9 @@ def find_leaks(
 
     def best_passages() -> DataFrame:
         found = []
-        for shard in _shards(items, shard_words):
+        for shard in _shards(items, shard_words, min_score):
             shared = share(spark, shard)
-            search = partial(_search, shard=shared, min_score=min_score, min_overlap=min_overlap)
+            search = partial(_search, shard=shared, min_overlap=min_overlap)
             found.append(stage(texts.mapInArrow(search, _HIT_COLUMNS)))
             shared.unpersist()
         best = F.max(F.struct("overlap", "score", "question_overlap", "answer_overlap"))
@@ -112,20 +121,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 
 
 class _ItemSet:
-    """Indexed items of at most `stride` words."""
+    """Indexed items that need the same length of passages and of shingles."""
 
-    def __init__(self, items: pa.Table, stride: int, idf: pa.Table, mean_length: float):
+    def __init__(self, items: pa.Table, idf: pa.Table, mean_length: float, min_score: float):
         words = items["words"].combine_chunks().flatten()
-        lengths = items["length"].to_numpy()
-        self._stride = stride
-        self._ids = items["item_id"].to_pylist()
+        hashes, self._lengths = words.to_numpy().view(np.uint64), items["length"].to_numpy()
+        self._ids = items["item_id"].combine_chunks()
         self._question_lengths = items["question_length"].to_numpy()
-        self._words, self._offsets = words.to_numpy().view(np.uint64), offsets_of(lengths)
+        self._offsets = offsets_of(self._lengths)
+        self._stride, self._width = _strides_and_widths(self._lengths)[0].tolist()
         word_idf = idf["idf"].take(pc.index_in(words, idf["word"])).to_numpy()
-        self._index = BlockMaxIndex(self._words, lengths, word_idf, mean_length)
+        self._index = BlockMaxIndex(hashes, self._lengths, word_idf, mean_length, min_score)
+        shingles, self._shingle_at = np.unique(self._shingles(hashes), return_inverse=True)
+        self._shingle_numbers = HashIndex(shingles)
 
-    def quoted_in(self, words: Words, min_score: float, min_overlap: float) -> Iterator[tuple]:
-        """For each verified hit: the text's number, the item's id and the findings."""
+    def quoted_in(self, words: Words, min_overlap: float) -> Iterator[tuple[np.ndarray, dict]]:
+        """The verified hits, some at a time: the numbers of their texts, and their columns."""
         per_text = np.maximum(-(-words.counts // self._stride) - 1, 1)
         texts = owners(per_text)
         starts = words.offsets[texts] + self._stride * ranges(0, per_text)
@@ -135,29 +146,48 @@ class _ItemSet:
         known = np.flatnonzero(terms >= 0)
         firsts = np.searchsorted(known, starts)
         counts = np.searchsorted(known, stops) - firsts
-        asked = terms[known][ranges(firsts, counts)]
-        for passage, item, score in self._index.search(owners(counts), asked, min_score):
-            quoted = self._quoted_words(item, words.hashes[starts[passage] : stops[passage]])
-            if quoted.mean() >= min_overlap:
-                parts = quoted, *np.split(quoted, [self._question_lengths[item]])
-                shares = [part.mean() if len(part) else None for part in parts]
-                yield texts[passage], self._ids[item], score, *shares
-
-    def _quoted_words(self, item: int, passage: np.ndarray) -> np.ndarray:
-        words = self._words[self._offsets[item] : self._offsets[item + 1]]
-        width = min(SHINGLE_WORDS, len(words))
-        present = set(_shingles(passage, width))
-        return np.convolve([s in present for s in _shingles(words, width)], np.ones(width)) > 0
-
-
-def _shingles(words: np.ndarray, width: int) -> list[int]:
-    hashes = words
-    for skip in range(1, width):
-        hashes = hashes[:-1] * GOLDEN + words[skip:]
-    return hashes.tolist()
-
-
-def _shards(items: DataFrame, shard_words: int) -> Iterator[list[_ItemSet]]:
+        hits = self._index.search(owners(counts), terms[known][ranges(firsts, counts)])
+
+        # Where the texts have a shingle of some item, as the shingle's number and then the place.
+        numbers = self._shingle_numbers.find(self._shingles(words.hashes))
+        places = np.flatnonzero(numbers >= 0)
+        sightings = np.append(np.sort(numbers[places] << 32 | places), np.iinfo(np.int64).max)
+        for passages, items, scores in hits:
+            overlaps = self._overlaps(items, starts[passages], stops[passages], sightings)
+            kept = overlaps[0] >= min_overlap
+            findings = (pa.array(x[kept], mask=np.isnan(x[kept])) for x in (scores, *overlaps))
+            columns = {"item_id": self._ids.take(items[kept]), **dict(zip(_FINDINGS, findings))}
+            yield texts[passages[kept]], columns
+
+    def _overlaps(
+        self, items: np.ndarray, starts: np.ndarray, stops: np.ndarray, sightings: np.ndarray
+    ) -> list[np.ndarray]:
+        """The share of each item, its question and its answer that its passage quotes, or NaN."""
+        lengths = self._lengths[items]
+        hit, word = owners(lengths), ranges(0, lengths)
+        wanted = self._shingle_at.take(self._offsets[items][hit] + word, mode="clip") << 32
+        nearest = sightings[np.searchsorted(sightings, wanted + starts[hit])] - wanted
+        begins = (word + self._width <= lengths[hit]) & (nearest <= stops[hit] - self._width)
+        quoted = np.convolve(begins, np.ones(self._width))[: len(hit)] > 0
+        asks = word < self._question_lengths[items][hit]
+        parts = np.ones_like(asks), asks, ~asks
+        with np.errstate(invalid="ignore"):
+            return [np.bincount(hit, quoted & part) / np.bincount(hit, part) for part in parts]
+
+    def _shingles(self, words: np.ndarray) -> np.ndarray:
+        hashes = words
+        for skip in range(1, self._width):
+            hashes = hashes[:-1] * GOLDEN + words[skip:]
+        return hashes
+
+
+def _strides_and_widths(lengths: np.ndarray) -> np.ndarray:
+    """For items of these lengths: the words between passages' starts, and those in a shingle."""
+    strides = 2 ** np.ceil(np.log2(np.maximum(lengths, _SHORTEST_STRIDE))).astype(np.int64)
+    return np.column_stack([strides, np.minimum(lengths, SHINGLE_WORDS)])
+
+
+def _shards(items: DataFrame, shard_words: int, min_score: float) -> Iterator[list[_ItemSet]]:
     """The benchmark in shards of bounded size, each with one index per class of item length."""
     parts = [F.make_valid_utf8(F.coalesce(n, F.lit(""))).alias(n) for n in ("question", "answer")]
     hashed = stage(
@@ -183,11 +213,10 @@ def _shards(items: DataFrame, shard_words: int) -> Iterator[list[_ItemSet]]:
         )
         # Items of similar length have similar weights, which keeps the block maxima tight.
         shard = hashed.where(in_shard).toArrow().sort_by("length")
-        lengths = np.maximum(shard["length"].to_numpy(), _SHORTEST_STRIDE)
-        strides = 2 ** np.ceil(np.log2(lengths)).astype(np.int64)
+        needs = _strides_and_widths(shard["length"].to_numpy())
         yield [
-            _ItemSet(shard.filter(strides == stride), int(stride), idf, n_words / n_items)
-            for stride in np.unique(strides)
+            _ItemSet(shard.filter((needs == need).all(axis=1)), idf, n_words / n_items, min_score)
+            for need in np.unique(needs, axis=0)
         ]
 
 
@@ -198,13 +227,14 @@ def _hash_items(batches: Batches) -> Batches:
         yield pa.record_batch({"item_id": batch["item_id"], **lists})
 
 
-def _search(batches: Batches, shard: Broadcast, min_score: float, min_overlap: float) -> Batches:
+def _search(batches: Batches, shard: Broadcast, min_overlap: float) -> Batches:
     for batch in slices(batches, "text"):
         words = Words(batch["text"])
-        hits = [h for items in shard.value for h in items.quoted_in(words, min_score, min_overlap)]
-        if hits:
-            rows, ids, *findings = zip(*hits)
-            yield pa.record_batch(
-                {"doc": batch["doc"].take(np.array(rows)), "item_id": pa.array(ids, pa.int64())}
-                | {name: pa.array(part, pa.float64()) for name, part in zip(_FINDINGS, findings)}
-            )
+        found = [
+            pa.record_batch({"doc": batch["doc"].take(rows), **columns})
+            for items in shard.value
+            for rows, columns in items.quoted_in(words, min_overlap)
+            if len(rows)
+        ]
+        if found:
+            yield pa.concat_batches(found)

@@ -7,6 +7,9 @@ Items are numbered in blocks, and the index keeps each term's greatest weight in
 block whose maxima cannot add up to the threshold is skipped without reading a posting. In the
 others, WAND's pivoting moves the cursors. Every step is taken for all queries in one array
 operation (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+
+The long lists of common terms are never walked. Such terms cannot carry an item to the threshold
+alone, so their cursors jump straight to the blocks to which the rarer, *leading* terms point.
 """
 
 from collections.abc import Iterator
@@ -18,11 +21,13 @@ from snaptrail.llm.batches import HashIndex, offsets_of, owners, portions, range
 K1 = 1.2
 B = 0.75
 BLOCK_ITEMS = 8
+# An item's most common terms do not lead, as far as they add up to this part of the threshold.
+_FOLLOWING_SHARE = 0.5
 _STEP_ENTRIES = 1 << 18
 # Bounds are sums in another order than scores, and must not fall short through rounding.
 _ROUNDING = 1e-9
 
-Hit = tuple[int, int, float]
+Hits = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class BlockMaxIndex:
@@ -32,7 +37,15 @@ class BlockMaxIndex:
     so splitting a collection over several indexes changes no score.
     """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float):
+    def __init__(
+        self,
+        words: np.ndarray,
+        lengths: np.ndarray,
+        idf: np.ndarray,
+        mean_length: float,
+        threshold: float,
+    ):
+        self._threshold = threshold - _ROUNDING
         vocabulary, term = np.unique(words, return_inverse=True)
         self.terms = HashIndex(vocabulary)
         self._n_terms, self._n_items = len(vocabulary), len(lengths)
@@ -47,32 +60,55 @@ class BlockMaxIndex:
         self._weights = weights / np.bincount(self._items, weights)[self._items]
 
         # An entry is the part of one term's postings that lies in one block.
-        starts, sizes = runs(term * self._n_blocks + self._items // BLOCK_ITEMS)
-        self._entry_offsets = offsets_of(sizes)
-        self._entry_blocks = self._items[starts] // BLOCK_ITEMS
+        keys = term * self._n_blocks + self._items // BLOCK_ITEMS
+        starts, sizes = runs(keys)
+        self._entry_keys, self._entry_offsets = keys[starts], offsets_of(sizes)
         self._entry_maxima = np.maximum.reduceat(self._weights, starts)
-        self._first_entries, self._entry_counts = runs(term[starts])
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hit]:
-        """Every (query, item, score) that reaches `threshold`, for pairs of query and term."""
+        # Each item's weights add up to 1, so its number is the sum of all weights before it.
+        common_first = np.lexsort((idf[first], self._items))
+        so_far = np.empty_like(self._weights)
+        so_far[common_first] = np.cumsum(self._weights[common_first]) - self._items[common_first]
+        follows = so_far <= _FOLLOWING_SHARE * threshold
+        self._following_bound = np.bincount(self._items, self._weights * follows).max()
+        lead_maxima = np.maximum.reduceat(self._weights * ~follows, starts)
+        lead_terms, self._lead_blocks = np.divmod(self._entry_keys[lead_maxima > 0], self._n_blocks)
+        self._lead_maxima = lead_maxima[lead_maxima > 0]
+        self._lead_counts = np.bincount(lead_terms, minlength=self._n_terms)
+        self._lead_offsets = offsets_of(self._lead_counts)
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Hits:
+        """The query, item and score of all hits, some at a time, for pairs of query and term."""
         pairs = np.sort(queries * self._n_terms + terms)
         queries, terms = np.divmod(pairs[run_starts(pairs)], self._n_terms)
         starts, sizes = runs(queries)
-        offsets = offsets_of(sizes)
-        work = np.add.reduceat(self._entry_counts[terms], starts) + self._n_blocks
+        for askers, blocks in self._led_to(terms, sizes):
+            # A scan is one query's visit to one block. Each of its terms jumps to its entry there.
+            scans = owners(sizes[askers])
+            keys = terms[ranges(starts[askers], sizes[askers])] * self._n_blocks + blocks[scans]
+            entries = np.searchsorted(self._entry_keys[:-1], keys)
+            is_there = self._entry_keys[entries] == keys
+            bounds = np.bincount(scans, self._entry_maxima[entries] * is_there)
+            live = is_there & (bounds >= self._threshold)[scans]
+            for found, items, scores in self._pivot(scans[live], entries[live]):
+                yield queries[starts[askers[found]]], items, scores
+
+    def _led_to(self, terms: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Pairs of query and block in which the leading terms could make up the rest of a hit."""
+        offsets, counts = offsets_of(sizes), self._lead_counts[terms]
+        work = np.add.reduceat(counts, offsets[:-1]) + self._n_blocks
         for some in portions(work, _STEP_ENTRIES):
-            asked = terms[offsets[some.start] : offsets[some.stop]]
-            counts = self._entry_counts[asked]
-            entries = ranges(self._first_entries[asked], counts)
-            scans = np.repeat(owners(sizes[some]) * self._n_blocks, counts)
-            scans += self._entry_blocks[entries]
-            promising = np.bincount(scans, self._entry_maxima[entries]) >= threshold - _ROUNDING
-            live = np.flatnonzero(promising[scans])
-            for scan, item, score in self._pivot(scans[live], entries[live], threshold):
-                yield int(queries[starts[some.start + scan // self._n_blocks]]), item, score
-
-    def _pivot(self, scans: np.ndarray, entries: np.ndarray, threshold: float) -> Iterator[Hit]:
-        """Run WAND in each scan, that is, for one query in one block, with a cursor per entry."""
+            asked = slice(offsets[some.start], offsets[some.stop])
+            leads = ranges(self._lead_offsets[terms[asked]], counts[asked])
+            pairs = np.repeat(owners(sizes[some]) * self._n_blocks, counts[asked])
+            bounds = np.bincount(pairs + self._lead_blocks[leads], self._lead_maxima[leads])
+            enough = np.flatnonzero(bounds >= self._threshold - self._following_bound)
+            askers, blocks = some.start + enough // self._n_blocks, enough % self._n_blocks
+            for few in portions(sizes[askers], _STEP_ENTRIES):
+                yield askers[few], blocks[few]
+
+    def _pivot(self, scans: np.ndarray, entries: np.ndarray) -> Hits:
+        """Run WAND in each scan, with a cursor per entry."""
         cursors = self._entry_offsets[entries]
         while len(cursors):
             order = np.argsort(scans * BLOCK_ITEMS + self._items[cursors] % BLOCK_ITEMS)
@@ -83,14 +119,15 @@ class BlockMaxIndex:
             # The pivot is the first item at which the cursors so far could reach the threshold.
             bounds = np.cumsum(maxima)
             bounds -= np.repeat(bounds[starts] - maxima[starts], sizes)
-            reached = np.where(bounds >= threshold - _ROUNDING, items, self._n_items)
+            reached = np.where(bounds >= self._threshold, items, self._n_items)
             pivots = np.minimum.reduceat(reached, starts)
 
             ready = items[starts] == pivots
             on_pivot = items == np.repeat(pivots, sizes)
             scores = np.add.reduceat(self._weights[cursors] * on_pivot, starts)
-            hits = np.flatnonzero(ready & (scores >= threshold - _ROUNDING))
-            yield from zip(*(part[hits].tolist() for part in (scans[starts], pivots, scores)))
+            hits = np.flatnonzero(ready & (scores >= self._threshold))
+            if len(hits):
+                yield scans[starts[hits]], pivots[hits], scores[hits]
 
             going = np.flatnonzero(np.repeat(pivots < self._n_items, sizes))
             skips = np.maximum(np.repeat(pivots + ready, sizes) - items, 0)[going]

@@ -47,10 +47,12 @@ def test_the_index_returns_exactly_the_items_above_the_threshold(threshold):
             if score >= threshold:
                 expected[query, number] = score
 
-    index = BlockMaxIndex(words, lengths, np.array([idf[word] for word in words]), lengths.mean())
+    word_idf = np.array([idf[word] for word in words])
+    index = BlockMaxIndex(words, lengths, word_idf, lengths.mean(), threshold)
     terms = index.terms.find(np.concatenate(queries))
     askers = owners(np.array(list(map(len, queries))))
-    hits = list(index.search(askers[terms >= 0], terms[terms >= 0], threshold))
+    found = index.search(askers[terms >= 0], terms[terms >= 0])
+    hits = [hit for some in found for hit in zip(*some)]
     assert len(hits) == len(expected) > 20
     assert {(query, item): score for query, item, score in hits} == pytest.approx(expected)
 
