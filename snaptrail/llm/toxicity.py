@@ -257,12 +257,18 @@ def _logistic_fit(outcomes: np.ndarray) -> tuple[float, float]:
     def loss(curve: np.ndarray) -> float:
         return count @ (np.logaddexp(0, inputs @ curve) - target * (inputs @ curve))
 
-    curve, gain = flat, np.inf
-    while gain > 1e-9:
-        chance = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
-        curvature = inputs.T * (count * chance * (1 - chance)) @ inputs
-        step = np.linalg.lstsq(curvature, inputs.T @ (count * (target - chance)))[0]
-        while (gain := loss(curve) - loss(curve + step)) < 0:
-            step /= 2
-        curve = curve + step
-    return tuple((np.minimum(curve, [np.inf, flat[1]]) if curve[0] > 0 else flat).tolist())
+    def newton(free: list[int]) -> np.ndarray:
+        curve, gain, moving = flat, np.inf, inputs * free
+        while gain > 1e-9:
+            chance = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
+            curvature = moving.T * (count * chance * (1 - chance)) @ moving
+            step = np.linalg.lstsq(curvature, moving.T @ (count * (target - chance)))[0]
+            while (gain := loss(curve) - loss(curve + step)) < 0:
+                step /= 2
+            curve = curve + step
+        return curve
+
+    curve = newton([1, 1])
+    if curve[1] > flat[1]:
+        curve = newton([1, 0])
+    return tuple((curve if curve[0] > 0 else flat).tolist())
