@@ -34,6 +34,7 @@ PRIOR_WORDS = 20
 _CLASSES = ("ordinary", "toxic")
 # Every text counts as at least this large, so that the sample's bytes also bound its rows.
 _LEAST_BYTES = 256
+_SAMPLE_LOTS = 100
 _CALIBRATION_FOLDS = 4
 
 
@@ -133,16 +134,18 @@ def _examples(docs: DataFrame, labels: DataFrame, class_bytes: int) -> DataFrame
         .groupBy("digest", "size")
         .agg((F.avg("vote") >= 0.5).alias("toxic"))
     )
-    # A rough cut by hash leaves so few rows that the exact one can be a window.
+    # Texts fall into small lots by their hash, and lots are drawn in order for as long as they fit.
     ordinary, toxic = _class_sizes(labelled)
-    fraction = 2 * class_bytes / F.when(F.col("toxic"), toxic).otherwise(ordinary)
-    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("digest"))
-    chosen = stage(
-        labelled.where(F.col("digest") / 2.0**64 + 0.5 <= fraction)
-        .withColumn("filled", filled)
-        .where(F.col("filled") <= class_bytes)
-        .drop("filled")
+    lots = F.when(F.col("toxic"), toxic).otherwise(ordinary) / class_bytes * _SAMPLE_LOTS
+    lotted = labelled.withColumn("lot", F.floor((F.col("digest") / 2.0**64 + 0.5) * lots))
+    drawn = (
+        lotted.where(F.col("lot") < 2 * _SAMPLE_LOTS)
+        .groupBy("toxic", "lot")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("size", F.sum("size").over(Window.partitionBy("toxic").orderBy("lot")))
+        .where(F.col("size") <= class_bytes)
     )
+    chosen = stage(lotted.join(F.broadcast(drawn), ["toxic", "lot"], "left_semi").drop("lot"))
     sample = texts.drop("doc_id").join(broadcast_if_small(chosen), "digest")
     return sample.dropDuplicates(["digest"])
 
