@@ -30,7 +30,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def once_per_doc(keyed: DataFrame) -> DataFrame:
-    """One of the rows with each `doc` key. After a join on that key, this needs no shuffle."""
+    """One of the rows with each `doc` key.
+
+    Each task drops its own repeats before the shuffle, so a row that repeats often is no hot key.
+    A join on that key belongs after this step, where it reuses the shuffle.
+    """
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return keyed.withColumn("copy", copy).where("copy = 1").drop("copy")
 

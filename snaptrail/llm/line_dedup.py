@@ -34,8 +34,9 @@ from snaptrail.llm.edit_similarity import is_similar
 from snaptrail.llm.hamming import hamming_groups, majority_bits
 from snaptrail.llm.staging import limit_batches, stage, stage_result
 from snaptrail.llm.words import Words
+from snaptrail.operators import joins
 from snaptrail.operators.graph import connected_components
-from snaptrail.operators.joins import broadcast_if_small, look_up
+from snaptrail.operators.joins import look_up
 
 MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
@@ -110,7 +111,8 @@ def _cleaned(docs: DataFrame, options: dict) -> DataFrame:
         return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
     text = F.when(F.size("removed") > 0, let(F.split("row.text", "\n"), remaining))
-    return once_per_doc(keyed_rows(docs).join(repeated_lines(docs, **options), "doc")).withColumns(
+    judged = once_per_doc(keyed_rows(docs)).join(repeated_lines(docs, **options), "doc")
+    return judged.withColumns(
         {"text": text.otherwise(F.col("row.text")), "n_removed": F.size("removed").cast("bigint")}
     )
 
@@ -147,12 +149,24 @@ def _suspects(docs: DataFrame, firsts: DataFrame, radius: int) -> DataFrame:
     hoods = hamming_groups(prints, radius).join(shared, "fingerprint", "full")
     hoods = stage(hoods.selectExpr("fingerprint", "coalesce(label, fingerprint) AS hood"))
     wanted = stage(look_up(firsts, hoods, "fingerprint", hoods.count()))
-    return stage(
+    return stage(_with_line(wanted, docs))
+
+
+def _with_line(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `line` at each staged `place`. It is cut out where its document lies."""
+    requests = wanted.groupBy(F.col("place.doc").alias("doc")).agg(
+        F.collect_list(F.struct(*wanted.columns)).alias("asked")
+    )
+    if wanted.count() <= joins.BROADCAST_ROWS:
+        requests = F.broadcast(requests)
+
+    def answered(lines: Column) -> Column:
+        return F.transform("asked", lambda a: a.withField("line", F.get(lines, a.place.line_no)))
+
+    return (
         docs.select(doc_key(), "text")
-        .join(broadcast_if_small(wanted.select("place.doc")), "doc", "left_semi")
-        .select("doc", F.posexplode(F.split(doc_text(), "\n")).alias("line_no", "line"))
-        .select(F.struct("doc", "line_no").alias("place"), "line")
-        .join(wanted, "place")
+        .join(requests, "doc")
+        .select(F.inline(let(F.split(doc_text(), "\n"), answered)))
         .dropDuplicates(["place"])
     )
 

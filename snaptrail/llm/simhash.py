@@ -53,8 +53,9 @@ def drop_near_copies(
         firsts = _first_of_groups(stage(fingerprints(docs, shingle_words)), max_distance)
         return firsts.where("is_first").selectExpr("first AS doc")
 
-    kept = keyed_rows(docs).join(stage_result(docs.sparkSession, first_documents), "doc", "semi")
-    return once_per_doc(kept).select("row.*")
+    # Not a semi join, which the optimizer would move ahead of the removal of repeats.
+    firsts = stage_result(docs.sparkSession, first_documents)
+    return once_per_doc(keyed_rows(docs)).join(firsts, "doc").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
