@@ -37,6 +37,8 @@ from snaptrail.operators.joins import broadcast_if_small, union_all
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
 SHINGLE_WORDS = 5
+# A shorter question may be an everyday phrase, and counts only together with its answer.
+LONE_QUESTION_WORDS = 13
 SHARD_WORDS = 1_000_000
 _SHORTEST_STRIDE = 64
 _LAST_SENTENCE = r"(?s)^(.*[.?!])\s+(\S.*)$"
@@ -66,6 +68,10 @@ def find_leaks(
     a shorter item. `question_overlap`, `answer_overlap` and `overlap` are the quoted shares of the
     two parts and of both, and the last must reach `min_overlap`. Repeated rows count once.
 
+    A long answer would hide a question that leaked without it. So a question of at least 13 words
+    that is under two thirds of its item is also indexed alone. Where only that entry is quoted,
+    `score` and `overlap` describe the question, and `answer_overlap` is null.
+
     Only about `shard_words` words of items are broadcast at a time. A larger benchmark takes
     several scans of the corpus and gives the same result.
     """
@@ -82,9 +88,10 @@ def find_leaks(
             search = partial(_search, shard=shared, min_overlap=min_overlap)
             found.append(stage(texts.mapInArrow(search, _HIT_COLUMNS)))
             shared.unpersist()
-        best = F.max(F.struct("overlap", "score", "question_overlap", "answer_overlap"))
+        is_whole = F.isnotnull("answer_overlap").alias("is_whole")
+        best = F.max(F.struct(is_whole, "overlap", "score", "question_overlap", "answer_overlap"))
         leaks = union_all(found).groupBy("doc", "item_id").agg(best.alias("best"))
-        return leaks.select("doc", "item_id", "best.*")
+        return leaks.select("doc", "item_id", "best.*").drop("is_whole")
 
     return stage_result(spark, best_passages)
 
@@ -190,11 +197,13 @@ def _strides_and_widths(lengths: np.ndarray) -> np.ndarray:
 def _shards(items: DataFrame, shard_words: int, min_score: float) -> Iterator[list[_ItemSet]]:
     """The benchmark in shards of bounded size, each with one index per class of item length."""
     parts = [F.make_valid_utf8(F.coalesce(n, F.lit(""))).alias(n) for n in ("question", "answer")]
+    outweighed = f"size(question) >= {LONE_QUESTION_WORDS} AND size(question) < 2 * size(answer)"
+    entries = f"array(question || answer, if({outweighed}, question, array()))"
     hashed = stage(
         items.select(F.col("item_id").cast("bigint"), *parts)
         .distinct()
         .mapInArrow(_hash_items, "item_id BIGINT, question ARRAY<BIGINT>, answer ARRAY<BIGINT>")
-        .selectExpr("item_id", "size(question) AS question_length", "question || answer AS words")
+        .selectExpr("item_id", "size(question) AS question_length", f"explode({entries}) AS words")
         .withColumn("length", F.size("words"))
         .where("length > 0")
     )

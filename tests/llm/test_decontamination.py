@@ -83,6 +83,16 @@ def test_quotations_are_found_wherever_they_stand(spark, shard_words):
     assert [found[304], found[305]] == [(2, 1, None), (None, None, 1)]
 
 
+def test_a_question_is_found_without_its_long_answer(spark):
+    question, brief, answer = prose(60, 13), prose(61, 12), prose(62, 90)
+    items = items_of(spark, [(1, question, answer), (2, brief, prose(63, 90))])
+    texts = [f"{prose(64, 70)} {question}", f"{question} {answer}", brief, prose(60, 6)]
+    flagged = leaks.flag_contaminated(docs_of(spark, list(enumerate(texts))), items)
+    found = flagged.select("doc_id", "n_items", "item_id", "question_overlap", "answer_overlap")
+    clean = (0, None, None, None)
+    assert bag(found) == bag([(0, 1, 1, 1, None), (1, 1, 1, 1, 1), (2, *clean), (3, *clean)])
+
+
 def test_only_the_quoting_rows_go(spark):
     docs = docs_of(spark, [(1, prose(3, 300)), (1, "clean"), (None, prose(3, 300)), (None, None)])
     kept = leaks.drop_contaminated(docs, items_of(spark, ITEMS))
