@@ -1,7 +1,8 @@
 """Each corpus operator applied to a folder of tables, with its production parameters.
 
 The tables are `<data_dir>/<name>.parquet`: `documents` (doc_id, text), `labels` (doc_id, toxic),
-`benchmark` (item_id, text) and `pages` (page_id, url, html). Bulky outputs are reported as digests.
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role,
+text). Token ids, payloads and cut texts are reported as digests.
 """
 
 import os
@@ -101,6 +102,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn as segments with loss flags, and whether it is in order in its conversation."""
+    return chat.segment(read_table(spark, data_dir, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest their turns and loss masks as read back from the output."""
     listing = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
