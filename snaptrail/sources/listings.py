@@ -1,6 +1,7 @@
 """The service's lists of snapshots, as a table or as saved JSON answers."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from snaptrail.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_LOGGED_REJECTS = 50
+_IDS_PER_LOG_LINE = 50
 
 CATALOG_SCHEMA = (
     "snapshot_hash STRING, created STRING, tag_list STRUCT<nodes: ARRAY<STRUCT<tag: STRING>>>"
@@ -76,13 +77,12 @@ def listed_entries(responses: DataFrame) -> DataFrame:
 def scan_responses(responses: DataFrame, rejected: Table) -> DataFrame:
     """One row per good answer, entry and tag. An entry without tags gives one null tag.
 
-    The ids of all other answers replace the table `rejected`, and the newest are logged.
+    The ids of all other answers replace the table `rejected`, and each of them is logged.
     """
     rejected.replace(parse_responses(responses).where("nodes IS NULL").drop("nodes"))
-    newest = rejected.read().orderBy(F.desc("fetched_at")).take(_LOGGED_REJECTS)
-    if newest:
-        ids = [answer.response_id for answer in newest]
-        log.warning("Unusable answers are listed in %s; the newest are %s", rejected.folder, ids)
+    ids = (answer.response_id for answer in rejected.read().toLocalIterator())
+    while some := list(islice(ids, _IDS_PER_LOG_LINE)):
+        log.warning("Unusable answers, also listed in %s: %s", rejected.folder, some)
     return listed_entries(responses).select(
         "response_id", "node_no", "snapshot_hash", "created", F.explode_outer("tags").alias("tag")
     )

@@ -104,3 +104,10 @@ def test_a_scan_reports_the_answers_that_it_sets_aside(answers, warehouse, caplo
         assert scan_responses(answers, rejected).count() == 2
     assert sorted(row.response_id for row in rejected.read().collect()) == [2, 3, 4]
     assert rejected.folder in caplog.text
+
+
+def test_a_scan_logs_every_unusable_answer_however_many(spark, warehouse, caplog):
+    empty = table(spark, RESPONSE_SCHEMA, [(n, at("03-01"), None) for n in range(120)])
+    with caplog.at_level(logging.WARNING, "snaptrail"):
+        assert scan_responses(empty, warehouse.table("rejected")).isEmpty()
+    assert sorted(n for record in caplog.records for n in record.args[1]) == list(range(120))
