@@ -4,6 +4,9 @@ The items are indexed for BM25, and every passage of every document is a query.
 threshold are retrieved, and each is verified by how much of its question and answer the passage
 has word for word. Case, punctuation and white space do not count.
 
+A short part of a long item scores low however exactly it is quoted. So every run of 13 words of an
+item is indexed too, and a passage that has one is a hit whatever its score and share.
+
 Passages overlap by half and are twice as long as the items that they are compared with, so a
 quotation always lies whole in one of them. The corpus is only scanned, never shuffled.
 """
@@ -25,6 +28,7 @@ from snaptrail.llm.batches import (
     list_array,
     offsets_of,
     owners,
+    portions,
     ranges,
     slices,
 )
@@ -39,11 +43,15 @@ MIN_OVERLAP = 0.5
 SHINGLE_WORDS = 5
 # A shorter question may be an everyday phrase, and counts only together with its answer.
 LONE_QUESTION_WORDS = 13
+RUN_WORDS = 13
 SHARD_WORDS = 1_000_000
+_STEP_WORDS = 1 << 20
 _SHORTEST_STRIDE = 64
 _LAST_SENTENCE = r"(?s)^(.*[.?!])\s+(\S.*)$"
 _FINDINGS = ("score", "overlap", "question_overlap", "answer_overlap")
-_HIT_COLUMNS = f"doc {DOC_KEY_TYPE}, item_id BIGINT, " + ", ".join(f"{n} DOUBLE" for n in _FINDINGS)
+_HIT_COLUMNS = ", ".join(
+    [f"doc {DOC_KEY_TYPE}, item_id BIGINT, by_share BOOLEAN", *(f"{n} DOUBLE" for n in _FINDINGS)]
+)
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -68,9 +76,11 @@ def find_leaks(
     a shorter item. `question_overlap`, `answer_overlap` and `overlap` are the quoted shares of the
     two parts and of both, and the last must reach `min_overlap`. Repeated rows count once.
 
+    Neither threshold applies to a passage that has 13 consecutive words of the item.
+
     A long answer would hide a question that leaked without it. So a question of at least 13 words
-    that is under two thirds of its item is also indexed alone. Where only that entry is quoted,
-    `score` and `overlap` describe the question, and `answer_overlap` is null.
+    that is under two thirds of its item is also indexed alone. Where only that entry reaches
+    the thresholds, `score` and `overlap` describe the question, and `answer_overlap` is null.
 
     Only about `shard_words` words of items are broadcast at a time. A larger benchmark takes
     several scans of the corpus and gives the same result.
@@ -89,9 +99,10 @@ def find_leaks(
             found.append(stage(texts.mapInArrow(search, _HIT_COLUMNS)))
             shared.unpersist()
         is_whole = F.isnotnull("answer_overlap").alias("is_whole")
-        best = F.max(F.struct(is_whole, "overlap", "score", "question_overlap", "answer_overlap"))
+        details = "overlap", "score", "question_overlap", "answer_overlap"
+        best = F.max(F.struct("by_share", is_whole, *details))
         leaks = union_all(found).groupBy("doc", "item_id").agg(best.alias("best"))
-        return leaks.select("doc", "item_id", "best.*").drop("is_whole")
+        return leaks.select("doc", "item_id", "best.*").drop("by_share", "is_whole")
 
     return stage_result(spark, best_passages)
 
@@ -139,8 +150,9 @@ class _ItemSet:
         self._stride, self._width = _strides_and_widths(self._lengths)[0].tolist()
         word_idf = idf["idf"].take(pc.index_in(words, idf["word"])).to_numpy()
         self._index = BlockMaxIndex(hashes, self._lengths, word_idf, mean_length, min_score)
-        shingles, self._shingle_at = np.unique(self._shingles(hashes), return_inverse=True)
+        shingles, self._shingle_at = np.unique(_shingles(hashes, self._width), return_inverse=True)
         self._shingle_numbers = HashIndex(shingles)
+        self._runs = _RunIndex(hashes, self._lengths)
 
     def quoted_in(self, words: Words, min_overlap: float) -> Iterator[tuple[np.ndarray, dict]]:
         """The verified hits, some at a time: the numbers of their texts, and their columns."""
@@ -156,15 +168,25 @@ class _ItemSet:
         hits = self._index.search(owners(counts), terms[known][ranges(firsts, counts)])
 
         # Where the texts have a shingle of some item, as the shingle's number and then the place.
-        numbers = self._shingle_numbers.find(self._shingles(words.hashes))
+        numbers = self._shingle_numbers.find(_shingles(words.hashes, self._width))
         places = np.flatnonzero(numbers >= 0)
         sightings = np.append(np.sort(numbers[places] << 32 | places), np.iinfo(np.int64).max)
-        for passages, items, scores in hits:
+
+        def verified(passages: np.ndarray, items: np.ndarray, scores: np.ndarray, by_share: bool):
             overlaps = self._overlaps(items, starts[passages], stops[passages], sightings)
-            kept = overlaps[0] >= min_overlap
+            kept = overlaps[0] >= (min_overlap if by_share else 0)
             findings = (pa.array(x[kept], mask=np.isnan(x[kept])) for x in (scores, *overlaps))
-            columns = {"item_id": self._ids.take(items[kept]), **dict(zip(_FINDINGS, findings))}
-            yield texts[passages[kept]], columns
+            columns = {"item_id": self._ids.take(items[kept]), "by_share": [by_share] * kept.sum()}
+            return texts[passages[kept]], columns | dict(zip(_FINDINGS, findings))
+
+        for hit in hits:
+            yield verified(*hit, by_share=True)
+        for passages, items in self._runs.search(words.hashes, starts, stops):
+            for some in portions(stops[passages] - starts[passages] + self._stride, _STEP_WORDS):
+                sizes = counts[passages[some]]
+                asked = terms[known[ranges(firsts[passages[some]], sizes)]]
+                scores = self._index.scores(owners(sizes), asked, items[some])
+                yield verified(passages[some], items[some], scores, by_share=False)
 
     def _overlaps(
         self, items: np.ndarray, starts: np.ndarray, stops: np.ndarray, sightings: np.ndarray
@@ -181,11 +203,43 @@ class _ItemSet:
         with np.errstate(invalid="ignore"):
             return [np.bincount(hit, quoted & part) / np.bincount(hit, part) for part in parts]
 
-    def _shingles(self, words: np.ndarray) -> np.ndarray:
-        hashes = words
-        for skip in range(1, self._width):
-            hashes = hashes[:-1] * GOLDEN + words[skip:]
-        return hashes
+
+class _RunIndex:
+    """The items that have each run of `RUN_WORDS` words, from their word hashes end to end."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray):
+        per_item = np.maximum(lengths - RUN_WORDS + 1, 0)
+        hashes = _shingles(words, RUN_WORDS)[ranges(offsets_of(lengths)[:-1], per_item)]
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        self._numbers = HashIndex(distinct)
+        numbers, self._items = _distinct_pairs(numbers, owners(per_item))
+        self._counts = np.bincount(numbers)
+        self._offsets = offsets_of(self._counts)
+
+    def search(
+        self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of passage and item that share a run, some at a time. A pair may recur."""
+        numbers = self._numbers.find(_shingles(words, RUN_WORDS))
+        places = np.flatnonzero(numbers >= 0)
+        firsts = np.searchsorted(places, starts)
+        counts = np.maximum(np.searchsorted(places, stops - RUN_WORDS, "right") - firsts, 0)
+        passages, found = _distinct_pairs(owners(counts), numbers[places[ranges(firsts, counts)]])
+        for some in portions(self._counts[found], _STEP_WORDS):
+            holders = self._counts[found[some]]
+            items = self._items[ranges(self._offsets[found[some]], holders)]
+            yield _distinct_pairs(np.repeat(passages[some], holders), items)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(left << 32 | right), 1 << 32)
+
+
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    hashes = words
+    for skip in range(1, width):
+        hashes = hashes[:-1] * GOLDEN + words[skip:]
+    return hashes
 
 
 def _strides_and_widths(lengths: np.ndarray) -> np.ndarray:

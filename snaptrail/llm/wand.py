@@ -93,6 +93,13 @@ class BlockMaxIndex:
             for found, items, scores in self._pivot(scans[live], entries[live]):
                 yield queries[starts[askers[found]]], items, scores
 
+    def scores(self, queries: np.ndarray, terms: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The score, however low, of query i for `items[i]`, from pairs of query and term."""
+        queries, terms = np.divmod(np.unique(queries * self._n_terms + terms), self._n_terms)
+        keys = terms * self._n_items + items[queries]
+        at = np.searchsorted(self._postings[:-1], keys)
+        return np.bincount(queries, self._weights[at] * (self._postings[at] == keys), len(items))
+
     def _led_to(self, terms: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pairs of query and block in which the leading terms could make up the rest of a hit."""
         offsets, counts = offsets_of(sizes), self._lead_counts[terms]

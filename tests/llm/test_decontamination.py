@@ -69,8 +69,9 @@ def test_quotations_are_found_wherever_they_stand(spark, shard_words):
         303: f"{prose(52, 30)} “{prose(1, 20)}”",
         304: f"{prose(53, 9_000)} {prose(3, 300)}",
         305: f"{prose(54, 9)} {prose(4, 3)}",
+        403: prose(3, 100),
     }
-    clean = [(401, " ".join(sorted(whole.split()))), (402, prose(2, 10)), (403, prose(3, 100))]
+    clean = [(401, " ".join(sorted(whole.split()))), (402, prose(2, 10))]
     docs = [*quoting.items(), (301, quoting[301]), *clean, *ODD_DOCS]
 
     flagged = leaks.flag_contaminated(
@@ -93,6 +94,24 @@ def test_a_question_is_found_without_its_long_answer(spark):
     assert bag(found) == bag([(0, 1, 1, 1, None), (1, 1, 1, 1, 1), (2, *clean), (3, *clean)])
 
 
+@pytest.mark.parametrize("shard_words", [leaks.SHARD_WORDS, 200])
+def test_a_verbatim_run_is_found_whatever_its_share_of_the_item(spark, shard_words):
+    # Made-up items, of which the first two share one run.
+    words = prose(70, 300).split()
+    other = f"{prose(71, 287)} {prose(70, 13)}"
+    items = items_of(spark, [(1, " ".join(words), None), (2, other, None), (3, prose(72, 59), "")])
+    runs = [(n, "pad " * n + " ".join(words[n : n + 13]) + " pad" * (n % 3)) for n in range(288)]
+    halves = [(401, " ".join(words[:12])), (402, " ".join(words[12:24]))]
+    docs = docs_of(spark, [*runs, (300, prose(72, 29)), *halves]).coalesce(1).sort("doc_id")
+
+    found = leaks.find_leaks(docs, items, shard_words=shard_words)
+    expected = [*((n, 1, 13 / 300) for n, _ in runs), (0, 2, 13 / 300), (300, 3, 29 / 59)]
+    assert bag(found.select("doc.doc_id", "item_id", "overlap")) == bag(expected)
+    retrieved = leaks.find_leaks(docs, items, min_score=0.001, min_overlap=13 / 300)
+    scores = [[row.score for row in f.sort("doc", "item_id").collect()] for f in (found, retrieved)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_only_the_quoting_rows_go(spark):
     docs = docs_of(spark, [(1, prose(3, 300)), (1, "clean"), (None, prose(3, 300)), (None, None)])
     kept = leaks.drop_contaminated(docs, items_of(spark, ITEMS))
