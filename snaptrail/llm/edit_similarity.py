@@ -1,11 +1,17 @@
 """Whether two lines are a few character edits apart."""
 
+from collections.abc import Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
 
+from snaptrail.llm.batches import offsets_of, ranges
+
 _ANCHOR_CHARS = 12
 _STRIP_CHARS = 64
+_FEW_LINES = 3
+_CACHED_LETTERS = 128
 
 
 def is_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -16,6 +22,83 @@ def is_similar(a: str, b: str, min_similarity: float) -> bool:
     return _quick_distance(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
 
 
+def similar_groups(
+    lines: list[str], groups: list[int], min_similarity: float
+) -> Iterator[list[int]]:
+    """The numbers of each set of `lines` that chains of similar pairs connect.
+
+    Lines with the same value in `groups` count as connected already. Each line is compared only
+    with those not yet reached, so a mass of near copies takes linear time.
+    """
+    members: dict[int, list[int]] = {}
+    for line, group in enumerate(groups):
+        members.setdefault(group, []).append(line)
+    waiting, pack = set(range(len(lines))), None
+    while members:
+        reached = members.popitem()[1]
+        waiting.difference_update(reached)
+        for line in reached:
+            if len(waiting) <= _FEW_LINES:
+                candidates = list(waiting)
+            else:
+                if pack is None or 3 * len(waiting) < 2 * len(pack.numbers):
+                    pack = _Pack(lines, waiting)
+                candidates = pack.candidates(lines[line], min_similarity)
+            for other in candidates:
+                if other in waiting and is_similar(lines[line], lines[other], min_similarity):
+                    joined = members.pop(groups[other])
+                    waiting.difference_update(joined)
+                    reached.extend(joined)
+        yield reached
+
+
+class _Pack:
+    """Lines end to end, shortest first, as one integer for each letter with a bit for each place.
+
+    One pass over a text gives its longest common subsequence with each of them (Hyyrö, 2004). What
+    lies outside that must be edited, so no similar line is ruled out.
+    """
+
+    def __init__(self, lines: list[str], numbers: set[int]):
+        self.numbers = np.array(sorted(numbers, key=lambda number: len(lines[number])))
+        self._lengths = np.array([len(lines[number]) for number in self.numbers])
+        # Each line fills whole bytes, with at least one spare bit in which carries end.
+        sizes = self._lengths // 8 + 1
+        self._offsets = offsets_of(sizes)
+        text = "".join(lines[n].ljust(8 * size) for n, size in zip(self.numbers, sizes))
+        self._codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        self._filled = _as_bits(ranges(0, 8 * sizes) < np.repeat(self._lengths, 8 * sizes))
+        self._places: dict[str, int] = {}
+
+    def candidates(self, text: str, min_similarity: float) -> list[int]:
+        """The numbers of all lines that are similar to `text`, and of a few others."""
+        longer = np.maximum(self._lengths, len(text))
+        needed = longer - np.floor((1 - min_similarity) * longer + 1e-9)
+        fitting = np.flatnonzero(np.minimum(self._lengths, len(text)) >= needed)
+        if len(fitting) <= _FEW_LINES:
+            return self.numbers[fitting].tolist()
+        low, high = self._offsets[[fitting[0], fitting[-1] + 1]].tolist()
+        unmatched = filled = self._filled >> 8 * low & _ones(8 * (high - low))
+
+        @lru_cache(_CACHED_LETTERS)
+        def places(letter: str) -> int:
+            return self._places_of(letter) >> 8 * low & filled
+
+        for equal in map(places, text):
+            matched = unmatched & equal
+            unmatched = (unmatched + matched | unmatched ^ matched) & filled
+        common = np.frombuffer((filled ^ unmatched).to_bytes(high - low, "little"), np.uint8)
+        shared = np.add.reduceat(np.bitwise_count(common), self._offsets[fitting] - low, dtype=int)
+        return self.numbers[fitting[shared >= needed[fitting]]].tolist()
+
+    def _places_of(self, letter: str) -> int:
+        if letter not in self._places:
+            if len(self._places) == _CACHED_LETTERS:
+                self._places.popitem()
+            self._places[letter] = _as_bits(self._codes == ord(letter))
+        return self._places[letter]
+
+
 def edit_distance(a: str, b: str, limit: int) -> int:
     """The Levenshtein distance if it is at most `limit`, and otherwise some greater number.
 

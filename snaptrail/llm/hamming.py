@@ -99,7 +99,7 @@ def _spanning_links(batches: Batches, radius: int) -> Batches:
         for start, size in zip(*runs(masks)):
             values, free = np.sort(fingerprints[start : start + size]), int(masks[start])
             lined_up = _line_up(values, np.arange(size), free)
-            roots = _roots(size, _close_pairs(values, *lined_up, free, radius))
+            roots = least_connected(size, _close_pairs(values, *lined_up, free, radius))
             linked = roots != np.arange(size)
             yield pa.record_batch({"a": values[roots[linked]], "b": values[linked]})
 
@@ -130,7 +130,7 @@ def _close_pairs(
         active, step = active[followers[active] > step], step + 1
 
 
-def _roots(size: int, pairs: Pairs) -> np.ndarray:
+def least_connected(size: int, pairs: Pairs) -> np.ndarray:
     """The least node that `pairs` connect to each of `size` nodes. Few pairs are held at a time."""
     roots, held, count = np.arange(size), [], 0
     for pair in pairs:

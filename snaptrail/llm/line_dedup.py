@@ -1,12 +1,12 @@
 """Removing lines that the corpus has elsewhere, exactly or nearly.
 
-Lines are compared by their normalised words, with all digits alike. Two lines are linked if the
-SimHashes of their word sets differ in few bits and their edit similarity is high. Of each connected
-group, only the first occurrence stays.
+Lines are compared by their normalised words, with all digits alike. Two lines are linked if their
+edit similarity is high. Of each connected group, only the first occurrence stays.
 
-Equal lines are merged before anything is compared, so common ones make no hot key. Text is fetched
-only for *suspects*, whose fingerprint has a neighbour, and compared only within a *neighbourhood*,
-a connected group of fingerprints.
+Equal lines are merged before anything is compared, so common ones make no hot key. Two searches
+then propose *neighbourhoods*: of lines whose word sets have close SimHashes, and of lines that
+share many pieces of text. Text is fetched only for their members, the *suspects*, and within a
+neighbourhood edit similarity alone decides.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,12 +30,13 @@ from snaptrail.llm.batches import (
     whole_groups,
 )
 from snaptrail.llm.columns import DOC_KEY_TYPE, doc_key, doc_text, keyed_rows, let, once_per_doc
-from snaptrail.llm.edit_similarity import is_similar
+from snaptrail.llm.edit_similarity import similar_groups
 from snaptrail.llm.hamming import hamming_groups, majority_bits
+from snaptrail.llm.resemblance import resembling_groups, signatures
 from snaptrail.llm.staging import limit_batches, stage, stage_result
 from snaptrail.llm.words import Words
 from snaptrail.operators import joins
-from snaptrail.operators.graph import connected_components
+from snaptrail.operators.graph import connected_components, connected_groups
 from snaptrail.operators.joins import look_up
 
 MAX_DISTANCE = 5
@@ -44,6 +45,8 @@ CELL_BYTES = 4 << 20
 # Added to each line's size, so that a cell's bytes also bound its number of lines.
 _LINE_OVERHEAD = 512
 _FEATURE_BITS = 34
+# Overlapping neighbourhoods become one if that multiplies their pairs of lines by at most this.
+_MERGE_FACTOR = 4
 _PLACE_TYPE = f"STRUCT<doc: {DOC_KEY_TYPE}, line_no: INT>"
 
 Verifier = Callable[[DataFrame], DataFrame]
@@ -86,10 +89,10 @@ def repeated_lines(
             sketches.selectExpr("doc", "inline(lines)")
             .groupBy("fingerprint", "wording")
             .agg(F.min(F.struct("doc", "line_no")).alias("place"))
-            .drop("wording")
         )
-        verify = partial(_verify, radius=max_distance, min_similarity=min_similarity)
-        later = _later_members(_suspects(docs, firsts, max_distance), verify, cell_bytes)
+        hoods = _close_hoods(firsts, max_distance).unionByName(_alike_hoods(docs, min_similarity))
+        verify = partial(_verify, min_similarity=min_similarity)
+        later = _later_members(_suspects(docs, firsts, _merged(stage(hoods))), verify, cell_bytes)
         kept = _line_numbers(firsts, "first").join(_line_numbers(later, "later"), "doc", "left")
         return (
             once_per_doc(sketches.selectExpr("doc", "lines.line_no AS worded"))
@@ -142,14 +145,48 @@ def _sketch_lines(batches: Batches) -> Batches:
         yield pa.record_batch({"doc": batch["doc"], "lines": list_array(sketches, sizes)})
 
 
-def _suspects(docs: DataFrame, firsts: DataFrame, radius: int) -> DataFrame:
-    """The distinct lines that may have a link: `place`, `fingerprint`, `hood` and `line`."""
+def _close_hoods(firsts: DataFrame, radius: int) -> DataFrame:
+    """The `hood` and `wording` of the lines whose fingerprint has a neighbour."""
     prints = stage(firsts.groupBy("fingerprint").count())
     shared = prints.where("count > 1").select("fingerprint")
     hoods = hamming_groups(prints, radius).join(shared, "fingerprint", "full")
     hoods = stage(hoods.selectExpr("fingerprint", "coalesce(label, fingerprint) AS hood"))
-    wanted = stage(look_up(firsts, hoods, "fingerprint", hoods.count()))
-    return stage(_with_line(wanted, docs))
+    return look_up(firsts.drop("place"), hoods, "fingerprint", hoods.count()).drop("fingerprint")
+
+
+def _alike_hoods(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The `hood` and `wording` of the lines that share many pieces with another."""
+
+    def sign(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            words = Words(pc.split_pattern(batch["text"], "\n").flatten(), fold_digits=True)
+            wordings, lines = np.unique(words.sequence_hashes().view(np.int64), return_index=True)
+            for rows, columns in signatures([*map(words.joined, lines)], min_similarity):
+                yield pa.record_batch({"wording": wordings[rows], **columns})
+
+    columns = "wording BIGINT, scale INT, length INT, signature BINARY"
+    signed = docs.select(doc_text()).mapInArrow(sign, columns).dropDuplicates(["wording", "scale"])
+    return resembling_groups(stage(signed), min_similarity)
+
+
+def _merged(hoods: DataFrame) -> DataFrame:
+    """Unite staged hoods that mostly overlap, so that their lines are compared only once."""
+    members = hoods.selectExpr("wording AS node", "hood AS link")
+    labelled = stage(hoods.join(connected_groups(members).toDF("wording", "label"), "wording"))
+    sizes = labelled.groupBy("label", "hood").count()
+    apart = sizes.groupBy("label").agg(F.sum(F.pow("count", 2)).alias("apart"))
+    united = labelled.groupBy("label").agg(F.pow(F.count_distinct("wording"), 2).alias("united"))
+    cheap = apart.join(united, "label").where(F.col("united") <= _MERGE_FACTOR * F.col("apart"))
+    cheap = stage(cheap.selectExpr("label", "label AS merged"))
+    judged = look_up(labelled, cheap, "label", cheap.count(), "left")
+    return judged.selectExpr("coalesce(merged, hood) AS hood", "wording")
+
+
+def _suspects(docs: DataFrame, firsts: DataFrame, hoods: DataFrame) -> DataFrame:
+    """The distinct lines that may have a link: `place` and `line`, once for each `hood`."""
+    per_line = hoods.groupBy("wording").agg(F.collect_set("hood").alias("hoods"))
+    wanted = stage(firsts.join(per_line, "wording").select("place", "hoods"))
+    return stage(_with_line(wanted, docs)).select("place", "line", F.explode("hoods").alias("hood"))
 
 
 def _with_line(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -186,7 +223,7 @@ def _later_members(suspects: DataFrame, verify: Verifier, cell_bytes: int) -> Da
     dealt = sized.selectExpr("*", "explode(sequence(1, least(cells, 2))) AS deal")
     links = verify(dealt.selectExpr("*", "place AS group", cell))
     if not n_crowded:
-        return links.selectExpr("b AS place")
+        return _all_but_earliest(links)
 
     groups = connected_components(links).toDF("place", "label")
     members = sized.where("cells > 1").join(groups, "place", "left")
@@ -202,13 +239,16 @@ def _later_members(suspects: DataFrame, verify: Verifier, cell_bytes: int) -> Da
         "*", "explode(sequence(0, parties - 1)) AS party", "pmod(xxhash64(place), cells) AS home"
     )
     visits = guests.unionByName(hosts).withColumn("cell", F.xxhash64("hood", "party", "home"))
+    return _all_but_earliest(links.unionByName(verify(visits)))
+
 
-    groups = stage(connected_components(links.unionByName(verify(visits))))
+def _all_but_earliest(links: DataFrame) -> DataFrame:
+    groups = stage(connected_components(links))
     earliest = groups.groupBy("label").agg(F.min("node").alias("node"))
     return groups.join(earliest, "node", "left_anti").selectExpr("node AS place")
 
 
-def _verify(dealt: DataFrame, radius: int, min_similarity: float) -> DataFrame:
+def _verify(dealt: DataFrame, min_similarity: float) -> DataFrame:
     """Link each line `b` to the earliest line `a` that it is connected to within its `cell`.
 
     Lines of the same `group` are known to be connected, and are not compared.
@@ -216,13 +256,13 @@ def _verify(dealt: DataFrame, radius: int, min_similarity: float) -> DataFrame:
 
     def links(batches: Batches) -> Batches:
         for batch in whole_groups(slices(batches, "line"), "cell"):
-            pairs = list(_earliest_relatives(batch, radius, min_similarity))
+            pairs = list(_earliest_relatives(batch, min_similarity))
             if pairs:
                 a, b = (batch["place"].take(np.array(ends)) for ends in zip(*pairs))
                 yield pa.record_batch({"a": a, "b": b})
 
     return stage(
-        dealt.select("cell", "place", F.xxhash64("group").alias("group"), "fingerprint", "line")
+        dealt.select("cell", "place", F.xxhash64("group").alias("group"), "line")
         .repartition("cell")
         .sortWithinPartitions("cell", "place")
         .mapInArrow(links, f"a {_PLACE_TYPE}, b {_PLACE_TYPE}")
@@ -230,23 +270,11 @@ def _verify(dealt: DataFrame, radius: int, min_similarity: float) -> DataFrame:
     )
 
 
-def _earliest_relatives(
-    batch: pa.RecordBatch, radius: int, min_similarity: float
-) -> Iterator[tuple[int, int]]:
+def _earliest_relatives(batch: pa.RecordBatch, min_similarity: float) -> Iterator[tuple[int, int]]:
     """Merge the groups in each cell, comparing only lines that are not connected yet."""
-    words = Words(batch["line"], fold_digits=True)
-    all_prints, all_groups = batch["fingerprint"].to_numpy(), batch["group"].to_numpy()
+    words, groups = Words(batch["line"], fold_digits=True), batch["group"].to_pylist()
     for start, size in zip(*runs(batch["cell"].to_numpy())):
-        prints = all_prints[start : start + size].view(np.uint64)
-        groups = all_groups[start : start + size].copy()
         lines = [words.joined(row) for row in range(start, start + size)]
-        for line in range(1, size):
-            near = np.flatnonzero(np.bitwise_count(prints[:line] ^ prints[line]) <= radius)
-            while len(near := near[groups[near] != groups[line]]):
-                if is_similar(lines[near[0]], lines[line], min_similarity):
-                    groups[groups == groups[line]] = groups[near[0]]
-                near = near[1:]
-        earliest: dict[int, int] = {}
-        for row, group in enumerate(groups.tolist(), start):
-            if earliest.setdefault(group, row) != row:
-                yield earliest[group], row
+        for family in similar_groups(lines, groups[start : start + size], min_similarity):
+            earliest, *later = sorted(family)
+            yield from ((start + earliest, start + row) for row in later)

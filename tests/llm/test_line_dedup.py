@@ -3,14 +3,13 @@
 from random import Random
 from unittest.mock import patch
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snaptrail.llm import line_dedup
 from snaptrail.llm.edit_similarity import edit_distance, is_similar
-from tests.llm.brute_force import bits_apart, first_connected, levenshtein
+from tests.llm.brute_force import first_connected, levenshtein
 from tests.llm.corpus import ODD_DOCS, docs_of, prose
 from tests.support import bag
 
@@ -36,13 +35,7 @@ def test_the_first_line_of_each_connected_group_stays(spark, cell_bytes):
             # The same words in another order have the same fingerprint, but are not similar.
             lines.append(" ".join(words if random.random() < 0.8 else sorted(words)))
     random.shuffle(lines)
-    [sketch] = line_dedup._sketch_lines([pa.record_batch({"doc": [0], "text": ["\n".join(lines)]})])
-    prints = sketch["lines"].flatten().field("fingerprint").to_pylist()
-
-    def is_linked(a, b):
-        return bits_apart(a[1], b[1]) <= line_dedup.MAX_DISTANCE and is_similar(a[0], b[0], 0.8)
-
-    firsts = first_connected(list(zip(lines, prints)), is_linked)
+    firsts = first_connected(lines, lambda a, b: is_similar(a, b, 0.8))
     assert 5 < len(set(firsts)) < len(set(lines)) / 2
     numbers = {doc: range(len(lines))[3 * doc : 3 * doc + 3] for doc in range(28)}
     docs = [(doc, "\n".join(lines[n] for n in own)) for doc, own in numbers.items()]
@@ -52,6 +45,23 @@ def test_the_first_line_of_each_connected_group_stays(spark, cell_bytes):
     }
 
 
+def test_similar_lines_of_any_length_go_however_far_apart_their_fingerprints_are(spark):
+    # Made-up lines, and copies with up to a fifth of their words replaced or a third misspelt.
+    random, lines = Random(2), []
+    for seed, size in enumerate([1, 2, 3, 5, 8, 12, 20, 40, 100] * 8):
+        replaced, misspelt = prose(seed, size).split(), prose(seed, size).split()
+        for at in random.sample(range(size), random.randint(1, max(size // 5, 1))):
+            replaced[at] = prose(random.randrange(10**6), 1)
+        for at in random.sample(range(size), random.randint(1, max(size // 3, 1))):
+            misspelt[at] = misspelt[at][:2] + "x" + misspelt[at][2:]
+        lines += [prose(seed, size), " ".join(replaced), " ".join(misspelt)]
+    random.shuffle(lines)
+    firsts = first_connected(lines, lambda a, b: is_similar(a, b, 0.8))
+    assert len(set(firsts)) < len(lines) / 2
+    kept = line_dedup.drop_repeated_lines(docs_of(spark, list(enumerate(lines))))
+    assert {row.doc_id for row in kept.collect()} == set(firsts)
+
+
 def test_case_punctuation_and_digits_do_not_count_and_wordless_lines_stay(spark):
     docs = [
         (2, "POSTED on 2024/05/06!\n\n---\nnew\nnew"),
