@@ -82,15 +82,18 @@ def fit(docs: DataFrame, labels: DataFrame, class_bytes: int = CLASS_BYTES) -> T
     bounds the model, which has to be broadcast. Labels with a null id or value are ignored. Copies
     of a text count once, as toxic if half their labels say so. Unless both classes have examples,
     every text gets the same score, the smoothed share of toxic examples.
+
+    For the curve, each example stands for all the texts of its class that it was drawn from, so
+    the share of toxic texts is that of the labels and not that of the sample.
     """
     limit_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels, class_bytes))
         unseen = F.pmod("digest", F.lit(_CALIBRATION_FOLDS)) == 0
-        trial = _likelihoods(
-            examples.where(unseen).select("toxic", "text"), _estimate(examples.where(~unseen))
-        )
-        outcomes = trial.groupBy(F.round("evidence", 4), "toxic").count().collect()
+        held_back = examples.where(unseen).select("toxic", "weight", "text")
+        trial = _likelihoods(held_back, _estimate(examples.where(~unseen)))
+        alike = trial.groupBy(F.round("evidence", 4), "toxic")
+        outcomes = alike.agg(F.count("*") * F.max("weight")).collect()
         slope, intercept = _logistic_fit(np.array(sorted(outcomes), float).reshape(-1, 3))
         return replace(_estimate(examples), slope=slope, intercept=intercept)
 
@@ -124,7 +127,10 @@ def _likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, class_bytes: int) -> DataFrame:
-    """The sample of distinct labelled texts: `digest`, `text`, `toxic` and `size`."""
+    """The sample of distinct labelled texts: `digest`, `text`, `toxic`, `size` and `weight`.
+
+    The weight is the inverse of the share of its class's texts that were drawn.
+    """
     texts = docs.select(doc_id(), doc_text()).withColumn("digest", F.xxhash64("text"))
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("vote")).dropna()
     labelled = stage(
@@ -147,7 +153,10 @@ def _examples(docs: DataFrame, labels: DataFrame, class_bytes: int) -> DataFrame
     )
     chosen = stage(lotted.join(F.broadcast(drawn), ["toxic", "lot"], "left_semi").drop("lot"))
     sample = texts.drop("doc_id").join(broadcast_if_small(chosen), "digest")
-    return sample.dropDuplicates(["digest"])
+    n_all, n_drawn = (dict(rows.groupBy("toxic").count().collect()) for rows in (labelled, chosen))
+    weights = [n_all.get(side, 0) / n_drawn.get(side, 1) for side in (False, True)]
+    weight = F.when(F.col("toxic"), weights[1]).otherwise(weights[0])
+    return sample.dropDuplicates(["digest"]).withColumn("weight", weight)
 
 
 def _class_sizes(examples: DataFrame) -> tuple[int | None, int | None]:

@@ -63,6 +63,14 @@ def test_the_sample_keeps_to_its_bound(spark):
     assert all(4_000 < size <= 5_000 for size in toxicity._class_sizes(examples))
 
 
+def test_the_base_rate_is_that_of_the_labels_and_not_of_the_sample(spark):
+    # Made-up texts without words give no evidence, so their score is the base rate.
+    docs = docs_of(spark, [(n, f"{n:b}".translate({48: ".", 49: "-"})) for n in range(4_000)])
+    labels = labels_of(spark, [(n, int(n % 10 == 0)) for n in range(4_000)])
+    model = toxicity.fit(docs, labels, class_bytes=400 * 256)
+    assert toxicity.score(docs, model).first().score == pytest.approx(0.1, abs=0.03)
+
+
 def test_held_out_sample_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
