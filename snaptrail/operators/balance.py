@@ -6,18 +6,22 @@ would put millions of them back into one task. These shuffles go by the rows ins
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrail.operators.joins import broadcast_if_small
+from snaptrail.operators.joins import broadcast_if_small, union_all
 from snaptrail.scratch import stash
 
 ROWS_PER_TASK = 500_000
 CHUNK_ROWS = 10_000
 # A row with no more copies than this is repeated where it is.
 FEW_COPIES = 16
-# Beyond this, the files of a write become so small that a shuffle is the lesser cost.
+# A task can write this many files side by side. For more, it has to sort its rows.
 FILES_PER_TASK = 24
+# Below this, the files of a write become so small that a shuffle is the lesser cost.
+MIN_FILE_ROWS = 2_000
+# Beyond this, letting a sort spill costs less than scanning once more.
+MAX_SCANS = 8
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -73,7 +77,9 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
     """Prepare `rows` for a write partitioned by the non-null `column`, shuffling only if need be.
 
     Rows normally come snapshot by snapshot, and can be written where they are. A look at `column`
-    alone tells if they are mixed instead. They are then gathered, a large group in several tasks.
+    alone tells if they are mixed instead. Even then they stay while they make files of a fair size:
+    a few tasks scan each split, each for its own groups, so that it sorts them in memory. Only
+    finely mixed rows are gathered, a large group in several tasks.
     """
     pieces = _with_task(rows.select(column)).groupBy("_task", column).count()
     files, total, tasks, groups = pieces.agg(
@@ -84,13 +90,20 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
     ).first()
     if files - groups <= FILES_PER_TASK * tasks:
         return rows
-    # Several writers per core even out groups that happen to meet in one.
-    writers = 4 * task_count(rows, total // 4)
-    shares = pieces.groupBy(column).agg(F.ceil(F.sum("count") / total * writers).alias("_share"))
+    if total >= MIN_FILE_ROWS * files:
+        scans = min(-(-total // (tasks * ROWS_PER_TASK)), MAX_SCANS)
+        scan = F.pmod(F.xxhash64(column), F.lit(scans))
+        return union_all(rows.where(scan == number) for number in range(scans))
+    # Groups fill the writers in order, as a hash would put several large ones into the same.
+    writers = 4 * task_count(rows, total // 2)
+    share = F.sum("count") / total * writers
+    earlier = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    shares = pieces.groupBy(column).agg(share.alias("_share"))
+    shares = shares.withColumn("_first", F.zeroifnull(F.sum("_share").over(earlier)))
     return (
         _with_task(rows)
         .join(broadcast_if_small(stash(shares)), column)
-        .repartition(writers, column, F.expr("_task % _share"))
+        .repartitionById(writers, F.expr("int(_first + _task % ceil(_share))"))
         .select(*rows.columns)
     )
 

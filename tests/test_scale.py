@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from snaptrail.operators import sequences, sieve
+from snaptrail.operators import balance, sequences, sieve
 from snaptrail.operators.balance import CHUNK_ROWS, expand_copies, gather_if_scattered, sort_evenly
 from snaptrail.operators.calendar import history_since
 from snaptrail.operators.changes import daily_diff
@@ -103,6 +103,27 @@ def test_a_hot_snapshot_is_gathered_in_several_tasks(spark):
     assert largest_share(gathered) < 0.2
 
 
+def test_mixed_snapshots_that_fill_their_files_are_written_without_a_shuffle(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 50_000)
+    mixed = spark.range(800_000, numPartitions=4).selectExpr("id", "id % 80 AS snapshot")
+    prepared = gather_if_scattered(mixed, "snapshot")
+    summary = ["count(*)", "bit_xor(xxhash64(id, snapshot))"]
+    assert "Exchange" not in plan_of(prepared)
+    assert prepared.selectExpr(*summary).first() == mixed.selectExpr(*summary).first()
+    assert largest_share(prepared) < 0.1
+    assert prepared.select(F.spark_partition_id(), "snapshot").distinct().count() == 4 * 80
+
+
+def test_gathered_snapshots_do_not_pile_up_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1_000)
+    mixed = spark.range(70_000, numPartitions=8).selectExpr("id % 70 AS snapshot")
+    gathered = gather_if_scattered(mixed, "snapshot")
+    assert bag(gathered) == bag(mixed)
+    assert largest_share(gathered) <= 1 / 70
+
+
 def test_a_hot_group_of_copies_is_expanded_and_sorted_by_many_tasks(spark):
     copies = {"hot": 40 * CHUNK_ROWS + 1, "a": 1, "b": 0}
     counted = table(spark, "id STRING, copies BIGINT", copies.items())
