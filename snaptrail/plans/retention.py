@@ -10,20 +10,25 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.functions.rows import all_present, distinct_texts, rows_from_texts
 from snaptrail.functions.times import GRAINS, first_day_of
-from snaptrail.operators.balance import ROWS_PER_TASK, task_count
+from snaptrail.operators.balance import ROWS_PER_TASK
 from snaptrail.operators.calendar import Calendar, history_since, on_days
+from snaptrail.operators.joins import union_all
 from snaptrail.plans.build import build_tables
 from snaptrail.plans.models import Model
 from snaptrail.plans.vacuum import Leftover, vacuum
 from snaptrail.reports.audits import audit_ledger
-from snaptrail.schema import CUTOFF, PROVENANCE
+from snaptrail.schema import CUTOFF, PROVENANCE, PROVENANCE_SCHEMA
 from snaptrail.scratch import stash
+from snaptrail.session import overriding
 from snaptrail.sources.warehouse import HISTORY, Warehouse
 
 ARCHIVE = "archived_history"
 QUARANTINE = "retracted_history"
 RECENT_DAYS = 30
+# Compaction has one scan for each load, so this bounds the size of its plans.
+LOADS_PER_REVISION = 100
 
 
 def retract_loads(
@@ -68,22 +73,20 @@ def archive_history(
 def compact_history(warehouse: Warehouse, file_rows: int = ROWS_PER_TASK) -> list[Leftover]:
     """Rewrite the loads that have twice the files they need, and vacuum what that replaces.
 
-    Readers see the same rows throughout, and no derived table becomes outdated.
+    Readers see the same rows throughout, and no derived table becomes outdated. A load's files lie
+    together, so they are merged by the tasks that read them, without a shuffle.
     """
-    history = warehouse.history
-    needed = F.ceil(F.col("row_count") / file_rows)
-    scattered = stash(
-        count_files(history.read()).withColumn("needed", needed).where("files >= 2 * needed")
-    )
-    if n_rows := scattered.agg(F.sum("row_count")).first()[0]:
-        rows = history.read_loads(scattered.select(*PROVENANCE, F.col("needed").alias("_files")))
-        # A row's place in a scan of files is the same when lost work is done again.
-        file_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_files"))
-        gathered = rows.withColumn("_files", file_no).repartition(
-            task_count(rows, n_rows), *PROVENANCE, "_files"
-        )
-        merged = gathered.sortWithinPartitions(*PROVENANCE).drop("_files")
-        history.replace_loads(scattered, merged, same_rows=True)
+    history, spark = warehouse.history, warehouse.spark
+    stored, needed = history.read(), F.ceil(F.col("row_count") / file_rows)
+    scattered = count_files(stored).where(all_present(PROVENANCE) & (F.col("files") >= 2 * needed))
+    pending = distinct_texts(scattered, *PROVENANCE, needed)
+    for start in range(0, len(pending), LOADS_PER_REVISION):
+        loads = pending[start : start + LOADS_PER_REVISION]
+        merged = union_all(_of_load(stored, load).coalesce(int(files)) for *load, files in loads)
+        # Spark would otherwise run a union of single partitions as one task.
+        with overriding(spark, "spark.sql.unionOutputPartitioning", "false"):
+            replaced = stash(rows_from_texts(spark, loads, PROVENANCE_SCHEMA))
+            history.replace_loads(replaced, merged, same_rows=True)
     return vacuum(warehouse, HISTORY)
 
 
@@ -94,6 +97,12 @@ def count_files(rows: DataFrame) -> DataFrame:
     return by_file.groupBy(*PROVENANCE).agg(*totals)
 
 
+def _of_load(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
+    for field, text in zip(PROVENANCE_SCHEMA, provenance):
+        rows = rows.where(F.col(field.name) == F.lit(text).cast(field.dataType))
+    return rows
+
+
 def _days_to_keep(days: Sequence[date], recent_days: int) -> set[date]:
     period_ends = {(grain, first_day_of(day, grain)): day for grain in GRAINS for day in days}
     recent = (day for day in days if days[-1] - day <= timedelta(days=recent_days))

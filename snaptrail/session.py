@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. Any other gives the same results, or a clear error."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,17 @@ def open_session(
         for key, value in LOCAL_SETTINGS.items():
             spark.conf.set(key, spark.conf.get(key, value))
     return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the time of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -19,6 +19,7 @@ from snaptrail.operators.ledger import loaded_snapshots, stamp
 from snaptrail.operators.lifecycle import entity_lifecycle
 from snaptrail.operators.picking import entity_bounds, latest_rows, rows_near
 from snaptrail.operators.sequences import exact_median, with_previous_time
+from snaptrail.plans import retention
 from snaptrail.plans.build import build_tables
 from snaptrail.plans.models import Lifecycle
 from snaptrail.plans.sync import plan_sync
@@ -26,6 +27,7 @@ from snaptrail.queries.inputs import DataFolder
 from snaptrail.queries.plain_sql import plain_sql
 from snaptrail.reports.portals import portal_moves
 from snaptrail.scratch import discard, scratch_scope, shared_folder, stash
+from snaptrail.sources.history_table import HistoryTable
 from tests.support import (
     at,
     bag,
@@ -124,6 +126,26 @@ def test_gathered_snapshots_do_not_pile_up_in_one_task(spark, monkeypatch):
     assert largest_share(gathered) <= 1 / 70
 
 
+def test_compaction_merges_each_load_in_a_task_of_its_own_without_a_shuffle(
+    spark, warehouse, plan_of, monkeypatch
+):
+    rows = history_of(spark, *(load(f"03-0{day}", "ab") for day in range(1, 6)))
+    for number in range(2):
+        warehouse.history.append_instalment(rows, "stream", number)
+    tasks, replace = [], HistoryTable.replace_loads
+
+    def checked_replace(history, loads, merged, **options):
+        assert "Exchange" not in plan_of(merged)
+        tasks.append(merged.rdd.getNumPartitions())
+        replace(history, loads, merged, **options)
+
+    monkeypatch.setattr(HistoryTable, "replace_loads", checked_replace)
+    monkeypatch.setattr(retention, "LOADS_PER_REVISION", 3)
+    retention.compact_history(warehouse)
+    assert tasks == [3, 2] and len(data_files(warehouse.location)) == 5
+    assert bag(warehouse.history.read()) == bag(rows.union(rows))
+
+
 def test_a_hot_group_of_copies_is_expanded_and_sorted_by_many_tasks(spark):
     copies = {"hot": 40 * CHUNK_ROWS + 1, "a": 1, "b": 0}
     counted = table(spark, "id STRING, copies BIGINT", copies.items())
