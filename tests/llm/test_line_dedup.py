@@ -3,12 +3,16 @@
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snaptrail.llm import line_dedup
-from snaptrail.llm.edit_similarity import edit_distance, is_similar
+from snaptrail.llm import edit_similarity, line_dedup
+from snaptrail.llm.edit_similarity import edit_distance, first_relatives, is_similar
+from snaptrail.llm.linking import linked_groups
+from snaptrail.llm.words import Words
 from tests.llm.brute_force import first_connected, levenshtein
 from tests.llm.corpus import ODD_DOCS, docs_of, prose
 from tests.support import bag
@@ -84,3 +88,57 @@ def test_repeated_rows_are_one_document_and_later_copies_are_emptied(spark, docs
     expected = [(doc[0], "") if doc in copies else doc for doc in set(docs)]
     found = line_dedup.dedup_lines(docs_of(spark, docs))
     assert bag(found.select("doc_id", "text")) == bag(expected)
+
+
+@pytest.mark.parametrize("letters", [3, 26, 5_000])
+@pytest.mark.parametrize("length", [6, 70, 450])
+def test_pairs_are_judged_side_by_side_as_they_are_one_by_one(monkeypatch, letters, length):
+    # Made-up lines, each with a copy that is damaged to about the limit of similarity.
+    random, lines = Random(length), []
+    alphabet = [chr(0x4E00 + number) for number in range(letters)]
+    for _ in range(70):
+        line = random.choices(alphabet, k=random.randint(length, 2 * length))
+        lines.append("".join(line))
+        for _ in range(int(len(line) * random.uniform(0.15, 0.5))):
+            at = random.randrange(len(line))
+            line[at : at + random.randint(0, 1)] = random.choices(alphabet, k=random.randint(0, 1))
+    random.shuffle(lines)
+    expected = first_connected(lines, lambda a, b: is_similar(a, b, 0.8))
+    assert 20 < len(set(expected)) < 135
+
+    monkeypatch.setattr(edit_similarity, "_FEW_PAIRS", 0)
+    monkeypatch.delattr(edit_similarity, "is_similar")
+    numbers = np.arange(len(lines))
+    assert first_relatives(lines, 0 * numbers, numbers, numbers, 0.8).tolist() == list(expected)
+
+
+def test_a_mass_of_near_copies_takes_few_tests_and_still_meets_the_other_lines():
+    kinds, tested = np.zeros(20_000, int), []
+    kinds[[5, 19_000]], kinds[9_000:9_010], kinds[-1] = 5, 9_000, 9_000
+
+    def same_kind(a, b):
+        tested.append(np.broadcast(a, b).size)
+        return kinds[a] == kinds[b]
+
+    lengths = np.full(len(kinds), 50)
+    assert (linked_groups(0 * kinds, lengths, lengths, same_kind, same_kind) == kinds).all()
+    assert len(tested) < 2_000 and sum(tested) < 100 * len(kinds)
+
+
+def test_all_lines_are_normalised_at_once():
+    texts = pa.array(["", "One,  two!", "--", "É 42", "a\nb", "漢字", " "])
+    assert Words(texts, fold_digits=True).joined() == ["", "one two", "", "é 00", "a b", "漢 字", ""]
+
+
+def test_each_pair_with_an_outsider_meets_in_exactly_one_cell(spark):
+    members = spark.range(40).selectExpr(
+        "1L AS hood", "id AS place", "id < 25 AS outside", "4L AS parties", "2L AS homes"
+    )
+    visits = line_dedup._visits(members).collect()
+    met = [
+        (a.place, b.place)
+        for a in visits
+        for b in visits
+        if a.cell == b.cell and a.side != b.side and a.place < b.place
+    ]
+    assert sorted(met) == [(a, b) for a in range(25) for b in range(a + 1, 40)]
