@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snaptrail.llm import edit_similarity, line_dedup
+from snaptrail.llm import edit_similarity, line_dedup, resemblance
 from snaptrail.llm.edit_similarity import edit_distance, first_relatives, is_similar
 from snaptrail.llm.linking import linked_groups
 from snaptrail.llm.words import Words
@@ -142,3 +142,18 @@ def test_each_pair_with_an_outsider_meets_in_exactly_one_cell(spark):
         if a.cell == b.cell and a.side != b.side and a.place < b.place
     ]
     assert sorted(met) == [(a, b) for a in range(25) for b in range(a + 1, 40)]
+
+
+def test_a_crowded_bucket_is_searched_in_tiles_and_among_close_lengths_only():
+    random, size = np.random.default_rng(1), 5_000
+    entries = np.zeros(size, resemblance._ENTRY)
+    entries["wording"], entries["length"] = np.arange(size), random.integers(100, 2_000, size)
+    entries["marks"] = random.integers(0, 2**64, (size, 4), np.uint64)
+    entries["marks"][-1], entries["length"][[0, -1]] = entries["marks"][0], (800, 1_000)
+    bucket = pa.record_batch({"part": [0], "entries": [entries.tobytes()]})
+    with patch("numpy.bitwise_count", wraps=np.bitwise_count) as counted:
+        [found] = resemblance._hoods([bucket], 0.8)
+    hoods = dict(zip(found["wording"].to_pylist(), found["hood"].to_pylist()))
+    assert hoods[0] == hoods[size - 1] and len(hoods) < 10
+    assert counted.call_count < size / 10
+    assert sum(call.args[0].size for call in counted.call_args_list) < size**2 / 5
