@@ -78,8 +78,8 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
 
     Rows normally come snapshot by snapshot, and can be written where they are. A look at `column`
     alone tells if they are mixed instead. Even then they stay while they make files of a fair size:
-    a few tasks scan each split, each for its own groups, so that it sorts them in memory. Only
-    finely mixed rows are gathered, a large group in several tasks.
+    a few tasks scan each split, each for its own groups, so that it writes them side by side.
+    Only finely mixed rows are gathered, a large group in several tasks.
     """
     pieces = _with_task(rows.select(column)).groupBy("_task", column).count()
     files, total, tasks, groups = pieces.agg(
@@ -91,9 +91,7 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
     if files - groups <= FILES_PER_TASK * tasks:
         return rows
     if total >= MIN_FILE_ROWS * files:
-        scans = min(-(-total // (tasks * ROWS_PER_TASK)), MAX_SCANS)
-        scan = F.pmod(F.xxhash64(column), F.lit(scans))
-        return union_all(rows.where(scan == number) for number in range(scans))
+        return union_all(map(rows.where, _scan_filters(pieces, column)))
     # Groups fill the writers in order, as a hash would put several large ones into the same.
     writers = 4 * task_count(rows, total // 2)
     share = F.sum("count") / total * writers
@@ -108,6 +106,18 @@ def gather_if_scattered(rows: DataFrame, column: str = "snapshot_ts") -> DataFra
     )
 
 
+def _scan_filters(groups: DataFrame, column: str) -> list[Column]:
+    """Share out the values of `column`, at most `FILES_PER_TASK` to a scan up to `MAX_SCANS`."""
+    key, most = F.xxhash64(column), MAX_SCANS * FILES_PER_TASK
+    keys = sorted(value for [value] in groups.select(key).distinct().take(most + 1))
+    if len(keys) > most:
+        return [F.pmod(key, F.lit(MAX_SCANS)) == number for number in range(MAX_SCANS)]
+    scans = -(-len(keys) // FILES_PER_TASK)
+    bounds = (keys[len(keys) * number // scans] for number in range(1, scans))
+    scan = sum(((key >= bound).cast("int") for bound in bounds), F.lit(0))
+    return [scan == number for number in range(scans)]
+
+
 def _with_task(rows: DataFrame) -> DataFrame:
     """Unlike a random number, a row's task is the same when lost work is done again."""
     return rows.withColumn("_task", F.spark_partition_id())

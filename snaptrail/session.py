@@ -5,12 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task sees few snapshots, so it can write them side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # This is above `balance.FILES_PER_TASK`, as loads that share a time have a file each.
+    OPEN_FILES_SETTING: "32",
     # Builds, graph steps and streaming batches repeat more plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -4,15 +4,30 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from snaptrail.session import OPEN_FILES_SETTING, SETTINGS
+
+# An open file holds a row group in memory, and a page and a dictionary for each column.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size": 256 << 10,
+    "parquet.dictionary.page.size": 256 << 10,
+}
+
 
 def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Add or replace the partitions that `rows` has, and leave all others alone.
 
     Spark writes to a staging folder and moves each partition into place once the whole job has
     succeeded. So a partition appears whole or not at all, and writing it again doubles nothing.
+
+    By default a task sorts its rows first, and spills them once they outgrow its memory. So a
+    session without a limit of its own is set to write a task's files side by side. The setting
+    stays, because a write that another thread has planned may rely on it.
     """
+    conf = rows.sparkSession.conf
+    conf.set(OPEN_FILES_SETTING, conf.get(OPEN_FILES_SETTING, SETTINGS[OPEN_FILES_SETTING]))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.options(**_SMALL_BUFFERS).partitionBy(*partition_by).parquet(folder, compression="zstd")
 
 
 def write_empty_partition(like: DataFrame, folder: str, values: Mapping[str, object]) -> None:
