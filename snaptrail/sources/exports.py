@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from snaptrail.operators.balance import gather_if_scattered
 from snaptrail.schema import HISTORY_SCHEMA
+from snaptrail.sources.partitions import write_partitions
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -62,14 +63,8 @@ def export_by_snapshot(history: DataFrame, folder: str) -> None:
 
     The files keep every column, so each folder can be fetched and read alone.
     """
-    (
-        gather_if_scattered(history, "snapshot_hash")
-        .withColumn("snapshot", F.col("snapshot_hash"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .parquet(folder)
-    )
+    rows = gather_if_scattered(history, "snapshot_hash")
+    write_partitions(rows.withColumn("snapshot", F.col("snapshot_hash")), folder, ["snapshot"])
 
 
 def read_snapshot_folders(

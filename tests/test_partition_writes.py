@@ -2,14 +2,16 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.operators import balance
 from snaptrail.operators.balance import FILES_PER_TASK, MAX_SCANS, gather_if_scattered
+from snaptrail.sources.exports import export_by_snapshot
 from snaptrail.sources.history_table import HistoryTable
 from snaptrail.sources.partitions import write_partitions
-from tests.support import bag
+from tests.support import bag, data_files
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -62,3 +64,15 @@ def test_mixed_snapshots_are_shared_out_by_their_number(spark, monkeypatch, snap
     files = [count for _, count in tasks.collect()]
     assert len(files) == 4 * scans and sum(files) == 4 * snapshots
     assert scans == MAX_SCANS or max(files) <= FILES_PER_TASK
+
+
+def test_an_export_is_written_side_by_side_in_small_row_groups(plain, tmp_path):
+    rows = plain.range(400_000, numPartitions=1).selectExpr(
+        "sha2(string(id), 512) AS id", "'007' AS snapshot_hash"
+    )
+    export_by_snapshot(rows, str(tmp_path))
+    [stored] = map(pq.read_metadata, data_files(str(tmp_path)))
+    groups = map(stored.row_group, range(stored.num_row_groups))
+    assert stored.num_rows == 400_000
+    assert max(group.column(0).total_compressed_size for group in groups) < 10 << 20
+    assert int(plain.conf.get(OPEN_FILES)) > FILES_PER_TASK
