@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 from random import Random
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import numpy as np
@@ -9,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snaptrail.llm import edit_similarity, line_dedup, resemblance
+from snaptrail.llm import edit_similarity, hamming, line_dedup, resemblance
 from snaptrail.llm.edit_similarity import edit_distance, first_relatives, is_similar
 from snaptrail.llm.linking import linked_groups
-from snaptrail.llm.words import Words
+from snaptrail.llm.staging import stage
+from snaptrail.llm.words import Words, _spaced, _spaced_where_needed
+from snaptrail.operators import graph
 from tests.llm.brute_force import first_connected, levenshtein
 from tests.llm.corpus import ODD_DOCS, docs_of, prose
 from tests.support import bag, configured
@@ -238,3 +241,107 @@ def test_few_lines_are_searched_in_few_partitions_and_the_settings_come_back(spa
     assert spark.conf.get("parquet.enable.dictionary", None) is None
     assert used == [str(spark.sparkContext.defaultParallelism)]
     assert found.first().removed == [1]
+
+
+def test_lines_that_meet_no_other_are_not_shuffled_to_their_buckets(spark, monkeypatch):
+    # Made-up lines of random letters, of which only the first has a near copy.
+    random, arrived, search = Random(1), spark.sparkContext.accumulator(0), resemblance._hoods
+    lines = ["".join(random.choices(ascii_lowercase, k=150)) for _ in range(500)]
+    lines.append(f"{lines[0]} again")
+
+    def count(batch):
+        arrived.add(sum(map(len, batch["entries"].to_pylist())))
+        return batch
+
+    monkeypatch.setattr(
+        resemblance, "_hoods", lambda batches, min_ratio: search(map(count, batches), min_ratio)
+    )
+    signed = pa.table({"wording": 999 * np.arange(501), **resemblance.signatures(lines, 0.8)})
+    found = resemblance.resembling_groups(stage(spark.createDataFrame(signed)), 0.8).collect()
+    assert sorted(row.wording for row in found) == [0, 999 * 500]
+    assert 0 < arrived.value / resemblance._ENTRY.itemsize < 100
+
+
+@pytest.mark.parametrize("ratio", [0, 0.5, 0.8, 0.95, 1])
+def test_probes_find_company_up_to_the_greatest_gap_in_length(ratio):
+    longer = np.arange(1, 20_000)
+    lengths = np.column_stack([np.ceil(longer * ratio - 1e-6).clip(1), longer]).astype(np.int32)
+    probes = np.zeros(lengths.shape, resemblance._PROBE)
+    probes["spot"] = 10_000 * longer[:, None] + resemblance._grades(lengths)
+    alone = np.zeros(1, resemblance._PROBE)
+    part = pa.record_batch({"part": [0, 0], "probes": [probes.tobytes(), alone.tobytes()]})
+    [kept] = resemblance._in_company([part], ratio)
+    assert kept["probes"].to_pylist() == [probes.tobytes(), b""]
+
+
+def test_entries_dealt_in_many_turns_find_the_same_hoods(spark, monkeypatch):
+    lines = [prose(seed, 30) + ending for seed in range(20) for ending in ("", " again")]
+    signed = pa.table({"wording": np.arange(40), **resemblance.signatures(lines, 0.8)})
+    signed = stage(spark.createDataFrame(signed))
+    at_once = resemblance.resembling_groups(signed, 0.8)
+    assert at_once.select("wording").distinct().count() == 40
+    monkeypatch.setattr(resemblance, "_TASK_ENTRIES", 500)
+    assert bag(resemblance.resembling_groups(signed, 0.8)) == bag(at_once)
+
+
+def test_trigrams_count_only_near_their_place():
+    # Made-up passages of random letters.
+    one, other = ("".join(Random(seed).choices(ascii_lowercase, k=150)) for seed in (1, 2))
+    pack = edit_similarity._Pack([f"{one} {other}", f"{other} {one}", f"so {one} {other}"], 0.8)
+    assert pack.may_be_similar(np.array([[0]]), np.array([1, 2])).tolist() == [[False, True]]
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.95, 1])
+def test_trigrams_rule_out_no_pair_at_the_limit_of_similarity(similarity):
+    # Made-up lines, each with a copy whose edits spoil most trigrams and move the others farthest.
+    random, lines = Random(3), []
+    alphabet = [chr(0x4E00 + number) for number in range(5_000)]
+    for length in range(1, 600):
+        line = random.choices(alphabet, k=length)
+        copy, allowed = line.copy(), int((1 - similarity) * length + 1e-9)
+        added = random.choice([0, allowed // 4, allowed // 2])
+        for number in range(allowed - added):
+            copy[3 * number] = ""
+        for number in range(added):
+            copy[-1 - 2 * number] += "x"
+        direction = random.choice([1, -1])
+        lines += ["".join(copy)[::direction], "".join(line)[::direction]]
+    pack, numbers = edit_similarity._Pack(lines, similarity), np.arange(len(lines))
+    assert pack.may_be_similar(numbers[::2, None], numbers[1::2]).diagonal().all()
+
+
+def test_a_pair_that_several_cells_share_is_judged_once():
+    line, numbers, pack = prose(1, 30), np.arange(20), edit_similarity._Pack
+    with patch.object(pack, "are_similar", autospec=True, side_effect=pack.are_similar) as judged:
+        firsts = first_relatives([line, f"{line} again"] * 10, numbers // 2, numbers, numbers, 0.8)
+    assert (firsts == numbers // 2 * 2).all()
+    assert sum(len(call.args[1]) for call in judged.call_args_list) == 1
+
+
+def test_suspects_are_cut_out_rightly_after_wide_characters_and_broken_bytes(spark):
+    # Made-up texts, corrupted on purpose with bytes that are not UTF-8.
+    line = prose(1, 3).encode()
+    texts = ["漢é😀".encode() * 9 + b"\n\n" + line, b"x\xff\xe6\xbc\n" + line + b"s\xc3\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text BINARY")
+    found = line_dedup.repeated_lines(docs.selectExpr("doc_id", "string(text) AS text"))
+    assert sorted(found.select("doc.doc_id", "n_lines", "removed").collect()) == [
+        (0, 2, []),
+        (1, 3, [1]),
+    ]
+
+
+def test_sparing_plain_texts_the_pattern_changes_no_character():
+    codes = [*range(0xD800), *range(0xE000, 0x21000)]
+    texts = pa.array(["", *(f"some {chr(code)}" for code in codes), ""])[1:]
+    assert _spaced_where_needed(texts).equals(_spaced(texts))
+
+
+def test_a_long_chain_of_numbers_is_joined_in_few_steps(spark):
+    edges = stage(spark.range(5_000).where("id <> 99").selectExpr("id AS a", "id + 1 AS b"))
+    with (
+        configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(graph, "_contract", wraps=graph._contract) as steps,
+    ):
+        sizes = hamming.connected_numbers(edges).groupBy("label").count().collect()
+    assert sorted(row["count"] for row in sizes) == [100, 4_901]
+    assert steps.call_count == 2
